@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shelfscope.functions.times import parse_time
 from shelfscope.operators.rows import with_computed
-from shelfscope.sources.csv_files import QUOTING
+from shelfscope.sources.csv_files import QUOTING, read_csv
 
 HEADER = "id,brand,title,colors,dateAdded,price"
 RECORD_COLUMNS = ("id", "brand", "title", "colors", "date_added", "price")
@@ -22,7 +22,7 @@ RECORD_SCHEMA = (
 
 # Fields are parsed as text and typed afterwards, as the parser would accept too many spellings.
 _FIELD_SCHEMA = ", ".join(f"{name} string" for name in HEADER.split(","))
-_REQUIRED_FIELDS = ("id", "brand", "colors", "dateAdded")
+_REQUIRED_FIELDS = {"id": "string", "brand": "string", "colors": "string", "dateAdded": "timestamp"}
 
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_QUOTE}"|[^",][^,]*+|)'
@@ -46,6 +46,16 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return parse_records(export_lines(spark.read, path))
 
 
+def read_export_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Read the four item columns from well-formed CSV files of any layout, finding them by name.
+
+    Quoted fields may hold line breaks here, so each file is read by one task. Any time that Spark
+    can read is accepted, and one without a zone means UTC.
+    """
+    rows = read_csv(spark, path, types=_REQUIRED_FIELDS, inferSchema=False, multiLine=True)
+    return rows.selectExpr("id", "brand", "colors", "dateAdded AS date_added")
+
+
 def parse_records(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` by a typed record, in a table or a stream.
 

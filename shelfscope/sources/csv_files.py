@@ -26,9 +26,9 @@ def read_csv(
     of a second pass; ``types`` then overrules the guess for the named columns, so that an id such
     as ``007`` stays text. Pass ``multiLine=True`` if quoted fields may hold line breaks.
     """
-    options = {"header": True, "timeZone": "UTC", **QUOTING, **options}
+    options = {"header": True, "inferSchema": True, "timeZone": "UTC", **QUOTING, **options}
     if schema is None:
-        inferred = spark.read.options(inferSchema=True, **options).csv(path).schema
+        inferred = spark.read.options(**options).csv(path).schema
         given = {name: DataType.fromDDL(kind) for name, kind in (types or {}).items()}
         schema = StructType([StructField(f.name, given.get(f.name, f.dataType)) for f in inferred])
     rows = spark.read.options(**options).schema(schema).csv(path)
