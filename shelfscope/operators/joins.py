@@ -61,11 +61,11 @@ class KeySet:
 
     def keep(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` whose key is in the set."""
-        return df.join(self._keys(), self.key, "left_semi")
+        return df.join(self._keys(), self.key, "left_semi").select(*df.columns)
 
     def exclude(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` whose key is not in the set."""
-        return df.join(self._keys(), self.key, "left_anti")
+        return df.join(self._keys(), self.key, "left_anti").select(*df.columns)
 
     def prefilter(self, df: DataFrame) -> DataFrame:
         """Like ``keep`` where that needs no shuffle; otherwise all of ``df``."""

@@ -105,6 +105,9 @@ def _with_segments(profiles: DataFrame, examples: DataFrame, segments: int) -> D
     features = array_to_vector(F.expr(exact))
     tasks = math.ceil(example_count / _PROFILES_PER_TASK)
     laid_out = examples.repartition(tasks, "brand").sortWithinPartitions("brand")
-    kmeans = KMeans(k=segments, seed=_SEED, maxIter=100, tol=0.0, predictionCol="segment")
+    # The block solver fails when there are fewer distinct profiles than segments.
+    kmeans = KMeans(
+        k=segments, seed=_SEED, maxIter=100, tol=0.0, solver="row", predictionCol="segment"
+    )
     model = kmeans.fit(laid_out.select(features.alias("features")))
     return model.transform(profiles.withColumn("features", features)).drop("features")

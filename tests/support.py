@@ -28,7 +28,11 @@ def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     """Write rows of the input table ``name`` as one Parquet file."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(table, hidden)
+    hidden.rename(path)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -62,6 +66,21 @@ def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) ->
         assert all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
 
+class Stopped(Exception):
+    """Stands in for a process that is killed."""
+
+
+def stop_once(monkeypatch, owner: type, method: str) -> None:
+    """Make the next call of a method raise ``Stopped`` instead of running."""
+    original = getattr(owner, method)
+
+    def stop(*_args, **_kwargs):
+        monkeypatch.setattr(owner, method, original)
+        raise Stopped
+
+    monkeypatch.setattr(owner, method, stop)
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

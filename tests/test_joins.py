@@ -1,0 +1,37 @@
+import pytest
+from pyspark.sql import functions as F
+
+from shelfscope.operators import joins
+from tests.support import assert_same, plan_of, tuples
+
+
+@pytest.fixture(scope="module")
+def rows(table):
+    keys = ["hot"] * 200 + [None] * 50 + [f"k{n % 20}" for n in range(60)]
+    return table(enumerate(keys), "serial int, key string")
+
+
+@pytest.mark.parametrize("hot_keys", [0, 1, 5, 100])
+def test_hot_and_cold_keys_together_give_the_whole_join(as_if_large, rows, hot_keys):
+    sizes = rows.where("key IS DISTINCT FROM 'k3'").groupBy("key").count()
+    joined = joins.join_hot_keys(rows, sizes, ["key"], "count", hot_keys)
+    expected = rows.selectExpr("*", "count(*) OVER (PARTITION BY key) AS count")
+    assert_same(joined, expected.where("key IS DISTINCT FROM 'k3'"))
+
+
+def test_group_totals_leave_a_hot_group_spread_out(as_if_large, rows):
+    spread = rows.repartition(8, "serial")
+    totals = joins.with_group_totals(spread, "key", F.min("serial").alias("first"))
+    assert tuples(totals.where("serial = 199")) == [(199, "hot", 200, 0)]
+    assert max(size for _, size in tuples(totals.groupBy(F.spark_partition_id()).count())) < 100
+
+
+@pytest.mark.parametrize(("limit", "broadcast"), [(10_000, True), (1_000, False)])
+def test_a_key_set_is_broadcast_only_if_its_bytes_fit(
+    as_if_large, monkeypatch, table, rows, limit, broadcast
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    keys = joins.KeySet(table([("k1",), ("x" * 2000,)], "key string"), "key")
+    assert ("BroadcastHashJoin" in plan_of(keys.keep(rows))) == broadcast
+    assert (keys.count, keys.keep(rows).count(), keys.exclude(rows).count()) == (2, 3, 307)
+    assert keys.prefilter(rows).count() == (3 if broadcast else 310)
