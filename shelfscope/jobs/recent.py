@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.cluster import checkpoint, new_folder
+from shelfscope.cluster import new_folder
 from shelfscope.functions import times
 from shelfscope.jobs import shared_sql as sql
 from shelfscope.operators import ranking
@@ -45,7 +45,7 @@ DAY_KEY_SQL = f"SELECT {sql.DAY} AS day, * FROM {sql.ITEMS}"
 
 def rank_in_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every item within its day, newest first; tied items share a rank."""
-    items = checkpoint(day_key(spark, data_dir).select("id", "day", "date_added"))
+    items = day_key(spark, data_dir).select("id", "day", "date_added")
     return ranking.rank_in_group(items, ["day"], "date_added").withColumnRenamed("rank", "day_rank")
 
 
@@ -57,7 +57,7 @@ FROM ({DAY_KEY_SQL})
 
 def top_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all items that tie for the last time of their day."""
-    items = checkpoint(day_key(spark, data_dir))
+    items = day_key(spark, data_dir)
     return ranking.top_with_ties(items, ["day"], "date_added").select("day", *ITEM_COLUMNS)
 
 

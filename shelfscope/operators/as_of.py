@@ -7,18 +7,17 @@ from shelfscope.operators.slices import SlicedWindow, running_min
 
 
 def least_as_of(probes: DataFrame, events: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """Give each probe the least ``value`` among its key's events at or before its ``time``.
+    """Give each distinct probe the least ``value`` among its key's events up to its ``time``.
 
-    Probes are distinct rows; without such an event, or with a null key, they get null. Both tables
-    are merged into one timeline with a running minimum, so no probe is ever paired with the events
-    before it.
+    Without such an event, or with a null key, it gets null. Both tables are merged into one
+    timeline with a running minimum, so no probe is ever paired with the events before it.
     """
-    usable = events.dropna(subset=[key, time])
-    moments = usable.groupBy(time, key).agg(F.min(value).alias(value))
-    timeline = moments.withColumn("_is_probe", F.lit(False)).unionByName(
+    usable = events.select(key, time, value).dropna(subset=[key, time])
+    timeline = usable.withColumn("_is_probe", F.lit(False)).unionByName(
         probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True
     )
     identity = [name for name in probes.columns if name not in (key, time)]
-    window = SlicedWindow(timeline, [key], [time, "_is_probe", *identity])
+    order = [time, "_is_probe", value, *identity]
+    window = SlicedWindow(timeline, [key], order, may_drop_copies=True)
     answered = window.compute(_least=running_min(value)).where("_is_probe")
-    return answered.select(*probes.columns, F.col("_least").alias(value))
+    return answered.select(*probes.columns, F.col("_least").alias(value)).distinct()

@@ -9,38 +9,37 @@ by features on one machine. Only whole counts are summed, so reruns agree exactl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.cluster import checkpoint
-from shelfscope.operators.joins import join_hot_keys
+from shelfscope.operators.joins import Lookup
 
 # Counterexamples assumed for every rule, so that a feature seen once is not taken as certain.
 SMOOTHING = 2
 
-# Every row has this feature. Its rule predicts the commonest label when nothing else applies.
+# Every row has this feature. Its rule predicts the commonest label when nothing better applies.
 _ANY_ROW = ""
 
 
-def learn_rules(examples: DataFrame) -> DataFrame:
+def learn_rules(examples: DataFrame) -> Lookup:
     """From rows of distinct ``features`` and a ``label``, learn one rule per ``feature``.
 
     A rule has a ``prediction``, a ``confidence`` and its ``support`` in examples.
     """
-    seen = _explode_features(examples, "label").groupBy("feature", "label").count()
+    seen = _explode_features(examples).groupBy("feature", "label").count()
     best_first = F.struct(F.negative("count"), "label")
     rules = seen.groupBy("feature").agg(
         F.min_by("label", best_first).alias("prediction"),
         (F.max("count") / (F.sum("count") + SMOOTHING)).alias("confidence"),
         F.sum("count").alias("support"),
     )
-    return checkpoint(rules)
+    return Lookup(rules, "feature")
 
 
-def apply_rules(rows: DataFrame, key: str, rules: DataFrame) -> DataFrame:
-    """Add a ``prediction`` to rows with a unique ``key`` and ``features``; null without rules."""
-    votes = join_hot_keys(_explode_features(rows, key), rules, ["feature"], "support")
+def apply_rules(rows: DataFrame, rules: Lookup) -> DataFrame:
+    """Replace the ``features`` of otherwise distinct rows by a ``prediction``, if there are rules."""
+    votes = rules.attach(_explode_features(rows), "left")
     best_first = F.struct(F.negative("confidence"), F.negative("support"), "prediction")
-    winners = votes.groupBy(key).agg(F.min_by("prediction", best_first).alias("prediction"))
-    return rows.join(winners, key, "left")
+    winner = F.min_by("prediction", F.when(F.isnotnull("support"), best_first))
+    return votes.groupBy(*rows.drop("features").columns).agg(winner.alias("prediction"))
 
 
-def _explode_features(rows: DataFrame, kept: str) -> DataFrame:
-    return rows.select(kept, F.explode(F.array_append("features", _ANY_ROW)).alias("feature"))
+def _explode_features(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("feature", F.explode(F.array_append("features", _ANY_ROW)))

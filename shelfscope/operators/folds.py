@@ -67,11 +67,10 @@ def collect_json(
     """
     sort_key = nulls_last_key(*dict.fromkeys([*order, *members]))
     objects = F.transform(
-        F.sort_array(F.collect_list(sort_key)),
+        F.sort_array(F.collect_set(sort_key)),
         lambda row: F.struct(*(row[name].alias(name) for name in members)),
     )
-    distinct = df.select(*dict.fromkeys([key, *members, *order])).distinct()
-    return distinct.groupBy(key).agg(to_json(objects).alias(out))
+    return df.groupBy(key).agg(to_json(objects).alias(out))
 
 
 def grouped_map(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.cluster import checkpoint
-from shelfscope.operators.joins import KeySet
+from shelfscope.operators.joins import Lookup
 
 
 def member_counts(baskets: DataFrame) -> DataFrame:
@@ -39,8 +39,8 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFram
     Srikant, 1994). MLlib's FP-growth has no size limit, and would list every subset of a long
     basket that occurs often.
     """
-    singles = KeySet(member_counts(baskets).where(F.col("n") >= min_count), "member")
-    if singles.is_small:
+    singles = Lookup(member_counts(baskets).where(F.col("n") >= min_count), "member")
+    if singles.keys_are_small:
         common = singles.rows.agg(F.sort_array(F.collect_list("member"))).scalar()
         trimmed = baskets.select(F.array_intersect(common, "members").alias("members"), "n")
         baskets = checkpoint(_sum_by(trimmed, "members"))
@@ -51,7 +51,7 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFram
         growing = _grow(growing)
         frequent = _sum_by(growing, "members").where(F.col("n") >= min_count)
         if size < max_size:
-            level = KeySet(frequent, "members")
+            level = Lookup(frequent, "members")
             frequent, growing = level.rows, level.keep(growing)
         found.append(frequent)
     return reduce(DataFrame.unionByName, found)

@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.cluster import checkpoint
+from shelfscope.operators.skew import hot_keys
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-HOT_KEYS = 2000
 
-_ROW_OVERHEAD_BYTES = 48
+_BYTES_PER_ROW = 48
+_BYTES_PER_FIELD = 16
+_VARIABLE_SIZE = ("string", "binary", "array", "map", "struct")
 
 
 def join_null_safe(
@@ -22,55 +24,55 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
-def join_hot_keys(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], weight: str, hot_keys: int = HOT_KEYS
-) -> DataFrame:
-    """Inner-join ``rows`` to a table with one row per key, whatever share of them a key holds.
-
-    ``weight`` is the column of ``per_key`` that tells how common a key is. The ``hot_keys``
-    heaviest entries are broadcast, so their rows stay where they are. All other rows take a
-    shuffle join, in which no key can hold more than ``1 / hot_keys`` of the total weight.
-    """
-    hot = F.broadcast(per_key.orderBy(F.desc(weight), *keys).limit(hot_keys))
-    cold_rows = join_null_safe(rows, hot, keys, "left_anti")
-    return join_null_safe(rows, hot, keys).unionByName(join_null_safe(cold_rows, per_key, keys))
+class Lookup:
+    """A table with one row per ``key``, computed once and measured, to be joined to larger tables.
 
-
-def with_group_totals(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """Give each row its ``group_size`` and its group's ``aggregates``.
-
-    A window over ``key`` would do the same, but would move each group into a single task.
-    """
-    totals = df.groupBy(key).agg(F.count("*").alias("group_size"), *aggregates)
-    return join_hot_keys(df, totals, [key], "group_size")
-
-
-class KeySet:
-    """Rows with distinct keys, computed once and measured, for narrowing down a larger table.
-
-    The keys are broadcast if their measured size allows it, and shuffled otherwise.
+    It is broadcast if its measured size allows that. Otherwise only its rows for the other table's
+    hot keys are, and the rest take a shuffle join.
     """
 
     def __init__(self, rows: DataFrame, key: str):
         self.rows = checkpoint(rows)
         self.key = key
-        self.count, key_bytes = self.rows.selectExpr(
-            "count(*)", f"coalesce(sum(octet_length(string(`{key}`))), 0)"
+        self._keys = self.rows.select(key)
+        self.count, key_bytes, row_bytes = self.rows.selectExpr(
+            "count(*)", _total_bytes(self._keys), _total_bytes(self.rows)
         ).first()
-        self.is_small = key_bytes + self.count * _ROW_OVERHEAD_BYTES <= BROADCAST_BYTES
+        self.keys_are_small = key_bytes <= BROADCAST_BYTES
+        self._rows_are_small = row_bytes <= BROADCAST_BYTES
+
+    def attach(self, df: DataFrame, how: str = "inner") -> DataFrame:
+        """Add this table's columns to ``df`` by an inner or a left join."""
+        return self._join(df, self.rows, self._rows_are_small, how)
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """The rows of ``df`` whose key is in the set."""
-        return df.join(self._keys(), self.key, "left_semi").select(*df.columns)
+        """The rows of ``df`` whose key is in this table."""
+        return self._join(df, self._keys, self.keys_are_small, "left_semi").select(*df.columns)
 
     def exclude(self, df: DataFrame) -> DataFrame:
-        """The rows of ``df`` whose key is not in the set."""
-        return df.join(self._keys(), self.key, "left_anti").select(*df.columns)
+        """The rows of ``df`` whose key is not in this table."""
+        return self._join(df, self._keys, self.keys_are_small, "left_anti").select(*df.columns)
 
     def prefilter(self, df: DataFrame) -> DataFrame:
         """Like ``keep`` where that needs no shuffle; otherwise all of ``df``."""
-        return self.keep(df) if self.is_small else df
-
-    def _keys(self) -> DataFrame:
-        keys = self.rows.select(self.key)
-        return F.broadcast(keys) if self.is_small else keys
+        return self.keep(df) if self.keys_are_small else df
+
+    def _join(self, df: DataFrame, side: DataFrame, is_small: bool, how: str) -> DataFrame:
+        if is_small:
+            return df.join(F.broadcast(side), self.key, how)
+        is_hot = hot_keys(df, [self.key])
+        if is_hot is None:
+            return df.join(side, self.key, how)
+        hot = df.where(is_hot).join(F.broadcast(side.where(is_hot)), self.key, how)
+        return df.where(~is_hot).join(side, self.key, how).unionByName(hot)
+
+
+def _total_bytes(df: DataFrame) -> str:
+    """An aggregate for roughly the memory that the rows of ``df`` take in a hash table."""
+    fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(df.columns)
+    lengths = [
+        f"coalesce(octet_length(string(`{name}`)), 0)"
+        for name, kind in df.dtypes
+        if kind.startswith(_VARIABLE_SIZE)
+    ]
+    return f"coalesce(sum({' + '.join([f'{fixed}L', *lengths])}), 0)"

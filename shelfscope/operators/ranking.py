@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.cluster import checkpoint
 from shelfscope.functions.columns import ColumnOrName, nulls_last_key
-from shelfscope.operators.joins import join_hot_keys
 from shelfscope.operators.slices import (
     ROW,
     SLICE,
     SlicedWindow,
     cut_in_order,
     position,
-    running_sum,
+    previous,
+    running_max,
 )
 
 Order = Sequence[ColumnOrName]
@@ -65,7 +66,7 @@ def top_k(df: DataFrame, order: Order, k: int = 10) -> DataFrame:
 
 def number_in_group(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Number all rows of each group by ``order``, as ``pos``."""
-    return SlicedWindow(df, keys, order).compute(pos=position()).drop(SLICE, ROW)
+    return SlicedWindow(checkpoint(df), keys, order).compute(pos=position()).drop(SLICE, ROW)
 
 
 def sort_rows(df: DataFrame, order: Order) -> DataFrame:
@@ -81,34 +82,34 @@ def sort_rows(df: DataFrame, order: Order) -> DataFrame:
     return sliced.join(F.broadcast(offsets), SLICE).select(place.alias("pos"), *df.columns)
 
 
-def rank_in_group(df: DataFrame, keys: Sequence[str], by: str, descending: bool = True) -> DataFrame:
-    """Add each row's ``rank`` in its group. Ties share a rank and leave a gap after it.
+def rank_in_group(
+    df: DataFrame, keys: Sequence[str], by: str, descending: bool = True
+) -> DataFrame:
+    """Add each row's ``rank`` in its group: the position of the first row that ties with it.
 
-    Only the distinct values are ranked, so neither a large group nor a large tie meets in one task.
+    Tied rows are ordered by their hash, so that a large tie can be cut into slices as well.
     """
-    window = SlicedWindow(_tie_sizes(df, keys, by), keys, [_direction(by, descending)])
-    return _join_ranks(df, window.compute(_through=running_sum("_tied")), keys, by)
+    order = [_direction(by, descending), F.xxhash64(*df.columns)]
+    window = SlicedWindow(checkpoint(df), keys, order)
+    value = F.struct(by)
+    placed = window.compute(_place=position(), _before=previous(value))
+    start_of_tie = F.when(~value.eqNullSafe(F.col("_before")), F.col("_place"))
+    return window.compute(placed, rank=running_max(start_of_tie)).select(*df.columns, "rank")
 
 
 def top_with_ties(
     df: DataFrame, keys: Sequence[str], by: str, k: int = 1, descending: bool = True
 ) -> DataFrame:
-    """The rows whose ``rank_in_group`` is at most ``k``, however many of them tie."""
-    leading = top_per_group(_tie_sizes(df, keys, by), keys, [_direction(by, descending)], k)
-    through = F.sum("_tied").over(Window.partitionBy(*keys).orderBy("pos"))
-    ties = leading.withColumn("_through", through).where(F.col("_through") - F.col("_tied") < k)
-    return _join_ranks(df, ties, keys, by)
+    """The rows whose ``rank_in_group`` is at most ``k``, however many of them tie.
+
+    A row that misses that rank among the rows of its own task misses it overall, so only each
+    task's leaders are shuffled and ranked.
+    """
+    in_task = Window.partitionBy(*keys, "_task").orderBy(_direction(by, descending))
+    leaders = _keep_leading(df.withColumn("_task", F.spark_partition_id()), F.rank().over(in_task), k)
+    ranked = rank_in_group(leaders.select(*df.columns), keys, by, descending)
+    return ranked.where(F.col("rank") <= k)
 
 
 def _direction(column: str, descending: bool) -> Column:
     return F.desc_nulls_last(column) if descending else F.asc_nulls_last(column)
-
-
-def _tie_sizes(df: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
-    return df.groupBy(*keys, by).agg(F.count("*").alias("_tied"))
-
-
-def _join_ranks(df: DataFrame, ties: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
-    """Rank ``df`` from the size of each tie and the number of rows through its end."""
-    ranks = ties.select(*keys, by, "_tied", F.expr("_through - _tied + 1").alias("rank"))
-    return join_hot_keys(df, ranks, [by, *keys], "_tied").drop("_tied")

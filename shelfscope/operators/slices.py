@@ -1,9 +1,9 @@
 """Window calculations over ordered groups of any size.
 
 Spark evaluates a window partition in one task, so a group that holds a third of a table stalls the
-job. Here the table is range-partitioned on group and order instead, which cuts a large group into
-consecutive *slices* of even size. Each calculation runs inside the slices, and is then corrected
-by one value carried over from the group's other slices.
+job. Here such groups are range-partitioned on their order, which cuts them into consecutive
+*slices* of even size. Each calculation runs inside the slices, and is then corrected by one value
+carried over from the group's other slices. All other groups take a plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfscope.cluster import checkpoint
 from shelfscope.functions.columns import ColumnOrName
 from shelfscope.operators.joins import join_null_safe
+from shelfscope.operators.skew import hot_keys
 
 SLICE = "_slice"
 ROW = "_row"
@@ -47,17 +48,12 @@ def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)
 
 
-def _add(inside: Column, carried: Column) -> Column:
-    return inside + F.coalesce(carried, F.lit(0))
-
-
-def running_sum(value: ColumnOrName) -> Calculation:
-    """The sum of a non-null ``value`` over the group's rows up to and including this one."""
+def _running(aggregate: Callable, value: ColumnOrName, combine: Callable) -> Calculation:
     return Calculation(
-        inside=lambda rows: F.sum(value).over(_up_to(rows, 0)),
-        summary=F.sum(value),
-        across=lambda summary, slices: F.sum(summary).over(_up_to(slices, -1)),
-        combine=_add,
+        inside=lambda rows: aggregate(value).over(_up_to(rows, 0)),
+        summary=aggregate(value),
+        across=lambda summary, slices: aggregate(summary).over(_up_to(slices, -1)),
+        combine=combine,
     )
 
 
@@ -75,17 +71,17 @@ def group_sum(value: ColumnOrName) -> Calculation:
 
 def running_min(value: ColumnOrName) -> Calculation:
     """The least non-null ``value`` of the group's rows up to and including this one."""
-    return Calculation(
-        inside=lambda rows: F.min(value).over(_up_to(rows, 0)),
-        summary=F.min(value),
-        across=lambda summary, slices: F.min(summary).over(_up_to(slices, -1)),
-        combine=F.least,
-    )
+    return _running(F.min, value, F.least)
+
+
+def running_max(value: ColumnOrName) -> Calculation:
+    """The greatest non-null ``value`` of the group's rows up to and including this one."""
+    return _running(F.max, value, F.greatest)
 
 
 def position() -> Calculation:
     """The row's place in its group, from 1."""
-    return running_sum(F.lit(1))
+    return _running(F.sum, F.lit(1), lambda inside, carried: inside + F.zeroifnull(carried))
 
 
 def previous(value: ColumnOrName) -> Calculation:
@@ -109,42 +105,53 @@ def following(value: ColumnOrName) -> Calculation:
 
 
 class SlicedWindow:
-    """The groups of ``df`` by ``keys``, each in ``order``, cut into slices.
+    """The groups of ``df`` by ``keys``, each in ``order``, with the hot ones cut into slices.
+
+    ``df`` is read more than once, so it should be a scan or a checkpoint. ``rows`` is ``df`` with
+    the bookkeeping columns ``SLICE`` and ``ROW``, which are null in groups that are not cut.
 
-    ``rows`` is ``df`` with the bookkeeping columns ``SLICE`` and ``ROW``. Rows that are equal in
-    keys and order share a slice, so ``order`` should tell a group's rows apart.
+    A cut can only fall between rows that ``order`` tells apart. Where exact copies of a row do not
+    matter to the result, ``may_drop_copies`` lets hot groups shed them first.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]):
+    def __init__(
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[ColumnOrName],
+        may_drop_copies: bool = False,
+    ):
         self.keys = list(keys)
-        self.rows = cut_in_order(df, [*keys, *order])
-        self._is_cut = self.rows.rdd.getNumPartitions() > 1
+        self.order = list(order)
+        self.rows = df.selectExpr("*", f"int(NULL) AS {SLICE}", f"bigint(NULL) AS {ROW}")
+        is_hot = hot_keys(df, keys)
+        self._is_cut = is_hot is not None
+        if self._is_cut:
+            hot = df.where(is_hot).distinct() if may_drop_copies else df.where(is_hot)
+            self.rows = self.rows.where(~is_hot).unionByName(cut_in_order(hot, [*keys, *order]))
 
     def compute(self, rows: DataFrame | None = None, **calculations: Calculation) -> DataFrame:
-        """Add one column per calculation to all rows, or to ``rows`` selected from them."""
+        """Add one column per calculation to all rows, or to ``rows`` derived from them."""
         rows = self.rows if rows is None else rows
-        in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(ROW)
+        in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
         result = rows.withColumns({name: c.inside(in_slice) for name, c in calculations.items()})
         if not self._is_cut:
             return result
         carried = F.broadcast(self._carried(rows, calculations))
+        joined = join_null_safe(result, carried, [*self.keys, SLICE], "left")
         corrected = {
-            name: c.combine(F.col(name), F.col("_carried")[name]) for name, c in calculations.items()
+            name: calculation.combine(F.col(name), F.col("_carried")[name])
+            for name, calculation in calculations.items()
         }
-        joined = join_null_safe(result, carried, [*self.keys, SLICE], "left")
         return joined.withColumns(corrected).drop("_carried")
 
     def _carried(self, rows: DataFrame, calculations: dict[str, Calculation]) -> DataFrame:
-        """What each piece of a cut group takes over from the others: at most two rows per slice.
+        """What each piece of a cut group takes over from the group's other pieces.
 
-        Only a group that opens a slice can have been cut, so all other groups are left out.
+        A piece starts with a hot key or with a slice, so there are at most two per partition.
         """
-        if self.keys:
-            openers = self.rows.where(F.col(ROW) == 0).select(*self.keys)
-            rows = join_null_safe(rows, F.broadcast(openers), self.keys, "left_semi")
-        summaries = rows.groupBy(*self.keys, SLICE).agg(
-            *(c.summary.alias(name) for name, c in calculations.items())
-        )
+        pieces = rows.where(F.isnotnull(SLICE)).groupBy(*self.keys, SLICE)
+        summaries = pieces.agg(*(c.summary.alias(name) for name, c in calculations.items()))
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         values = [c.across(F.col(name), slices).alias(name) for name, c in calculations.items()]
         return summaries.select(*self.keys, SLICE, F.struct(*values).alias("_carried"))

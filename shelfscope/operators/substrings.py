@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.joins import KeySet
+from shelfscope.operators.joins import Lookup
 
 
-def find_occurrences(texts: DataFrame, column: str, needles: KeySet) -> DataFrame:
+def find_occurrences(texts: DataFrame, column: str, needles: Lookup) -> DataFrame:
     """One row per place where a non-empty needle occurs in ``column``, overlaps included.
 
     The text gives way to the needle, under its key's name, and to ``before_space``, which tells

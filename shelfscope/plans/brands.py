@@ -43,7 +43,7 @@ def brand_counts_rollup(items: DataFrame) -> DataFrame:
         F.substring_index(first_day, "-", 2), F.substring_index(first_day, "-", 1), F.lit("all")
     )
     counts = _sum_counts(monthly.withColumn("period", F.explode(periods)), "period", "brand")
-    window = SlicedWindow(counts, ["period"], most_items_first())
+    window = SlicedWindow(checkpoint(counts), ["period"], most_items_first())
     ranked = window.compute(pos=position(), total=group_sum("n"))
     return ranked.selectExpr("period", "brand", "n", "n / total AS share", "pos")
 

@@ -12,7 +12,7 @@ from shelfscope.functions.times import date_of, day_key
 from shelfscope.functions.tokens import SEPARATOR, token_set
 from shelfscope.operators.folds import group_count
 from shelfscope.operators.itemsets import frequent_sets, member_counts, pair_counts
-from shelfscope.operators.joins import KeySet
+from shelfscope.operators.joins import Lookup
 from shelfscope.operators.ranking import number_in_group
 from shelfscope.operators.substrings import find_occurrences
 from shelfscope.plans.brands import most_items_first
@@ -43,15 +43,15 @@ def latest_per_brand_color(items: DataFrame) -> DataFrame:
 def color_pair_counts(items: DataFrame) -> DataFrame:
     """Each two colors offered together: their items ``n``, and the ``lift`` over mere chance."""
     baskets = _baskets(items)
-    alone = member_counts(baskets)
-    pairs = (
-        pair_counts(baskets)
-        .toDF("color_a", "color_b", "n")
-        .join(alone.toDF("color_a", "n_a"), "color_a")
-        .join(alone.toDF("color_b", "n_b"), "color_b")
-        .withColumn("total", baskets.agg(F.sum("n")).scalar())
+    alone = Lookup(member_counts(baskets), "member")
+    pairs = pair_counts(baskets).toDF("color_a", "color_b", "together")
+    for side in ("a", "b"):
+        pairs = alone.attach(pairs.withColumn("member", F.col(f"color_{side}")))
+        pairs = pairs.withColumnRenamed("n", f"n_{side}")
+    lift = "double(together) * total / (double(n_a) * n_b)"
+    return pairs.withColumn("total", baskets.agg(F.sum("n")).scalar()).selectExpr(
+        "color_a", "color_b", "together AS n", f"{lift} AS lift"
     )
-    return pairs.selectExpr("color_a", "color_b", "n", "double(n) * total / (double(n_a) * n_b) AS lift")
 
 
 def frequent_color_sets(
@@ -76,7 +76,7 @@ def color_match_modes(items: DataFrame, colors: DataFrame) -> DataFrame:
     part of the unsplit list, and ``n_pattern`` a part that no space follows.
     """
     lists = checkpoint(group_count(items, ["colors"]))
-    asked = KeySet(color_keys(colors), "color")
+    asked = Lookup(color_keys(colors), "color")
 
     def token_counts(text: Column, name: str) -> DataFrame:
         tokens = lists.select(F.explode(token_set(text)).alias("token"), "n")

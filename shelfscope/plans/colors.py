@@ -14,7 +14,7 @@ from shelfscope.cluster import checkpoint
 from shelfscope.functions.columns import compact_key
 from shelfscope.functions.json_text import to_json
 from shelfscope.functions.tokens import split_tokens, token_set
-from shelfscope.operators.joins import KeySet
+from shelfscope.operators.joins import Lookup
 from shelfscope.operators.ranking import top_k, top_per_group
 from shelfscope.operators.rows import explode_numbered
 from shelfscope.operators.substrings import find_occurrences
@@ -41,7 +41,7 @@ def color_keys(colors: DataFrame, ignore_case: bool = False) -> DataFrame:
 
 
 def newest_entries(
-    entries: DataFrame, k: int = ITEMS_PER_COLOR, colors: KeySet | None = None
+    entries: DataFrame, k: int = ITEMS_PER_COLOR, colors: Lookup | None = None
 ) -> DataFrame:
     """The ``k`` newest of each color's entries, numbered as ``pos``; optionally only of ``colors``.
 
@@ -50,7 +50,7 @@ def newest_entries(
     """
     if colors is None:
         return top_per_group(entries, ["color"], newest_first(), k)
-    if colors.is_small:
+    if colors.keys_are_small:
         return newest_entries(colors.keep(entries), k)
     return colors.keep(newest_entries(entries, k))
 
@@ -83,7 +83,7 @@ def latest_for_colors(
 ) -> DataFrame:
     """``latest_by_color`` for each ``color`` of a caller's own list, in one pass."""
     listed = rows_source(items.sparkSession, [(color,) for color in colors], "color string")
-    wanted = KeySet(color_keys(listed, ignore_case), "color")
+    wanted = Lookup(color_keys(listed, ignore_case), "color")
     return _listing(newest_entries(color_entries(items, ignore_case, distinct), k, wanted), "color")
 
 
@@ -94,7 +94,7 @@ def latest_per_color_substring(items: DataFrame, k: int = ITEMS_PER_COLOR) -> Da
     among the newest of the tokens that contain it. The search thus runs on the vocabulary alone.
     """
     newest = checkpoint(newest_entries(color_entries(items, distinct=True), k))
-    vocabulary = KeySet(newest.where("pos = 1").select("color"), "color")
+    vocabulary = Lookup(newest.where("pos = 1").select("color"), "color")
     token = compact_key("color").alias("token")
     mentions = find_occurrences(vocabulary.rows.select(token, "color"), "color", vocabulary)
     candidates = mentions.select("token", "color").join(newest.select(token, *ITEM_COLUMNS), "token")

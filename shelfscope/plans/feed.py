@@ -30,11 +30,12 @@ def latest_complete_messages(feed: DataFrame) -> DataFrame:
 def item_history(feed: DataFrame) -> DataFrame:
     """Every ``version`` of each product, current from ``valid_from`` until ``valid_to``.
 
-    A message opens a version if its values differ from those of the message before it.
+    A message opens a version if its values differ from those of the message before it, which
+    those of a repeated message never do.
     """
     values = F.struct("brand", "colors", "date_added").alias("values")
-    messages = feed.where("id IS NOT NULL").select(*ITEM_COLUMNS, *ARRIVAL_ORDER).distinct()
-    window = SlicedWindow(messages.select("id", *ARRIVAL_ORDER, values), ["id"], ARRIVAL_ORDER)
+    messages = feed.where("id IS NOT NULL").select("id", *ARRIVAL_ORDER, values)
+    window = SlicedWindow(messages, ["id"], ARRIVAL_ORDER, may_drop_copies=True)
     openers = window.compute(before=previous("values")).where("NOT values <=> before")
     versions = window.compute(openers, version=position(), valid_to=following("received_at"))
     return versions.selectExpr("id", "version", "values.*", "received_at AS valid_from", "valid_to")
@@ -48,7 +49,7 @@ def newest_color_item_at_request(requests: DataFrame, feed: DataFrame) -> DataFr
     asked = requests.where(F.col("route") == COLOR).selectExpr(
         "request_id", "argument AS color", "requested_at AS time"
     )
-    answered = least_as_of(asked.distinct(), offers, "color", "time", "item")
+    answered = least_as_of(asked, offers, "color", "time", "item")
     return answered.select("request_id", "item.id", "item.date_added")
 
 

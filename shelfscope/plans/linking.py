@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfscope.cluster import checkpoint
 from shelfscope.functions.columns import compact_key
 from shelfscope.operators.components import connected_components
-from shelfscope.operators.joins import join_hot_keys, with_group_totals
+from shelfscope.operators.skew import with_group_totals
 
 # Shorter brand names are one typo away from too many unrelated ones.
 MIN_TYPO_LENGTH = 8
@@ -22,13 +22,11 @@ def duplicate_listing_groups(raw: DataFrame) -> DataFrame:
 
     Barcodes that are empty or all zeros are placeholders and link nothing.
     """
-    real_barcode = F.expr("if(btrim(barcode, '0') <> '', barcode, NULL)").alias("barcode")
-    listings = checkpoint(raw.where("id IS NOT NULL").select("id", real_barcode).distinct())
-    coded = listings.where("barcode IS NOT NULL")
-    barcodes = coded.groupBy("barcode").agg(F.min("id").alias("a"), F.count("*").alias("ids"))
-    shared = join_hot_keys(coded, checkpoint(barcodes.where("ids > 1")), ["barcode"], "ids")
-    linked = connected_components(shared.selectExpr("a", "id AS b").where("a <> b"))
-    groups = with_group_totals(linked, "component", F.min("node").alias("group_id"))
+    listings = raw.where("id IS NOT NULL").select("id", "barcode")
+    coded = listings.where("btrim(barcode, '0') <> ''")
+    links = with_group_totals(coded, "barcode", a=F.min("id")).selectExpr("a", "id AS b")
+    linked = connected_components(links.where("a <> b"))
+    groups = with_group_totals(linked, "component", group_id=F.min("node"), group_size=F.count("*"))
     ids = listings.select("id").distinct()
     return ids.join(groups.withColumnRenamed("node", "id"), "id", "left").selectExpr(
         "id", "coalesce(group_id, id) AS group_id", "coalesce(group_size, 1L) AS group_size"
@@ -50,8 +48,10 @@ def brand_alias_groups(raw: DataFrame) -> DataFrame:
         .join(connected_components(_typo_links(forms)), "node", "left")
         .selectExpr("brand", "n_rows", "coalesce(component, node) AS component")
     )
-    usual = F.min_by("brand", F.struct(F.negative("n_rows"), "brand")).alias("usual_brand")
-    named = with_group_totals(checkpoint(grouped), "component", usual)
+    usual = F.min_by("brand", F.struct(F.negative("n_rows"), "brand"))
+    named = with_group_totals(
+        checkpoint(grouped), "component", usual_brand=usual, group_size=F.count("*")
+    )
     return named.select("brand", "n_rows", "usual_brand", "group_size")
 
 

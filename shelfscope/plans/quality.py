@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import nulls_last_key
 from shelfscope.operators.folds import group_count
+from shelfscope.operators.skew import hot_keys
 from shelfscope.plans.cleaning import ITEM_COLUMNS, SURVIVOR_ORDER
 
 _TEXT_COLUMNS = ("id", "brand", "colors")
@@ -69,8 +70,22 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
 
 def conflicting_duplicates(raw: DataFrame) -> DataFrame:
-    """The ids whose rows come in several ``versions``, so that the choice among them matters."""
-    versions = group_count(raw.where("id IS NOT NULL"), ITEM_COLUMNS)
+    """The ids whose rows come in several ``versions``, so that the choice among them matters.
+
+    Most ids have one version. A single shuffle sorts those out, which spares them the two further
+    shuffles of the distinct counts. Hot ids bypass it.
+    """
+    rows = raw.where("id IS NOT NULL").select(*ITEM_COLUMNS)
+    is_hot = hot_keys(rows, ["id"])
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    versions = (
+        group_count(ordinary.repartition("id"), ITEM_COLUMNS)
+        .withColumn("siblings", F.expr("count(*) OVER (PARTITION BY id)"))
+        .where("siblings > 1")
+        .drop("siblings")
+    )
+    if is_hot is not None:
+        versions = versions.unionByName(group_count(rows.where(is_hot), ITEM_COLUMNS))
     products = versions.groupBy("id").agg(
         F.sum("n").alias("n_rows"),
         F.count("*").alias("versions"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.times import age, date_of, day_key
 from shelfscope.functions.tokens import split_tokens
+from shelfscope.operators.joins import Lookup
 
 
 def newest_first() -> list[Column]:
@@ -37,7 +38,8 @@ def recent_item_on(recent: DataFrame, day: str) -> DataFrame:
 
 def recent_items_for(recent: DataFrame, questions: DataFrame) -> DataFrame:
     """``recent_item_on`` for each row of a table of questions with a ``day`` column."""
-    return questions.join(_answers(recent), "day").select(*questions.columns, "id", "brand", "colors")
+    answered = Lookup(_answers(recent), "day").attach(questions)
+    return answered.select(*questions.columns, "id", "brand", "colors")
 
 
 def recent_item_as_of(recent: DataFrame) -> DataFrame:

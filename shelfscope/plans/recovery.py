@@ -48,4 +48,5 @@ def _is_example(label: Column, train_before: str) -> Column:
 def _predict(products: DataFrame, label: Column, features: Column, train_before: str) -> DataFrame:
     rows = products.withColumns({"label": label, "features": features})
     is_example = _is_example(F.col("label"), train_before)
-    return apply_rules(rows.where(~is_example), "id", learn_rules(rows.where(is_example)))
+    others = rows.where(~is_example).select("id", "brand", "label", "features")
+    return apply_rules(others, learn_rules(rows.where(is_example)))

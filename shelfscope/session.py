@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams checkpoint in every batch; let Spark reclaim those files.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and batches of jobs repeat their plans; the default cache is too small to hold them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site costs several JVM calls per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

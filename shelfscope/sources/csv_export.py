@@ -81,7 +81,7 @@ def validate_records(lines: DataFrame) -> DataFrame:
 def _with_record(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     # Left open, a quote at the very end of a line would be taken for text.
-    is_open = line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
+    is_open = line.endswith('"') & line.rlike(_ENDS_INSIDE_QUOTES)
     closed = F.when(is_open, F.concat(line, F.lit('"'))).otherwise(line)
     records = lines.where(~line.isin("", HEADER))
     parsed = with_computed(records, "_fields", F.from_csv(closed, _FIELD_SCHEMA, QUOTING))

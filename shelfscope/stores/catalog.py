@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import nulls_last_key
-from shelfscope.operators.joins import KeySet
+from shelfscope.operators.joins import Lookup
 from shelfscope.operators.rows import drop_incomplete
 from shelfscope.plans.cleaning import ITEM_COLUMNS, SURVIVOR_ORDER, first_rows
 from shelfscope.plans.feed import ARRIVAL_ORDER, latest_complete_messages
@@ -118,6 +118,6 @@ def _with_stored(arrivals: DataFrame, table: KeyedTable, value: Column) -> DataF
 
     As long as the ids fit into a broadcast, the table is only scanned, not shuffled.
     """
-    ids = KeySet(arrivals, "id")
+    ids = Lookup(arrivals, "id")
     stored = ids.prefilter(table.read()).select("id", value.alias("stored"))
     return ids.rows.join(stored, "id", "left")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.times import day_key
 from shelfscope.operators.folds import collect_pairs, explode_pairs
-from shelfscope.operators.joins import KeySet
+from shelfscope.operators.joins import Lookup
 from shelfscope.plans.brands import brand_counts_per_day
 from shelfscope.plans.cleaning import ITEM_COLUMNS
 from shelfscope.plans.colors import (
@@ -68,7 +68,7 @@ class RecentTable(ResultTable):
     def patch(self, changes: Changes, items: DataFrame) -> DataFrame:
         """Added items compete with the stored ones. Only days that lost theirs need the catalog."""
         stored = self.read()
-        orphaned = KeySet(stored.join(changes.ids, "id", "left_semi").select("day"), "day")
+        orphaned = Lookup(stored.join(changes.ids, "id", "left_semi").select("day"), "day")
         candidates = orphaned.exclude(stored).drop("day").unionByName(changes.added)
         if orphaned.count:
             on_those_days = orphaned.keep(items.withColumn("day", day_key("date_added")))
@@ -141,7 +141,7 @@ class ColorTable(ResultTable):
         """
         entries = stored.select("color", (F.size("items") == self.k).alias("full"), F.inline("items"))
         lost = entries.where("`full`").join(changes.ids, "id", "left_semi")
-        depleted = KeySet(lost.select("color").distinct(), "color")
+        depleted = Lookup(lost.select("color").distinct(), "color")
         kept = entries.drop("full").join(changes.ids, "id", "left_anti")
         candidates = kept.unionByName(self._entries(changes.added))
         if depleted.count:
@@ -152,7 +152,7 @@ class ColorTable(ResultTable):
     def _entries(self, items: DataFrame) -> DataFrame:
         return color_entries(items, self.ignore_case, self.distinct)
 
-    def _results(self, entries: DataFrame, colors: KeySet | None = None) -> DataFrame:
+    def _results(self, entries: DataFrame, colors: Lookup | None = None) -> DataFrame:
         return collect_results(newest_entries(entries, self.k, colors))
 
 
@@ -170,14 +170,14 @@ class ColorCache(ColorTable):
         if self.version:
             self.refresh(catalog)
         asked = color_keys(colors, self.ignore_case)
-        missing = KeySet(asked.join(self.read(), "color", "left_anti"), "color")
+        missing = Lookup(asked.join(self.read(), "color", "left_anti"), "color")
         if missing.count:
             stored_by = F.lit(self.version + 1 if run is None else run)
             rows = self._results_for(missing, catalog.items()).withColumn("stored_by", stored_by)
             self.append(rows, catalog.table.version)
 
     def compute(self, items: DataFrame) -> DataFrame:
-        return self._results_for(KeySet(self.read().select("color", "stored_by"), "color"), items)
+        return self._results_for(Lookup(self.read().select("color", "stored_by"), "color"), items)
 
     def patch(self, changes: Changes, items: DataFrame) -> DataFrame:
         stored = self.read()
@@ -185,7 +185,7 @@ class ColorCache(ColorTable):
         compared = _or_empty(before, self._revised(stored, changes, items))
         return with_payload(compared.where("items <> before").drop("before"))
 
-    def _results_for(self, colors: KeySet, items: DataFrame) -> DataFrame:
+    def _results_for(self, colors: Lookup, items: DataFrame) -> DataFrame:
         return with_payload(_or_empty(colors.rows, self._results(self._entries(items), colors)))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfscope.cluster import checkpoint
+from shelfscope.operators.joins import Lookup
 from shelfscope.plans.requests import COLOR, requests_of
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.stores.store import CatalogStore
@@ -34,7 +35,8 @@ def answer_color_requests(
             return
         store.color_cache.fill(batch, store.catalog, run)
         cached = store.color_cache.read().selectExpr("color", "items.id AS item_ids")
-        answered = batch.join(cached, "color", "left")
+        needed = cached.join(batch.select("color").distinct(), "color", "left_semi")
+        answered = Lookup(needed, "color").attach(batch, "left")
         answers.append(answered.withColumn("item_ids", F.coalesce("item_ids", F.array())), run)
         store.drop_own_superseded()
 

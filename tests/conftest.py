@@ -1,7 +1,7 @@
 import pytest
 from hypothesis import HealthCheck, settings
 
-from shelfscope.operators import joins
+from shelfscope.operators import joins, skew
 from shelfscope.session import build_session
 from shelfscope.sources.tables import ITEM_SCHEMA, rows_source
 from tests.odd_tables import write_empty_tables, write_odd_tables
@@ -37,12 +37,13 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: many partitions, no optional broadcast."""
+    """Make small inputs behave like large ones: many partitions, hot keys, few broadcasts."""
     large = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
     for name, value in large.items():
         spark.conf.set(name, value)
     yield

@@ -78,8 +78,8 @@ COLOR_PAYLOADS = [
 
 
 def raw_rows(rng: random.Random, count: int, ids: int) -> list[tuple]:
-    """Rows of (id, brand, colors, date_added) with many repeated ids, ties and nulls."""
-    pool = [None, "", "P1", *(f"p{number}" for number in range(ids))]
+    """Rows of (id, brand, colors, date_added) with ties, nulls, repeated ids and a hot one."""
+    pool = [None, "", "P1", *(f"p{number}" for number in range(ids)), *["hot"] * (ids // 4)]
     return [tuple(map(rng.choice, (pool, BRANDS, COLOR_LISTS, TIMES))) for _ in range(count)]
 
 

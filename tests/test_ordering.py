@@ -24,12 +24,22 @@ def skewed(table):
     return table(rows, "serial int, key string, score int, weight bigint")
 
 
+def largest_piece(rows):
+    return max(size for *_, size in tuples(rows.groupBy("key", slices.SLICE).count()))
+
+
 def test_a_dominant_group_is_cut_into_even_slices(skewed):
     rows = slices.SlicedWindow(skewed, ["key"], ["score", "serial"]).rows
-    assert max(size for _, size in tuples(rows.groupBy(slices.SLICE).count())) < ROW_COUNT / 5
+    assert largest_piece(rows) < ROW_COUNT / 5
+
+
+def test_copies_of_one_row_do_not_pile_up_in_a_slice(skewed):
+    copies = skewed.selectExpr("0", "'hot'", "7", "0L")
+    window = slices.SlicedWindow(skewed.union(copies), ["key"], ["serial"], may_drop_copies=True)
+    assert largest_piece(window.rows.where("key = 'hot'")) < ROW_COUNT / 5
 
 
-@pytest.mark.parametrize("keys", [["key"], ["key", "weight"], []])
+@pytest.mark.parametrize("keys", [["key"], ["key", "score"], ["key", "weight"]])
 @pytest.mark.parametrize("selection", ["true", "score IN (0, 29)"])
 def test_sliced_calculations_equal_plain_windows(skewed, keys, selection):
     order = [F.desc("score"), "serial"]
@@ -38,7 +48,7 @@ def test_sliced_calculations_equal_plain_windows(skewed, keys, selection):
     sliced = window.compute(
         window.rows.where(selection),
         place=slices.position(),
-        so_far=slices.running_sum("weight"),
+        greatest=slices.running_max(sparse),
         total=slices.group_sum("weight"),
         least=slices.running_min(sparse),
         before=slices.previous("serial"),
@@ -48,7 +58,7 @@ def test_sliced_calculations_equal_plain_windows(skewed, keys, selection):
     expected = skewed.where(selection).withColumns(
         {
             "place": F.row_number().over(plain),
-            "so_far": F.sum("weight").over(plain),
+            "greatest": F.max(sparse).over(plain),
             "total": F.sum("weight").over(Window.partitionBy(*keys)),
             "least": F.min(sparse).over(plain),
             "before": F.lag("serial").over(plain),

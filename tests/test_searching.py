@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from shelfscope.operators.itemsets import frequent_sets, pair_counts
-from shelfscope.operators.joins import KeySet
+from shelfscope.operators.joins import Lookup
 from shelfscope.operators.substrings import find_occurrences
 from tests.support import tuples
 
@@ -29,7 +29,7 @@ def test_every_occurrence_is_found_once(table):
     found = find_occurrences(
         table([*enumerate(texts), (-1, None)], "number int, text string"),
         "text",
-        KeySet(table([(needle,) for needle in needles], "needle string"), "needle"),
+        Lookup(table([(needle,) for needle in needles], "needle string"), "needle"),
     )
     assert tuples(found) == sorted(
         (number, needle, text.startswith(f"{needle} ", start))
