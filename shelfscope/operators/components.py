@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.cluster import checkpoint, portable
 
-EDGES_PER_TASK = 500_000
+EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

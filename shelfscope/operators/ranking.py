@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from shelfscope.cluster import checkpoint
 from shelfscope.functions.columns import ColumnOrName, nulls_last_key
+from shelfscope.operators.joins import Lookup
 from shelfscope.operators.slices import (
     ROW,
     SLICE,
     SlicedWindow,
     cut_in_order,
     position,
-    previous,
-    running_max,
+    running_sum,
 )
+from shelfscope.operators.skew import hot_keys
 
 Order = Sequence[ColumnOrName]
 
@@ -85,16 +86,20 @@ def sort_rows(df: DataFrame, order: Order) -> DataFrame:
 def rank_in_group(
     df: DataFrame, keys: Sequence[str], by: str, descending: bool = True
 ) -> DataFrame:
-    """Add each row's ``rank`` in its group: the position of the first row that ties with it.
+    """Add each row's ``rank`` in its group. Ties share a rank and leave a gap after it.
 
-    Tied rows are ordered by their hash, so that a large tie can be cut into slices as well.
+    Of a hot group only the distinct values are ranked, and its rows look their rank up. So neither
+    a large group nor a large tie has to meet in one task.
     """
-    order = [_direction(by, descending), F.xxhash64(*df.columns)]
-    window = SlicedWindow(checkpoint(df), keys, order)
-    value = F.struct(by)
-    placed = window.compute(_place=position(), _before=previous(value))
-    start_of_tie = F.when(~value.eqNullSafe(F.col("_before")), F.col("_place"))
-    return window.compute(placed, rank=running_max(start_of_tie)).select(*df.columns, "rank")
+    df, direction = checkpoint(df), _direction(by, descending)
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(direction)).cast("long")
+    is_hot = hot_keys(df, keys)
+    if is_hot is None:
+        return df.withColumn("rank", rank)
+    hot = df.where(is_hot)
+    ties = SlicedWindow(checkpoint(_tie_sizes(hot, keys, by)), keys, [direction])
+    ranked = _attach_ranks(hot, ties.compute(_through=running_sum("_tied")), keys, by)
+    return df.where(~is_hot).withColumn("rank", rank).unionByName(ranked)
 
 
 def top_with_ties(
@@ -102,14 +107,25 @@ def top_with_ties(
 ) -> DataFrame:
     """The rows whose ``rank_in_group`` is at most ``k``, however many of them tie.
 
-    A row that misses that rank among the rows of its own task misses it overall, so only each
-    task's leaders are shuffled and ranked.
+    Each group's leading values are found by counting, and the rows are picked out by those.
     """
-    in_task = Window.partitionBy(*keys, "_task").orderBy(_direction(by, descending))
-    leaders = _keep_leading(df.withColumn("_task", F.spark_partition_id()), F.rank().over(in_task), k)
-    ranked = rank_in_group(leaders.select(*df.columns), keys, by, descending)
-    return ranked.where(F.col("rank") <= k)
+    df = checkpoint(df)
+    leading = top_per_group(_tie_sizes(df, keys, by), keys, [_direction(by, descending)], k)
+    through = F.sum("_tied").over(Window.partitionBy(*keys).orderBy("pos"))
+    ties = leading.withColumn("_through", through).where(F.expr("_through - _tied") < k)
+    return _attach_ranks(df, ties, keys, by)
 
 
 def _direction(column: str, descending: bool) -> Column:
     return F.desc_nulls_last(column) if descending else F.asc_nulls_last(column)
+
+
+def _tie_sizes(df: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    return df.groupBy(*keys, by).agg(F.count("*").alias("_tied"))
+
+
+def _attach_ranks(df: DataFrame, ties: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """Rank the rows of ``ties``, given each tie's size and the number of rows through its end."""
+    tie = F.struct(*keys, by).alias("_tie")
+    ranks = Lookup(ties.select(tie, F.expr("_through - _tied + 1").alias("rank")), "_tie")
+    return ranks.attach(df.select("*", tie)).drop("_tie")

@@ -74,14 +74,14 @@ def running_min(value: ColumnOrName) -> Calculation:
     return _running(F.min, value, F.least)
 
 
-def running_max(value: ColumnOrName) -> Calculation:
-    """The greatest non-null ``value`` of the group's rows up to and including this one."""
-    return _running(F.max, value, F.greatest)
+def running_sum(value: ColumnOrName) -> Calculation:
+    """The sum of a non-null ``value`` over the group's rows up to and including this one."""
+    return _running(F.sum, value, lambda inside, carried: inside + F.zeroifnull(carried))
 
 
 def position() -> Calculation:
     """The row's place in its group, from 1."""
-    return _running(F.sum, F.lit(1), lambda inside, carried: inside + F.zeroifnull(carried))
+    return running_sum(F.lit(1))
 
 
 def previous(value: ColumnOrName) -> Calculation:
