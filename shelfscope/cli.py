@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -10,19 +10,30 @@ from shelfscope.jobs import all_jobs
 from shelfscope.plans.requests import ROUTES
 from shelfscope.session import build_session
 from shelfscope.sources.csv_export import read_export, read_export_by_header
-from shelfscope.sources.tables import rows_source, stream_table
+from shelfscope.sources.key_value import export_entries
+from shelfscope.sources.tables import stream_table
 from shelfscope.stores.store import CatalogStore
 from shelfscope.streaming.feed import follow_feed
 
+_POSITIONALS = {
+    "store": {"help": "folder of the catalog and its result tables"},
+    "csv": {"help": "CSV file, or folder of CSV files"},
+    "data_dir": {"help": "folder of input tables"},
+    "route": {"choices": ROUTES},
+    "argument": {"help": "a day as yyyy-MM-dd, or a color"},
+    "output": {"help": "folder of the export"},
+    "job": {"choices": sorted(all_jobs()), "metavar": "job", "help": "a name that jobs lists"},
+}
+
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a store's catalog and results by those of a CSV export."""
-    CatalogStore(spark, args.store).load(args.reader(spark, args.export))
+    CatalogStore(spark, args.store).load(args.reader(spark, args.csv))
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a further CSV export into a store."""
-    CatalogStore(spark, args.store).merge(args.reader(spark, args.export))
+    CatalogStore(spark, args.store).merge(args.reader(spark, args.csv))
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -33,11 +44,13 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ask(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a day's newest item, a day's brand counts or a color's newest items as JSON."""
-    store = CatalogStore(spark, args.store)
-    if not store.catalog.table.version:
-        raise SystemExit(f"no catalog has been loaded into {args.store}")
-    question = rows_source(spark, [(args.route, args.argument)], "route string, argument string")
-    print(store.answer(question).first()["body"])
+    print(_loaded_store(spark, args.store, args.ignore_case).ask(args.route, args.argument))
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a store's results as entries for a key-value serving store, and print their folder."""
+    store = _loaded_store(spark, args.store, ignore_case=True)
+    print(*export_entries(store.entries(), args.output).folders())
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -59,23 +72,28 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.action(build_session(args.master), args)
 
 
+def _loaded_store(spark: SparkSession, folder: str, ignore_case: bool) -> CatalogStore:
+    store = CatalogStore(spark, folder, ignore_case=ignore_case)
+    if not store.catalog.table.version:
+        raise SystemExit(f"no catalog has been loaded into {folder}")
+    return store
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfscope", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(dest="command", required=True)
-    parsers = {}
-    for action in (load, merge, follow, ask, run):
-        parsers[action] = commands.add_parser(
-            action.__name__, help=action.__doc__, description=action.__doc__
-        )
-        parsers[action].set_defaults(action=action)
-    commands.add_parser("jobs", help="List the jobs that run accepts.")
 
-    for action in (load, merge, follow, ask):
-        parsers[action].add_argument("store", help="folder of the catalog and its result tables")
+    def add_command(action: Callable, *positionals: str) -> argparse.ArgumentParser:
+        summary = action.__doc__
+        command = commands.add_parser(action.__name__, help=summary, description=summary)
+        command.set_defaults(action=action)
+        for name in positionals:
+            command.add_argument(name, **_POSITIONALS[name])
+        return command
+
     for action in (load, merge):
-        parsers[action].add_argument("export", help="CSV file, or folder of CSV files")
-        parsers[action].add_argument(
+        add_command(action, "store", "csv").add_argument(
             "--by-header",
             dest="reader",
             action="store_const",
@@ -83,12 +101,13 @@ def _parser() -> argparse.ArgumentParser:
             default=read_export,
             help="accept any layout whose header names id, brand, colors and dateAdded",
         )
-    parsers[ask].add_argument("route", choices=ROUTES)
-    parsers[ask].add_argument("argument", help="a day as yyyy-MM-dd, or a color")
-    parsers[run].add_argument("job", choices=sorted(all_jobs()), metavar="job")
-    parsers[run].add_argument("--output", help="new folder for the result, as Parquet")
-    for action in (follow, run):
-        parsers[action].add_argument("data_dir", help="folder of input tables")
-    parsers[follow].add_argument("--interval", help='keep running, such as every "1 minute"')
-    parsers[follow].add_argument("--files-per-batch", type=int)
+    following = add_command(follow, "store", "data_dir")
+    following.add_argument("--interval", help='keep running, such as every "1 minute"')
+    following.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+    asking = add_command(ask, "store", "route", "argument")
+    asking.add_argument("--ignore-case", action="store_true", help="match a color in any case")
+    add_command(export, "store", "output")
+    running = add_command(run, "job", "data_dir")
+    running.add_argument("--output", help="new folder for the result, as Parquet")
+    commands.add_parser("jobs", help="List the jobs that run accepts.")
     return parser

@@ -7,16 +7,17 @@ from shelfscope.cluster import new_folder
 from shelfscope.jobs import shared_sql as sql
 from shelfscope.operators import ranking, rows
 from shelfscope.plans import quality
-from shelfscope.plans.cleaning import ITEM_COLUMNS, SURVIVOR_ORDER
-from shelfscope.sources.tables import read_table
-from shelfscope.stores.catalog import Catalog
+from shelfscope.plans.cleaning import ITEM_COLUMNS, SURVIVOR_ORDER, read_items
+from shelfscope.sources.keyed_table import KeyedTable
+from shelfscope.sources.tables import ITEM_SCHEMA, read_table
 
 
 def clean_catalog(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store one complete row per product, replacing an earlier catalog."""
-    catalog = Catalog(spark, folder or new_folder(spark, "catalog"))
-    catalog.load(read_table(spark, data_dir, "catalog_rows"))
-    return catalog.items()
+    folder = folder or new_folder(spark, "items")
+    table = KeyedTable(spark, folder, "id", ITEM_SCHEMA, sort_files=False)
+    table.replace(read_items(spark, data_dir))
+    return table.read()
 
 
 CLEAN_CATALOG_SQL = f"SELECT * FROM {sql.ITEMS}"

@@ -12,6 +12,7 @@ from shelfscope.plans.recent import recent_item_per_day
 from shelfscope.sources import key_value
 from shelfscope.sources.keyed_table import KeyedTable, add_json_payloads
 from shelfscope.sources.tables import ITEM_SCHEMA, read_table
+from shelfscope.stores.store import CatalogStore
 
 
 def _items_by_day(spark: SparkSession, data_dir: str, folder: str | None) -> KeyedTable:
@@ -71,21 +72,45 @@ def export_key_value_entries(
     items = checkpoint(read_items(spark, data_dir))
     # The serving store's color keys are in lower case, so matching has to ignore case as well.
     colors = with_payload(collect_results(newest_entries(color_entries(items, ignore_case=True))))
-    export = KeyedTable(spark, folder or new_folder(spark, "export"), "store_key", key_value.ENTRY_SCHEMA)
-    export.replace(key_value.to_entries(recent_item_per_day(items), brand_counts_per_day(items), colors))
-    return export.read()
-
-
-EXPORT_KEY_VALUE_ENTRIES_SQL = f"""
-WITH items AS {sql.ITEMS}
-SELECT 'recent:' || day AS store_key, unnest(['id', 'brand', 'colors']) AS field_name,
-    unnest([id, brand, colors]) AS payload
-FROM {sql.recent("items")}
-UNION ALL
-SELECT 'count:' || day, 'brandCount', {sql.PAIRS_JSON} FROM {sql.brand_counts("items")} GROUP BY day
-UNION ALL
-SELECT 'color:' || color, '', {sql.DOCUMENT_ARRAY}
-FROM {sql.newest_ten(sql.entries("items", "string_split(lower(colors), ',')"))} GROUP BY color
+    entries = key_value.to_entries(recent_item_per_day(items), brand_counts_per_day(items), colors)
+    return key_value.export_entries(entries, folder or new_folder(spark, "export")).read()
+
+
+def _entries_sql(items: str) -> str:
+    any_case = sql.entries("items", "string_split(lower(colors), ',')")
+    return f"""(
+        WITH items AS {items}
+        SELECT 'recent:' || day AS store_key, unnest(['id', 'brand', 'colors']) AS field_name,
+            unnest([id, brand, colors]) AS payload
+        FROM {sql.recent("items")}
+        UNION ALL
+        SELECT 'count:' || day, 'brandCount', {sql.PAIRS_JSON}
+        FROM {sql.brand_counts("items")} GROUP BY day
+        UNION ALL
+        SELECT 'color:' || color, '', {sql.DOCUMENT_ARRAY}
+        FROM {sql.newest_ten(any_case)} GROUP BY color)"""
+
+
+EXPORT_KEY_VALUE_ENTRIES_SQL = f"SELECT * FROM {_entries_sql(sql.ITEMS)}"
+
+
+def export_changed_entries(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Write only the entries that a serving store must set or delete to catch up with the feed."""
+    store = CatalogStore(spark, folder or new_folder(spark, "store"), (), ignore_case=True)
+    store.load(read_table(spark, data_dir, "catalog_rows"))
+    before = store.entries()
+    store.merge(read_table(spark, data_dir, "catalog_feed"))
+    changes = key_value.changed_entries(before, store.entries())
+    return key_value.export_entries(changes, f"{store.folder}/changed_entries").read()
+
+
+EXPORT_CHANGED_ENTRIES_SQL = f"""
+SELECT store_key, field_name, later.payload, if(later.payload IS NULL, 'delete', 'set') AS action
+FROM {_entries_sql(sql.ITEMS)} earlier
+FULL JOIN {_entries_sql(sql.MERGED_ITEMS)} later USING (store_key, field_name)
+WHERE earlier.payload IS DISTINCT FROM later.payload
 """
 
 
@@ -159,3 +184,33 @@ SELECT snapshot_id, day, pos, regexp_replace(piece, ':[0-9]{{1,18}}$', '') AS br
     try_cast(regexp_extract(piece, ':([0-9]{{1,18}})$', 1) AS BIGINT) AS n
 FROM listed
 """
+
+
+def damaged_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys of key-value dumps that cannot be restored in full, and why."""
+    return key_value.damaged_keys(read_table(spark, data_dir, "store_entries"))
+
+
+DAMAGED_STORE_KEYS_SQL = f"""
+WITH unreadable AS (
+    SELECT snapshot_id, 'color:' || color FROM ({READ_COLOR_ENTRIES_SQL}) WHERE status = 'invalid'
+    UNION
+    SELECT snapshot_id, 'count:' || day FROM ({PAIRS_FROM_DELIMITED_SQL}) WHERE n IS NULL
+    UNION
+    SELECT snapshot_id, 'count:' || day
+    FROM {_COUNT_PAYLOADS} ANTI JOIN ({PAIRS_FROM_JSON_SQL}) USING (snapshot_id, day)
+    WHERE starts_with(payload, '[')
+        AND json_array_length({sql.valid_json("payload")}) IS DISTINCT FROM 0),
+keys AS (
+    SELECT snapshot_id, store_key, list(field_name) AS fields,
+        CASE regexp_extract(store_key, '^[a-z]+:') WHEN 'recent:' THEN ['id', 'brand', 'colors']
+            WHEN 'count:' THEN ['brandCount'] WHEN 'color:' THEN [''] END AS expected
+    FROM store_entries GROUP BY snapshot_id, store_key),
+faults AS (
+    SELECT snapshot_id, store_key,
+        CASE WHEN expected IS NULL THEN 'unknown_key'
+             WHEN NOT list_has_all(fields, expected) THEN 'missing_field'
+             WHEN (snapshot_id, store_key) IN (FROM unreadable) THEN 'bad_payload' END AS fault
+    FROM keys)
+SELECT * FROM faults WHERE fault IS NOT NULL
+"""

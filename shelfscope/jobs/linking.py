@@ -1,8 +1,11 @@
-"""Grouping ids and brand spellings that stand for the same thing."""
+"""Grouping ids and spellings that stand for the same thing."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.jobs import shared_sql as sql
 from shelfscope.plans import linking
+from shelfscope.plans.cleaning import read_items
+from shelfscope.plans.requests import COLOR, requests_of
 from shelfscope.sources.tables import read_table
 
 # Given links (a, b) in both directions and from each node to itself, the least node it can reach.
@@ -57,3 +60,30 @@ SELECT brand, n_rows,
     count(*) OVER (PARTITION BY component) AS group_size
 FROM brands JOIN components ON node = form
 """
+
+
+def color_request_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each requested color that finds no items, suggest the color that was probably meant."""
+    asked = requests_of(read_table(spark, data_dir, "lookup_requests"), COLOR, "color")
+    return linking.color_corrections(asked, read_items(spark, data_dir))
+
+
+COLOR_REQUEST_CORRECTIONS_SQL = f"""
+WITH known AS (
+    SELECT color AS suggestion, count(*) AS items, lower(trim(color, ' ')) AS b
+    FROM {sql.ITEM_COLORS} GROUP BY color),
+unanswered AS (
+    SELECT argument AS color, count(DISTINCT request_id) AS requests, lower(trim(color, ' ')) AS a
+    FROM lookup_requests ANTI JOIN known ON suggestion = argument
+    WHERE route = 'color' AND argument <> '' GROUP BY argument)
+SELECT color, requests, suggestion, items,
+    CASE WHEN a = b THEN 'spelling' WHEN a <> b THEN 'typo' END AS kind
+FROM unanswered LEFT JOIN known ON CASE
+    WHEN least(length(a), length(b)) < 4 OR abs(length(a) - length(b)) > 1 THEN a = b
+    ELSE list_bool_or([
+        left(a, i) = left(b, i) AND (
+            substr(a, i + 2) IN (substr(b, i + 1), substr(b, i + 2))
+            OR substr(a, i + 1) = substr(b, i + 2))
+        FOR i IN range(length(a) + 1)]) END
+QUALIFY row_number() OVER (PARTITION BY color ORDER BY kind, items DESC, suggestion) = 1
+"""

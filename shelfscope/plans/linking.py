@@ -1,19 +1,23 @@
-"""Finding records that stand for the same thing: relisted products and variant brand spellings.
+"""Finding records that stand for the same thing: relisted products and variant spellings.
 
 Records that share a key are linked to one member of that key, never pairwise; the groups are the
 connected components of those links.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.cluster import checkpoint
 from shelfscope.functions.columns import compact_key
 from shelfscope.operators.components import connected_components
+from shelfscope.operators.folds import group_count
 from shelfscope.operators.skew import with_group_totals
+from shelfscope.operators.typos import least_within_one_edit, typo_links
+from shelfscope.plans.colors import color_entries
 
-# Shorter brand names are one typo away from too many unrelated ones.
-MIN_TYPO_LENGTH = 8
+# Shorter names are one typo away from too many unrelated ones.
+MIN_BRAND_TYPO_LENGTH = 8
+MIN_COLOR_TYPO_LENGTH = 4
 IGNORED_IN_BRANDS = " \t.'"
 
 
@@ -42,10 +46,10 @@ def brand_alias_groups(raw: DataFrame) -> DataFrame:
     form = F.translate(F.lower("brand"), IGNORED_IN_BRANDS, "")
     counted = raw.where("brand IS NOT NULL").groupBy("brand").agg(F.count("*").alias("n_rows"))
     brands = checkpoint(counted.withColumn("form", form))
-    forms = brands.where(F.length("form") >= MIN_TYPO_LENGTH).select("form").distinct()
+    forms = brands.where(F.length("form") >= MIN_BRAND_TYPO_LENGTH).select("form").distinct()
     grouped = (
         brands.withColumn("node", compact_key("form"))
-        .join(connected_components(_typo_links(forms)), "node", "left")
+        .join(connected_components(typo_links(forms, "form")), "node", "left")
         .selectExpr("brand", "n_rows", "coalesce(component, node) AS component")
     )
     usual = F.min_by("brand", F.struct(F.negative("n_rows"), "brand"))
@@ -55,18 +59,32 @@ def brand_alias_groups(raw: DataFrame) -> DataFrame:
     return named.select("brand", "n_rows", "usual_brand", "group_size")
 
 
-def _typo_links(forms: DataFrame) -> DataFrame:
-    """Edges between the compact keys of distinct forms, connecting those that are one edit apart.
+def color_corrections(asked: DataFrame, items: DataFrame) -> DataFrame:
+    """For each requested ``color`` without items, the ``suggestion`` that was probably meant.
 
-    Each form is shortened by each of its characters in turn. If what is left is itself a form, the
-    two differ by an insertion. Forms that leave the same text from the same place differ by a
-    replacement; there can be no more of those than the alphabet has characters.
+    ``asked`` has a ``request_id`` and a ``color``. Catalog colors that differ only in case and outer
+    spaces go first (``kind`` "spelling"), then those one "typo" away; among equals, the one with
+    most ``items``. The three are null for a color that nothing resembles.
     """
-    nodes = forms.select("form", compact_key("form").alias("a"))
-    shortened = nodes.withColumn("at", F.expr("explode(sequence(1, length(form)))")).select(
-        "a", "at", compact_key(F.expr("overlay(form, '', at, 1)")).alias("b")
+    form = F.lower(F.trim("color"))
+    is_long_enough = F.length("form") >= MIN_COLOR_TYPO_LENGTH
+    known = checkpoint(group_count(color_entries(items, distinct=True), ["color"]))
+    requested = asked.where("color <> ''").groupBy("color")
+    requested = requested.agg(F.count_distinct("request_id").alias("requests"))
+    unanswered = checkpoint(requested.join(known, "color", "left_anti").withColumn("form", form))
+
+    best_first = F.struct(F.negative("n"), "color", "n")
+    forms = known.groupBy(form.alias("form")).agg(F.min(best_first).alias("match"))
+    typos = least_within_one_edit(
+        unanswered.where(is_long_enough), forms.where(is_long_enough), "form", "match"
+    )
+    matched = unanswered.join(forms.withColumnRenamed("match", "spelling"), "form", "left").join(
+        typos.selectExpr("color", "match AS typo"), "color", "left"
+    )
+    return matched.selectExpr(
+        "color",
+        "requests",
+        "coalesce(spelling, typo).color AS suggestion",
+        "coalesce(spelling, typo).n AS items",
+        "CASE WHEN spelling IS NOT NULL THEN 'spelling' WHEN typo IS NOT NULL THEN 'typo' END kind",
     )
-    insertions = shortened.join(nodes.selectExpr("a AS b"), "b", "left_semi").select("a", "b")
-    least_alike = F.min("a").over(Window.partitionBy("b", "at"))
-    replacements = shortened.select("a", least_alike.alias("b")).where("a <> b")
-    return insertions.union(replacements)

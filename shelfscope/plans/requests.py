@@ -31,15 +31,20 @@ def distinct_questions(requests: DataFrame) -> DataFrame:
 
 
 def answer_questions(
-    questions: DataFrame, recent: DataFrame, counts: DataFrame, colors: DataFrame
+    questions: DataFrame,
+    recent: DataFrame,
+    counts: DataFrame,
+    colors: DataFrame,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Add the JSON ``body`` to each ``route`` and ``argument``, from the three result tables.
 
     A question without an answer gets ``{}`` on the route for a single item, otherwise ``[]``.
+    ``ignore_case`` tells that ``colors`` is keyed in lower case.
     """
 
     def bodies(table: DataFrame, route: str, key: str, body: Column) -> DataFrame:
-        return table.select(F.lit(route), key, body).toDF("route", "argument", "body")
+        return table.select(F.lit(route), key, body).toDF("route", "_key", "body")
 
     item = to_json(F.struct("id", "brand", split_tokens("colors").alias("colors")))
     known = (
@@ -48,8 +53,11 @@ def answer_questions(
         .union(bodies(colors, COLOR, "color", F.col("payload")))
     )
     nothing = F.when(F.col("route") == RECENT, "{}").otherwise("[]")
-    answered = questions.join(known, ["route", "argument"], "left")
-    return answered.withColumn("body", F.coalesce("body", nothing))
+    key = F.col("argument")
+    if ignore_case:
+        key = F.when(F.col("route") == COLOR, F.lower(key)).otherwise(key)
+    answered = questions.withColumn("_key", key).join(known, ["route", "_key"], "left")
+    return answered.select(*questions.columns, F.coalesce("body", nothing).alias("body"))
 
 
 def request_outcomes_per_day(requests: DataFrame, items: DataFrame) -> DataFrame:

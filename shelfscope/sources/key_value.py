@@ -11,7 +11,7 @@
 The readers pass any further column through, such as the number of a dump.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import lookup_key
@@ -21,8 +21,7 @@ from shelfscope.functions.tokens import split_tokens
 from shelfscope.operators.folds import explode_pairs
 from shelfscope.operators.rows import explode_numbered, with_computed
 from shelfscope.sources.documents import DOCUMENT_SCHEMA, with_typed_date
-
-ENTRY_SCHEMA = "store_key string, field_name string, payload string"
+from shelfscope.sources.keyed_table import KeyedTable
 
 # Key prefixes and field names that clients of the serving store rely on.
 RECENT_PREFIX, RECENT_FIELDS = "recent", ("id", "brand", "colors")
@@ -42,6 +41,55 @@ def to_entries(recent: DataFrame, counts: DataFrame, colors: DataFrame) -> DataF
     return recent_entries.union(count_entries).union(color_entries)
 
 
+def export_entries(entries: DataFrame, folder: str) -> KeyedTable:
+    """Write entries to ``folder`` as a keyed table, in place of an earlier export."""
+    export = KeyedTable(entries.sparkSession, folder, "store_key", entries.schema.toDDL())
+    export.replace(entries)
+    return export
+
+
+def changed_entries(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What turns the entries ``before`` into those ``after``: an ``action``, "set" or "delete"."""
+    old = before.withColumnRenamed("payload", "old_payload")
+    changed = after.join(old, ["store_key", "field_name"], "full").where("NOT payload <=> old_payload")
+    action = "if(payload IS NULL, 'delete', 'set') AS action"
+    return changed.selectExpr("store_key", "field_name", "payload", action)
+
+
+def damaged_keys(entries: DataFrame) -> DataFrame:
+    """Each ``store_key`` that the readers cannot restore in full, with its ``fault``.
+
+    The fault is "unknown_key" outside the three namespaces, "missing_field" if the key lacks one of
+    its fields, and "bad_payload" if one of them cannot be parsed.
+    """
+    key, field, payload = F.col("store_key"), F.col("field_name"), F.col("payload")
+    is_count, is_color = key.startswith(f"{COUNT_PREFIX}:"), key.startswith(f"{COLOR_PREFIX}:")
+    expected = (
+        F.when(key.startswith(f"{RECENT_PREFIX}:"), F.lit(list(RECENT_FIELDS)))
+        .when(is_count, F.lit([COUNT_FIELD]))
+        .when(is_color, F.lit([COLOR_FIELD]))
+    )
+    is_readable = (
+        F.when(is_count & payload.startswith("["), pairs_from_json(payload).isNotNull())
+        .when(is_count, F.forall(pairs_from_delimited(payload)["n"], F.isnotnull))
+        .when(is_color, F.forall(_cached_items(), F.isnotnull).eqNullSafe(True))
+        .otherwise(True)
+    )
+    verdict = F.when(F.array_contains(expected, field), is_readable)
+    identity = entries.drop("field_name", "payload").columns
+    keys = (
+        entries.withColumn("verdict", verdict)
+        .groupBy(*identity)
+        .agg(F.count("verdict").alias("fields"), F.bool_and("verdict").alias("is_readable"))
+    )
+    fault = (
+        F.when(expected.isNull(), "unknown_key")
+        .when(F.col("fields") < F.size(expected), "missing_field")
+        .when(~F.col("is_readable"), "bad_payload")
+    )
+    return keys.select(*identity, fault.alias("fault")).where("fault IS NOT NULL")
+
+
 def read_recent_entries(entries: DataFrame) -> DataFrame:
     """One record per ``recent`` key: ``day``, ``id``, ``brand`` and ``colors``, null where lost."""
     fields = _under(entries, RECENT_PREFIX, "day")
@@ -75,15 +123,11 @@ def read_color_entries(entries: DataFrame) -> DataFrame:
     A color cached without items has one row with status "empty", and a damaged payload one with
     status "invalid": the first is an answer, whereas the second has to be computed again.
     """
-    documents = from_json("payload", f"array<struct<{DOCUMENT_SCHEMA}>>")
-    parsed = with_computed(
-        _payloads(entries, COLOR_PREFIX, COLOR_FIELD, "color"),
-        "_items",
-        F.when(is_complete_json("payload", "["), documents),
-    ).drop("payload")
+    payloads = _payloads(entries, COLOR_PREFIX, COLOR_FIELD, "color")
+    parsed = with_computed(payloads, "_items", _cached_items()).drop("payload")
     status = (
         F.when(F.size("_items") == 0, "empty")
-        .when(F.forall("_items", lambda item: item.isNotNull()), "item")
+        .when(F.forall("_items", F.isnotnull), "item")
         .otherwise("invalid")
     )
     items = F.when(F.col("status") == "item", F.col("_items"))
@@ -91,6 +135,12 @@ def read_color_entries(entries: DataFrame) -> DataFrame:
     return with_typed_date(rows.select(*parsed.drop("_items").columns, "pos", "status", "_item.*"))
 
 
+def _cached_items() -> Column:
+    """The documents in a ``payload``; null unless it is a complete JSON array."""
+    documents = from_json("payload", f"array<struct<{DOCUMENT_SCHEMA}>>")
+    return F.when(is_complete_json("payload", "["), documents)
+
+
 def _under(entries: DataFrame, prefix: str, name: str) -> DataFrame:
     """The entries of one namespace, with the rest of their key as the column ``name``."""
     inside = entries.where(F.col("store_key").startswith(f"{prefix}:"))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.plans.requests import COLOR, answer_questions
+from shelfscope.sources.key_value import to_entries
+from shelfscope.sources.tables import rows_source
 from shelfscope.stores.catalog import Catalog
 from shelfscope.stores.results import ColorCache, ColorTable, CountTable, RecentTable, ResultTable
 
@@ -17,22 +19,29 @@ class CatalogStore:
 
     ``results`` names the tables to compute up front, out of "recent", "count" and "color". Any
     other result table that exists in the folder is kept current too, the color cache included.
+    Under ``ignore_case`` colors match in any case, and are stored in tables of their own.
 
-    Every method may simply be called again after it stopped midway.
+    Every method may simply be called again after it stopped midway. One process at a time may use
+    them on a folder, answering included, since that fills the cache. Any number may read the tables.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, results: Collection[str] = ("recent", "count")
+        self,
+        spark: SparkSession,
+        folder: str,
+        results: Collection[str] = ("recent", "count"),
+        ignore_case: bool = False,
     ):
         self.spark = spark
         self.folder = folder
         self.catalog = Catalog(spark, f"{folder}/catalog")
         self.recent = RecentTable(spark, f"{folder}/recent")
         self.counts = CountTable(spark, f"{folder}/count")
-        self.colors = ColorTable(spark, f"{folder}/color")
-        self.color_cache = ColorCache(spark, f"{folder}/color_cache")
+        exact = self._color_tables("color", ignore_case=False)
+        any_case = self._color_tables("color_any_case", ignore_case=True)
+        self.colors, self.color_cache = any_case if ignore_case else exact
+        self._tables = [self.recent, self.counts, *exact, *any_case]
         by_name = {"recent": self.recent, "count": self.counts, "color": self.colors}
-        self._tables = [*by_name.values(), self.color_cache]
         self._wanted = [by_name[name] for name in results]
 
     def load(self, raw: DataFrame) -> None:
@@ -54,15 +63,33 @@ class CatalogStore:
         self._refresh([self.recent, self.counts])
         colors = questions.where(F.col("route") == COLOR).selectExpr("argument AS color")
         self.color_cache.fill(colors, self.catalog)
-        return answer_questions(
-            questions, self.recent.read(), self.counts.read(), self.color_cache.read()
-        )
+        stored = (self.recent.read(), self.counts.read(), self.color_cache.read())
+        return answer_questions(questions, *stored, ignore_case=self.color_cache.ignore_case)
+
+    def ask(self, route: str, argument: str) -> str:
+        """The JSON body for a single question."""
+        question = rows_source(self.spark, [(route, argument)], "route string, argument string")
+        # Restating the question as a filter lets Spark push its key into the scan of one table.
+        is_asked = (F.col("route") == route) & (F.col("argument") == argument)
+        return self.answer(question).where(is_asked).first()["body"]
+
+    def entries(self) -> DataFrame:
+        """The three result tables as entries for a key-value serving store."""
+        self._refresh([self.recent, self.counts, self.colors])
+        return to_entries(self.recent.read(), self.counts.read(), self.colors.read())
 
     def drop_own_superseded(self) -> None:
         """Reclaim the space of table versions that this object wrote and has long superseded."""
         for table in [self.catalog.table, *self._tables]:
             table.drop_own_superseded()
 
+    def _color_tables(self, name: str, ignore_case: bool) -> tuple[ColorTable, ColorCache]:
+        path = f"{self.folder}/{name}"
+        return (
+            ColorTable(self.spark, path, ignore_case=ignore_case),
+            ColorCache(self.spark, f"{path}_cache", ignore_case=ignore_case),
+        )
+
     def _refresh(self, tables: list[ResultTable]) -> None:
         """Refresh side by side: the tables are independent, and their last stages are narrow."""
         with ThreadPoolExecutor(len(self._tables)) as pool:

@@ -32,7 +32,8 @@ TIMES = [
 ARGUMENTS = [
     *(None, "", "2024-01-15", "2024-1-15", " 2024-01-15", "2024-03-10", "2031-01-01", "Blue", "blue"),
     *("BLUE", " Blue", "Black,White", "e,B", ",", "aa", "ÉCRU", "écru", "%", ".*", "Blue ("),
-    *('Blue" OR brand <> "', "青", "Teal", "x" * 2000),
+    *('Blue" OR brand <> "', "青", "Teal", "x" * 2000, "x" * 3001 + "Blue"),
+    *("Blu", "Bleu", "Blux", "Bluee", "Whte", " WHITE ", "Shade 12", "Écr👢", " "),
 ]
 CSV_LINES = [
     HEADER,

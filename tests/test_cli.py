@@ -37,6 +37,16 @@ def test_load_merge_and_ask(command, tmp_path):
     command("merge", store, second, "--by-header")
     assert [item["id"] for item in ask("color", "Red")] == ["b", "a"]
     assert ask("count", "2024-01-15") == [["Acme", 2]]
+    assert ask("color", "TAN") == []
+    assert [item["id"] for item in ask("color", "TAN", "--ignore-case")] == ["a"]
+
+
+def test_export(spark, command, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\na,Acme,Boot,RED,2024-01-15T09:30:00Z,5\n")
+    command("load", tmp_path / "store", tmp_path / "a.csv")
+    written = command("export", tmp_path / "store", tmp_path / "entries").strip()
+    keys = {row.store_key for row in spark.read.parquet(written).collect()}
+    assert keys == {"recent:2024-01-15", "count:2024-01-15", "color:red"}
 
 
 def test_asking_a_store_that_was_never_loaded_is_an_error(command, tmp_path):
