@@ -15,12 +15,13 @@ from shelfscope.stores.results import CountTable
 
 _COUNTS = sql.brand_counts(sql.ITEMS)
 _CALENDAR = """(
-    SELECT unnest(generate_series(min(date_added)::DATE, max(date_added)::DATE, INTERVAL 1 DAY))::DATE
-        AS date
-    FROM items)"""
+    SELECT unnest(generate_series(min(added), max(added), INTERVAL 1 DAY))::DATE AS date
+    FROM (SELECT date_added::DATE AS added FROM items))"""
 
 
-def brand_counts_per_day(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def brand_counts_per_day(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store each day's list of brands and their additions, highest count first."""
     table = CountTable(spark, folder or new_folder(spark, "count"))
     table.rebuild(read_items(spark, data_dir))
@@ -104,7 +105,8 @@ def brand_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BRAND_COUNTS_ROLLUP_SQL = f"""
 WITH periods AS (
-    SELECT unnest([strftime(date_added, '%Y-%m'), strftime(date_added, '%Y'), 'all']) AS period, brand
+    SELECT brand,
+        unnest([strftime(date_added, '%Y-%m'), strftime(date_added, '%Y'), 'all']) AS period
     FROM {sql.ITEMS})
 SELECT period, brand, count(*) AS n, n / sum(n) OVER (PARTITION BY period) AS share,
     row_number() OVER (PARTITION BY period ORDER BY n DESC, brand) AS pos
@@ -134,7 +136,8 @@ def brand_counts_merged_spellings(spark: SparkSession, data_dir: str) -> DataFra
 
 BRAND_COUNTS_MERGED_SPELLINGS_SQL = f"""
 WITH keyed AS (
-    SELECT {sql.DAY} AS day, lower(trim(brand, ' ' || chr(9))) AS brand_key, brand FROM {sql.ITEMS}),
+    SELECT {sql.DAY} AS day, lower(trim(brand, ' ' || chr(9))) AS brand_key, brand
+    FROM {sql.ITEMS}),
 usual AS (
     SELECT brand_key, brand FROM keyed GROUP BY brand_key, brand
     QUALIFY row_number() OVER (PARTITION BY brand_key ORDER BY count(*) DESC, brand) = 1)
@@ -172,7 +175,8 @@ BRAND_ADDITION_TRENDS_SQL = f"""
 WITH items AS {sql.ITEMS},
 days AS (SELECT date, row_number() OVER (ORDER BY date) - 1 AS x FROM {_CALENDAR}),
 centered AS (
-    SELECT *, count(*) OVER () AS d, avg(x) OVER () AS mean, var_pop(x) OVER () AS spread FROM days),
+    SELECT *, count(*) OVER () AS d, avg(x) OVER () AS mean, var_pop(x) OVER () AS spread
+    FROM days),
 fitted AS (
     SELECT brand, d, count(*) AS n, if(d = 1, 0, sum(x - mean) / (spread * d)) AS slope,
         n / d - slope * mean AS intercept

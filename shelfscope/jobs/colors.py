@@ -120,7 +120,8 @@ def color_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLOR_PAIR_COUNTS_SQL = f"""
-WITH offered AS (SELECT id, color, count(*) OVER (PARTITION BY color) AS alone FROM {sql.ITEM_COLORS})
+WITH offered AS (
+    SELECT id, color, count(*) OVER (PARTITION BY color) AS alone FROM {sql.ITEM_COLORS})
 SELECT a.color AS color_a, b.color AS color_b, count(*) AS n,
     count(*) * (SELECT count(*) FROM {sql.ITEMS}) / (a.alone * b.alone) AS lift
 FROM offered a JOIN offered b ON a.id = b.id AND a.color < b.color

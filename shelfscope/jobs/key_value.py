@@ -16,7 +16,8 @@ from shelfscope.stores.store import CatalogStore
 
 
 def _items_by_day(spark: SparkSession, data_dir: str, folder: str | None) -> KeyedTable:
-    table = KeyedTable(spark, folder or new_folder(spark, "days"), "day", f"day string, {ITEM_SCHEMA}")
+    schema = f"day string, {ITEM_SCHEMA}"
+    table = KeyedTable(spark, folder or new_folder(spark, "days"), "day", schema)
     table.replace(read_items(spark, data_dir).withColumn("day", day_key("date_added")))
     return table
 

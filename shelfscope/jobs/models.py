@@ -11,7 +11,7 @@ TRAIN_BEFORE = "2024-04-01"
 
 
 def approx_distinct_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the raw catalog's distinct products, brands and colors per day, month and overall."""
+    """Estimate the raw rows' distinct products, brands and colors per day, month and overall."""
     return estimates.approx_distinct_by_period(read_table(spark, data_dir, "catalog_rows"))
 
 

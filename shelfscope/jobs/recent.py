@@ -29,7 +29,8 @@ def recent_item_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 RECENT_ITEM_AS_OF_SQL = f"""
 WITH newest AS (SELECT day::DATE AS since, * FROM {sql.recent(sql.ITEMS)}),
 calendar AS (
-    SELECT unnest(generate_series(min(since), max(since), INTERVAL 1 DAY))::DATE AS date FROM newest)
+    SELECT unnest(generate_series(min(since), max(since), INTERVAL 1 DAY))::DATE AS date
+    FROM newest)
 SELECT strftime(date, '%Y-%m-%d') AS day, id, brand, colors, date - since AS age_days
 FROM calendar ASOF JOIN newest ON date >= since
 """

@@ -42,7 +42,8 @@ def brand_counts_on(spark: SparkSession, data_dir: str, folder: str | None = Non
     table.rebuild(read_items(spark, data_dir))
     asked = requests_of(_log(spark, data_dir), COUNT, "day")
     days = asked.groupBy("day").agg(F.count_distinct("request_id").alias("requests"))
-    return explode_pairs(table.read().join(days, "day")).select("day", "pos", "brand", "n", "requests")
+    answers = explode_pairs(table.read().join(days, "day"))
+    return answers.select("day", "pos", "brand", "n", "requests")
 
 
 BRAND_COUNTS_ON_SQL = f"""
@@ -55,7 +56,10 @@ JOIN (
 
 
 def fill_color_results(
-    spark: SparkSession, data_dir: str, folder: str | None = None, second_run_from: str = "2024-07-15"
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    second_run_from: str = "2024-07-15",
 ) -> DataFrame:
     """Fill the color cache in two runs, each computing only the colors that are still missing."""
     store = CatalogStore(spark, folder or new_folder(spark, "store"), results=())

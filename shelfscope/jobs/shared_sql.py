@@ -3,11 +3,14 @@
 DAY = "strftime(date_added, '%Y-%m-%d')"
 TOKENS = "string_split(colors, ',')"
 JSON_TIME = "strftime(date_added, '%Y-%m-%dT%H:%M:%S.%gZ')"
-DOCUMENT = f"json_object('id', id, 'brand', brand, 'colors', {TOKENS}, 'dateAdded', {JSON_TIME})::TEXT"
+DOCUMENT = (
+    f"json_object('id', id, 'brand', brand, 'colors', {TOKENS}, 'dateAdded', {JSON_TIME})::TEXT"
+)
 DOCUMENT_ARRAY = f"'[' || string_agg({DOCUMENT}, ',' ORDER BY pos) || ']'"
 PAIRS_JSON = "'[' || string_agg(json_array(brand, n)::TEXT, ',' ORDER BY pos) || ']'"
 ASKED_COLORS = """(
-    SELECT DISTINCT argument AS color FROM lookup_requests WHERE route = 'color' AND argument <> '')"""
+    SELECT DISTINCT argument AS color FROM lookup_requests
+    WHERE route = 'color' AND argument <> '')"""
 
 
 def cleaned(raw: str) -> str:
@@ -25,7 +28,8 @@ def recent(items: str) -> str:
     """Each day's newest item."""
     return f"""(
         SELECT {DAY} AS day, id, brand, colors FROM {items}
-        QUALIFY row_number() OVER (PARTITION BY date_added::DATE ORDER BY date_added DESC, id) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY date_added::DATE ORDER BY date_added DESC, id) = 1)"""
 
 
 def brand_counts(items: str) -> str:

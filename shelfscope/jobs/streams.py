@@ -23,7 +23,9 @@ def _store_after_feed(
     return store
 
 
-def stream_clean_catalog(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_clean_catalog(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep a clean catalog current from the feed's raw, repeated and late rows."""
     return _store_after_feed(spark, data_dir, folder).catalog.items()
 
@@ -63,7 +65,9 @@ SELECT * REPLACE ({sql.TOKENS} AS colors) FROM {sql.newest_ten(sql.entries(sql.F
 """
 
 
-def stream_color_requests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_color_requests(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Answer the stream of color requests from the loaded catalog, caching colors as they come."""
     store = CatalogStore(spark, folder or new_folder(spark, "store"), results=())
     if not store.catalog.table.version:
@@ -83,7 +87,9 @@ LEFT JOIN (
 """
 
 
-def stream_feed_lateness(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_feed_lateness(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Monitor by hour how many messages arrive, and how many reach back into earlier days."""
     table = lateness_table(spark, folder or new_folder(spark, "lateness"))
     monitor_lateness(stream_table(spark, data_dir, "catalog_feed"), table).awaitTermination()

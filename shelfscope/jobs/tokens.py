@@ -29,7 +29,8 @@ def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DERIVE_COLUMNS_SQL = f"""
-SELECT id, brand, {sql.TOKENS} AS colors, split_part(colors, ',', 1) AS first_color, {sql.DAY} AS day
+SELECT id, brand, {sql.TOKENS} AS colors, split_part(colors, ',', 1) AS first_color,
+    {sql.DAY} AS day
 FROM {sql.ITEMS}
 """
 
@@ -79,7 +80,9 @@ def filter_substring(spark: SparkSession, data_dir: str, text: str = "Blue") ->
 FILTER_SUBSTRING_SQL = f"SELECT * FROM {sql.ITEMS} WHERE contains(colors, 'Blue')"
 
 
-def filter_regex(spark: SparkSession, data_dir: str, pattern: str = _BLUE_NOT_BEFORE_SPACE) -> DataFrame:
+def filter_regex(
+    spark: SparkSession, data_dir: str, pattern: str = _BLUE_NOT_BEFORE_SPACE
+) -> DataFrame:
     """List the items whose color list matches a pattern."""
     return tokens.filter_regex(read_items(spark, data_dir), "colors", pattern)
 

@@ -58,11 +58,14 @@ def upsert_item_corrections(
 UPSERT_ITEM_CORRECTIONS_SQL = f"""
 SELECT id, brand, colors, date_added, message_id
 FROM (FROM {sql.ITEMS} UNION ALL BY NAME FROM catalog_feed WHERE COLUMNS(*) IS NOT NULL)
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC NULLS LAST, message_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY received_at DESC NULLS LAST, message_id DESC) = 1
 """
 
 
-def refresh_recent_items(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def refresh_recent_items(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store each day's newest item, patch it with the feed, and show it next to the old one."""
     store = _loaded_store(spark, data_dir, folder, "recent")
     before = store.recent.read().selectExpr("day", "id AS old_id")
@@ -76,7 +79,9 @@ FROM {sql.recent(sql.ITEMS)} earlier FULL JOIN {sql.recent(sql.MERGED_ITEMS)} la
 """
 
 
-def refresh_brand_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def refresh_brand_counts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store the brand counts, patch them with the feed, and report those that changed."""
     store = _loaded_store(spark, data_dir, folder, "count")
     before = explode_pairs(store.counts.read()).selectExpr("day", "brand", "n AS old_n")
@@ -93,7 +98,9 @@ WHERE old_n <> new_n
 """
 
 
-def refresh_color_results(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def refresh_color_results(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Cache the requested colors, then replace the results that the feed makes stale."""
     store = _loaded_store(spark, data_dir, folder)
     asked = requests_of(read_table(spark, data_dir, "lookup_requests"), COLOR, "color")

@@ -34,7 +34,7 @@ def learn_rules(examples: DataFrame) -> Lookup:
 
 
 def apply_rules(rows: DataFrame, rules: Lookup) -> DataFrame:
-    """Replace the ``features`` of otherwise distinct rows by a ``prediction``, if there are rules."""
+    """Replace the ``features`` of distinct rows by a ``prediction``; null if there are no rules."""
     votes = rules.attach(_explode_features(rows), "left")
     best_first = F.struct(F.negative("confidence"), F.negative("support"), "prediction")
     winner = F.min_by("prediction", F.when(F.isnotnull("support"), best_first))

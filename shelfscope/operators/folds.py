@@ -55,7 +55,8 @@ def collect_map(
     df: DataFrame, key: str, label: str, count: str = "n", out: str = "counts"
 ) -> DataFrame:
     """One row per key with a map from label to count."""
-    return df.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(label, count))).alias(out))
+    entries = F.collect_list(F.struct(label, count))
+    return df.groupBy(key).agg(F.map_from_entries(entries).alias(out))
 
 
 def collect_json(

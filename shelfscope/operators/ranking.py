@@ -60,7 +60,7 @@ def _keep_leading(df: DataFrame, place: Column, k: int) -> DataFrame:
 
 
 def top_k(df: DataFrame, order: Order, k: int = 10) -> DataFrame:
-    """The first ``k`` rows by ``order``, numbered as ``pos``. Each task keeps only its best ``k``."""
+    """The first ``k`` rows by ``order``, numbered as ``pos``. No task passes on more than ``k``."""
     place = F.row_number().over(Window.orderBy(*order))
     return df.orderBy(*order).limit(k).withColumn("pos", place.cast("long"))
 

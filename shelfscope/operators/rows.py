@@ -38,7 +38,9 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def explode_numbered(df: DataFrame, array: ColumnOrName, out: str, outer: bool = False) -> DataFrame:
+def explode_numbered(
+    df: DataFrame, array: ColumnOrName, out: str, outer: bool = False
+) -> DataFrame:
     """One row per array element, as ``out``, with its place from 1 as ``pos``.
 
     With ``outer``, an empty or null array keeps its row, with ``pos`` 0.

@@ -29,7 +29,7 @@ def typo_links(texts: DataFrame, column: str) -> DataFrame:
 
 
 def least_within_one_edit(texts: DataFrame, known: DataFrame, column: str, value: str) -> DataFrame:
-    """Each text that is at most one edit from ``known`` texts, with the least ``value`` of those."""
+    """Each text within one edit of ``known`` texts, with the least ``value`` among those."""
     least = F.min(value).alias(value)
     offered = _meeting_points(known, column, _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER)
     keyed = texts.withColumn("_text", compact_key(column))
@@ -40,7 +40,7 @@ def least_within_one_edit(texts: DataFrame, known: DataFrame, column: str, value
 
 
 def _meeting_points(df: DataFrame, column: str, as_longer: int, as_shorter: int) -> DataFrame:
-    """The keys ``(rest, at)`` of each text: for replacements, and for either end of an insertion."""
+    """Each text's keys ``(rest, at)``: for replacements, and for either end of an insertion."""
     places = F.explode(F.array("at", F.lit(as_longer)))
     whole = df.withColumns({"at": F.lit(as_shorter), "rest": compact_key(column)})
     return _shortened(df, column).withColumn("at", places).unionByName(whole)

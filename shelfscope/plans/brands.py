@@ -31,7 +31,7 @@ def brand_counts_per_day(items: DataFrame) -> DataFrame:
 
 
 def brand_counts_on(counts: DataFrame, day: str) -> DataFrame:
-    """The answer for one day from ``brand_counts_per_day``, as rows of ``pos``, ``brand``, ``n``."""
+    """One day's answer from ``brand_counts_per_day``, as rows of ``pos``, ``brand`` and ``n``."""
     return explode_pairs(counts.where(F.col("day") == F.lit(day))).drop("day")
 
 
@@ -123,7 +123,7 @@ def brand_addition_trends(items: DataFrame) -> DataFrame:
     )
     calendar = brands.selectExpr("struct(min(first) AS start, max(last) - min(first) + 1L AS days)")
     # The bracket is twice the covariance sum, in exact whole numbers.
-    slope = """6D * (2 * (day_sum - n * start) - n * (days - 1)) / (double(days) * days - 1) / days"""
+    slope = "6D * (2 * (day_sum - n * start) - n * (days - 1)) / (double(days) * days - 1) / days"
     fitted = (
         brands.withColumn("calendar", calendar.scalar())
         .select("*", "calendar.*")

@@ -97,7 +97,7 @@ def latest_per_color_substring(items: DataFrame, k: int = ITEMS_PER_COLOR) -> Da
     vocabulary = Lookup(newest.where("pos = 1").select("color"), "color")
     token = compact_key("color").alias("token")
     mentions = find_occurrences(vocabulary.rows.select(token, "color"), "color", vocabulary)
-    candidates = mentions.select("token", "color").join(newest.select(token, *ITEM_COLUMNS), "token")
+    candidates = mentions.join(newest.select(token, *ITEM_COLUMNS), "token")
     matches = candidates.select("color", *ITEM_COLUMNS).distinct()
     return newest_entries(matches, k).select("color", "pos", *ITEM_COLUMNS)
 

@@ -59,12 +59,13 @@ def approx_frequent_colors(
     threshold = min_share - tolerance / 2
     # The sketch's error is at most 3.5 divided by the number of items that it tracks.
     tracked = math.ceil(7 / tolerance)
+    most_reported = math.ceil(1 / (min_share - tolerance))
     shares = (
         colors.where("color <> ''")
         .groupBy(F.pmod(F.xxhash64("color"), _COLOR_SHARES))
         .agg(
             F.count("*").alias("n"),
-            F.expr(f"approx_top_k(color, {math.ceil(1 / (min_share - tolerance))}, {tracked})").alias("top"),
+            F.expr(f"approx_top_k(color, {most_reported}, {tracked})").alias("top"),
         )
     )
     summary = shares.agg(F.sum("n").alias("total"), F.flatten(F.collect_list("top")).alias("top"))
@@ -74,7 +75,7 @@ def approx_frequent_colors(
 
 def approx_delay_quantiles(feed: DataFrame) -> DataFrame:
     """Per ``day`` of arrival: the dated messages ``n``, and quantiles of their delay in seconds."""
-    messages = feed.select("message_id", "received_at", "date_added").where("date_added IS NOT NULL")
+    messages = feed.select("message_id", "received_at", "date_added").dropna()
     delay = seconds_between("date_added", "received_at").cast("double")
     daily = (
         messages.distinct()

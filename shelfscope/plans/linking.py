@@ -62,7 +62,7 @@ def brand_alias_groups(raw: DataFrame) -> DataFrame:
 def color_corrections(asked: DataFrame, items: DataFrame) -> DataFrame:
     """For each requested ``color`` without items, the ``suggestion`` that was probably meant.
 
-    ``asked`` has a ``request_id`` and a ``color``. Catalog colors that differ only in case and outer
+    ``asked`` has a ``request_id`` and a ``color``. Known colors that differ only in case and outer
     spaces go first (``kind`` "spelling"), then those one "typo" away; among equals, the one with
     most ``items``. The three are null for a color that nothing resembles.
     """

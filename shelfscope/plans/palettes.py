@@ -58,17 +58,18 @@ def suggest_brand_colors(items: DataFrame, k: int = 5, segments: int = 6) -> Dat
     ranking = number_in_group(adopters, ["segment"], most_items_first("color"))
     sizes = F.broadcast(brands.groupBy("segment").count())
     scored = ranking.join(sizes, "segment").selectExpr(
-        "segment", "pos AS place", "color", "n / count AS score"
+        "segment", "pos AS rank", "color", "n / count AS score"
     )
 
-    places = brands.selectExpr("brand", "segment", f"explode(sequence(1L, colors + {k:d})) AS place")
-    lacking = places.join(scored, ["segment", "place"]).join(ranges, ["brand", "color"], "left_anti")
-    best = top_per_group(lacking, ["brand"], ["place"], k)
+    depth = F.col("colors") + k
+    places = brands.select("brand", "segment", F.explode(F.sequence(F.lit(1), depth)).alias("rank"))
+    lacking = places.join(scored, ["segment", "rank"]).join(ranges, ["brand", "color"], "left_anti")
+    best = top_per_group(lacking, ["brand"], ["rank"], k)
     return best.select("brand", "pos", "color", "score", "segment")
 
 
 def _offers(items: DataFrame) -> DataFrame:
-    """The items ``n`` per brand and color. The row with a null color counts all the brand's items."""
+    """The items ``n`` per brand and color. A null color stands for all items of the brand."""
     colors = F.array_distinct(F.array_remove(plain_tokens("colors"), ""))
     color = F.explode(F.array_append(colors, F.lit(None).cast("string")))
     return checkpoint(group_count(items.withColumn("color", color), ["brand", "color"]))

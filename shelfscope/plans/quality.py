@@ -18,7 +18,8 @@ def catalog_profile(raw: DataFrame) -> DataFrame:
     """
     cells = [f"struct('{name}' AS name, {name} AS text, NULL AS time)" for name in _TEXT_COLUMNS]
     cells.append("struct('date_added' AS name, NULL AS text, date_added AS time)")
-    values = group_count(raw.selectExpr(f"inline(array({', '.join(cells)}))"), ["name", "text", "time"])
+    one_per_cell = raw.selectExpr(f"inline(array({', '.join(cells)}))")
+    values = group_count(one_per_cell, ["name", "text", "time"])
     # Weightless rows, so that an empty table is profiled too.
     every_column = raw.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(ITEM_COLUMNS))).alias("name"), F.lit(0).alias("n")

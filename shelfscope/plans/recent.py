@@ -47,7 +47,8 @@ def recent_item_as_of(recent: DataFrame) -> DataFrame:
     dated = recent.withColumn("since", date_of("date_added"))
     # The input has one row per calendar day, whatever the size of the catalog.
     until = F.coalesce(F.date_sub(F.lead("since").over(Window.orderBy("since")), 1), "since")
-    days = dated.withColumn("until", until).withColumn("date", F.explode(F.sequence("since", "until")))
+    spans = dated.withColumn("until", until)
+    days = spans.withColumn("date", F.explode(F.sequence("since", "until")))
     age_days = F.datediff("date", "since").cast("long")
     return days.select(
         day_key("date").alias("day"), "id", "brand", "colors", age_days.alias("age_days")

@@ -17,7 +17,7 @@ OTHER_COLOR = "other"
 
 
 def predict_brands(raw: DataFrame, train_before: str) -> DataFrame:
-    """Each product not trained on, with its own ``brand`` and the ``predicted_brand`` of its title."""
+    """Each product not trained on, with its own ``brand`` and its title's ``predicted_brand``."""
     products = checkpoint(first_rows(raw, "title").drop("colors"))
     predicted = _predict(products, F.expr("nullif(brand, '')"), words("title"), train_before)
     return predicted.selectExpr("id", "brand", "prediction AS predicted_brand")

@@ -25,7 +25,7 @@ def requests_of(requests: DataFrame, route: str, argument_name: str) -> DataFram
 
 
 def distinct_questions(requests: DataFrame) -> DataFrame:
-    """Each known ``route`` and ``argument`` with its number of ``requests``. Null reads as empty."""
+    """Each known ``route`` and ``argument`` with its ``requests``. A null argument is empty."""
     known = requests.where(F.col("route").isin(*ROUTES)).fillna({"argument": ""})
     return known.groupBy("route", "argument").agg(F.count_distinct("request_id").alias("requests"))
 
@@ -61,7 +61,7 @@ def answer_questions(
 
 
 def request_outcomes_per_day(requests: DataFrame, items: DataFrame) -> DataFrame:
-    """Per ``day`` and ``route``: all ``requests``, those ``answered``, and those ``first_asked``."""
+    """Per ``day`` and ``route``: the ``requests``, those ``answered`` and those ``first_asked``."""
     daily = (
         requests.where(F.col("route").isin(*ROUTES))
         .groupBy(date_of("requested_at").alias("date"), "route", "argument")
@@ -102,7 +102,8 @@ def color_key_collisions(requests: DataFrame) -> DataFrame:
         .groupBy("argument")
         .agg(F.count("*").alias("n"), F.min(F.struct("requested_at", "request_id")).alias("asked"))
     )
-    keys = spellings.groupBy(lookup_key(COLOR_PREFIX, "argument", lower=True).alias("store_key")).agg(
+    store_key = lookup_key(COLOR_PREFIX, "argument", lower=True)
+    keys = spellings.groupBy(store_key.alias("store_key")).agg(
         F.count("*").alias("spellings"),
         F.sum("n").alias("requests"),
         F.min_by(F.struct("argument", "n"), "asked").alias("first"),

@@ -51,7 +51,8 @@ def export_entries(entries: DataFrame, folder: str) -> KeyedTable:
 def changed_entries(before: DataFrame, after: DataFrame) -> DataFrame:
     """What turns the entries ``before`` into those ``after``: an ``action``, "set" or "delete"."""
     old = before.withColumnRenamed("payload", "old_payload")
-    changed = after.join(old, ["store_key", "field_name"], "full").where("NOT payload <=> old_payload")
+    both = after.join(old, ["store_key", "field_name"], "full")
+    changed = both.where("NOT payload <=> old_payload")
     action = "if(payload IS NULL, 'delete', 'set') AS action"
     return changed.selectExpr("store_key", "field_name", "payload", action)
 
@@ -106,7 +107,8 @@ def read_json_counts(entries: DataFrame) -> DataFrame:
     """One row per pair of the JSON ``count`` payloads. A damaged payload gives no rows at all."""
     payloads = _payloads(entries, COUNT_PREFIX, COUNT_FIELD, "day")
     as_json = payloads.where(F.col("payload").startswith("["))
-    return explode_pairs(with_computed(as_json, "pairs", pairs_from_json("payload")).drop("payload"))
+    parsed = with_computed(as_json, "pairs", pairs_from_json("payload"))
+    return explode_pairs(parsed.drop("payload"))
 
 
 def read_delimited_counts(entries: DataFrame) -> DataFrame:

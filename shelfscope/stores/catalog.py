@@ -70,11 +70,11 @@ class Catalog:
 
 
 def label_changes(items: DataFrame, changes: Changes) -> DataFrame:
-    """All current and deleted items, each with its ``change``. Deleted ones show their old values."""
+    """All current and deleted items with their ``change``. Deleted ones show their old values."""
     was_added = changes.added.selectExpr("id", "true AS was_added")
     was_removed = changes.removed.selectExpr("id", "true AS was_removed")
     current = items.join(was_added, "id", "left").join(was_removed, "id", "left")
-    change = "CASE WHEN was_removed THEN 'updated' WHEN was_added THEN 'inserted' ELSE 'unchanged' END"
+    change = "if(was_removed, 'updated', if(was_added, 'inserted', 'unchanged'))"
     deleted = changes.removed.join(was_added, "id", "left_anti")
     return current.selectExpr(*ITEM_COLUMNS, f"{change} AS change").union(
         deleted.selectExpr(*ITEM_COLUMNS, "'deleted'")

@@ -90,7 +90,7 @@ class CountTable(ResultTable):
         return brand_counts_per_day(items)
 
     def patch(self, changes: Changes, items: DataFrame) -> DataFrame:
-        """Add to and subtract from the stored counts of the affected days; the catalog is not read."""
+        """Adjust the stored counts of the affected days, without reading the catalog."""
         day = day_key("date_added").alias("day")
         steps = changes.added.select(day, "brand", F.lit(1).alias("n")).union(
             changes.removed.select(day, "brand", F.lit(-1))
@@ -139,10 +139,11 @@ class ColorTable(ResultTable):
 
         Only a full list that loses an entry needs the catalog, to find the next best.
         """
-        entries = stored.select("color", (F.size("items") == self.k).alias("full"), F.inline("items"))
-        lost = entries.where("`full`").join(changes.ids, "id", "left_semi")
+        is_full = F.size("items") == self.k
+        entries = stored.select("color", is_full.alias("is_full"), F.inline("items"))
+        lost = entries.where("is_full").join(changes.ids, "id", "left_semi")
         depleted = Lookup(lost.select("color").distinct(), "color")
-        kept = entries.drop("full").join(changes.ids, "id", "left_anti")
+        kept = entries.drop("is_full").join(changes.ids, "id", "left_anti")
         candidates = kept.unionByName(self._entries(changes.added))
         if depleted.count:
             refilled = newest_entries(self._entries(items), self.k, depleted).drop("pos")

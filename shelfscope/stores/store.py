@@ -22,7 +22,7 @@ class CatalogStore:
     Under ``ignore_case`` colors match in any case, and are stored in tables of their own.
 
     Every method may simply be called again after it stopped midway. One process at a time may use
-    them on a folder, answering included, since that fills the cache. Any number may read the tables.
+    them on a folder; that includes answering, which fills the cache. Others may read the tables.
     """
 
     def __init__(
@@ -59,7 +59,7 @@ class CatalogStore:
         self._refresh([table for table in self._tables if table in self._wanted or table.version])
 
     def answer(self, questions: DataFrame) -> DataFrame:
-        """Add the JSON ``body`` to each ``route`` and ``argument``, caching new colors on the way."""
+        """Add the JSON ``body`` to each ``route`` and ``argument``, and cache any new colors."""
         self._refresh([self.recent, self.counts])
         colors = questions.where(F.col("route") == COLOR).selectExpr("argument AS color")
         self.color_cache.fill(colors, self.catalog)

@@ -14,7 +14,9 @@ _LATENESS_SCHEMA = (
 )
 
 
-def follow_feed(feed: DataFrame, store: CatalogStore, interval: str | None = None) -> StreamingQuery:
+def follow_feed(
+    feed: DataFrame, store: CatalogStore, interval: str | None = None
+) -> StreamingQuery:
     """Keep a store's catalog and result tables current from a stream of raw rows.
 
     A late row can displace an item, and then the next best of its day or color must take over.

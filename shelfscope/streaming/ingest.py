@@ -19,7 +19,7 @@ def ingest_exports(
     """Append every record of the CSV files in ``inbox`` to ``raw_table``, exactly once.
 
     Records carry the name of their file. Where a large file is delivered as a folder of parts,
-    ``file_name`` can derive the name from the folder instead. Spark's file sink logs what each batch
+    ``file_name`` can take the name from the folder instead. Spark's file sink logs what each batch
     wrote, and readers see only logged files.
     """
     name = F.col("_metadata.file_name") if file_name is None else file_name

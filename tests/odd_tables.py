@@ -30,7 +30,8 @@ TIMES = [
     *map(at, ["2024-02-29 12:00:00", "2024-04-01 00:00:00", "2024-06-30 08:00:00"]),
 ]
 ARGUMENTS = [
-    *(None, "", "2024-01-15", "2024-1-15", " 2024-01-15", "2024-03-10", "2031-01-01", "Blue", "blue"),
+    *(None, "", "2024-01-15", "2024-1-15", " 2024-01-15", "2024-03-10", "2031-01-01"),
+    *("Blue", "blue"),
     *("BLUE", " Blue", "Black,White", "e,B", ",", "aa", "ÉCRU", "écru", "%", ".*", "Blue ("),
     *('Blue" OR brand <> "', "青", "Teal", "x" * 2000, "x" * 3001 + "Blue"),
     *("Blu", "Bleu", "Blux", "Bluee", "Whte", " WHITE ", "Shade 12", "Écr👢", " "),
@@ -59,7 +60,8 @@ CSV_LINES = [
     f"{HEADER},surplus",
 ]
 DOCUMENTS = [
-    '{"id":"a","brand":" Acme ","colors":["Red,Blue",null,""],"dateAdded":"2024-03-10T02:30:00.120Z"}',
+    '{"id":"a","brand":" Acme ","colors":["Red,Blue",null,""],'
+    '"dateAdded":"2024-03-10T02:30:00.120Z"}',
     ' {\n"colors": [], "\\u0069d": "\\ud83d\\udc62\\t", "offer": {"id": "inner", "brand": "x"} } ',
     '{"ID":"a","brand":null,"dateAdded":"2023-02-30T10:15:00.000Z"}',
     '{"dateAdded":"2024-01-15T09:30:00Z"}',
@@ -67,13 +69,17 @@ DOCUMENTS = [
     *('{"id":"a"} x', '{"id":"a"}{"id":"b"}', '{"id":"a"},{}', '{"id":"a"}]', '{"id":"a\tb"}'),
 ]
 COUNT_PAYLOADS = [
-    *('[["Acme", 2], [ "a\\"]" , -1 ]]', '[["big",9223372036854775807]]', "[]", "[ ] ", "", "[", "[[]]"),
-    *('[["a",1],["big",9223372036854775808]]', '[["a","1"]]', "[[1,1]]", '[["a",1.5]]', '[["a",01]]'),
+    *('[["Acme", 2], [ "a\\"]" , -1 ]]', '[["big",9223372036854775807]]'),
+    *("[]", "[ ] ", "", "[", "[[]]"),
+    '[["a",1],["big",9223372036854775808]]',
+    *('[["a","1"]]', "[[1,1]]", '[["a",1.5]]', '[["a",01]]'),
     *('[["a",1,2]]', '[["a",1],null]', '[["a",1],["b"', '[["a",1]] x', '[["\\x",1]]', "[[null,1]]"),
-    *("Acme:2|a:b:3||:4|none|x:|y:-1", "n:123456789012345678|n:1234567890123456789", "a:1\n", " [x"),
+    *("Acme:2|a:b:3||:4|none|x:|y:-1", "a:1\n", " [x"),
+    "n:123456789012345678|n:1234567890123456789",
 ]
 COLOR_PAYLOADS = [
-    *(f"[{DOCUMENTS[0]},{DOCUMENTS[0]}, {DOCUMENTS[1]}]", " [{}] ", "[]", "[ ]", "", "{}", "[null]"),
+    f"[{DOCUMENTS[0]},{DOCUMENTS[0]}, {DOCUMENTS[1]}]",
+    *(" [{}] ", "[]", "[ ]", "", "{}", "[null]"),
     *('[{"id":"a"},3]', '[{"id":"a"},{"id"', '[{"id":"a"}] x', '["{}"]', "[[]]", "null"),
 ]
 
@@ -109,9 +115,10 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
         [None, "", '"', 'says "hi",\nthen more'],
     )
     offers = [(*row, *map(rng.choice, offer_values)) for row in raw_rows(rng, 400, 250)]
+    files = {"a.csv": CSV_LINES, "é 100%.csv": CSV_LINES[12:], "": CSV_LINES[:2]}
     lines = [
         (name, number, line)
-        for name, part in [("a.csv", CSV_LINES), ("é 100%.csv", CSV_LINES[12:]), ("", CSV_LINES[:2])]
+        for name, part in files.items()
         for number, line in enumerate(part, start=1)
     ]
     entries = [
@@ -119,8 +126,12 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
         *((1, f"color:c:{n}", "", text) for n, text in enumerate(COLOR_PAYLOADS)),
         (1, "count:long", "brandCount", json.dumps([[f"brand {n}", n] for n in range(5000)])),
         *((1, "recent:2021-01-01", name, "Red, ,Red") for name in ("id", "brand", "colors")),
-        *[(2, "recent:2021-01-01", "colors", ""), (2, "recent:", "ID", "x"), (2, "Recent:d", "id", "x")],
-        *[(2, "count:d", "other", "a:1"), (2, "color:red", "id", "[]"), (2, "probe", "data", "ok:1")],
+        (2, "recent:2021-01-01", "colors", ""),
+        (2, "recent:", "ID", "x"),
+        (2, "Recent:d", "id", "x"),
+        (2, "count:d", "other", "a:1"),
+        (2, "color:red", "id", "[]"),
+        (2, "probe", "data", "ok:1"),
     ]
     tables = {
         "catalog_rows": _with_repeats(rng, offers),

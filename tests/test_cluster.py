@@ -33,7 +33,8 @@ def test_a_single_machine_falls_back_to_a_temporary_folder():
 
 
 def test_a_checkpoint_is_computed_once(spark):
-    pinned = cluster.checkpoint(spark.range(5).selectExpr("reflect('java.lang.System', 'nanoTime')"))
+    clock_readings = spark.range(5).selectExpr("reflect('java.lang.System', 'nanoTime')")
+    pinned = cluster.checkpoint(clock_readings)
     assert pinned.select("*").collect() == pinned.select("*").collect()
 
 

@@ -23,9 +23,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     truth = exact(
         """
         SELECT period, count(*), count(DISTINCT id), count(DISTINCT brand),
-            len(list_filter(list_distinct(flatten(list(string_split(colors, ',')))), lambda c: c <> ''))
+            len([c FOR c IN list_distinct(flatten(list(string_split(colors, ',')))) IF c <> ''])
         FROM catalog_rows,
-            unnest([strftime(date_added, '%Y-%m-%d'), strftime(date_added, '%Y-%m'), 'all']) p (period)
+            unnest([left(date_added::TEXT, 10), left(date_added::TEXT, 7), 'all']) periods (period)
         WHERE period IS NOT NULL GROUP BY period""",
         data_dir,
     )

@@ -57,9 +57,8 @@ def test_a_write_that_fails_changes_nothing(stored, rows):
     with pytest.raises(SparkRuntimeException):
         stored.replace(stored.read().selectExpr("key", "int(raise_error(key)) AS value"), stamp=2)
     # What a killed process leaves behind: data files without the success marker.
-    rows(("z", 0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{stored.path}/00000009-full-3"
-    )
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    rows(("z", 0)).write.options(**unmarked).parquet(f"{stored.path}/00000009-full-3")
     assert (tuples(stored.read()), stored.stamp) == ([("a", 1)], 1)
     stored.upsert(rows(("b", 2)), stamp=2)
     assert (tuples(stored.read()), stored.version) == ([("a", 1), ("b", 2)], 10)

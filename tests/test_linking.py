@@ -34,7 +34,8 @@ def mixed_graph():
     star = [("hub", f"s{n}") for n in range(400)]
     clique = combinations([f"q{n}" for n in range(15)], 2)
     sparse = [(f"r{rng.randrange(400)}", f"r{rng.randrange(400)}") for _ in range(250)]
-    return [*chain, *star, *clique, *sparse, ("loop", "loop"), ("", "👢"), ("a\0b", "x"), ("a\0c", "y")]
+    odd = [("loop", "loop"), ("", "👢"), ("a\0b", "x"), ("a\0c", "y")]
+    return [*chain, *star, *clique, *sparse, *odd]
 
 
 @pytest.mark.parametrize("edges_per_task", [60, 10_000])

@@ -60,7 +60,8 @@ def test_main_colors_of_held_out_products_are_right_more_often_than_not(raw):
 
 
 def test_a_prediction_rests_on_the_title_and_falls_back_to_the_commonest_brand(table):
-    known = [("Acme", "Acme Boot"), ("Acme", "Boot"), ("Acme", None), *[("Birch", "BIRCH Clog")] * 2]
+    known = [("Acme", "Acme Boot"), ("Acme", "Boot"), ("Acme", None)]
+    known += [("Birch", "BIRCH Clog")] * 2
     training = [(f"t{n}", brand, "Red", EARLY, title) for n, (brand, title) in enumerate(known)]
     others = [
         ("mislabelled", "Acme", "Red", LATE, "Birch Clog"),
@@ -77,8 +78,10 @@ def test_a_prediction_rests_on_the_title_and_falls_back_to_the_commonest_brand(t
 
 
 def test_nothing_is_predicted_without_training_products(table):
-    raw = table([("a", "Acme", " Red ,Tan", LATE, "Boot"), ("b", None, ",Tan", EARLY, None)], TITLED)
-    assert tuples(recovery.predict_brands(raw, TRAIN_BEFORE)) == [("a", "Acme", None), ("b", None, None)]
+    rows = [("a", "Acme", " Red ,Tan", LATE, "Boot"), ("b", None, ",Tan", EARLY, None)]
+    raw = table(rows, TITLED)
+    brands = tuples(recovery.predict_brands(raw, TRAIN_BEFORE))
+    assert brands == [("a", "Acme", None), ("b", None, None)]
     colors = tuples(recovery.predict_main_colors(raw, TRAIN_BEFORE))
     assert colors == [("a", "other", None), ("b", None, None)]
 
@@ -89,7 +92,8 @@ def test_segments_are_tight_settled_and_repeatable(items):
         by_brand[brand].append(palette(colors))
     axes = commonest(Counter(c for owned in by_brand.values() for item in owned for c in item), 20)
     rows = tuples(palettes.brand_palette_clusters(items))
-    assert [row[:2] for row in rows] == sorted((b, len(v)) for b, v in by_brand.items() if len(v) >= 10)
+    large_brands = [(brand, len(owned)) for brand, owned in by_brand.items() if len(owned) >= 10]
+    assert [row[:2] for row in rows] == sorted(large_brands)
 
     brands, _, segments, distances = map(np.array, zip(*rows))
     profiles = np.array(
@@ -108,7 +112,8 @@ def test_segments_are_tight_settled_and_repeatable(items):
 def test_fewer_brands_and_colors_than_segments(table):
     rows = [(f"{brand}{n}", brand, "Red, red,", EARLY) for brand in ("", "Acme") for n in range(10)]
     items = table([*rows, ("x", "Small", "Tan", EARLY)])
-    assert tuples(palettes.brand_palette_clusters(items)) == [("", 10, 0, 0.0), ("Acme", 10, 0, 0.0)]
+    clustered = palettes.brand_palette_clusters(items)
+    assert tuples(clustered) == [("", 10, 0, 0.0), ("Acme", 10, 0, 0.0)]
     suggested = palettes.suggest_brand_colors(items).select("brand", "color")
     assert tuples(suggested) == [("", "tan"), ("Acme", "tan"), ("Small", "red")]
 

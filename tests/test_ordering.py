@@ -81,7 +81,8 @@ def test_ranks_and_ties(skewed, descending):
 @pytest.mark.parametrize("k", [0, 3, 1200])
 def test_top_per_group_for_small_and_large_k(skewed, k):
     numbered = skewed.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY serial) AS pos")
-    assert_same(ranking.top_per_group(skewed, ["key"], ["serial"], k), numbered.where(f"pos <= {k}"))
+    leading = ranking.top_per_group(skewed, ["key"], ["serial"], k)
+    assert_same(leading, numbered.where(F.col("pos") <= k))
 
 
 def test_sorted_rows_arrive_in_the_order_of_their_positions(skewed):

@@ -57,7 +57,8 @@ def test_cleaning_ignores_repeats_and_is_idempotent(raw, items):
 
 def test_a_tie_for_the_newest_item_goes_to_the_smallest_id(items):
     days = recent.recent_item_per_day(items)
-    assert tuples(recent.recent_item_on(days, "2016-05-31")) == [("a3", "Birch", ("BLACK", "TAUPE"))]
+    answer = recent.recent_item_on(days, "2016-05-31")
+    assert tuples(answer) == [("a3", "Birch", ("BLACK", "TAUPE"))]
 
 
 def test_brands_are_counted_as_spelled_and_ordered_by_count_then_name(items):

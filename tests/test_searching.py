@@ -62,6 +62,7 @@ def test_pair_counts(table, baskets):
 
 def test_frequent_sets(table, baskets):
     found = frequent_sets(table(baskets, "members array<string>, n bigint"), 14, max_size=4)
-    expected = sorted(item for item in subset_counts(baskets, [1, 2, 3, 4]).items() if item[1] >= 14)
+    counts = subset_counts(baskets, [1, 2, 3, 4])
+    expected = sorted((members, n) for members, n in counts.items() if n >= 14)
     assert {len(members) for members, _ in expected} == {1, 2, 3, 4}
     assert tuples(found) == expected

@@ -21,7 +21,8 @@ def largest_partition(df):
 
 
 def test_keys_above_an_even_share_are_hot(rows):
-    assert tuples(rows.where(hot_keys(rows, ["key"])).select("key").distinct()) == [(None,), ("hot",)]
+    hot = rows.where(hot_keys(rows, ["key"]))
+    assert tuples(hot.select("key").distinct()) == [(None,), ("hot",)]
     assert hot_keys(rows, ["key", "serial"]) is None
     assert hot_keys(rows.limit(0), ["key"]) is None
 

@@ -50,7 +50,8 @@ def test_merges_and_replays_equal_a_reload(request, store, table, colors, large)
     for batch in (second, third, second):
         store.merge(table(batch))
     assert_current(store, table(first + second + third))
-    for stored in (store.catalog.table, store.recent, store.counts, store.colors, store.color_cache):
+    results = (store.recent, store.counts, store.colors, store.color_cache)
+    for stored in (store.catalog.table, *results):
         assert all(rows.isEmpty() for rows in stored.increments_since(3))
 
 
@@ -100,18 +101,19 @@ def test_a_reload_leaves_nothing_stale_even_after_a_stop(store, table, colors, m
 
 def test_the_next_best_takes_over_and_emptied_keys_vanish(spark, store, table):
     best_only = ColorTable(spark, f"{store.folder}/best", k=1)
-    store.load(
-        table([("a", "Acme", "Red", DAY_2), ("b", "Birch", "Red", DAY_2), ("c", "Acme", "Tan", DAY_3)])
-    )
+    rows = [("a", "Acme", "Red", DAY_2), ("b", "Birch", "Red", DAY_2), ("c", "Acme", "Tan", DAY_3)]
+    store.load(table(rows))
     best_only.refresh(store.catalog)
     store.merge(table([("a", None, "Red", DAY_1), ("c", "Acme", "Blue", DAY_1)]))
     best_only.refresh(store.catalog)
-    assert tuples(store.recent.read().select("day", "id")) == [("2024-01-01", "c"), ("2024-01-02", "b")]
+    newest = store.recent.read().select("day", "id")
+    assert tuples(newest) == [("2024-01-01", "c"), ("2024-01-02", "b")]
     assert tuples(store.counts.read()) == [
         ("2024-01-01", (("Acme", 1),)),
         ("2024-01-02", (("Birch", 1),)),
     ]
-    assert tuples(best_only.read().select("color", "items.id")) == [("Blue", ("c",)), ("Red", ("b",))]
+    best = best_only.read().select("color", "items.id")
+    assert tuples(best) == [("Blue", ("c",)), ("Red", ("b",))]
 
 
 def test_changes_are_labelled_and_a_dropped_id_stays_dropped(spark, tmp_path, table):
