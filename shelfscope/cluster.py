@@ -1,11 +1,12 @@
-"""What jobs need from the cluster: shared scratch space, and their Python code on executors."""
+"""What jobs need from the cluster: shared scratch space, concurrency and shipped code."""
 
 import inspect
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -40,6 +41,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def side_by_side(spark: SparkSession, action: Callable, arguments: Sequence) -> list:
+    """The results of ``action`` for each argument, with their Spark jobs running at the same time.
+
+    Independent jobs fill the gaps that each other's narrow stages leave. All run to their end
+    before the first failure is raised.
+    """
+    with ThreadPoolExecutor(max(len(arguments), 1)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), each) for each in arguments]
+    return [run.result() for run in runs]
+
+
 def portable(function: Callable) -> Callable:
     """Have ``function`` travel with its tasks, so executors need not have the library installed."""
     cloudpickle.register_pickle_by_value(inspect.getmodule(function))

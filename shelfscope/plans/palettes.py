@@ -6,12 +6,12 @@ items that carry each of the catalog's commonest colors.
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.cluster import checkpoint
+from shelfscope.cluster import checkpoint, side_by_side
 from shelfscope.functions.tokens import plain_tokens
 from shelfscope.operators.folds import commonest, group_count
 from shelfscope.operators.ranking import number_in_group, top_per_group
@@ -21,7 +21,8 @@ PROFILE_COLORS = 20
 # With fewer items, a profile is too noisy to shape a segment.
 MIN_ITEMS = 10
 
-_SEED = 1
+# From a single start, k-means misses the best grouping about every other time.
+_STARTS = 6
 _PROFILES_PER_TASK = 200_000
 _EXACT_FRACTIONS = 2**20
 
@@ -106,9 +107,13 @@ def _with_segments(profiles: DataFrame, examples: DataFrame, segments: int) -> D
     features = array_to_vector(F.expr(exact))
     tasks = math.ceil(example_count / _PROFILES_PER_TASK)
     laid_out = examples.repartition(tasks, "brand").sortWithinPartitions("brand")
-    # The block solver fails when there are fewer distinct profiles than segments.
-    kmeans = KMeans(
-        k=segments, seed=_SEED, maxIter=100, tol=0.0, solver="row", predictionCol="segment"
-    )
-    model = kmeans.fit(laid_out.select(features.alias("features")))
-    return model.transform(profiles.withColumn("features", features)).drop("features")
+    points = checkpoint(laid_out.select(features.alias("features")))
+
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails when there are fewer distinct profiles than segments.
+        kmeans = KMeans(k=segments, seed=seed, maxIter=50, solver="row", predictionCol="segment")
+        return kmeans.fit(points)
+
+    models = side_by_side(points.sparkSession, fit, range(_STARTS))
+    best = min(models, key=lambda model: round(model.summary.trainingCost / example_count, 9))
+    return best.transform(profiles.withColumn("features", features)).drop("features")

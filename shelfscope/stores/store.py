@@ -1,12 +1,11 @@
 """One folder that holds a catalog together with its result tables."""
 
 from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.cluster import side_by_side
 from shelfscope.plans.requests import COLOR, answer_questions
 from shelfscope.sources.key_value import to_entries
 from shelfscope.sources.tables import rows_source
@@ -91,11 +90,4 @@ class CatalogStore:
         )
 
     def _refresh(self, tables: list[ResultTable]) -> None:
-        """Refresh side by side: the tables are independent, and their last stages are narrow."""
-        with ThreadPoolExecutor(len(self._tables)) as pool:
-            runs = [
-                pool.submit(inheritable_thread_target(self.spark)(table.refresh), self.catalog)
-                for table in tables
-            ]
-        for run in runs:
-            run.result()
+        side_by_side(self.spark, lambda table: table.refresh(self.catalog), tables)

@@ -103,7 +103,7 @@ def test_segments_are_tight_settled_and_repeatable(items):
     to_means = ((profiles[:, None] - means) ** 2).sum(axis=2)
     assert distances == pytest.approx(to_means[np.arange(len(rows)), segments])
     assert np.mean(to_means.argmin(axis=1) == segments) > 0.99
-    assert distances.sum() < 0.5 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    assert distances.sum() < 0.4 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
     again = tuples(palettes.brand_palette_clusters(items.repartition(7)))
     assert [row[:3] for row in again] == [row[:3] for row in rows]
