@@ -53,13 +53,12 @@ def newest_color_item_at_request(requests: DataFrame, feed: DataFrame) -> DataFr
     return answered.select("request_id", "item.id", "item.date_added")
 
 
-def hourly_lateness(feed: DataFrame) -> DataFrame:
-    """Per hour of arrival, how many distinct messages came and how their dates relate to it.
+def hourly_lateness(messages: DataFrame) -> DataFrame:
+    """Per hour of arrival, the number of distinct ``messages`` and how their dates relate to it.
 
     ``late`` messages are dated on an earlier day, whose results are already stored; those
-    ``ahead`` are dated after their arrival. Works on a table and on a stream.
+    ``ahead`` are dated after their arrival. The input must be free of repeats.
     """
-    messages = feed.select(*ARRIVAL_ORDER, "date_added").dropDuplicates(["message_id"])
     midnight = date_of("received_at").cast("timestamp_ntz")
     hour_start = midnight + F.make_dt_interval(hours=F.hour("received_at"))
     return messages.groupBy(hour_start.alias("hour_start")).agg(

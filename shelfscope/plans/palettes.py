@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfscope.cluster import checkpoint, side_by_side
 from shelfscope.functions.tokens import plain_tokens
 from shelfscope.operators.folds import commonest, group_count
+from shelfscope.operators.joins import Lookup
 from shelfscope.operators.ranking import number_in_group, top_per_group
 from shelfscope.plans.brands import most_items_first
 
@@ -52,19 +53,20 @@ def suggest_brand_colors(items: DataFrame, k: int = 5, segments: int = 6) -> Dat
     offers = _offers(items)
     profiles = checkpoint(_profiles(offers))
     brands = _with_segments(profiles, profiles.where(F.col("n") >= MIN_ITEMS), segments)
-    brands = checkpoint(brands.drop("profile"))
+    brands = Lookup(brands.drop("profile"), "brand")
     ranges = offers.where("color IS NOT NULL").select("brand", "color")
 
-    adopters = group_count(ranges.join(brands, "brand"), ["segment", "color"])
+    adopters = group_count(brands.attach(ranges), ["segment", "color"])
     ranking = number_in_group(adopters, ["segment"], most_items_first("color"))
-    sizes = F.broadcast(brands.groupBy("segment").count())
-    scored = ranking.join(sizes, "segment").selectExpr(
-        "segment", "pos AS rank", "color", "n / count AS score"
+    segment_sizes = F.broadcast(brands.rows.groupBy("segment").count())
+    scored = ranking.join(segment_sizes, "segment").selectExpr(
+        "struct(segment, pos AS rank) AS place", "color", "n / count AS score"
     )
 
-    depth = F.col("colors") + k
-    places = brands.select("brand", "segment", F.explode(F.sequence(F.lit(1), depth)).alias("rank"))
-    lacking = places.join(scored, ["segment", "rank"]).join(ranges, ["brand", "color"], "left_anti")
+    ranks = F.sequence(F.lit(1), F.col("colors") + k)
+    places = brands.rows.withColumn("rank", F.explode(ranks))
+    places = places.withColumn("place", F.struct("segment", "rank"))
+    lacking = Lookup(scored, "place").attach(places).join(ranges, ["brand", "color"], "left_anti")
     best = top_per_group(lacking, ["brand"], ["rank"], k)
     return best.select("brand", "pos", "color", "score", "segment")
 

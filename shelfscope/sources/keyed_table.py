@@ -61,7 +61,7 @@ class KeyedTable:
         key: str,
         schema: str,
         sort_files: bool = True,
-        max_increments: int | None = 32,
+        max_increments: int = 32,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
@@ -147,7 +147,7 @@ class KeyedTable:
         self._own_writes.append(write)
 
     def _compact_if_due(self) -> None:
-        if self.max_increments is not None and len(self._live()) > self.max_increments + 1:
+        if len(self._live()) > self.max_increments + 1:
             self.replace(self.read(), self.stamp)
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:

@@ -1,17 +1,16 @@
 """Streams over the feed of catalog rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfscope.plans.feed import hourly_lateness
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.stores.store import CatalogStore
+from shelfscope.streaming.once import write_once
 from shelfscope.streaming.running import start
 
-_LATENESS_SCHEMA = (
-    "hour_start timestamp_ntz, messages bigint, undated bigint, late bigint, ahead bigint,"
-    " oldest_added timestamp_ntz"
-)
+_LATENESS_COUNTS = ("messages", "undated", "late", "ahead")
 
 
 def follow_feed(
@@ -34,21 +33,21 @@ def follow_feed(
 
 def lateness_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``monitor_lateness`` writes, keyed by hour."""
-    return KeyedTable(spark, path, "hour_start", _LATENESS_SCHEMA)
+    counts = ", ".join(f"{name} bigint" for name in _LATENESS_COUNTS)
+    schema = f"hour_start timestamp_ntz, {counts}, oldest_added timestamp_ntz"
+    return KeyedTable(spark, path, "hour_start", schema)
 
 
 def monitor_lateness(
     feed: DataFrame, table: KeyedTable, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the feed's ``hourly_lateness`` in a ``lateness_table``.
+    """Keep the feed's ``hourly_lateness`` in a ``lateness_table``, counting each message once."""
 
-    Spark's state holds the messages seen and the running figures. Each batch upserts the totals of
-    the hours that it touched, so a replayed batch writes the same values again.
-    """
-
-    def upsert(hours: DataFrame, _batch_id: int) -> None:
-        table.upsert(hours)
-        table.drop_own_superseded()
+    def add(messages: DataFrame, stamp: int) -> None:
+        hours = hourly_lateness(messages)
+        stored = table.read().join(hours, "hour_start", "left_semi")
+        sums = (F.sum(name).alias(name) for name in _LATENESS_COUNTS)
+        both = hours.unionByName(stored).groupBy("hour_start")
+        table.upsert(both.agg(*sums, F.min("oldest_added").alias("oldest_added")), stamp)
 
-    writer = hourly_lateness(feed).writeStream.outputMode("update").foreachBatch(upsert)
-    return start(feed.sparkSession, writer, f"{table.path}/_progress", interval)
+    return write_once(feed.select("message_id", "received_at", "date_added"), table, add, interval)

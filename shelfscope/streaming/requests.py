@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfscope.cluster import checkpoint
 from shelfscope.operators.joins import Lookup
 from shelfscope.plans.requests import COLOR, requests_of
 from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.stores.store import CatalogStore
-from shelfscope.streaming.running import start
+from shelfscope.streaming.once import write_once
 
 
 def answer_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The log that ``answer_color_requests`` appends to."""
+    """The log that ``answer_color_requests`` appends to. Appends are cheap to read uncompacted."""
     schema = "request_id bigint, color string, item_ids array<string>"
-    return KeyedTable(spark, path, "request_id", schema, max_increments=None)
+    return KeyedTable(spark, path, "request_id", schema, max_increments=512)
 
 
 def answer_color_requests(
@@ -23,23 +22,15 @@ def answer_color_requests(
 ) -> StreamingQuery:
     """Answer each color request once, with the ``item_ids`` of its color's newest items.
 
-    A color is computed and cached when it is first asked for. Spark's state weeds out repeated
-    requests, and the stamp on ``answers`` tells whether a replayed batch was already appended.
+    A color is computed and cached when it is first asked for.
     """
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        # Read in full even when replayed, because that is what commits the batch's state.
-        batch = checkpoint(batch)
-        run = batch_id + 1
-        if answers.stamp >= run:
-            return
-        store.color_cache.fill(batch, store.catalog, run)
-        cached = store.color_cache.read().selectExpr("color", "items.id AS item_ids")
-        needed = cached.join(batch.select("color").distinct(), "color", "left_semi")
-        answered = Lookup(needed, "color").attach(batch, "left")
-        answers.append(answered.withColumn("item_ids", F.coalesce("item_ids", F.array())), run)
+    def answer(asked: DataFrame, stamp: int) -> None:
+        store.color_cache.fill(asked, store.catalog, run=stamp)
         store.drop_own_superseded()
+        cached = store.color_cache.read().selectExpr("color", "items.id AS item_ids")
+        needed = cached.join(asked.select("color").distinct(), "color", "left_semi")
+        answered = Lookup(needed, "color").attach(asked, "left")
+        answers.append(answered.withColumn("item_ids", F.coalesce("item_ids", F.array())), stamp)
 
-    new_requests = requests_of(requests, COLOR, "color").dropDuplicates(["request_id"])
-    writer = new_requests.writeStream.foreachBatch(answer)
-    return start(requests.sparkSession, writer, f"{answers.path}/_progress", interval)
+    return write_once(requests_of(requests, COLOR, "color"), answers, answer, interval)

@@ -10,11 +10,12 @@ from shelfscope.operators.folds import explode_pairs
 from shelfscope.plans.colors import explode_results
 from shelfscope.sources.csv_export import HEADER
 from shelfscope.sources.keyed_table import KeyedTable
-from shelfscope.sources.tables import stream_table
+from shelfscope.sources.tables import read_table, stream_table
 from shelfscope.stores.results import CountTable
 from shelfscope.stores.store import CatalogStore
 from shelfscope.streaming.feed import follow_feed
 from shelfscope.streaming.ingest import ingest_exports, landing_report, read_landed
+from shelfscope.streaming.requests import answer_color_requests, answer_table
 from tests.odd_tables import feed_rows, raw_rows, request_rows
 from tests.support import assert_matches_sql, at, stop_once, tuples, write_table
 
@@ -89,10 +90,14 @@ def test_requests_are_answered_once_despite_repeats_and_a_replayed_batch(
     requests = request_rows(rng, 300)
     deliver("catalog_rows", raw_rows(rng, 200, ids=150))
     deliver("lookup_requests", requests[:40])
+    store, log = CatalogStore(spark, folder, results=()), answer_table(spark, f"{folder}/answers")
+    store.load(read_table(spark, data_dir, "catalog_rows"))
     # Stopped after the answers are written, but before Spark has noted the batch as done.
-    stop_once(monkeypatch, CatalogStore, "drop_own_superseded")
+    stop_once(monkeypatch, log, "drop_own_superseded")
     with pytest.raises(StreamingQueryException):
-        streams.stream_color_requests(spark, data_dir, folder)
+        stream = stream_table(spark, data_dir, "lookup_requests")
+        answer_color_requests(stream, store, log).awaitTermination()
+    assert log.stamp == 1
     deliver("lookup_requests", requests[20:])
     answers = streams.stream_color_requests(spark, data_dir, folder)
     assert_matches_sql(answers, streams.STREAM_COLOR_REQUESTS_SQL, data_dir)
@@ -100,7 +105,7 @@ def test_requests_are_answered_once_despite_repeats_and_a_replayed_batch(
     def colors_in(rows):
         return {argument for _, _, route, argument in rows if route == "color" and argument}
 
-    cached = CatalogStore(spark, folder).color_cache.read().select("color", "stored_by")
+    cached = store.color_cache.read().select("color", "stored_by")
     assert tuples(cached) == sorted(
         (color, 1 if color in colors_in(requests[:40]) else 2) for color in colors_in(requests)
     )
