@@ -60,6 +60,7 @@ class Lookup:
     def _join(self, df: DataFrame, side: DataFrame, is_small: bool, how: str) -> DataFrame:
         if is_small:
             return df.join(F.broadcast(side), self.key, how)
+        df = checkpoint(df)
         is_hot = hot_keys(df, [self.key])
         if is_hot is None:
             return df.join(side, self.key, how)

@@ -45,13 +45,20 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
     return _keep_leading(df, F.row_number().over(window), 1).drop("_place")
 
 
-def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows of each group by ``order``, numbered as ``pos``."""
+def top_per_group(
+    df: DataFrame, keys: Sequence[str], order: Order, k: int, distinct: bool = False
+) -> DataFrame:
+    """The first ``k`` rows of each group by ``order``, numbered as ``pos``.
+
+    With ``distinct``, copies of a row count once; ``order`` must then tell all other rows apart.
+    """
     if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        return number_in_group(df, keys, order).where(F.col("pos") <= k)
-    window = Window.partitionBy(*keys).orderBy(*order)
-    leading = _keep_leading(df, F.row_number().over(window), k)
-    return leading.withColumn("pos", F.col("_place").cast("long")).drop("_place")
+        numbered = number_in_group(df.distinct() if distinct else df, keys, order)
+        return numbered.where(F.col("pos") <= k)
+    place = F.dense_rank() if distinct else F.row_number()
+    leading = _keep_leading(df, place.over(Window.partitionBy(*keys).orderBy(*order)), k)
+    numbered = leading.withColumn("pos", F.col("_place").cast("long")).drop("_place")
+    return numbered.distinct() if distinct else numbered
 
 
 def _keep_leading(df: DataFrame, place: Column, k: int) -> DataFrame:

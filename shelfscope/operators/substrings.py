@@ -1,29 +1,41 @@
-"""Searching many texts for many literal needles with an equality join."""
+"""Searching many texts for many literal needles with equality joins.
+
+An index tells, for the few bytes with which needles begin, how long those needles are. Each offset
+of a text is looked up there, the text is cut to just those lengths, and the pieces are looked up
+among the needles. The work per text thus does not grow with the number of needles.
+
+Offsets count UTF-8 bytes. These are reached in constant time, and a byte match of valid UTF-8
+always falls on character boundaries.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.joins import Lookup
 
+# Needles are indexed by this many bytes, or by their first byte if they are shorter.
+_HEAD_BYTES = 4
+
 
 def find_occurrences(texts: DataFrame, column: str, needles: Lookup) -> DataFrame:
     """One row per place where a non-empty needle occurs in ``column``, overlaps included.
 
     The text gives way to the needle, under its key's name, and to ``before_space``, which tells
     whether a space directly follows the occurrence.
-
-    Each text is cut at every offset into pieces of the lengths that needles have, and the pieces
-    are looked up among the needles. The work per text therefore depends on how many different
-    lengths there are, not on the number of needles. Offsets count UTF-8 bytes: these are reached
-    in constant time, and a byte match of valid UTF-8 always falls on character boundaries.
     """
-    lengths = needles.rows.agg(F.collect_set(F.octet_length(needles.key))).scalar()
     kept = [name for name in texts.columns if name != column]
+    heads = (
+        texts.select(*kept, F.col(column).cast("binary").alias("_bytes"))
+        .withColumn("_width", F.explode(F.lit([1, _HEAD_BYTES])))
+        .where("_width <= length(_bytes)")
+        .withColumn("_start", F.expr("explode(sequence(1, length(_bytes) - _width + 1))"))
+        .withColumn("_head", F.expr("string(substring(_bytes, _start, _width))"))
+    )
     pieces = (
-        texts.select(*kept, F.col(column).cast("binary").alias("_bytes"), lengths.alias("_lengths"))
+        _lengths_by_head(needles)
+        .attach(heads)
         .withColumn("_length", F.explode("_lengths"))
-        .where("_length BETWEEN 1 AND length(_bytes)")
-        .withColumn("_start", F.expr("explode(sequence(1, length(_bytes) - _length + 1))"))
+        .where("_start + _length - 1 <= length(_bytes)")
         .select(
             *kept,
             F.expr("string(substring(_bytes, _start, _length))").alias(needles.key),
@@ -31,3 +43,11 @@ def find_occurrences(texts: DataFrame, column: str, needles: Lookup) -> DataFram
         )
     )
     return needles.keep(pieces)
+
+
+def _lengths_by_head(needles: Lookup) -> Lookup:
+    as_bytes = needles.rows.select(F.col(needles.key).cast("binary").alias("_bytes"))
+    width = f"if(length(_bytes) < {_HEAD_BYTES}, 1, {_HEAD_BYTES})"
+    head = F.expr(f"string(substring(_bytes, 1, {width}))").alias("_head")
+    lengths = F.collect_set(F.length("_bytes")).alias("_lengths")
+    return Lookup(as_bytes.groupBy(head).agg(lengths), "_head")

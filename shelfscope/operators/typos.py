@@ -5,10 +5,11 @@ what is left of the other, and by a replacement if the same is left of both from
 Either way they meet on an equal key. Texts are non-empty and are compared by code point.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import compact_key
+from shelfscope.operators.joins import Lookup
 
 # An insertion may be at any place. These stand in for the place, and tell which side has it.
 _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER = -1, -2
@@ -17,15 +18,19 @@ _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER = -1, -2
 def typo_links(texts: DataFrame, column: str) -> DataFrame:
     """Edges ``(a, b)`` that connect the ``compact_key`` of distinct texts that are one edit apart.
 
-    Replacements at one place are linked to the least of them. There can be no more of those than
-    the alphabet has characters.
+    Replacements at one place are linked to the least of them. No key can be hot, since each place
+    has at most as many variants as the alphabet has characters.
     """
     nodes = texts.select(column, compact_key(column).alias("a"))
-    shortened = _shortened(nodes, column)
-    insertions = shortened.join(nodes.selectExpr("a AS rest"), "rest", "left_semi")
-    least_alike = F.min("a").over(Window.partitionBy("rest", "at"))
-    replacements = shortened.select("a", least_alike.alias("b")).where("a <> b")
-    return replacements.union(insertions.select("a", "rest"))
+    whole = nodes.selectExpr("a", "0 AS at", "a AS rest")
+    met = _shortened(nodes, column).drop(column).unionByName(whole).repartition("rest")
+    partners = met.selectExpr(
+        "a",
+        "min(a) OVER (PARTITION BY rest, at) AS by_replacement",
+        "if(min(at) OVER (PARTITION BY rest) = 0, rest, a) AS by_deletion",
+    )
+    links = partners.select("a", F.explode(F.array("by_replacement", "by_deletion")).alias("b"))
+    return links.where("a <> b")
 
 
 def least_within_one_edit(texts: DataFrame, known: DataFrame, column: str, value: str) -> DataFrame:
@@ -35,6 +40,7 @@ def least_within_one_edit(texts: DataFrame, known: DataFrame, column: str, value
     keyed = texts.withColumn("_text", compact_key(column))
     distinct = keyed.select("_text", column).distinct()
     sought = _meeting_points(distinct, column, _KNOWN_IS_SHORTER, _KNOWN_IS_LONGER)
+    offered = Lookup(sought.select("rest").distinct(), "rest").prefilter(offered)
     found = sought.join(offered.groupBy("rest", "at").agg(least), ["rest", "at"])
     return keyed.join(found.groupBy("_text").agg(least), "_text").drop("_text")
 

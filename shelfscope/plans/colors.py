@@ -98,8 +98,9 @@ def latest_per_color_substring(items: DataFrame, k: int = ITEMS_PER_COLOR) -> Da
     token = compact_key("color").alias("token")
     mentions = find_occurrences(vocabulary.rows.select(token, "color"), "color", vocabulary)
     candidates = mentions.join(newest.select(token, *ITEM_COLUMNS), "token")
-    matches = candidates.select("color", *ITEM_COLUMNS).distinct()
-    return newest_entries(matches, k).select("color", "pos", *ITEM_COLUMNS)
+    matches = candidates.select("color", *ITEM_COLUMNS)
+    top = top_per_group(matches, ["color"], newest_first(), k, distinct=True)
+    return top.select("color", "pos", *ITEM_COLUMNS)
 
 
 def collect_results(newest: DataFrame) -> DataFrame:

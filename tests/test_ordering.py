@@ -83,6 +83,8 @@ def test_top_per_group_for_small_and_large_k(skewed, k):
     numbered = skewed.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY serial) AS pos")
     leading = ranking.top_per_group(skewed, ["key"], ["serial"], k)
     assert_same(leading, numbered.where(F.col("pos") <= k))
+    doubled = skewed.union(skewed)
+    assert_same(ranking.top_per_group(doubled, ["key"], ["serial"], k, distinct=True), leading)
 
 
 def test_sorted_rows_arrive_in_the_order_of_their_positions(skewed):
