@@ -37,8 +37,9 @@ def brand_palette_clusters(items: DataFrame, segments: int = 6) -> DataFrame:
     brands = _with_segments(profiles, profiles, segments)
     mean = ", ".join(f"avg(profile[{at}])" for at in range(PROFILE_COLORS))
     means = brands.groupBy("segment").agg(F.expr(f"array({mean})").alias("mean"))
+    mean_of = means.selectExpr("map_from_entries(collect_list(struct(segment, mean)))").scalar()
     distance = "aggregate(zip_with(profile, mean, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d)"
-    return brands.join(F.broadcast(means), "segment").selectExpr(
+    return brands.withColumn("mean", mean_of[F.col("segment")]).selectExpr(
         "brand", "n", "segment", f"{distance} AS distance"
     )
 

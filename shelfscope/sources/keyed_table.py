@@ -12,7 +12,7 @@ changes nothing. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
@@ -87,13 +87,17 @@ class KeyedTable:
         """The subfolders that make up the table now. Those numbered lower are no longer needed."""
         return [self._folder(write) for write in self._live()]
 
-    def read(self) -> DataFrame:
-        """The table as it is now, empty if it does not exist. Later writes do not show in it."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as it is now, empty if it does not exist. Later writes do not show in it.
+
+        ``narrow`` may select keys by a join. It is applied to each folder's rows before they are
+        reconciled, where Spark by itself would move only a plain filter.
+        """
         live = self._live()
         settled = list(takewhile(lambda write: write.kind != "upsert", live))
-        rows = self._scan(settled)
-        if len(settled) < len(live):
-            changed = overlay([self._scan([write]) for write in live[len(settled) :]], self.key)
+        rows = narrow(self._scan(settled))
+        if later := live[len(settled) :]:
+            changed = overlay([narrow(self._scan([write])) for write in later], self.key)
             untouched = join_null_safe(rows, changed.select(self.key), [self.key], "left_anti")
             rows = untouched.unionByName(changed.where(f"{DELETED} IS NOT TRUE"))
         return rows.drop(DELETED)

@@ -19,7 +19,6 @@ _REPLACED_SCHEMA = "replaced struct<date_added timestamp_ntz, brand string, colo
 class Changes(NamedTuple):
     """How the catalog differs from an earlier version. An updated item is removed and added."""
 
-    ids: DataFrame
     removed: DataFrame
     added: DataFrame
 
@@ -62,11 +61,7 @@ class Catalog:
             return None
         merges = merges or [self.table.read().limit(0)]
         last, first = overlay(merges, "id"), overlay(merges[::-1], "id")
-        return Changes(
-            ids=last.select("id"),
-            removed=_complete(first.select("id", "replaced.*")),
-            added=_complete(last),
-        )
+        return Changes(removed=_complete(first.select("id", "replaced.*")), added=_complete(last))
 
 
 def label_changes(items: DataFrame, changes: Changes) -> DataFrame:
@@ -119,5 +114,5 @@ def _with_stored(arrivals: DataFrame, table: KeyedTable, value: Column) -> DataF
     As long as the ids fit into a broadcast, the table is only scanned, not shuffled.
     """
     ids = Lookup(arrivals, "id")
-    stored = ids.prefilter(table.read()).select("id", value.alias("stored"))
+    stored = table.read(ids.prefilter).select("id", value.alias("stored"))
     return ids.rows.join(stored, "id", "left")

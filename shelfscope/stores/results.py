@@ -68,11 +68,12 @@ class RecentTable(ResultTable):
     def patch(self, changes: Changes, items: DataFrame) -> DataFrame:
         """Added items compete with the stored ones. Only days that lost theirs need the catalog."""
         stored = self.read()
-        orphaned = Lookup(stored.join(changes.ids, "id", "left_semi").select("day"), "day")
-        candidates = orphaned.exclude(stored).drop("day").unionByName(changes.added)
-        if orphaned.count:
-            on_those_days = orphaned.keep(items.withColumn("day", day_key("date_added")))
-            candidates = candidates.unionByName(on_those_days.drop("day"))
+        # At most one row per calendar day.
+        orphaned = stored.join(changes.removed, "id", "left_semi").select("day").collect()
+        days = [row.day for row in orphaned]
+        candidates = stored.where(~F.col("day").isin(days)).drop("day").unionByName(changes.added)
+        if days:
+            candidates = candidates.unionByName(items.where(day_key("date_added").isin(days)))
         before = stored.select("day", F.struct(*ITEM_COLUMNS).alias("before"))
         compared = recent_item_per_day(candidates).join(before, "day", "full")
         changed = compared.where(~F.struct(*ITEM_COLUMNS).eqNullSafe(F.col("before")))
@@ -128,12 +129,17 @@ class ColorTable(ResultTable):
         return with_payload(self._results(self._entries(items)))
 
     def patch(self, changes: Changes, items: DataFrame) -> DataFrame:
-        stored = self.read()
+        stored = self._affected(changes)
         before = stored.selectExpr("color", "items AS before")
         compared = self._revised(stored, changes, items).join(before, "color", "full")
         changed = compared.where("NOT items <=> before").drop("before")
         return with_payload(changed).withColumn(DELETED, F.isnull("items"))
 
+    def _affected(self, changes: Changes) -> DataFrame:
+        """The stored rows of the colors that a removed or added item lists."""
+        colors = self._entries(changes.removed.unionByName(changes.added)).select("color")
+        return self.read(Lookup(colors.distinct(), "color").keep)
+
     def _revised(self, stored: DataFrame, changes: Changes, items: DataFrame) -> DataFrame:
         """The results after ``changes``, from the stored entries and the added items.
 
@@ -141,9 +147,9 @@ class ColorTable(ResultTable):
         """
         is_full = F.size("items") == self.k
         entries = stored.select("color", is_full.alias("is_full"), F.inline("items"))
-        lost = entries.where("is_full").join(changes.ids, "id", "left_semi")
+        lost = entries.where("is_full").join(changes.removed, "id", "left_semi")
         depleted = Lookup(lost.select("color").distinct(), "color")
-        kept = entries.drop("is_full").join(changes.ids, "id", "left_anti")
+        kept = entries.drop("is_full").join(changes.removed, "id", "left_anti")
         candidates = kept.unionByName(self._entries(changes.added))
         if depleted.count:
             refilled = newest_entries(self._entries(items), self.k, depleted).drop("pos")
@@ -181,7 +187,7 @@ class ColorCache(ColorTable):
         return self._results_for(Lookup(self.read().select("color", "stored_by"), "color"), items)
 
     def patch(self, changes: Changes, items: DataFrame) -> DataFrame:
-        stored = self.read()
+        stored = self._affected(changes)
         before = stored.selectExpr("color", "stored_by", "items AS before")
         compared = _or_empty(before, self._revised(stored, changes, items))
         return with_payload(compared.where("items <> before").drop("before"))

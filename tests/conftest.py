@@ -1,10 +1,10 @@
 import pytest
 from hypothesis import HealthCheck, settings
 
-from shelfscope.operators import joins, skew
 from shelfscope.session import build_session
 from shelfscope.sources.tables import ITEM_SCHEMA, rows_source
 from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.support import large_input_behavior
 
 # Every example is a Spark job, so few examples each carry many rows.
 settings.register_profile(
@@ -36,19 +36,9 @@ def spark():
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small inputs behave like large ones: many partitions, hot keys, few broadcasts."""
-    large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
-    for name, value in large.items():
-        spark.conf.set(name, value)
-    yield
-    for name in large:
-        spark.conf.unset(name)
+def as_if_large(spark):
+    with large_input_behavior(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

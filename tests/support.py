@@ -1,17 +1,21 @@
-"""Comparing Spark results with DuckDB's and with each other."""
+"""Helpers for building inputs, provoking rare paths and comparing results."""
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfscope.operators import joins, skew
 from shelfscope.sources.tables import SCHEMAS
 
 
@@ -66,6 +70,23 @@ def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) ->
         assert all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
 
+@contextmanager
+def large_input_behavior(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs behave like large ones: many partitions, hot keys, few broadcasts."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with patch.object(joins, "BROADCAST_BYTES", -1), patch.object(skew, "MIN_HOT_ROWS", 1):
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name in settings:
+                spark.conf.unset(name)
+
+
 class Stopped(Exception):
     """Stands in for a process that is killed."""
 

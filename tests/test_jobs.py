@@ -1,35 +1,43 @@
-"""Every job against the SQL that states its result."""
+"""Every job against the SQL that states its result, on supplied, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from shelfscope.jobs import all_jobs, sql_of
-from tests.support import assert_matches_sql, plan_of, supplied_tables
+from tests.support import assert_matches_sql, large_input_behavior, plan_of, supplied_tables
 
 JOBS = all_jobs()
-STATED = [name for name, job in JOBS.items() if sql_of(job)]
 
 
-def check(spark, name, data_dir):
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, sql_of(JOBS[name]), data_dir)
-    plan = plan_of(result)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-    assert "EvalPython" not in plan
+@pytest.fixture(scope="module", params=["supplied", "odd", "empty"])
+def data_dir(request, spark, odd_tables, empty_tables):
+    folders = {"supplied": supplied_tables("sf0.01"), "odd": odd_tables, "empty": empty_tables}
+    with large_input_behavior(spark) if request.param == "odd" else nullcontext():
+        yield folders[request.param]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_on_supplied_tables(spark, name):
-    check(spark, name, supplied_tables("sf0.01"))
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The selected jobs, started several at a time because each leaves most cores idle."""
 
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result.toArrow(), plan_of(result)
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_on_odd_rows_spread_over_many_partitions(spark, as_if_large, odd_tables, name):
-    check(spark, name, odd_tables)
+    tests = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+        yield {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, empty_tables, name):
-    if name in STATED:
-        check(spark, name, empty_tables)
+def test_job(runs, data_dir, empty_tables, name):
+    rows, plan = runs[name].result()
+    if sql := sql_of(JOBS[name]):
+        assert_matches_sql(rows, sql, data_dir)
     else:
-        assert JOBS[name](spark, empty_tables).isEmpty()
+        assert (rows.num_rows == 0) == (data_dir == empty_tables)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert "EvalPython" not in plan
