@@ -31,6 +31,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         dealt = edges.repartition(math.ceil(edge_count / edges_per_task), "a", "b")
         merge = partial(portable(_merge_partition), seed=len(passes))
         merged = dealt.mapInPandas(merge, "node string, root string")
+        # A node has at most one root per task, whatever its number of edges.
         roots = checkpoint(merged.groupBy("node").agg(F.collect_set("root").alias("roots")))
         roots = roots.withColumn("component", F.array_min("roots"))
         passes.append(roots.select("node", "component"))

@@ -33,6 +33,7 @@ class CatalogStore:
     ):
         self.spark = spark
         self.folder = folder
+        self.ignore_case = ignore_case
         self.catalog = Catalog(spark, f"{folder}/catalog")
         self.recent = RecentTable(spark, f"{folder}/recent")
         self.counts = CountTable(spark, f"{folder}/count")
@@ -59,18 +60,15 @@ class CatalogStore:
 
     def answer(self, questions: DataFrame) -> DataFrame:
         """Add the JSON ``body`` to each ``route`` and ``argument``, and cache any new colors."""
-        self._refresh([self.recent, self.counts])
-        colors = questions.where(F.col("route") == COLOR).selectExpr("argument AS color")
-        self.color_cache.fill(colors, self.catalog)
-        stored = (self.recent.read(), self.counts.read(), self.color_cache.read())
-        return answer_questions(questions, *stored, ignore_case=self.color_cache.ignore_case)
+        tables = [table.read() for table in self._ready_for(questions)]
+        return answer_questions(questions, *tables, ignore_case=self.ignore_case)
 
     def ask(self, route: str, argument: str) -> str:
-        """The JSON body for a single question."""
+        """The JSON body for a single question, fetched by key."""
         question = rows_source(self.spark, [(route, argument)], "route string, argument string")
-        # Restating the question as a filter lets Spark push its key into the scan of one table.
-        is_asked = (F.col("route") == route) & (F.col("argument") == argument)
-        return self.answer(question).where(is_asked).first()["body"]
+        key = F.lower(F.lit(argument)) if route == COLOR and self.ignore_case else argument
+        rows = [table.lookup(key) for table in self._ready_for(question)]
+        return answer_questions(question, *rows, ignore_case=self.ignore_case).first()["body"]
 
     def entries(self) -> DataFrame:
         """The three result tables as entries for a key-value serving store."""
@@ -89,5 +87,12 @@ class CatalogStore:
             ColorCache(self.spark, f"{path}_cache", ignore_case=ignore_case),
         )
 
+    def _ready_for(self, questions: DataFrame) -> list[ResultTable]:
+        """The tables that answer the three routes, current and with every color asked for."""
+        self._refresh([self.recent, self.counts])
+        colors = questions.where(F.col("route") == COLOR).selectExpr("argument AS color")
+        self.color_cache.fill(colors, self.catalog)
+        return [self.recent, self.counts, self.color_cache]
+
     def _refresh(self, tables: list[ResultTable]) -> None:
         side_by_side(self.spark, lambda table: table.refresh(self.catalog), tables)

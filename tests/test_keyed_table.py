@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from shelfscope.sources.keyed_table import DELETED, KeyedTable, add_json_payloads
 from tests.support import plan_of, tuples
@@ -39,7 +40,10 @@ def test_lookup_is_literal_and_pushed_into_the_scan(stored, rows):
     assert tuples(stored.lookup("2024-01-15")) == [("2024-01-15", 1), ("2024-01-15", 2)]
     assert tuples(stored.lookup("")) == [("", 3)]
     assert stored.lookup("' OR ''='").isEmpty()
-    assert "EqualTo(key,x)" in plan_of(stored.lookup("x"))
+    stored.upsert(rows(("x", 4)))
+    scans = [line for line in plan_of(stored.lookup("x")).splitlines() if "FileScan" in line]
+    assert all("EqualTo(key,x)" in scan for scan in scans if "value" in scan)
+    assert tuples(stored.lookup(F.lower(F.lit("X")))) == [("x", 4)]
 
 
 def test_upserts_replace_and_delete_whole_keys(stored, table, rows):
