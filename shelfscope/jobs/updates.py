@@ -172,7 +172,7 @@ FULL JOIN {_stored_keys_sql(sql.FEED_ITEMS)} later USING (store, store_key)
 def item_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store every version of a product that the feed delivered, with the time it was current."""
     history = feed.item_history(read_table(spark, data_dir, "catalog_feed"))
-    table = KeyedTable(spark, folder or new_folder(spark, "history"), "id", history.schema.toDDL())
+    table = KeyedTable(spark, folder or new_folder(spark, "history"), "id")
     table.replace(history)
     return table.read()
 

@@ -23,12 +23,14 @@ RECORD_SCHEMA = (
 # Fields are parsed as text and typed afterwards, as the parser would accept too many spellings.
 _FIELD_SCHEMA = ", ".join(f"{name} string" for name in HEADER.split(","))
 _REQUIRED_FIELDS = {"id": "string", "brand": "string", "colors": "string", "dateAdded": "timestamp"}
+_PARSER_MAX_FIELDS = 20_480
 
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_QUOTE}"|[^",][^,]*+|)'
 _ENDS_INSIDE_QUOTES = rf"\A(?:{_FIELD},)*+{_OPEN_QUOTE}\z"
 _WELL_QUOTED = rf"\A(?:{_FIELD},)*+{_FIELD}\z"
 _WELL_FORMED = rf"\A(?:{_FIELD},){{{len(RECORD_COLUMNS) - 1}}}{_FIELD}\z"
+_WITH_SURPLUS = rf'(?s)\A((?:(?:{_OPEN_QUOTE}"?+)?+[^,]*+,){{{len(RECORD_COLUMNS)}}}).*'
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
 
 
@@ -78,13 +80,21 @@ def validate_records(lines: DataFrame) -> DataFrame:
     return _with_record(lines).withColumn("reason", reason).drop("_fields")
 
 
+def _parseable(line: Column) -> Column:
+    """The line without the two kinds of damage that the parser does not cope with.
+
+    It fails on a line with too many fields, and takes an opening quote at the very end for text.
+    """
+    is_long = F.octet_length(line) >= _PARSER_MAX_FIELDS
+    line = F.when(is_long, F.regexp_replace(line, _WITH_SURPLUS, "$1")).otherwise(line)
+    is_open = line.endswith('"') & line.rlike(_ENDS_INSIDE_QUOTES)
+    return F.when(is_open, F.concat(line, F.lit('"'))).otherwise(line)
+
+
 def _with_record(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
-    # Left open, a quote at the very end of a line would be taken for text.
-    is_open = line.endswith('"') & line.rlike(_ENDS_INSIDE_QUOTES)
-    closed = F.when(is_open, F.concat(line, F.lit('"'))).otherwise(line)
     records = lines.where(~line.isin("", HEADER))
-    parsed = with_computed(records, "_fields", F.from_csv(closed, _FIELD_SCHEMA, QUOTING))
+    parsed = with_computed(records, "_fields", F.from_csv(_parseable(line), _FIELD_SCHEMA, QUOTING))
     price = F.col("_fields.price")
     return parsed.select(
         "*",

@@ -43,7 +43,7 @@ def to_entries(recent: DataFrame, counts: DataFrame, colors: DataFrame) -> DataF
 
 def export_entries(entries: DataFrame, folder: str) -> KeyedTable:
     """Write entries to ``folder`` as a keyed table, in place of an earlier export."""
-    export = KeyedTable(entries.sparkSession, folder, "store_key", entries.schema.toDDL())
+    export = KeyedTable(entries.sparkSession, folder, "store_key")
     export.replace(entries)
     return export
 

@@ -45,7 +45,10 @@ def overlay(layers: Sequence[DataFrame], key: str) -> DataFrame:
 
 
 class KeyedTable:
-    """A table of ``schema`` at ``path``, addressed by the column ``key``.
+    """A table at ``path``, addressed by the column ``key``.
+
+    With a declared ``schema`` it can be read before anything is written, and writes may leave
+    columns out. Otherwise the schema is taken from the stored files.
 
     Each write carries a *stamp*, a number that tells how far the writer had come in its own input.
     It is stored together with the rows, which lets a restarted writer resume at the right place.
@@ -59,7 +62,7 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         key: str,
-        schema: str,
+        schema: str | None = None,
         sort_files: bool = True,
         max_increments: int = 32,
     ):
@@ -88,7 +91,7 @@ class KeyedTable:
         return [self._folder(write) for write in self._live()]
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table as it is now, empty if it does not exist. Later writes do not show in it.
+        """The table as it is now. Later writes do not show in it.
 
         ``narrow`` may select keys by a join. It is applied to each folder's rows before they are
         reconciled, where Spark by itself would move only a plain filter.
@@ -155,10 +158,15 @@ class KeyedTable:
             self.replace(self.read(), self.stamp)
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {DELETED} boolean")
-        rows = reader.parquet(*map(self._folder, writes))
+        schema = f"{self.schema or self._stored_schema()}, {DELETED} boolean"
+        rows = self.spark.read.schema(schema).parquet(*map(self._folder, writes))
         return rows if writes else rows.limit(0)
 
+    def _stored_schema(self) -> str:
+        if not self.version:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return self.spark.read.parquet(self.folders()[0]).drop(DELETED).schema.toDDL()
+
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{write.version:08d}-{write.kind}-{write.stamp}"
 

@@ -53,6 +53,8 @@ CSV_LINES = [
     'b3,Acme,Boot,"',
     'b4,Acme,"ends on ""',
     'b5,Acme,Boot,Blue,"2024-01-17T09:30:00Z',
+    'b6,"Acme,",Boot,Blue,2024-01-17T09:30:00Z,7' + "," * 30_000,
+    'b7,Acme,"' + "," * 30_000 + '",Blue,2024-01-17T09:30:00Z,7',
     "",
     "  ",
     ",,,,,",

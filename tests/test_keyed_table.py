@@ -26,6 +26,14 @@ def test_a_table_that_does_not_exist_is_empty(stored):
     assert stored.lookup("a").isEmpty()
 
 
+def test_a_stored_table_can_be_opened_without_its_schema(spark, stored, rows):
+    opened = KeyedTable(spark, stored.path, "key")
+    with pytest.raises(FileNotFoundError):
+        opened.read()
+    stored.replace(rows(("a", 1)))
+    assert tuples(opened.lookup("a")) == [("a", 1)]
+
+
 def test_replacing_drops_old_keys_but_not_under_a_reader(stored, rows):
     stored.replace(rows(("a", 1), ("b", 2)), stamp=5)
     earlier = stored.read()
