@@ -13,11 +13,10 @@ changes nothing. A table has one writer at a time.
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.folds import collect_json
@@ -25,6 +24,7 @@ from shelfscope.operators.joins import join_null_safe
 
 DELETED = "_deleted"
 
+_VERSION = "_version"
 _FOLDER_NAME = re.compile(r"(\d+)-(full|append|upsert)-(\d+)")
 
 
@@ -34,14 +34,11 @@ class _Write(NamedTuple):
     stamp: int
 
 
-def overlay(layers: Sequence[DataFrame], key: str) -> DataFrame:
-    """Per key, the rows of the last of ``layers`` that has any."""
-    if len(layers) == 1:
-        return layers[0]
-    numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
-    depth = F.rank().over(Window.partitionBy(key).orderBy(F.desc("_layer")))
-    stacked = reduce(DataFrame.unionByName, numbered).withColumn("_depth", depth)
-    return stacked.where("_depth = 1").drop("_layer", "_depth")
+class Increments(NamedTuple):
+    """For each key that a series of writes touched, the rows it got ``first`` and ``last``."""
+
+    first: DataFrame
+    last: DataFrame
 
 
 class KeyedTable:
@@ -93,28 +90,31 @@ class KeyedTable:
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table as it is now. Later writes do not show in it.
 
-        ``narrow`` may select keys by a join. It is applied to each folder's rows before they are
+        ``narrow`` may select keys by a join. It is applied before old and new rows are
         reconciled, where Spark by itself would move only a plain filter.
         """
         live = self._live()
         settled = list(takewhile(lambda write: write.kind != "upsert", live))
         rows = narrow(self._scan(settled))
         if later := live[len(settled) :]:
-            changed = overlay([narrow(self._scan([write])) for write in later], self.key)
+            changed = narrow(self._scan(later))
             untouched = join_null_safe(rows, changed.select(self.key), [self.key], "left_anti")
-            rows = untouched.unionByName(changed.where(f"{DELETED} IS NOT TRUE"))
-        return rows.drop(DELETED)
+            current = self._one_write_per_key(changed, later, F.desc)
+            rows = untouched.unionByName(current.where(f"{DELETED} IS NOT TRUE"))
+        return rows.drop(DELETED, _VERSION)
 
     def lookup(self, value: object) -> DataFrame:
         """The rows of one key, none on a miss. The comparison is pushed into the file scans."""
         return self.read().where(F.col(self.key) == F.lit(value))
 
-    def increments_since(self, version: int) -> list[DataFrame] | None:
-        """What each write after ``version`` added; None if the table was rewritten since."""
+    def increments_since(self, version: int) -> Increments | None:
+        """What was written after ``version``; None if the table was rewritten since."""
         live = self._live()
         if all(write.version != version for write in live):
             return None
-        return [self._scan([write]) for write in live if write.version > version]
+        later = [write for write in live if write.version > version]
+        rows = self._scan(later)
+        return Increments(*(self._one_write_per_key(rows, later, end) for end in (F.asc, F.desc)))
 
     def replace(self, rows: DataFrame, stamp: int = 0) -> None:
         """Make ``rows`` the whole table. They may have been read from it."""
@@ -147,6 +147,8 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str, stamp: int) -> None:
         last = max((write.version for write in self._attempts()), default=0)
         write = _Write(last + 1, kind, stamp)
+        if kind != "full":
+            rows = rows.withColumn(_VERSION, F.lit(write.version))
         if self.sort_files:
             rows = rows.sortWithinPartitions(self.key)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -158,14 +160,23 @@ class KeyedTable:
             self.replace(self.read(), self.stamp)
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        schema = f"{self.schema or self._stored_schema()}, {DELETED} boolean"
+        schema = f"{self.schema or self._stored_schema()}, {DELETED} boolean, {_VERSION} int"
         rows = self.spark.read.schema(schema).parquet(*map(self._folder, writes))
         return rows if writes else rows.limit(0)
 
+    def _one_write_per_key(
+        self, rows: DataFrame, writes: Sequence[_Write], direction: Callable[[str], Column]
+    ) -> DataFrame:
+        """Of the ``rows`` of several ``writes``, those of each key's earliest or latest one."""
+        if len(writes) <= 1:
+            return rows
+        place = F.rank().over(Window.partitionBy(self.key).orderBy(direction(_VERSION)))
+        return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
     def _stored_schema(self) -> str:
         if not self.version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self.spark.read.parquet(self.folders()[0]).drop(DELETED).schema.toDDL()
+        return self.spark.read.parquet(self.folders()[0]).drop(DELETED, _VERSION).schema.toDDL()
 
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{write.version:08d}-{write.kind}-{write.stamp}"

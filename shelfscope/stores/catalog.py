@@ -10,7 +10,7 @@ from shelfscope.operators.joins import Lookup
 from shelfscope.operators.rows import drop_incomplete
 from shelfscope.plans.cleaning import ITEM_COLUMNS, SURVIVOR_ORDER, first_rows
 from shelfscope.plans.feed import ARRIVAL_ORDER, latest_complete_messages
-from shelfscope.sources.keyed_table import KeyedTable, overlay
+from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.tables import ITEM_SCHEMA
 
 _REPLACED_SCHEMA = "replaced struct<date_added timestamp_ntz, brand string, colors string>"
@@ -59,9 +59,8 @@ class Catalog:
         merges = self.table.increments_since(version)
         if merges is None:
             return None
-        merges = merges or [self.table.read().limit(0)]
-        last, first = overlay(merges, "id"), overlay(merges[::-1], "id")
-        return Changes(removed=_complete(first.select("id", "replaced.*")), added=_complete(last))
+        before = merges.first.select("id", "replaced.*")
+        return Changes(removed=_complete(before), added=_complete(merges.last))
 
 
 def label_changes(items: DataFrame, changes: Changes) -> DataFrame:

@@ -80,7 +80,7 @@ def test_many_increments_are_compacted(stored, rows):
     stored.replace(rows(("a", 0)))
     for number in range(1, 4):
         stored.upsert(rows(("a", number)), stamp=number)
-    assert [tuples(rows.select("value")) for rows in stored.increments_since(2)] == [[(2,)], [(3,)]]
+    assert [tuples(end.select("value")) for end in stored.increments_since(2)] == [[(2,)], [(3,)]]
     stored.append(rows(("b", 4)), stamp=4)
     assert (len(stored.folders()), stored.stamp) == (1, 4)
     assert tuples(stored.read()) == [("a", 3), ("b", 4)]

@@ -52,7 +52,7 @@ def test_merges_and_replays_equal_a_reload(request, store, table, colors, large)
     assert_current(store, table(first + second + third))
     results = (store.recent, store.counts, store.colors, store.color_cache)
     for stored in (store.catalog.table, *results):
-        assert all(rows.isEmpty() for rows in stored.increments_since(3))
+        assert stored.increments_since(3).last.isEmpty()
 
 
 def test_results_catch_up_over_several_merges_at_once(store, table):
