@@ -67,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "jobs":
         for name, job in sorted(all_jobs().items()):
-            print(f"{name:32}{inspect.getdoc(job)}")
+            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
     else:
         args.action(build_session(args.master), args)
 

@@ -22,7 +22,10 @@ _CALENDAR = """(
 def brand_counts_per_day(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Store each day's list of brands and their additions, highest count first."""
+    """Store each day's list of brands and their additions, highest count first.
+
+    The stored lists are returned as one row per day and brand, with its place as ``pos``.
+    """
     table = CountTable(spark, folder or new_folder(spark, "count"))
     table.rebuild(read_items(spark, data_dir))
     return folds.explode_pairs(table.read())
@@ -75,7 +78,11 @@ GROUPED_MAP_SQL = PAIRS_TO_JSON_SQL
 
 
 def collect_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold each day's brand counts into text like ``Acme:2|Birch:1``."""
+    """Fold each day's brand counts into text like ``Acme:2|Birch:1``.
+
+    This is the form of older serving stores. It cannot hold a brand with a bar in its name;
+    ``rejected`` counts those left out.
+    """
     return folds.collect_delimited(group_count(spark, data_dir), "day", "brand")
 
 
@@ -99,7 +106,10 @@ SELECT day, map_from_entries(list((brand, n))) AS brand_counts FROM {_COUNTS} GR
 
 
 def brand_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and rank each brand's additions per month, per year and overall."""
+    """Count and rank each brand's additions per month, per year and overall.
+
+    ``period`` reads ``2024-01``, ``2024`` or ``all``, and ``share`` is the brand's part of it.
+    """
     return brands.brand_counts_rollup(read_items(spark, data_dir))
 
 
@@ -115,7 +125,10 @@ FROM periods GROUP BY period, brand
 
 
 def top_brands_trailing_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, list the ten brands that added most in the week up to it."""
+    """For every day, list the ten brands that added most in the week up to it.
+
+    A week evens out the bulk loads that dominate single days.
+    """
     return brands.top_brands_trailing(read_items(spark, data_dir), days=7, k=10)
 
 
@@ -130,7 +143,10 @@ FROM weeks QUALIFY pos <= 10
 
 
 def brand_counts_merged_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each day's additions per brand, merging variants in case and padding."""
+    """Count each day's additions per brand, merging variants in case and padding.
+
+    Otherwise ``Acme``, ``ACME`` and a padded ``Acme`` split one brand's count three ways.
+    """
     return brands.brand_counts_merged_spellings(read_items(spark, data_dir))
 
 
@@ -147,7 +163,10 @@ FROM keyed JOIN usual USING (brand_key) GROUP BY ALL
 
 
 def addition_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each brand's additions into bursts, which reveals bulk loads."""
+    """Group each brand's additions into bursts, which reveals bulk loads.
+
+    One row per burst. A burst ends when the brand adds nothing for more than ten minutes.
+    """
     return brands.addition_bursts(read_items(spark, data_dir))
 
 
@@ -167,7 +186,11 @@ FROM numbered GROUP BY brand, burst
 
 
 def brand_addition_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a line to every brand's daily additions and forecast its next week."""
+    """Fit a line to every brand's daily additions and forecast its next week.
+
+    ``slope`` is the change per day, ``intercept`` the level on the catalog's first day, and
+    ``next_week`` the additions expected in the seven days after its last.
+    """
     return brands.brand_addition_trends(read_items(spark, data_dir))
 
 

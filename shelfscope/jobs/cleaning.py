@@ -13,7 +13,11 @@ from shelfscope.sources.tables import ITEM_SCHEMA, read_table
 
 
 def clean_catalog(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store one complete row per product, replacing an earlier catalog."""
+    """Store one complete row per product, replacing an earlier catalog.
+
+    Merchants list a product many times and leave fields out. Cleaning once and storing the result
+    spares every later question that shuffle.
+    """
     folder = folder or new_folder(spark, "items")
     table = KeyedTable(spark, folder, "id", ITEM_SCHEMA, sort_files=False)
     table.replace(read_items(spark, data_dir))
@@ -40,7 +44,11 @@ DROP_INCOMPLETE_SQL = f"SELECT * FROM ({PROJECT_COLUMNS_SQL}) WHERE COLUMNS(*) I
 
 
 def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each product's most recently seen offer, as a whole raw row."""
+    """Keep each product's most recently seen offer, as a whole raw row.
+
+    All ten columns come from that one row. Incomplete rows stay, and rows without an id count as
+    one product.
+    """
     tie_breakers = [*SURVIVOR_ORDER, "title", "barcode", "merchant", "price", "description"]
     order = [F.desc_nulls_last("date_seen"), *map(F.asc_nulls_last, tie_breakers)]
     return ranking.dedupe_by_key(read_table(spark, data_dir, "catalog_rows"), ["id"], order)
@@ -56,7 +64,11 @@ QUALIFY row_number() OVER (
 
 
 def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the four item columns before cleaning."""
+    """Profile the four item columns before cleaning.
+
+    One row per column, with exact counts. A jump in nulls, empty or padded texts shows a broken
+    export before it is loaded.
+    """
     return quality.catalog_profile(read_table(spark, data_dir, "catalog_rows"))
 
 
@@ -80,7 +92,11 @@ CATALOG_PROFILE_SQL = " UNION ALL ".join(
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw row that cleaning keeps or drops."""
+    """Account for every raw row that cleaning keeps or drops.
+
+    One row per outcome: kept, duplicate, null_id, null_brand, null_colors or null_date.
+    ``recoverable`` tells what preferring complete rows would gain.
+    """
     return quality.cleaning_audit(read_table(spark, data_dir, "catalog_rows"))
 
 
@@ -105,7 +121,10 @@ FROM fates GROUP BY outcome
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the products whose raw rows disagree."""
+    """Find the products whose raw rows disagree.
+
+    Only for these does the choice of a surviving row change any result.
+    """
     return quality.conflicting_duplicates(read_table(spark, data_dir, "catalog_rows"))
 
 

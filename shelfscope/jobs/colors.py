@@ -26,12 +26,19 @@ _COLOR_FAMILIES = (
 
 
 def latest_by_color(spark: SparkSession, data_dir: str, color: str = "Blue") -> DataFrame:
-    """Find the ten newest items in one color."""
+    """Find the ten newest items in one color.
+
+    This suits a one-off question. For many colors, ``latest_per_color`` costs little more.
+    """
     return colors.latest_by_color(read_items(spark, data_dir), color)
 
 
 def latest_per_color(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the ten newest items of every color."""
+    """Store the ten newest items of every color.
+
+    One pass serves all colors, after which any color is answered by a lookup. The stored lists are
+    returned as one row per color and ``pos``.
+    """
     table = ColorTable(spark, folder or new_folder(spark, "color"))
     table.rebuild(read_items(spark, data_dir))
     return colors.explode_results(table.read())
@@ -59,7 +66,10 @@ WHERE color IN ('blue', 'navy blue', 'red', 'écru', 'no such color')
 
 
 def latest_per_color_substring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every color, find the ten newest items that mention it anywhere in their list."""
+    """For every color, find the ten newest items that mention it anywhere in their list.
+
+    ``Blue`` then also finds ``Navy Blue`` and ``Blueberry``. An item enters a color's list once.
+    """
     return colors.latest_per_color_substring(read_items(spark, data_dir))
 
 
@@ -115,7 +125,10 @@ GROUP BY ALL
 
 
 def color_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which colors are offered together, and how much more often than by chance."""
+    """Find which colors are offered together, and how much more often than by chance.
+
+    One row per pair of colors that share an item. A ``lift`` of 1 is what chance would give.
+    """
     return color_statistics.color_pair_counts(read_items(spark, data_dir))
 
 
@@ -130,7 +143,10 @@ GROUP BY a.color, b.color, a.alone, b.alone
 
 
 def frequent_color_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sets of two to four colors in which products are commonly offered."""
+    """Find the sets of two to four colors in which products are commonly offered.
+
+    A set is common if at least five items, and at least one item in 500, carry all its colors.
+    """
     return color_statistics.frequent_color_sets(read_items(spark, data_dir))
 
 

@@ -15,7 +15,11 @@ from shelfscope.sources.tables import read_table
 def csv_inferred_round_trip(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Export the raw catalog as CSV into a new folder, and load it again with inferred types."""
+    """Export the raw catalog as CSV into a new folder, and load it again with inferred types.
+
+    Everything but empty text, which becomes null, must come back unchanged. That makes this a check
+    of an export before it is handed on.
+    """
     folder = folder or new_folder(spark, "csv")
     offers = read_table(spark, data_dir, "catalog_rows")
     exported = offers.select(*ITEM_COLUMNS, "title", "price", "description")
@@ -35,7 +39,11 @@ FROM catalog_rows
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Sort an export's lines into the tables ``accepted`` and ``quarantine``; return the latter."""
+    """Sort an export's lines into the tables ``accepted`` and ``quarantine``; return the latter.
+
+    A rejected line keeps its file, number and text, with the first ``reason`` that applies:
+    bad_quoting, field_count, bad_date or missing_value.
+    """
     folder = folder or new_folder(spark, "validated")
     origin = "file_name string, line_no bigint"
     accepted = KeyedTable(

@@ -41,7 +41,10 @@ KEYED_TABLE_LOOKUP_SQL = f"{KEYED_TABLE_WRITE_SQL} WHERE day = '2024-01-15'"
 
 
 def json_payload_store(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store each product's raw rows as one JSON array; the feed then adds only new products."""
+    """Store each product's raw rows as one JSON array; the feed then adds only new products.
+
+    Stored products are never touched again, and ``origin`` names the table that supplied each.
+    """
     schema = "id string, origin string, payload string"
     table = KeyedTable(spark, folder or new_folder(spark, "payloads"), "id", schema)
     for origin in ("catalog_rows", "catalog_feed"):
@@ -69,7 +72,10 @@ FROM supplied WHERE id IS NOT NULL GROUP BY id, origin
 def export_key_value_entries(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Write all results as entries for a serving store, replacing an earlier export."""
+    """Write all results as entries for a serving store, replacing an earlier export.
+
+    ``sources.key_value`` describes the keys, fields and payloads.
+    """
     items = checkpoint(read_items(spark, data_dir))
     # The serving store's color keys are in lower case, so matching has to ignore case as well.
     colors = with_payload(collect_results(newest_entries(color_entries(items, ignore_case=True))))

@@ -18,7 +18,11 @@ components AS (SELECT node, min(b) AS component FROM reach GROUP BY node)"""
 
 
 def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find products listed under several ids by following shared barcodes."""
+    """Find products listed under several ids by following shared barcodes.
+
+    Cleaning by id counts such a product once per listing. One row per id, with the smallest id of
+    its group and the group's size.
+    """
     return linking.duplicate_listing_groups(read_table(spark, data_dir, "catalog_rows"))
 
 
@@ -36,7 +40,10 @@ FROM components
 
 
 def brand_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map variant and mistyped brand spellings to one usual spelling."""
+    """Map variant and mistyped brand spellings to one usual spelling.
+
+    One row per spelling. Joining items to it keeps a brand's counts from being split.
+    """
     return linking.brand_alias_groups(read_table(spark, data_dir, "catalog_rows"))
 
 

@@ -11,40 +11,67 @@ TRAIN_BEFORE = "2024-04-01"
 
 
 def approx_distinct_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the raw rows' distinct products, brands and colors per day, month and overall."""
+    """Estimate the raw rows' distinct products, brands and colors per day, month and overall.
+
+    One row per ``period``, with exact ``n_rows`` and with ``ids``, ``brands`` and ``color_tokens``
+    to within about one percent. It needs one scan and no cleaning.
+    """
     return estimates.approx_distinct_by_period(read_table(spark, data_dir, "catalog_rows"))
 
 
 def approx_frequent_colors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate which colors are requested often enough to be worth precomputing."""
+    """Estimate which colors are requested often enough to be worth precomputing.
+
+    One row per ``color`` with half a percent or more of the color requests, with an ``estimate`` of
+    their number.
+    """
     asked = requests_of(read_table(spark, data_dir, "lookup_requests"), COLOR, "color")
     return estimates.approx_frequent_colors(asked)
 
 
 def approx_feed_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long rows take to arrive, and so how long a day's results keep changing."""
+    """Estimate how long rows take to arrive, and so how long a day's results keep changing.
+
+    One row per ``day`` of arrival, with its messages ``n`` and the delays ``p50``, ``p90`` and
+    ``p99`` in seconds.
+    """
     return estimates.approx_delay_quantiles(read_table(spark, data_dir, "catalog_feed"))
 
 
 def predict_missing_brand(
     spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE
 ) -> DataFrame:
-    """Predict brands from titles, to recover products that lack one."""
+    """Predict brands from titles, to recover products that lack one.
+
+    One row per product not trained on, with its own ``brand``, if any, and the ``predicted_brand``.
+    """
     return recovery.predict_brands(read_table(spark, data_dir, "catalog_rows"), train_before)
 
 
 def predict_missing_color(
     spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE
 ) -> DataFrame:
-    """Predict main colors from titles and brands, to recover products that list none."""
+    """Predict main colors from titles and brands, to recover products that list none.
+
+    One row per product not trained on, with its own main ``color``, if any, and the
+    ``predicted_color``.
+    """
     return recovery.predict_main_colors(read_table(spark, data_dir, "catalog_rows"), train_before)
 
 
 def brand_palette_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group brands into six segments with similar color ranges."""
+    """Group brands into six segments with similar color ranges.
+
+    One row per brand with ten or more items ``n``, with its ``segment`` and its squared
+    ``distance`` from that segment's mean.
+    """
     return palettes.brand_palette_clusters(read_items(spark, data_dir))
 
 
 def suggest_brand_colors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest to each brand the five colors that it lacks and is most likely to add."""
+    """Suggest to each brand the five colors that it lacks and is most likely to add.
+
+    One row per ``brand`` and ``pos``, with the ``color``, the brand's ``segment``, and as ``score``
+    the share of that segment's brands that offer the color.
+    """
     return palettes.suggest_brand_colors(read_items(spark, data_dir))

@@ -12,7 +12,11 @@ from shelfscope.stores.results import RecentTable
 
 
 def recent_item_per_day(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the item that was added last on each day."""
+    """Store the item that was added last on each day.
+
+    One row per day with additions, as stored. Of items added at the same time, the smallest id
+    wins; ``top_with_ties`` shows them all.
+    """
     table = RecentTable(spark, folder or new_folder(spark, "recent"))
     table.rebuild(read_items(spark, data_dir))
     return table.read().drop("date_added")
@@ -22,7 +26,10 @@ RECENT_ITEM_PER_DAY_SQL = f"SELECT * FROM {sql.recent(sql.ITEMS)}"
 
 
 def recent_item_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the newest item as of every calendar day, days without additions included."""
+    """Give the newest item as of every calendar day, days without additions included.
+
+    ``age_days`` tells how long ago that item was added.
+    """
     return recent.recent_item_as_of(recent.recent_item_per_day(read_items(spark, data_dir)))
 
 

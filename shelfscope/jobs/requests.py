@@ -23,7 +23,10 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_item_on(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Answer every request for a day's newest item from the stored table."""
+    """Answer every request for a day's newest item from the stored table.
+
+    One row per request that has an answer; unknown and malformed days get none.
+    """
     table = RecentTable(spark, folder or new_folder(spark, "recent"))
     table.rebuild(read_items(spark, data_dir))
     asked = requests_of(_log(spark, data_dir), RECENT, "day").distinct()
@@ -37,7 +40,10 @@ FROM lookup_requests JOIN {sql.recent(sql.ITEMS)} ON route = 'recent' AND argume
 
 
 def brand_counts_on(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Answer the requests for a day's brand counts from the stored table, once per day."""
+    """Answer the requests for a day's brand counts from the stored table, once per day.
+
+    One row per requested day and brand. ``requests`` tells how often the day was asked for.
+    """
     table = CountTable(spark, folder or new_folder(spark, "count"))
     table.rebuild(read_items(spark, data_dir))
     asked = requests_of(_log(spark, data_dir), COUNT, "day")
@@ -61,7 +67,11 @@ def fill_color_results(
     folder: str | None = None,
     second_run_from: str = "2024-07-15",
 ) -> DataFrame:
-    """Fill the color cache in two runs, each computing only the colors that are still missing."""
+    """Fill the color cache in two runs, each computing only the colors that are still missing.
+
+    The log is divided at ``second_run_from``. Returns the cache as one row per color and item, with
+    the run that stored it; a color without items has one row with ``pos`` 0.
+    """
     store = CatalogStore(spark, folder or new_folder(spark, "store"), results=())
     store.load(read_table(spark, data_dir, "catalog_rows"))
     is_early = F.col("requested_at") < F.lit(second_run_from).cast("timestamp_ntz")
@@ -81,7 +91,11 @@ FROM asked LEFT JOIN {sql.newest_ten(sql.entries(sql.ITEMS))} USING (color)
 
 
 def answer_requests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Build a store, then answer each distinct question of the log with its JSON body."""
+    """Build a store, then answer each distinct question of the log with its JSON body.
+
+    One row per route and argument, with its number of ``requests``. Days are answered from
+    precomputed tables, and colors from a cache that is filled on the way.
+    """
     store = CatalogStore(spark, folder or new_folder(spark, "store"))
     store.load(read_table(spark, data_dir, "catalog_rows"))
     return store.answer(checkpoint(requests.distinct_questions(_log(spark, data_dir))))
@@ -126,7 +140,10 @@ GROUP BY ALL
 
 
 def request_outcomes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and route, count the requests, the answerable ones and the first-time ones."""
+    """Per day and route, count the requests, the answerable ones and the first-time ones.
+
+    The first-time ones are the misses of a cache that never expires.
+    """
     return requests.request_outcomes_per_day(_log(spark, data_dir), read_items(spark, data_dir))
 
 
@@ -146,7 +163,10 @@ FROM asked GROUP BY ALL
 
 
 def color_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the lower-case cache keys that several requested spellings share."""
+    """Find the lower-case cache keys that several requested spellings share.
+
+    These are the colors for which it matters whether a store is set to ignore case.
+    """
     return requests.color_key_collisions(_log(spark, data_dir))
 
 
@@ -163,7 +183,11 @@ FROM asked GROUP BY store_key, first_spelling HAVING spellings > 1
 
 
 def color_match_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every requested color, count the items that each way of matching would find."""
+    """For every requested color, count the items that each way of matching would find.
+
+    This shows what callers would gain, and what noise they would get, from a looser rule than whole
+    tokens.
+    """
     asked = requests_of(_log(spark, data_dir), COLOR, "color")
     return color_statistics.color_match_modes(read_items(spark, data_dir), asked)
 
@@ -182,7 +206,11 @@ GROUP BY color
 
 
 def newest_color_item_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every color request, find the newest item that the feed had delivered by then."""
+    """For every color request, find the newest item that the feed had delivered by then.
+
+    One row per request, with nulls if there was none. Later messages never change a row, so past
+    answers can be audited against it.
+    """
     messages = read_table(spark, data_dir, "catalog_feed")
     return feed.newest_color_item_at_request(_log(spark, data_dir), messages)
 

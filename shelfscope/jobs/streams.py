@@ -68,7 +68,10 @@ SELECT * REPLACE ({sql.TOKENS} AS colors) FROM {sql.newest_ten(sql.entries(sql.F
 def stream_color_requests(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Answer the stream of color requests from the loaded catalog, caching colors as they come."""
+    """Answer the stream of color requests from the loaded catalog, caching colors as they come.
+
+    One row per request, however often it was logged, with the ids of the color's ten newest items.
+    """
     store = CatalogStore(spark, folder or new_folder(spark, "store"), results=())
     if not store.catalog.table.version:
         store.load(read_table(spark, data_dir, "catalog_rows"))
@@ -90,7 +93,10 @@ LEFT JOIN (
 def stream_feed_lateness(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Monitor by hour how many messages arrive, and how many reach back into earlier days."""
+    """Monitor by hour how many messages arrive, and how many reach back into earlier days.
+
+    Those ``late`` messages are the ones that change results which callers may already have seen.
+    """
     table = lateness_table(spark, folder or new_folder(spark, "lateness"))
     monitor_lateness(stream_table(spark, data_dir, "catalog_feed"), table).awaitTermination()
     return table.read()

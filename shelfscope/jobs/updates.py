@@ -25,7 +25,11 @@ def _loaded_store(
 def merge_feed_into_catalog(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Store the catalog, merge the feed into it as a reload would, and label each change."""
+    """Store the catalog, merge the feed into it as a reload would, and label each change.
+
+    One row per product in the catalog before or after: inserted, updated, deleted or unchanged. A
+    product is deleted when an incomplete row turns out to be its first.
+    """
     catalog = Catalog(spark, folder or new_folder(spark, "catalog"))
     catalog.load(read_table(spark, data_dir, "catalog_rows"))
     loaded = catalog.table.version
@@ -48,7 +52,11 @@ FROM {sql.ITEMS} earlier FULL JOIN {sql.MERGED_ITEMS} later USING (id)
 def upsert_item_corrections(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Store the catalog, then let each product's latest complete message replace its item."""
+    """Store the catalog, then let each product's latest complete message replace its item.
+
+    Use this instead of a merge where the feed corrects the catalog rather than extends its raw
+    rows. Nothing is deleted.
+    """
     catalog = CorrectedCatalog(spark, folder or new_folder(spark, "corrected"))
     catalog.load(read_items(spark, data_dir))
     catalog.correct(read_table(spark, data_dir, "catalog_feed"))
@@ -66,7 +74,10 @@ QUALIFY row_number() OVER (
 def refresh_recent_items(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Store each day's newest item, patch it with the feed, and show it next to the old one."""
+    """Store each day's newest item, patch it with the feed, and show it next to the old one.
+
+    One row per day with items before or after. A day that the feed empties has only ``old_id``.
+    """
     store = _loaded_store(spark, data_dir, folder, "recent")
     before = store.recent.read().selectExpr("day", "id AS old_id")
     store.merge(read_table(spark, data_dir, "catalog_feed"))
@@ -82,7 +93,10 @@ FROM {sql.recent(sql.ITEMS)} earlier FULL JOIN {sql.recent(sql.MERGED_ITEMS)} la
 def refresh_brand_counts(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Store the brand counts, patch them with the feed, and report those that changed."""
+    """Store the brand counts, patch them with the feed, and report those that changed.
+
+    Counts can fall as well as rise, because a late row may move or remove a product.
+    """
     store = _loaded_store(spark, data_dir, folder, "count")
     before = explode_pairs(store.counts.read()).selectExpr("day", "brand", "n AS old_n")
     store.merge(read_table(spark, data_dir, "catalog_feed"))
@@ -101,7 +115,11 @@ WHERE old_n <> new_n
 def refresh_color_results(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Cache the requested colors, then replace the results that the feed makes stale."""
+    """Cache the requested colors, then replace the results that the feed makes stale.
+
+    One row per cached color, with its ids before and after. Without this step the cache would go on
+    serving its first answers.
+    """
     store = _loaded_store(spark, data_dir, folder)
     asked = requests_of(read_table(spark, data_dir, "lookup_requests"), COLOR, "color")
     store.color_cache.fill(asked, store.catalog)
@@ -131,7 +149,11 @@ LEFT JOIN {_color_results_sql(sql.MERGED_ITEMS)} later USING (color)
 def rebuild_stores_on_restart(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Build all result tables, rebuild them with the feed as the whole catalog, and compare."""
+    """Build all result tables, rebuild them with the feed as the whole catalog, and compare.
+
+    One row per table and key, with its number of entries and the first of them before and after.
+    Keys that the new catalog lacks are gone.
+    """
     store = _loaded_store(spark, data_dir, folder, "recent", "count", "color")
     before = _stored_keys(store).toDF("store", "store_key", "old_size", "old_first")
     store.load(read_table(spark, data_dir, "catalog_feed"))
@@ -170,7 +192,10 @@ FULL JOIN {_stored_keys_sql(sql.FEED_ITEMS)} later USING (store, store_key)
 
 
 def item_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store every version of a product that the feed delivered, with the time it was current."""
+    """Store every version of a product that the feed delivered, with the time it was current.
+
+    Versions count from 1 per product, and the current one has no ``valid_to``.
+    """
     history = feed.item_history(read_table(spark, data_dir, "catalog_feed"))
     table = KeyedTable(spark, folder or new_folder(spark, "history"), "id")
     table.replace(history)
