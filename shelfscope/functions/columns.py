@@ -1,5 +1,7 @@
 """Helpers for naming, comparing and keying columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,15 @@ def nulls_last_key(*names: str) -> Column:
     return F.struct(*fields)
 
 
+def hash_first(keys: Sequence[str]) -> list[ColumnOrName]:
+    """Grouping keys led by their hash, which leaves the groups as they are but sorts faster.
+
+    Spark's sorter compares the first eight bytes of a key before it looks at the row. Those bytes
+    tell hashes apart, while generated ids tend to share them.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 def compact_key(text: ColumnOrName) -> Column:
     """A stand-in for ``text`` in shuffles: the text itself if short, otherwise its SHA-256.
 

@@ -9,6 +9,7 @@ by features on one machine. Only whole counts are summed, so reruns agree exactl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions.columns import hash_first
 from shelfscope.operators.joins import Lookup
 
 # Counterexamples assumed for every rule, so that a feature seen once is not taken as certain.
@@ -38,7 +39,9 @@ def apply_rules(rows: DataFrame, rules: Lookup) -> DataFrame:
     votes = rules.attach(_explode_features(rows), "left")
     best_first = F.struct(F.negative("confidence"), F.negative("support"), "prediction")
     winner = F.min_by("prediction", F.when(F.isnotnull("support"), best_first))
-    return votes.groupBy(*rows.drop("features").columns).agg(winner.alias("prediction"))
+    kept = rows.drop("features").columns
+    decided = votes.groupBy(*hash_first(kept)).agg(winner.alias("prediction"))
+    return decided.select(*kept, "prediction")
 
 
 def _explode_features(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import ColumnOrName, nulls_last_key
+from shelfscope.functions.columns import ColumnOrName, hash_first, nulls_last_key
 from shelfscope.functions.json_text import to_json
 from shelfscope.functions.pairs import delimitable_pairs, pairs_to_delimited, sorted_pairs
 from shelfscope.operators.rows import explode_numbered
@@ -71,7 +71,7 @@ def collect_json(
         F.sort_array(F.collect_set(sort_key)),
         lambda row: F.struct(*(row[name].alias(name) for name in members)),
     )
-    return df.groupBy(key).agg(to_json(objects).alias(out))
+    return df.groupBy(*hash_first([key])).agg(to_json(objects).alias(out)).select(key, out)
 
 
 def grouped_map(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.cluster import checkpoint
-from shelfscope.functions.columns import ColumnOrName, nulls_last_key
+from shelfscope.functions.columns import ColumnOrName, hash_first, nulls_last_key
 from shelfscope.operators.joins import Lookup
 from shelfscope.operators.skew import hot_keys
 from shelfscope.operators.slices import (
@@ -21,27 +21,18 @@ from shelfscope.operators.slices import (
 Order = Sequence[ColumnOrName]
 
 
-def _hash_first(keys: Sequence[str]) -> list[ColumnOrName]:
-    """Grouping keys led by their hash, which leaves the groups as they are but sorts faster.
-
-    Spark's sorter compares the first eight bytes of a key before it looks at the row. Those bytes
-    tell hashes apart, while generated ids tend to share them.
-    """
-    return [F.xxhash64(*keys), *keys]
-
-
 def least_per_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, the values of the row that is first by ``columns``, ascending with nulls last.
 
     This is an aggregate, so each task sends at most one row per key into the shuffle.
     """
-    least = df.groupBy(*_hash_first(keys)).agg(F.min(nulls_last_key(*columns)).alias("_least"))
+    least = df.groupBy(*hash_first(keys)).agg(F.min(nulls_last_key(*columns)).alias("_least"))
     return least.select(*keys, *(f"_least.{name}" for name in columns))
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Keep one whole row per key: the first by ``order``. Null is a key like any other."""
-    window = Window.partitionBy(*_hash_first(keys)).orderBy(*order)
+    window = Window.partitionBy(*hash_first(keys)).orderBy(*order)
     return _keep_leading(df, F.row_number().over(window), 1).drop("_place")
 
 

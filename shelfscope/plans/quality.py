@@ -1,9 +1,9 @@
 """What is wrong with the raw catalog, and what cleaning does about it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import nulls_last_key
+from shelfscope.functions.columns import hash_first, nulls_last_key
 from shelfscope.operators.folds import group_count
 from shelfscope.operators.skew import hot_keys
 from shelfscope.plans.cleaning import ITEM_COLUMNS, SURVIVOR_ORDER
@@ -49,7 +49,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     ``recoverable`` counts products dropped for an incomplete first row despite a complete one.
     """
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in ITEM_COLUMNS)
-    products = raw.groupBy("id").agg(
+    products = raw.groupBy(*hash_first(["id"])).agg(
         F.count("*").alias("n"),
         F.min(nulls_last_key(*SURVIVOR_ORDER)).alias("first"),
         F.expr(f"bool_or({is_complete})").alias("has_complete_row"),
@@ -81,7 +81,7 @@ def conflicting_duplicates(raw: DataFrame) -> DataFrame:
     ordinary = rows if is_hot is None else rows.where(~is_hot)
     versions = (
         group_count(ordinary.repartition("id"), ITEM_COLUMNS)
-        .withColumn("siblings", F.expr("count(*) OVER (PARTITION BY id)"))
+        .withColumn("siblings", F.count("*").over(Window.partitionBy(*hash_first(["id"]))))
         .where("siblings > 1")
         .drop("siblings")
     )
