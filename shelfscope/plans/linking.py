@@ -11,6 +11,7 @@ from shelfscope.cluster import checkpoint
 from shelfscope.functions.columns import compact_key
 from shelfscope.operators.components import connected_components
 from shelfscope.operators.folds import group_count
+from shelfscope.operators.joins import Lookup
 from shelfscope.operators.skew import with_group_totals
 from shelfscope.operators.typos import least_within_one_edit, typo_links
 from shelfscope.plans.colors import color_entries
@@ -47,10 +48,9 @@ def brand_alias_groups(raw: DataFrame) -> DataFrame:
     counted = raw.where("brand IS NOT NULL").groupBy("brand").agg(F.count("*").alias("n_rows"))
     brands = checkpoint(counted.withColumn("form", form))
     forms = brands.where(F.length("form") >= MIN_BRAND_TYPO_LENGTH).select("form").distinct()
-    grouped = (
-        brands.withColumn("node", compact_key("form"))
-        .join(connected_components(typo_links(forms, "form")), "node", "left")
-        .selectExpr("brand", "n_rows", "coalesce(component, node) AS component")
+    linked = Lookup(connected_components(typo_links(forms, "form")), "node")
+    grouped = linked.attach(brands.withColumn("node", compact_key("form")), "left").selectExpr(
+        "brand", "n_rows", "coalesce(component, node) AS component"
     )
     usual = F.min_by("brand", F.struct(F.negative("n_rows"), "brand"))
     named = with_group_totals(
