@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,8 +38,16 @@ def write_once(
         # Read in full even when replayed, because that is what commits the batch's state.
         rows = checkpoint(batch)
         if table.stamp <= batch_id:
-            write(rows, batch_id + 1)
+            write(_in_session(rows, stream.sparkSession), batch_id + 1)
         table.drop_own_superseded()
 
     writer = first_deliveries(stream).writeStream.outputMode("update").foreachBatch(handle)
     return start(stream.sparkSession, writer, f"{table.path}/_progress", interval)
+
+
+def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """Move a batch out of its stream's private session, by a union with an empty table.
+
+    Adaptive execution is off there, so even a tiny result would take a file per shuffle partition.
+    """
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows)

@@ -30,7 +30,8 @@ def answer_color_requests(
         store.drop_own_superseded()
         cached = store.color_cache.read().selectExpr("color", "items.id AS item_ids")
         needed = cached.join(asked.select("color").distinct(), "color", "left_semi")
-        answered = Lookup(needed, "color").attach(asked, "left")
-        answers.append(answered.withColumn("item_ids", F.coalesce("item_ids", F.array())), stamp)
+        answered = Lookup(needed, "color").attach(asked.hint("rebalance"), "left")
+        answered = answered.withColumn("item_ids", F.coalesce("item_ids", F.array()))
+        answers.append(answered, stamp)
 
     return write_once(requests_of(requests, COLOR, "color"), answers, answer, interval)

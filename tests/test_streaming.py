@@ -116,7 +116,7 @@ def test_lateness_counts_each_message_once_across_batches_and_a_stop(
 ):
     messages = feed_rows(random.Random(17), 300, ids=100)
     deliver("catalog_feed", messages[:150])
-    streams.stream_feed_lateness(spark, data_dir, folder)
+    assert len(streams.stream_feed_lateness(spark, data_dir, folder).inputFiles()) == 1
     deliver("catalog_feed", messages[100:250])
     stop_once(monkeypatch, KeyedTable, "drop_own_superseded")
     with pytest.raises(StreamingQueryException):
