@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.cluster import new_folder
 from shelfscope.functions.times import day_key
 from shelfscope.jobs import shared_sql as sql
+from shelfscope.operators.joins import Lookup
 from shelfscope.plans import color_statistics, colors
 from shelfscope.plans.cleaning import read_items
 from shelfscope.sources import tables
@@ -111,7 +112,7 @@ def rows_source(
 ) -> DataFrame:
     """Count each day's additions per color family, as a caller's own (color, family) rows say."""
     mapping = tables.rows_source(spark, families, "color string, family string")
-    entries = colors.color_entries(read_items(spark, data_dir)).join(mapping, "color")
+    entries = Lookup(mapping, "color").attach(colors.color_entries(read_items(spark, data_dir)))
     by_family = entries.groupBy(day_key("date_added").alias("day"), "family")
     return by_family.agg(F.count_distinct("id").alias("n"))
 

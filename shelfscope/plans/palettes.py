@@ -59,6 +59,7 @@ def suggest_brand_colors(items: DataFrame, k: int = 5, segments: int = 6) -> Dat
 
     adopters = group_count(brands.attach(ranges), ["segment", "color"])
     ranking = number_in_group(adopters, ["segment"], most_items_first("color"))
+    # One row per segment.
     segment_sizes = F.broadcast(brands.rows.groupBy("segment").count())
     scored = ranking.join(segment_sizes, "segment").selectExpr(
         "struct(segment, pos AS rank) AS place", "color", "n / count AS score"

@@ -24,6 +24,8 @@ RECORD_SCHEMA = (
 _FIELD_SCHEMA = ", ".join(f"{name} string" for name in HEADER.split(","))
 _REQUIRED_FIELDS = {"id": "string", "brand": "string", "colors": "string", "dateAdded": "timestamp"}
 _PARSER_MAX_FIELDS = 20_480
+# The parser stops at this character. A line feed, which no line holds, stands in for it meanwhile.
+_PARSER_LINE_END = "\uffff"
 
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_QUOTE}"|[^",][^,]*+|)'
@@ -94,14 +96,16 @@ def _parseable(line: Column) -> Column:
 def _with_record(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     records = lines.where(~line.isin("", HEADER))
-    parsed = with_computed(records, "_fields", F.from_csv(_parseable(line), _FIELD_SCHEMA, QUOTING))
+    line_end, stand_in = F.lit(_PARSER_LINE_END), F.lit("\n")
+    text = F.replace(_parseable(line), line_end, stand_in)
+    parsed = with_computed(records, "_fields", F.from_csv(text, _FIELD_SCHEMA, QUOTING))
     price = F.col("_fields.price")
     return parsed.select(
         "*",
-        "_fields.id",
-        "_fields.brand",
-        "_fields.title",
-        "_fields.colors",
+        *(
+            F.replace(f"_fields.{name}", stand_in, line_end).alias(name)
+            for name in ("id", "brand", "title", "colors")
+        ),
         parse_time("_fields.dateAdded").alias("date_added"),
         F.when(price.rlike(_DECIMAL), price.try_cast("double")).alias("price"),
     )

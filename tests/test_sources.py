@@ -34,7 +34,7 @@ def test_lines_cut_anywhere_parse_as_in_python(table):
     rng = random.Random(8)
 
     def field():
-        text = "".join(rng.choices('a," \\#\t👢', k=rng.randrange(5)))
+        text = "".join(rng.choices('a," \\#\t\uffff👢', k=rng.randrange(5)))
         return '"' + text.replace('"', '""') + '"' if "," in text or text[:1] == '"' else text
 
     lines = [",".join(field() for _ in range(4))[: rng.randint(1, 30)] for _ in range(3000)]

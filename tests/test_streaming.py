@@ -1,5 +1,6 @@
 """Streams that are fed in several batches, stopped and resumed must end where a batch run would."""
 
+import os
 import random
 
 import pytest
@@ -69,6 +70,18 @@ def test_the_feed_keeps_all_tables_current_across_a_stop(
         assert_matches_sql(result, sql, data_dir)
 
 
+def test_a_long_stream_compacts_its_tables_and_reclaims_the_space(spark, data_dir, folder, deliver):
+    messages = feed_rows(random.Random(18), 200, ids=100)
+    for batch in range(6):
+        deliver("catalog_feed", messages[batch::6])
+    store = CatalogStore(spark, folder, results=("count",))
+    store.catalog.table.max_increments = 1
+    follow_feed(stream_table(spark, data_dir, "catalog_feed", 1), store).awaitTermination()
+    counts = explode_pairs(store.counts.read())
+    assert_matches_sql(counts, streams.STREAM_BRAND_COUNTS_PER_DAY_SQL, data_dir)
+    assert min(os.listdir(store.catalog.table.path)) == "00000004-full-0"
+
+
 def test_a_running_stream_takes_up_files_as_they_arrive(spark, data_dir, folder, deliver):
     messages = feed_rows(random.Random(15), 60, ids=30)
     deliver("catalog_feed", messages[:30])
