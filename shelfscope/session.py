@@ -22,7 +22,10 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to spark-submit applies."""
+    """Start or join a session. Without ``master``, the one given to spark-submit applies.
+
+    ``settings`` go before ``DEFAULT_SETTINGS``, and both before those given to spark-submit.
+    """
     builder = SparkSession.builder.appName("shelfscope")
     if master:
         builder = builder.master(master)

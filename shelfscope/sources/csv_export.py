@@ -53,8 +53,8 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 def read_export_by_header(spark: SparkSession, path: str) -> DataFrame:
     """Read the four item columns from well-formed CSV files of any layout, finding them by name.
 
-    Quoted fields may hold line breaks here, so each file is read by one task. Any time that Spark
-    can read is accepted, and one without a zone means UTC.
+    All files must share that layout. Quoted fields may hold line breaks here, so each file is read
+    by one task. Any time that Spark can read is accepted, and one without a zone means UTC.
     """
     rows = read_csv(spark, path, types=_REQUIRED_FIELDS, inferSchema=False, multiLine=True)
     return rows.selectExpr("id", "brand", "colors", "dateAdded AS date_added")
