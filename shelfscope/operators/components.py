@@ -61,10 +61,10 @@ def _merge_partition(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.
     by_draw = np.argsort(draws, kind="stable")
     left, right = np.split(np.argsort(by_draw)[ends], 2)
     nodes = nodes[by_draw]
-    yield pd.DataFrame({"node": nodes, "root": nodes[_least_connected(left, right, len(nodes))]})
+    yield pd.DataFrame({"node": nodes, "root": nodes[least_connected(left, right, len(nodes))]})
 
 
-def _least_connected(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+def least_connected(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
     """For each node number, the least one that the edges ``left[i]``-``right[i]`` connect it to."""
     parent = np.arange(node_count)
     while len(left):
