@@ -1,6 +1,6 @@
 """NumPy and Arrow steps that the tasks of several corpus operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -47,3 +47,17 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches ordered by ``keys``, cut anew so that none divides a group; with the group bounds."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        starts = np.flatnonzero(starts_run(*(rows[key].to_numpy() for key in keys)))
+        if len(starts) > 1:
+            yield rows[: starts[-1]], starts
+        held = [rows[start:] for start in starts[-1:]]
+    yield from ((rows, np.array([0, len(rows)])) for rows in held)

@@ -14,9 +14,14 @@ from shelfscope.operators import joins
 NARROW_ROW_BYTES = 96
 
 
+def fits_broadcast(rows: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
+    """Whether so many rows of at most this size may be sent to every executor."""
+    return rows * row_bytes <= joins.BROADCAST_BYTES
+
+
 def broadcast_if_small(df: DataFrame, rows: int, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
     """``df``, known to have at most ``rows`` rows, as a join side: broadcast only if that fits."""
-    return F.broadcast(df) if rows * row_bytes <= joins.BROADCAST_BYTES else df
+    return F.broadcast(df) if fits_broadcast(rows, row_bytes) else df
 
 
 def join_side(df: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:

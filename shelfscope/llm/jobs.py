@@ -10,7 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import decontamination, jaccard, pieces, quality, repeats, secrets, sharding
+from shelfscope.llm import (
+    decontamination,
+    jaccard,
+    licenses,
+    neighbours,
+    pieces,
+    quality,
+    repeats,
+    secrets,
+    sharding,
+)
 from shelfscope.llm.frames import text_or_empty
 from shelfscope.llm.token_counts import count_tokens
 
@@ -76,6 +86,24 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     )
 
 
+def license_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence ``families`` that each document's confirmed notices apply.
+
+    ``family`` is that of the most probable one, or unknown if there is none.
+    """
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    scanned = licenses.find_licenses(docs, licenses.fit_license_model(docs))
+    confirmed = F.filter("notices", lambda notice: notice["confirmed"])
+    best = F.array_max(F.transform(confirmed, lambda it: F.struct(it["probability"], it["family"])))
+    return scanned.select(
+        "doc_id",
+        F.coalesce(best["family"], F.lit(licenses.UNKNOWN)).alias("family"),
+        best["probability"].alias("probability"),
+        F.sort_array(F.array_distinct(confirmed["family"])).alias("families"),
+        "notices",
+    )
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class of near duplicates and its number of links."""
     return jaccard.jaccard_join(read_corpus_table(spark, data_dir))
@@ -104,6 +132,13 @@ def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Index all embeddings, and find the ``k`` nearest others of every hundredth."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where("vec_id % 100 = 0")
+    return neighbours.search(neighbours.build_graph(embeddings), queries, k)
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, limit: int = 1024, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.cluster import checkpoint
-from shelfscope.llm.arrays import expand, flat_bytes, portions, starts_run
+from shelfscope.llm.arrays import expand, flat_bytes, portions, starts_run, whole_groups
 from shelfscope.llm.frames import join_side, one_row_per_id, text_or_empty
 from shelfscope.llm.minimizers import cut_stretches, string_hashes
 from shelfscope.llm.suffixes import longest_previous_factors
@@ -200,7 +200,7 @@ def _thin_out_hot(
 
 def _settle(batches: Iterator[pa.RecordBatch], length: int, size: int) -> Iterator[pa.RecordBatch]:
     """The repeated windows among ordered stretches, which hold all of each anchor and part."""
-    for rows in _whole_groups(batches, size):
+    for rows in _suffix_arrays(batches, size):
         yield rows.filter(rows["bytes"].is_null())
         rows = rows.filter(rows["bytes"].is_valid())
         if len(rows):
@@ -211,17 +211,11 @@ def _settle(batches: Iterator[pa.RecordBatch], length: int, size: int) -> Iterat
             yield _repeated_runs(rows, _judge(rows, row, offset, length))
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _suffix_arrays(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Ordered stretches in batches of about ``size`` windows that divide no anchor's part."""
-    held = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        starts = np.flatnonzero(starts_run(rows["anchor"].to_numpy(), rows["part"].to_numpy()))
-        loads, bounds = np.add.reduceat(rows["windows"].to_numpy(), starts), [*starts, len(rows)]
-        groups = [rows[bounds[each.start] : bounds[each.stop]] for each in portions(loads, size)]
-        yield from groups[:-1]
-        held = groups[-1:]
-    yield from held
+    for rows, bounds in whole_groups(batches, ["anchor", "part"]):
+        loads = np.add.reduceat(rows["windows"].to_numpy(), bounds[:-1])
+        yield from (rows[bounds[each.start] : bounds[each.stop]] for each in portions(loads, size))
 
 
 def _judge(rows: pa.RecordBatch, row: np.ndarray, offset: np.ndarray, length: int) -> _Verdicts:
