@@ -22,9 +22,10 @@ def portions(sizes: np.ndarray, size: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)]))
 
 
-def text_portions(texts: pa.Array, size: int) -> Iterator[pa.Array]:
-    """``texts`` in portions of about ``size`` bytes, to bound the memory of work on them."""
-    return (texts[part] for part in portions(pc.binary_length(texts).to_numpy() + 1, size))
+def value_portions(values: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Texts or lists in portions of about ``size`` bytes or elements, to bound working memory."""
+    measure = pc.list_value_length if values.type.num_fields else pc.binary_length
+    return (values[part] for part in portions(measure(values).fill_null(0).to_numpy() + 1, size))
 
 
 def starts_run(*columns: np.ndarray) -> np.ndarray:

@@ -56,7 +56,7 @@ def match_benchmark(
         "item_tokens",
         "item_start",
         F.expr("start - item_start AS shift"),
-        F.posexplode(F.arrays_zip("types", "values", _hashes("words").alias("found"))),
+        F.posexplode(F.arrays_zip("types", "values", F.col("words").alias("found"))),
     ).selectExpr(*_ALIGNMENT, "item_tokens", "item_start + pos AS place", "col.*")
     # All that follows is per document and item, so this is the only shuffle.
     aligned = aligned.repartition("doc_id", "item_id").distinct()
@@ -95,14 +95,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float)
 
 
 def _windows(rows: DataFrame, key: str, window: int) -> DataFrame:
-    """Two rows for each window of each text: one keyed by its words, one by its template."""
+    """Two rows for each window of each text: one keyed by its words, one by its template.
+
+    Each token is hashed once, which makes windows cheap to key and all of one size.
+    """
     texts = rows.where(F.col(key).isNotNull()).select(key, tokens(F.col("text")).alias("spelled"))
-    texts = texts.withColumn("words", in_lower_case(F.col("spelled")))
-    texts = texts.withColumn("parts", template(F.col("spelled"), F.col("words")))
+    texts = texts.withColumn("lowered", in_lower_case(F.col("spelled")))
+    texts = texts.withColumn("parts", template(F.col("spelled"), F.col("lowered")))
+    texts = texts.withColumns({"words": _hashes("lowered"), "shapes": _hashes("parts")})
     starts = f"explode(if(size(words) < {window}, NULL, sequence(0, size(words) - {window})))"
     hashes = (
         f"xxhash64({', '.join(f'{column}[start + {offset}]' for offset in range(window))})"
-        for column in ("words", "parts")
+        for column in ("words", "shapes")
     )
     keyed = texts.selectExpr("*", f"{starts} AS start").selectExpr(
         "*", f"posexplode(array({', '.join(hashes)})) AS (is_template, key)"
@@ -130,12 +134,11 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         F.col("start").alias("item_start"),
         F.col("tokens").alias("item_tokens"),
         F.transform("parts", lambda part: F.when(is_slot(part), part == NAME)).alias("types"),
-        _hashes("words").alias("values"),
+        F.col("words").alias("values"),
     ).distinct()
 
 
 def _hashes(words: str) -> Column:
-    """Words as hashes, which gives every window the same size."""
     return F.transform(words, lambda word: F.xxhash64(word))
 
 

@@ -1,18 +1,22 @@
 """DataFrame steps that several corpus operators share."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.cluster import checkpoint
+from shelfscope.llm.arrays import value_portions
 from shelfscope.operators import joins
 
 # What a row of a few numbers takes in a broadcast hash table.
 NARROW_ROW_BYTES = 96
 
+# Work on so many bytes of text stays in the processor's cache.
+PORTION_BYTES = 256 * 1024
+
 
 def fits_broadcast(rows: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
     """Whether so many rows of at most this size may be sent to every executor."""
@@ -60,14 +64,18 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def map_batches(function: Callable[[pa.Array], pa.Array], column: Column, kind: str) -> Column:
-    """``function`` applied to ``column`` in Arrow batches, giving values of the type ``kind``.
+def map_batches(
+    function: Callable[[pa.Array], pa.Array], column: Column, kind: str, size: int = PORTION_BYTES
+) -> Column:
+    """``function`` applied to texts or lists, about ``size`` bytes or elements of them at a time.
 
-    Each task has its own copy of ``function``, so a method may keep a cache on its object.
+    It returns values of the type ``kind``. Each task has its own copy of it, so a method may keep
+    a cache on its object.
     """
 
-    def apply(values: pa.Array) -> pa.Array:
-        return function(values)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(function, value_portions(batch, size))
 
     # Otherwise Spark copies the call into every filter on its result.
     return F.arrow_udf(apply, kind).asNondeterministic()(column)

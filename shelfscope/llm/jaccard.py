@@ -22,8 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.cluster import checkpoint, portable
-from shelfscope.llm.arrays import text_portions
-from shelfscope.llm.frames import broadcast_if_small, join_side, one_row_per_id, text_or_empty
+from shelfscope.llm.arrays import value_portions
+from shelfscope.llm.frames import (
+    PORTION_BYTES,
+    broadcast_if_small,
+    join_side,
+    one_row_per_id,
+    text_or_empty,
+)
 from shelfscope.llm.minhash import Banding, ngram_sets, overlaps
 from shelfscope.operators.components import connected_components, least_connected
 
@@ -35,8 +41,6 @@ RECALL = 0.9999
 BLOCK_DOCUMENTS = 1000
 BLOCK_NGRAMS = 500_000
 
-_BYTES_AT_ONCE = 256 * 1024
-
 
 def jaccard_join(
     docs: DataFrame,
@@ -145,7 +149,7 @@ def _sketch(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         digests, sizes, buckets = [], [], []
-        for texts in text_portions(batch["text"], _BYTES_AT_ONCE):
+        for texts in value_portions(batch["text"], PORTION_BYTES):
             sets = ngram_sets(texts.to_pylist(), n)
             digests += map(xxhash.xxh3_128_digest, sets)
             sizes += map(len, sets)
@@ -157,7 +161,7 @@ def _sketch(
 def _verify(tile: pa.Table, is_one_block: bool, n: int, threshold: float) -> pa.Table:
     """Each linked document of a tile, with its links there and one of its connected group."""
     tile = tile.sort_by([("is_low", "descending"), ("doc_id", "ascending")])
-    portions = text_portions(tile["text"].combine_chunks(), _BYTES_AT_ONCE)
+    portions = value_portions(tile["text"].combine_chunks(), PORTION_BYTES)
     sets = [each for texts in portions for each in ngram_sets(texts.to_pylist(), n)]
     split = 0 if is_one_block else sum(tile["is_low"].to_pylist())
     shared = np.triu(overlaps(sets), 1) if is_one_block else overlaps(sets[:split], sets[split:])

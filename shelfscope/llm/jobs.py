@@ -122,13 +122,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, and tell whether decoding gives its text back."""
-    model_file = tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir)
-    encoded = pieces.encode(read_corpus_table(spark, data_dir).select("doc_id", "text"), model_file)
-    return pieces.decode(encoded, model_file, output="decoded").select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == text_or_empty()).alias("round_trip"),
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    encoded = pieces.encode_and_verify(docs, tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir))
+    return encoded.selectExpr(
+        "doc_id", "encoded.ids", "bigint(size(encoded.ids)) AS n_tokens", "encoded.round_trip"
     )
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm import license_texts
-from shelfscope.llm.arrays import starts_run, text_portions
+from shelfscope.llm.arrays import starts_run
 from shelfscope.llm.calibration import LogisticCurve, fit_curve
 from shelfscope.llm.frames import broadcast_if_small, map_batches, text_or_empty
 from shelfscope.llm.words import Hashes, ngram_hashes, word_hashes
@@ -43,7 +43,6 @@ _BREAK = re.compile(r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[^\w\n]*\n))")
 _VARIANTS_PER_TEXT = 8
 _HELD_OUT_SHARE = 0.25
 _CHANGED_WORD_SHARE = 0.1
-_BYTES_AT_ONCE = 256 * 1024
 _FILTER_BITS = 18
 
 _NOTICE = (
@@ -103,7 +102,7 @@ class Templates:
 
     def similarity(self, family: int, features: np.ndarray) -> float:
         """The greatest share of any of the family's templates that ``features`` hold."""
-        return float((self._shares[family] @ np.isin(self._columns[family], features)).max())
+        return min(1.0, (self._shares[family] @ np.isin(self._columns[family], features)).max())
 
 
 class LicenseModel(NamedTuple):
@@ -125,12 +124,7 @@ class LicenseModel(NamedTuple):
         return features.owners[starts], best, -np.log(rivals.sum(axis=1))
 
     def scan(self, texts: pa.Array) -> pa.Array:
-        portions = (each.to_pylist() for each in text_portions(texts, _BYTES_AT_ONCE))
-        notices = [found for portion in portions for found in self._scan(portion)]
-        return pa.array(notices, pa.list_(_NOTICE_IN_ARROW))
-
-    def _scan(self, texts: list[str]) -> list[list[tuple]]:
-        by_text = [_BREAK.split(text) for text in texts]
+        by_text = [_BREAK.split(text) for text in texts.to_pylist()]
         paragraphs = [paragraph for of_text in by_text for paragraph in of_text]
         firsts = np.cumsum([0, *map(len, by_text)])
         offsets = np.cumsum([0, *map(len, paragraphs)]) + np.arange(len(paragraphs) + 1)
@@ -149,7 +143,7 @@ class LicenseModel(NamedTuple):
             notices[text].append(
                 (*span, name, chances[at], similarity, similarity >= MIN_SIMILARITY)
             )
-        return notices
+        return pa.array(notices, pa.list_(_NOTICE_IN_ARROW))
 
 
 def fit_license_model(

@@ -7,7 +7,7 @@ Nothing is shuffled. The ``sentencepiece`` library only applies the model's text
 
 import re
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,16 +17,14 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.arrays import flat_bytes, portions, text_portions
-from shelfscope.llm.frames import map_batches, text_or_empty
+from shelfscope.llm.arrays import flat_bytes, value_portions
+from shelfscope.llm.frames import PORTION_BYTES, map_batches, text_or_empty
 from shelfscope.llm.piece_model import MARK, PieceModel, TrieSearch
 
 # The text whose words share one trie. More of it saves work and costs memory.
-BYTES_PER_TRIE = 12 * 1024 * 1024
+BYTES_PER_TRIE = 6 * 1024 * 1024
 
-_WORDS_AT_ONCE = 1 << 16
-_IDS_AT_ONCE = 1 << 20
-_BYTES_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 1 << 14
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -37,7 +35,18 @@ def encode(docs: DataFrame, model_file: str, output: str = "ids") -> DataFrame:
     or not, and an earlier column ``output`` is replaced. Only the calling process reads the file.
     """
     codec = PieceCodec(Path(model_file).read_bytes())
-    return docs.withColumn(output, map_batches(codec.encode, text_or_empty(), "array<int>"))
+    ids = map_batches(codec.encode, text_or_empty(), "array<int>", BYTES_PER_TRIE)
+    return docs.withColumn(output, ids)
+
+
+def encode_and_verify(docs: DataFrame, model_file: str, output: str = "encoded") -> DataFrame:
+    """Like ``encode``, with a record of the ``ids`` and of whether they make the ``round_trip``.
+
+    They do if decoding gives the text back, that is, unless the model's normalisation changes it.
+    """
+    codec = PieceCodec(Path(model_file).read_bytes())
+    kind = "struct<ids array<int>, round_trip boolean>"
+    return docs.withColumn(output, map_batches(codec.verify, text_or_empty(), kind, BYTES_PER_TRIE))
 
 
 def decode(rows: DataFrame, model_file: str, ids: str = "ids", output: str = "text") -> DataFrame:
@@ -59,22 +68,7 @@ class PieceCodec:
         self.model = PieceModel(content)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays(map(self._encode, text_portions(texts, BYTES_PER_TRIE)))
-
-    def decode(self, lists: pa.Array) -> pa.Array:
-        parts = portions(pc.list_value_length(lists).to_numpy(), _IDS_AT_ONCE)
-        return pa.concat_arrays(self._decode(lists[part]) for part in parts)
-
-    @cached_property
-    def _search(self) -> TrieSearch:
-        return TrieSearch(self.model)
-
-    @cached_property
-    def _normalizer(self) -> sentencepiece.SentencePieceProcessor:
-        return sentencepiece.SentencePieceProcessor(model_proto=self.content)
-
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        by_text = pa.concat_arrays(map(self._marked_words, text_portions(texts, _BYTES_AT_ONCE)))
+        by_text = pa.concat_arrays(map(self._marked_words, value_portions(texts, PORTION_BYTES)))
         words = by_text.flatten().dictionary_encode()
         order = pc.sort_indices(words.dictionary).to_numpy()
         leaves = chain.from_iterable(
@@ -89,6 +83,39 @@ class PieceCodec:
             ids, bounds = _fuse_runs(ids, bounds, self.model.unknown_id)
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        model = self.model
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(model.surfaces)), ids, model.unknown_id)
+        data, offsets = flat_bytes(self._surfaces.take(ids))
+        bounds = np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy())].tolist()
+        unmarked = {model.unknown_id, *model.byte_ids.values()}
+        is_control = offsets[1:] == offsets[:-1]
+        texts = []
+        for first, end in pairwise(bounds):
+            start = offsets[first] + self._leading_marks(ids[first:end], unmarked)
+            # No character is put together across a control token.
+            cuts = [start, *offsets[first:end][is_control[first:end]].clip(start), offsets[end]]
+            texts.append("".join(_as_text(data[a:b].tobytes()) for a, b in pairwise(cuts)))
+        return pa.array(texts, pa.string())
+
+    def verify(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        round_trip = pc.equal(self.decode(ids), texts)
+        return pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
+
+    @cached_property
+    def _search(self) -> TrieSearch:
+        return TrieSearch(self.model)
+
+    @cached_property
+    def _normalizer(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=self.content)
+
+    @cached_property
+    def _surfaces(self) -> pa.Array:
+        return pa.array(self.model.surfaces, pa.large_binary())
+
     def _marked_words(self, texts: pa.Array) -> pa.Array:
         """Each text normalised and cut before every run of marks, which no piece reaches across."""
         marked = [self._normalizer.normalize(text) for text in texts.to_pylist()]
@@ -103,19 +130,6 @@ class PieceCodec:
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         return pa.LargeListArray.from_arrays(np.searchsorted(cuts, bounds), words)
 
-    def _decode(self, lists: pa.Array) -> pa.Array:
-        model = self.model
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(model.surfaces)), ids, model.unknown_id)
-        data, offsets = flat_bytes(pa.array(model.surfaces, pa.large_binary()).take(ids))
-        bounds = np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy())].tolist()
-        unmarked = {model.unknown_id, *model.byte_ids.values()}
-        texts = []
-        for first, end in zip(bounds, bounds[1:]):
-            start = offsets[first] + self._leading_marks(ids[first:end], unmarked)
-            texts.append(_as_text(data[start : offsets[end]].tobytes()))
-        return pa.array(texts, pa.string())
-
     def _leading_marks(self, ids: np.ndarray, unmarked: set[int]) -> int:
         """How many of the spaces that ``ids`` begin with are only the work of normalisation."""
         model, marks = self.model, 0

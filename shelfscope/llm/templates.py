@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # A word, a number with its separators, or a sign of currency, percentage or degrees.
-TOKEN = r"[\p{L}\p{M}]++|\p{Nd}++(?:[.,]\p{Nd}++){0,8}+|[\p{Sc}%°]"
+TOKEN = r"[a-z\p{L}\p{M}]+|\p{Nd}+(?:[.,]\p{Nd}+){0,8}|[\p{Sc}%°]"
 
 # Numbers that are spelled out.
 NUMBER_WORDS = """

@@ -6,21 +6,23 @@ bytes minus its merges. Each task remembers the words it has counted, and nothin
 """
 
 import json
+import re
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
+from shelfscope.llm.byte_level import WordCutter, byte_letters
 from shelfscope.llm.frames import map_batches, text_or_empty
 
-# How byte-level BPE cuts a text into words.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
 CACHED_WORDS = 1_000_000
 LONGEST_CACHED_WORD = 64
 
+_BYTES_AT_ONCE = 2 * 1024 * 1024
+
 # Two symbols, or a rank and a position, are packed into one integer.
 _SHIFT = 32
 _LOW_HALF = (1 << _SHIFT) - 1
@@ -34,7 +36,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     not, and an earlier column ``n_tokens`` is replaced. Only the calling process reads the file.
     """
     counter = TokenCounter(json.loads(Path(tokenizer_file).read_text(encoding="utf-8")))
-    return docs.withColumn("n_tokens", map_batches(counter.count_texts, text_or_empty(), "long"))
+    counts = map_batches(counter.count_texts, text_or_empty(), "long", _BYTES_AT_ONCE)
+    return docs.withColumn("n_tokens", counts)
 
 
 class TokenCounter(dict):
@@ -48,22 +51,29 @@ class TokenCounter(dict):
             merge.split(" ") if isinstance(merge, str) else merge
             for merge in tokenizer["model"]["merges"]
         ]
-        self.byte_symbols = [symbols[letter] for letter in _byte_letters()]
+        self.byte_symbols = [symbols[letter] for letter in byte_letters()]
         self.ranks = {symbols[a] << _SHIFT | symbols[b]: rank for rank, (a, b) in enumerate(merges)}
         self.merged_symbols = [symbols[a + b] for a, b in merges]
         specials = sorted((each["content"] for each in tokenizer["added_tokens"]), key=len)
-        self.special = regex.compile("|".join(map(regex.escape, reversed(specials))) or "(?!)")
+        self.special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
 
     def count_texts(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self.count_text(text.as_py()) for text in texts], pa.int64())
-
-    def count_text(self, text: str) -> int:
-        parts = self.special.split(text)
-        ordinary = sum(sum(map(self.__getitem__, WORD.findall(part))) for part in parts)
-        return ordinary + len(parts) - 1
-
-    def __missing__(self, word: str) -> int:
-        symbols = [self.byte_symbols[byte] for byte in word.encode()]
+        """Each text's tokens: its special ones, and those of the parts between them."""
+        parts = [self.special.split(text) for text in texts.to_pylist()]
+        words, borders = self._cutter.cut([part for of_text in parts for part in of_text])
+        distinct = words.dictionary_encode()
+        counts = np.array([self[word] for word in distinct.dictionary.to_pylist()])
+        counts = counts[distinct.indices.to_numpy()]
+        counts[borders] = 0
+        firsts = np.cumsum([0, *map(len, parts)])
+        return pa.array(np.add.reduceat(counts, borders[firsts[:-1]]) + np.diff(firsts) - 1)
+
+    @cached_property
+    def _cutter(self) -> WordCutter:
+        return WordCutter()
+
+    def __missing__(self, word: bytes) -> int:
+        symbols = [self.byte_symbols[byte] for byte in word]
         count = len(symbols) - self._merge(symbols)
         if len(word) <= LONGEST_CACHED_WORD:
             if len(self) >= CACHED_WORDS:
@@ -103,13 +113,6 @@ class TokenCounter(dict):
         return merges
 
 
-def _byte_letters() -> list[str]:
-    """The letter for each byte in a vocabulary: itself if visible, else the next from U+0100."""
-    stand_ins = map(chr, range(256, 512))
-    letters = map(chr, range(256))
-    return [each if each.isprintable() and each != " " else next(stand_ins) for each in letters]
-
-
 def _require_byte_level_bpe(tokenizer: dict) -> None:
     """Refuse settings under which the counts would differ from the tokenizer's own."""
     model, splitter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
