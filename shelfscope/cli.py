@@ -7,11 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from shelfscope.jobs import all_jobs
-from shelfscope.plans.requests import ROUTES
+from shelfscope.plans.requests import COUNT, RECENT, ROUTES
 from shelfscope.session import build_session
-from shelfscope.sources.csv_export import read_export, read_export_by_header
+from shelfscope.sources.csv_export import read_export, read_multiline_export
 from shelfscope.sources.key_value import export_entries
-from shelfscope.sources.tables import stream_table
+from shelfscope.sources.tables import read_table, stream_table
+from shelfscope.stores.restoring import restore_results
+from shelfscope.stores.serving import StoredResults
 from shelfscope.stores.store import CatalogStore
 from shelfscope.streaming.feed import follow_feed
 
@@ -28,7 +30,8 @@ _POSITIONALS = {
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a store's catalog and results by those of a CSV export."""
-    CatalogStore(spark, args.store).load(args.reader(spark, args.csv))
+    results = ROUTES if args.all_colors else (RECENT, COUNT)
+    CatalogStore(spark, args.store, results, args.ignore_case).load(args.reader(spark, args.csv))
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -44,13 +47,25 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ask(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a day's newest item, a day's brand counts or a color's newest items as JSON."""
-    print(_loaded_store(spark, args.store, args.ignore_case).ask(args.route, args.argument))
+    opener = StoredResults if args.read_only else _loaded_store
+    print(opener(spark, args.store, args.ignore_case).ask(args.route, args.argument))
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write a store's results as entries for a key-value serving store, and print their folder."""
+    """Write a store's results as entries for a key-value serving store."""
     store = _loaded_store(spark, args.store, ignore_case=True)
-    print(*export_entries(store.entries(), args.output).folders())
+    export_entries(store.entries(), args.output)
+
+
+def restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recover a store's results from the key-value dumps of a data folder."""
+    restore_results(read_table(spark, args.data_dir, "store_entries"), args.store)
+
+
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a store that are no longer needed and may be removed."""
+    for folder in CatalogStore(spark, args.store).superseded():
+        print(folder)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,21 +107,27 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(name, **_POSITIONALS[name])
         return command
 
-    for action in (load, merge):
-        add_command(action, "store", "csv").add_argument(
-            "--by-header",
+    loading = add_command(load, "store", "csv")
+    loading.add_argument("--all-colors", action="store_true", help="precompute every color")
+    loading.add_argument("--ignore-case", action="store_true", help="do so for colors in any case")
+    for command in (loading, add_command(merge, "store", "csv")):
+        command.add_argument(
+            "--multi-line",
             dest="reader",
             action="store_const",
-            const=read_export_by_header,
+            const=read_multiline_export,
             default=read_export,
-            help="accept any layout whose header names id, brand, colors and dateAdded",
+            help="allow line breaks in quoted fields; each file is then read by one task",
         )
     following = add_command(follow, "store", "data_dir")
     following.add_argument("--interval", help='keep running, such as every "1 minute"')
     following.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
     asking = add_command(ask, "store", "route", "argument")
     asking.add_argument("--ignore-case", action="store_true", help="match a color in any case")
+    asking.add_argument("--read-only", action="store_true", help="use precomputed results only")
     add_command(export, "store", "output")
+    add_command(restore, "store", "data_dir")
+    add_command(superseded, "store")
     running = add_command(run, "job", "data_dir")
     running.add_argument("--output", help="new folder for the result, as Parquet")
     commands.add_parser("jobs", help="List the jobs that run accepts.")

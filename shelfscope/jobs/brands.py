@@ -1,6 +1,7 @@
 """Brand counts per day in their several forms, and over longer periods."""
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,8 @@ def _render_day(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:
     unordered = zip(counts["brand"], counts["n"].tolist())
     ordered = sorted(unordered, key=lambda pair: (-pair[1], pair[0]))
     text = json.dumps(ordered, ensure_ascii=False, separators=(",", ":"))
+    # Spark writes the digits of a \u escape in capitals, and both routes are to give the same text.
+    text = re.sub(r"(\\u)(....)|(\\\\)", lambda it: it[3] or it[1] + it[2].upper(), text)
     return pd.DataFrame({"day": [key[0]], "brand_count": [text]})
 
 

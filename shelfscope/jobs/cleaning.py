@@ -9,6 +9,7 @@ from shelfscope.operators import ranking, rows
 from shelfscope.plans import quality
 from shelfscope.plans.cleaning import ITEM_COLUMNS, SURVIVOR_ORDER, read_items
 from shelfscope.sources.keyed_table import KeyedTable
+from shelfscope.sources.layouts import Layout
 from shelfscope.sources.tables import ITEM_SCHEMA, read_table
 
 
@@ -19,7 +20,7 @@ def clean_catalog(spark: SparkSession, data_dir: str, folder: str | None = None)
     spares every later question that shuffle.
     """
     folder = folder or new_folder(spark, "items")
-    table = KeyedTable(spark, folder, "id", ITEM_SCHEMA, sort_files=False)
+    table = KeyedTable(spark, folder, "id", ITEM_SCHEMA, Layout())
     table.replace(read_items(spark, data_dir))
     return table.read()
 

@@ -1,6 +1,7 @@
 """Catalog rows to and from CSV and JSON."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscope.cluster import new_folder
 from shelfscope.jobs import shared_sql as sql
@@ -9,6 +10,7 @@ from shelfscope.sources.csv_export import HEADER, RECORD_SCHEMA, validate_record
 from shelfscope.sources.csv_files import read_csv, write_csv
 from shelfscope.sources.documents import items_from_documents, items_to_documents
 from shelfscope.sources.keyed_table import KeyedTable
+from shelfscope.sources.layouts import KeyRanges, Layout
 from shelfscope.sources.tables import read_table
 
 
@@ -24,11 +26,14 @@ def csv_inferred_round_trip(
     offers = read_table(spark, data_dir, "catalog_rows")
     exported = offers.select(*ITEM_COLUMNS, "title", "price", "description")
     write_csv(exported, folder, lineSep="\n")
-    # Text that happens to look like numbers throughout would otherwise lose its spelling.
-    text = {name: kind for name, kind in exported.dtypes if kind == "string"}
-    loaded = read_csv(spark, folder, types=text, multiLine=True, lineSep="\n")
+    loaded = read_csv(spark, folder, multiLine=True, lineSep="\n")
     # A column without a single value gives inference nothing to go by.
-    return loaded.select(*(loaded[name].cast(kind) for name, kind in exported.dtypes))
+    untyped = {
+        name: F.lit(None).cast(kind)
+        for name, kind in set(exported.dtypes) - set(loaded.dtypes)
+        if loaded.where(loaded[name].isNotNull()).isEmpty()
+    }
+    return loaded.withColumns(untyped)
 
 
 CSV_INFERRED_ROUND_TRIP_SQL = """
@@ -46,12 +51,10 @@ def csv_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None
     """
     folder = folder or new_folder(spark, "validated")
     origin = "file_name string, line_no bigint"
-    accepted = KeyedTable(
-        spark, f"{folder}/accepted", "file_name", f"{origin}, {RECORD_SCHEMA}", sort_files=False
-    )
-    quarantine = KeyedTable(
-        spark, f"{folder}/quarantine", "file_name", f"{origin}, reason string, line_text string"
-    )
+    records, faults = f"{origin}, {RECORD_SCHEMA}", f"{origin}, reason string, line_text string"
+    accepted = KeyedTable(spark, f"{folder}/accepted", "file_name", records, Layout())
+    by_line = KeyRanges(("line_no",))
+    quarantine = KeyedTable(spark, f"{folder}/quarantine", "file_name", faults, by_line)
     lines = validate_records(read_table(spark, data_dir, "csv_lines"))
     accepted.replace(lines.where("reason IS NULL").drop("reason", "line_text"))
     faulty = lines.where("reason IS NOT NULL")

@@ -10,14 +10,17 @@ from shelfscope.plans.cleaning import read_items
 from shelfscope.plans.colors import collect_results, color_entries, newest_entries, with_payload
 from shelfscope.plans.recent import recent_item_per_day
 from shelfscope.sources import key_value
-from shelfscope.sources.keyed_table import KeyedTable, add_json_payloads
+from shelfscope.sources.keyed_table import KeyedTable
+from shelfscope.sources.layouts import KeyRanges
 from shelfscope.sources.tables import ITEM_SCHEMA, read_table
+from shelfscope.stores.payloads import add_json_payloads
+from shelfscope.stores.restoring import restore_results
 from shelfscope.stores.store import CatalogStore
 
 
 def _items_by_day(spark: SparkSession, data_dir: str, folder: str | None) -> KeyedTable:
-    schema = f"day string, {ITEM_SCHEMA}"
-    table = KeyedTable(spark, folder or new_folder(spark, "days"), "day", schema)
+    folder = folder or new_folder(spark, "days")
+    table = KeyedTable(spark, folder, "day", f"day string, {ITEM_SCHEMA}", KeyRanges(("id",)))
     table.replace(read_items(spark, data_dir).withColumn("day", day_key("date_added")))
     return table
 
@@ -80,7 +83,7 @@ def export_key_value_entries(
     # The serving store's color keys are in lower case, so matching has to ignore case as well.
     colors = with_payload(collect_results(newest_entries(color_entries(items, ignore_case=True))))
     entries = key_value.to_entries(recent_item_per_day(items), brand_counts_per_day(items), colors)
-    return key_value.export_entries(entries, folder or new_folder(spark, "export")).read()
+    return key_value.export_entries(entries, folder or new_folder(spark, "export"))
 
 
 def _entries_sql(items: str) -> str:
@@ -110,7 +113,7 @@ def export_changed_entries(
     before = store.entries()
     store.merge(read_table(spark, data_dir, "catalog_feed"))
     changes = key_value.changed_entries(before, store.entries())
-    return key_value.export_entries(changes, f"{store.folder}/changed_entries").read()
+    return key_value.export_entries(changes, f"{store.folder}/changed_entries")
 
 
 EXPORT_CHANGED_ENTRIES_SQL = f"""
@@ -206,7 +209,7 @@ WITH unreadable AS (
     UNION
     SELECT snapshot_id, 'count:' || day
     FROM {_COUNT_PAYLOADS} ANTI JOIN ({PAIRS_FROM_JSON_SQL}) USING (snapshot_id, day)
-    WHERE starts_with(payload, '[')
+    WHERE (starts_with(payload, '[') OR payload = '')
         AND json_array_length({sql.valid_json("payload")}) IS DISTINCT FROM 0),
 keys AS (
     SELECT snapshot_id, store_key, list(field_name) AS fields,
@@ -221,3 +224,29 @@ faults AS (
     FROM keys)
 SELECT * FROM faults WHERE fault IS NOT NULL
 """
+
+
+def restore_stores_from_dumps(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Recover the three result tables from key-value dumps, taking each key's latest sound copy.
+
+    One row per restored item or pair, with the dump that it came from.
+    """
+    dumps = read_table(spark, data_dir, "store_entries")
+    return restore_results(dumps, folder or new_folder(spark, "store"))
+
+
+RESTORE_STORES_FROM_DUMPS_SQL = f"""
+WITH latest AS (
+    SELECT store_key, max(snapshot_id) AS snapshot_id
+    FROM store_entries ANTI JOIN ({DAMAGED_STORE_KEYS_SQL}) USING (snapshot_id, store_key)
+    GROUP BY store_key),
+listed AS (
+    SELECT 'recent:' || day AS store_key, 1 AS pos, * FROM ({READ_RECENT_ENTRIES_SQL})
+    UNION ALL BY NAME SELECT 'count:' || day AS store_key, * FROM ({PAIRS_FROM_JSON_SQL})
+    UNION ALL BY NAME SELECT 'count:' || day AS store_key, * FROM ({PAIRS_FROM_DELIMITED_SQL})
+    UNION ALL BY NAME SELECT 'color:' || color AS store_key, * FROM ({READ_COLOR_ENTRIES_SQL}))
+SELECT store_key, snapshot_id, coalesce(pos, 0) AS pos, id, brand, colors, date_added, n
+FROM latest LEFT JOIN listed USING (store_key, snapshot_id)
+"""

@@ -11,10 +11,11 @@ from shelfscope.plans import color_statistics, feed, requests
 from shelfscope.plans.cleaning import read_items
 from shelfscope.plans.colors import explode_results
 from shelfscope.plans.recent import recent_items_for
-from shelfscope.plans.requests import COLOR, COUNT, RECENT, requests_of
+from shelfscope.plans.requests import COLOR, COUNT, RECENT, ROUTES, requests_of
 from shelfscope.sources.key_value import COLOR_PREFIX, COUNT_PREFIX, RECENT_PREFIX
 from shelfscope.sources.tables import read_table
 from shelfscope.stores.results import CountTable, RecentTable
+from shelfscope.stores.serving import StoredResults
 from shelfscope.stores.store import CatalogStore
 
 
@@ -70,10 +71,12 @@ def fill_color_results(
     """Fill the color cache in two runs, each computing only the colors that are still missing.
 
     The log is divided at ``second_run_from``. Returns the cache as one row per color and item, with
-    the run that stored it; a color without items has one row with ``pos`` 0.
+    the run that stored it; a color without items has one row with ``pos`` 0. Run again with the same
+    ``folder``, the job keeps the catalog that is there and leaves stored colors untouched.
     """
     store = CatalogStore(spark, folder or new_folder(spark, "store"), results=())
-    store.load(read_table(spark, data_dir, "catalog_rows"))
+    if not store.catalog.table.version:
+        store.load(read_table(spark, data_dir, "catalog_rows"))
     is_early = F.col("requested_at") < F.lit(second_run_from).cast("timestamp_ntz")
     for run, in_run in enumerate([is_early, ~is_early], start=1):
         asked = requests_of(_log(spark, data_dir).where(in_run), COLOR, "color")
@@ -119,6 +122,35 @@ FROM questions LEFT JOIN bodies USING (route, argument)
 """
 
 
+def answer_by_key_read(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Precompute all results, then answer the log from them alone, as a read-only server would.
+
+    One typed row per requested key and stored entry, with the key's number of ``requests``. Colors
+    match in any case, and a key without entries has one row with ``pos`` 0.
+    """
+    folder = folder or new_folder(spark, "store")
+    store = CatalogStore(spark, folder, ROUTES, ignore_case=True)
+    store.load(read_table(spark, data_dir, "catalog_rows"))
+    return StoredResults(spark, folder, ignore_case=True).rows_for_requests(_log(spark, data_dir))
+
+
+ANSWER_BY_KEY_READ_SQL = f"""
+WITH items AS {sql.ITEMS},
+asked AS (
+    SELECT concat(route, ':', if(route = 'color', lower(argument), argument)) AS store_key,
+        count(DISTINCT request_id) AS requests
+    FROM lookup_requests WHERE route IN ('recent', 'count', 'color') GROUP BY ALL),
+stored AS (
+    SELECT 'recent:' || day AS store_key, 1 AS pos, * FROM {sql.recent("items")}
+    UNION ALL BY NAME SELECT 'count:' || day AS store_key, * FROM {sql.brand_counts("items")}
+    UNION ALL BY NAME SELECT 'color:' || color AS store_key, *
+    FROM {sql.newest_ten(sql.entries("items", "string_split(lower(colors), ',')"))})
+SELECT store_key, requests, coalesce(pos, 0) AS pos, id, brand, {sql.TOKENS} AS colors, date_added,
+    n
+FROM asked LEFT JOIN stored USING (store_key)
+"""
+
+
 def lookup_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the requests for each key of the serving store, which shows its hot keys."""
     route = F.col("route")

@@ -9,6 +9,7 @@ from shelfscope.plans import feed
 from shelfscope.plans.cleaning import read_items
 from shelfscope.plans.requests import COLOR, requests_of
 from shelfscope.sources.keyed_table import KeyedTable
+from shelfscope.sources.layouts import KeyRanges
 from shelfscope.sources.tables import read_table
 from shelfscope.stores.catalog import Catalog, CorrectedCatalog, label_changes
 from shelfscope.stores.store import CatalogStore
@@ -32,9 +33,9 @@ def merge_feed_into_catalog(
     """
     catalog = Catalog(spark, folder or new_folder(spark, "catalog"))
     catalog.load(read_table(spark, data_dir, "catalog_rows"))
-    loaded = catalog.table.version
+    loaded, earlier_items = catalog.table.version, catalog.items()
     catalog.merge(read_table(spark, data_dir, "catalog_feed"))
-    return label_changes(catalog.items(), catalog.changes_since(loaded))
+    return label_changes(earlier_items, catalog.changes_since(loaded))
 
 
 MERGE_FEED_INTO_CATALOG_SQL = f"""
@@ -197,7 +198,8 @@ def item_history(spark: SparkSession, data_dir: str, folder: str | None = None)
     Versions count from 1 per product, and the current one has no ``valid_to``.
     """
     history = feed.item_history(read_table(spark, data_dir, "catalog_feed"))
-    table = KeyedTable(spark, folder or new_folder(spark, "history"), "id")
+    by_version = KeyRanges(("version",))
+    table = KeyedTable(spark, folder or new_folder(spark, "history"), "id", layout=by_version)
     table.replace(history)
     return table.read()
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.cluster import checkpoint
 from shelfscope.operators.joins import Lookup
+from shelfscope.operators.skew import shuffle_partitions
 
 
 def member_counts(baskets: DataFrame) -> DataFrame:
@@ -20,13 +21,8 @@ def member_counts(baskets: DataFrame) -> DataFrame:
 
 
 def pair_counts(baskets: DataFrame) -> DataFrame:
-    """Each two members ``first < second`` that share a basket, with the number ``n`` of those.
-
-    Equal basket endings are merged before the second member is chosen. That shuffle also deals
-    the work of one very long basket out to many tasks.
-    """
-    endings = _sum_by(_grow(_start(baskets)).where("size(rest) > 0"), "members", "rest")
-    pairs = endings.select(
+    """Each two members ``first < second`` that share a basket, with the number ``n`` of those."""
+    pairs = _merge_endings(_grow(_start(baskets))).select(
         F.col("members")[0].alias("first"), F.explode("rest").alias("second"), "n"
     )
     return _sum_by(pairs, "first", "second")
@@ -40,15 +36,10 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFram
     basket that occurs often.
     """
     singles = Lookup(member_counts(baskets).where(F.col("n") >= min_count), "member")
-    if singles.keys_are_small:
-        common = singles.rows.agg(F.sort_array(F.collect_list("member"))).scalar()
-        trimmed = baskets.select(F.array_intersect(common, "members").alias("members"), "n")
-        baskets = checkpoint(_sum_by(trimmed, "members"))
-
     found = [singles.rows.select(F.array("member").alias("members"), "n")]
-    growing = _grow(_start(baskets))
+    growing = _grow(_start(_trimmed(baskets, singles)))
     for size in range(2, max_size + 1):
-        growing = _grow(growing)
+        growing = _grow(checkpoint(_merge_endings(growing)))
         frequent = _sum_by(growing, "members").where(F.col("n") >= min_count)
         if size < max_size:
             level = Lookup(frequent, "members")
@@ -57,6 +48,23 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFram
     return reduce(DataFrame.unionByName, found)
 
 
+def _trimmed(baskets: DataFrame, singles: Lookup) -> DataFrame:
+    """The baskets without the members that are not among ``singles``."""
+    name = F.sha2(F.to_json("members"), 256).alias("basket")
+    members = _sum_by(baskets, "members").select(name, F.explode("members").alias("member"), "n")
+    kept = singles.keep(members).groupBy("basket", "n")
+    return kept.agg(F.sort_array(F.collect_list("member")).alias("members")).drop("basket")
+
+
+def _merge_endings(sets: DataFrame) -> DataFrame:
+    """Merge the sets that can grow alike, and deal them out to all partitions.
+
+    Each row is about to multiply, so even few of them must not be left to one task.
+    """
+    merged = _sum_by(sets.where("size(rest) > 0"), "members", "rest")
+    return merged.repartition(shuffle_partitions(sets), F.xxhash64("members", "rest"))
+
+
 def _start(baskets: DataFrame) -> DataFrame:
     """Each basket as the empty set, which any of its members may follow."""
     return baskets.selectExpr("slice(members, 1, 0) AS members", "members AS rest", "n")

@@ -1,12 +1,13 @@
 """Joins that stay balanced under skew and broadcast only what is known to be small."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.cluster import checkpoint
-from shelfscope.operators.skew import hot_keys
+from shelfscope.operators.skew import hot_keys, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -27,8 +28,8 @@ def join_null_safe(
 class Lookup:
     """A table with one row per ``key``, computed once and measured, to be joined to larger tables.
 
-    It is broadcast if its measured size allows that. Otherwise only its rows for the other table's
-    hot keys are, and the rest take a shuffle join.
+    It is broadcast if its measured size allows that. Otherwise the join is a shuffle, in which the
+    other table's hot keys are salted.
     """
 
     def __init__(self, rows: DataFrame, key: str):
@@ -41,6 +42,11 @@ class Lookup:
         self.keys_are_small = key_bytes <= BROADCAST_BYTES
         self._rows_are_small = row_bytes <= BROADCAST_BYTES
 
+    @cached_property
+    def listed(self) -> list:
+        """The keys as a local list. Only ``keys_are_small`` makes that safe."""
+        return [key for (key,) in self._keys.collect()]
+
     def attach(self, df: DataFrame, how: str = "inner") -> DataFrame:
         """Add this table's columns to ``df`` by an inner or a left join."""
         return self._join(df, self.rows, self._rows_are_small, how)
@@ -53,19 +59,18 @@ class Lookup:
         """The rows of ``df`` whose key is not in this table."""
         return self._join(df, self._keys, self.keys_are_small, "left_anti").select(*df.columns)
 
-    def prefilter(self, df: DataFrame) -> DataFrame:
-        """Like ``keep`` where that needs no shuffle; otherwise all of ``df``."""
-        return self.keep(df) if self.keys_are_small else df
-
     def _join(self, df: DataFrame, side: DataFrame, is_small: bool, how: str) -> DataFrame:
         if is_small:
             return df.join(F.broadcast(side), self.key, how)
-        df = checkpoint(df)
         is_hot = hot_keys(df, [self.key])
         if is_hot is None:
             return df.join(side, self.key, how)
-        hot = df.where(is_hot).join(F.broadcast(side.where(is_hot)), self.key, how)
-        return df.where(~is_hot).join(side, self.key, how).unionByName(hot)
+        salts = shuffle_partitions(df)
+        one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+        all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+        salted = df.withColumn("_salt", one_salt)
+        joined = salted.join(side.withColumn("_salt", all_salts), [self.key, "_salt"], how)
+        return joined.drop("_salt")
 
 
 def _total_bytes(df: DataFrame) -> str:

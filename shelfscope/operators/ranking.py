@@ -8,15 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.cluster import checkpoint
 from shelfscope.functions.columns import ColumnOrName, hash_first, nulls_last_key
 from shelfscope.operators.joins import Lookup
-from shelfscope.operators.skew import hot_keys
-from shelfscope.operators.slices import (
-    ROW,
-    SLICE,
-    SlicedWindow,
-    cut_in_order,
-    position,
-    running_sum,
-)
+from shelfscope.operators.slices import ROW, SLICE, SlicedWindow, cut_in_order, position
 
 Order = Sequence[ColumnOrName]
 
@@ -86,18 +78,32 @@ def rank_in_group(
 ) -> DataFrame:
     """Add each row's ``rank`` in its group. Ties share a rank and leave a gap after it.
 
-    Of a hot group only the distinct values are ranked, and its rows look their rank up. So neither
-    a large group nor a large tie has to meet in one task.
+    The sorted table is cut into even slices, through groups and ties alike, and each slice ranks
+    its own rows. Only its last group and tie can run on into the next one, so a single row per
+    slice corrects the ranks there.
     """
-    df, direction = checkpoint(df), _direction(by, descending)
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(direction)).cast("long")
-    is_hot = hot_keys(df, keys)
-    if is_hot is None:
-        return df.withColumn("rank", rank)
-    hot = df.where(is_hot)
-    ties = SlicedWindow(checkpoint(_tie_sizes(hot, keys, by)), keys, [direction])
-    ranked = _attach_ranks(hot, ties.compute(_through=running_sum("_tied")), keys, by)
-    return df.where(~is_hot).withColumn("rank", rank).unionByName(ranked)
+    direction = _direction(by, descending)
+    group, tie = F.struct(*keys), F.struct(*keys, by)
+    sliced = cut_in_order(df, [*keys, direction, F.xxhash64(*df.columns)])
+    last_rows = sliced.groupBy(SLICE).agg(F.max(ROW).alias(ROW))
+    ends = sliced.join(F.broadcast(last_rows), [SLICE, ROW])
+    ends = ends.select(SLICE, group.alias("_group"), tie.alias("_tie"))
+    tails = sliced.join(F.broadcast(ends), SLICE).where(group == F.col("_group"))
+    tails = tails.groupBy(SLICE, "_group", "_tie").agg(
+        F.count("*").alias("_grouped"), F.count_if(tie == F.col("_tie")).alias("_tied")
+    )
+    carried = tails.select(
+        F.lead(SLICE).over(Window.orderBy(SLICE)).alias(SLICE),
+        "_group",
+        "_tie",
+        F.sum("_grouped").over(Window.partitionBy("_group").orderBy(SLICE)).alias("_grouped"),
+        F.sum("_tied").over(Window.partitionBy("_tie").orderBy(SLICE)).alias("_tied"),
+    )
+    inside = F.rank().over(Window.partitionBy(SLICE, *keys).orderBy(direction))
+    ranked = sliced.withColumn("_inside", inside).join(F.broadcast(carried), SLICE, "left")
+    ahead = F.when(group == F.col("_group"), F.col("_grouped")).otherwise(0)
+    level = F.when(tie == F.col("_tie"), F.col("_tied")).otherwise(0)
+    return ranked.select(*df.columns, (F.col("_inside") + ahead - level).alias("rank"))
 
 
 def top_with_ties(
@@ -107,23 +113,13 @@ def top_with_ties(
 
     Each group's leading values are found by counting, and the rows are picked out by those.
     """
-    df = checkpoint(df)
-    leading = top_per_group(_tie_sizes(df, keys, by), keys, [_direction(by, descending)], k)
+    sizes = df.groupBy(*keys, by).agg(F.count("*").alias("_tied"))
+    leading = top_per_group(sizes, keys, [_direction(by, descending)], k)
     through = F.sum("_tied").over(Window.partitionBy(*keys).orderBy("pos"))
-    ties = leading.withColumn("_through", through).where(F.expr("_through - _tied") < k)
-    return _attach_ranks(df, ties, keys, by)
+    tie = F.struct(*keys, by).alias("_tie")
+    ranks = leading.select(tie, (through - F.col("_tied") + 1).alias("rank"))
+    return Lookup(ranks.where(F.col("rank") <= k), "_tie").attach(df.select("*", tie)).drop("_tie")
 
 
 def _direction(column: str, descending: bool) -> Column:
     return F.desc_nulls_last(column) if descending else F.asc_nulls_last(column)
-
-
-def _tie_sizes(df: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
-    return df.groupBy(*keys, by).agg(F.count("*").alias("_tied"))
-
-
-def _attach_ranks(df: DataFrame, ties: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
-    """Rank the rows of ``ties``, given each tie's size and the number of rows through its end."""
-    tie = F.struct(*keys, by).alias("_tie")
-    ranks = Lookup(ties.select(tie, F.expr("_through - _tied + 1").alias("rank")), "_tie")
-    return ranks.attach(df.select("*", tie)).drop("_tie")

@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 MIN_HOT_ROWS = 5000
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """Into how many partitions the session of ``df`` shuffles."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition for the rows of hot keys; None if there are no such keys.
 
     A key is hot if it holds more than a shuffle partition's even share of the rows. There are thus
     fewer hot keys than partitions, whatever the size of the table, and one row for each of them is
-    safe to collect or broadcast. Finding them takes a pass over ``df``, so it should be a scan or
-    a checkpoint.
+    safe to collect or broadcast. Finding them takes a pass over ``df``.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     sizes = df.groupBy(F.expr(digest).alias("digest")).agg(F.count("*").alias("n"))
-    even_share = sizes.agg(F.sum("n") / partitions).scalar()
+    even_share = sizes.agg(F.sum("n") / shuffle_partitions(df)).scalar()
     large = sizes.where((F.col("n") > even_share) & (F.col("n") >= MIN_HOT_ROWS))
     hot = [f"{row.digest}L" for row in large.collect()]
     return F.expr(f"{digest} IN ({', '.join(hot)})") if hot else None

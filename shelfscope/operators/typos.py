@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import compact_key
 from shelfscope.operators.joins import Lookup
+from shelfscope.operators.skew import shuffle_partitions
 
 # An insertion may be at any place. These stand in for the place, and tell which side has it.
 _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER = -1, -2
 
+# Shortening takes time in the length of the text, so a long text's places are dealt out in runs.
+_PLACES_PER_RUN = 256
+
 
 def typo_links(texts: DataFrame, column: str) -> DataFrame:
     """Edges ``(a, b)`` that connect the ``compact_key`` of distinct texts that are one edit apart.
@@ -36,15 +40,22 @@ def typo_links(texts: DataFrame, column: str) -> DataFrame:
 def least_within_one_edit(texts: DataFrame, known: DataFrame, column: str, value: str) -> DataFrame:
     """Each text within one edit of ``known`` texts, with the least ``value`` among those."""
     least = F.min(value).alias(value)
+    texts, known = _near_in_length(texts, known, column), _near_in_length(known, texts, column)
     offered = _meeting_points(known, column, _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER)
     keyed = texts.withColumn("_text", compact_key(column))
     distinct = keyed.select("_text", column).distinct()
     sought = _meeting_points(distinct, column, _KNOWN_IS_SHORTER, _KNOWN_IS_LONGER)
-    offered = Lookup(sought.select("rest").distinct(), "rest").prefilter(offered)
     found = sought.join(offered.groupBy("rest", "at").agg(least), ["rest", "at"])
     return keyed.join(found.groupBy("_text").agg(least), "_text").drop("_text")
 
 
+def _near_in_length(df: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows whose length is within one of any of ``others``; no other can be one edit away."""
+    length = F.length(column)
+    near = others.select(F.explode(F.sequence(length - 1, length + 1)).alias("_length")).distinct()
+    return Lookup(near, "_length").keep(df.withColumn("_length", length)).drop("_length")
+
+
 def _meeting_points(df: DataFrame, column: str, as_longer: int, as_shorter: int) -> DataFrame:
     """Each text's keys ``(rest, at)``: for replacements, and for either end of an insertion."""
     places = F.explode(F.array("at", F.lit(as_longer)))
@@ -54,5 +65,9 @@ def _meeting_points(df: DataFrame, column: str, as_longer: int, as_shorter: int)
 
 def _shortened(df: DataFrame, column: str) -> DataFrame:
     """One row per character: its place ``at``, and a key for the ``rest`` of the text."""
-    places = df.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(column))))
+    length, first = F.length(column), F.col("_first")
+    runs = df.withColumn("_first", F.explode(F.sequence(F.lit(1), length, F.lit(_PLACES_PER_RUN))))
+    runs = runs.repartition(shuffle_partitions(df), column, "_first")
+    last = F.least(first + _PLACES_PER_RUN - 1, length)
+    places = runs.withColumn("at", F.explode(F.sequence(first, last))).drop("_first")
     return places.withColumn("rest", compact_key(F.overlay(column, F.lit(""), "at", 1)))

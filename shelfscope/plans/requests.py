@@ -30,6 +30,13 @@ def distinct_questions(requests: DataFrame) -> DataFrame:
     return known.groupBy("route", "argument").agg(F.count_distinct("request_id").alias("requests"))
 
 
+def requested_keys(requests: DataFrame, ignore_case: bool = False) -> DataFrame:
+    """Each ``store_key`` that the known routes ask for, with its ``requests``."""
+    known = requests.where(F.col("route").isin(*ROUTES)).fillna({"argument": ""})
+    store_key = F.concat_ws(":", "route", _key(ignore_case)).alias("store_key")
+    return known.groupBy(store_key).agg(F.count_distinct("request_id").alias("requests"))
+
+
 def answer_questions(
     questions: DataFrame,
     recent: DataFrame,
@@ -53,13 +60,17 @@ def answer_questions(
         .union(bodies(colors, COLOR, "color", F.col("payload")))
     )
     nothing = F.when(F.col("route") == RECENT, "{}").otherwise("[]")
-    key = F.col("argument")
-    if ignore_case:
-        key = F.when(F.col("route") == COLOR, F.lower(key)).otherwise(key)
-    answered = questions.withColumn("_key", key).join(known, ["route", "_key"], "left")
+    keyed = questions.withColumn("_key", _key(ignore_case))
+    answered = keyed.join(known, ["route", "_key"], "left")
     return answered.select(*questions.columns, F.coalesce("body", nothing).alias("body"))
 
 
+def _key(ignore_case: bool) -> Column:
+    """A request's argument, spelled as the table of its route spells its keys."""
+    is_lowered = (F.col("route") == COLOR) & F.lit(ignore_case)
+    return F.when(is_lowered, F.lower("argument")).otherwise(F.col("argument"))
+
+
 def request_outcomes_per_day(requests: DataFrame, items: DataFrame) -> DataFrame:
     """Per ``day`` and ``route``: the ``requests``, those ``answered`` and those ``first_asked``."""
     daily = (

@@ -1,4 +1,4 @@
-"""The catalog's CSV export: a fixed header, one record per line, and damage to be expected.
+"""The catalog's CSV exports: a header, one record per line, and damage to be expected.
 
 Files are split into lines first, and each line goes through Spark's CSV parser on its own. A line
 cut short therefore never swallows the next, files of any size can be split between tasks, and
@@ -11,17 +11,18 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfscope.functions.times import parse_time
+from shelfscope.operators.joins import Lookup
 from shelfscope.operators.rows import with_computed
 from shelfscope.sources.csv_files import QUOTING, read_csv
 
+# The usual layout of an export.
 HEADER = "id,brand,title,colors,dateAdded,price"
 RECORD_COLUMNS = ("id", "brand", "title", "colors", "date_added", "price")
 RECORD_SCHEMA = (
     "id string, brand string, title string, colors string, date_added timestamp_ntz, price double"
 )
 
-# Fields are parsed as text and typed afterwards, as the parser would accept too many spellings.
-_FIELD_SCHEMA = ", ".join(f"{name} string" for name in HEADER.split(","))
+_FIELDS = HEADER.split(",")
 _REQUIRED_FIELDS = {"id": "string", "brand": "string", "colors": "string", "dateAdded": "timestamp"}
 _PARSER_MAX_FIELDS = 20_480
 # The parser stops at this character. A line feed, which no line holds, stands in for it meanwhile.
@@ -32,7 +33,7 @@ _FIELD = rf'(?:{_OPEN_QUOTE}"|[^",][^,]*+|)'
 _ENDS_INSIDE_QUOTES = rf"\A(?:{_FIELD},)*+{_OPEN_QUOTE}\z"
 _WELL_QUOTED = rf"\A(?:{_FIELD},)*+{_FIELD}\z"
 _WELL_FORMED = rf"\A(?:{_FIELD},){{{len(RECORD_COLUMNS) - 1}}}{_FIELD}\z"
-_WITH_SURPLUS = rf'(?s)\A((?:(?:{_OPEN_QUOTE}"?+)?+[^,]*+,){{{len(RECORD_COLUMNS)}}}).*'
+_ANY_FIELD = rf'(?:{_OPEN_QUOTE}"?+)?+[^,]*+'
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
 
 
@@ -45,23 +46,44 @@ def export_lines(
     return lines.select(*extra, text.alias("line_text"))
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read the CSV files of an export as typed records. No damaged line stops the read."""
-    return parse_records(export_lines(spark.read, path))
+def read_export(spark: SparkSession, path: str, require_header: bool = False) -> DataFrame:
+    """Read CSV files as typed records, finding the fields by name in each file's own header.
 
-
-def read_export_by_header(spark: SparkSession, path: str) -> DataFrame:
-    """Read the four item columns from well-formed CSV files of any layout, finding them by name.
-
-    All files must share that layout. Quoted fields may hold line breaks here, so each file is read
-    by one task. Any time that Spark can read is accepted, and one without a zone means UTC.
+    A header must name ``id``, ``brand``, ``colors`` and ``dateAdded``, or this call raises a
+    ``ValueError``. Unless ``require_header`` is set, a file whose first line names at most one of
+    them is taken to have no header, and the usual layout. No damaged line stops the read; see
+    ``parse_records``. Finding the headers takes a pass over the files.
+    """
+    file = F.col("_metadata.file_path").alias("_file")
+    lines = export_lines(spark.read, path, file, F.col("_metadata.file_block_start").alias("_at"))
+    layouts = Lookup(_layouts(lines, require_header), "_file")
+    lacks_field = " OR ".join(f"_places.{name} = 0" for name in _REQUIRED_FIELDS)
+    faulty, width = layouts.rows.selectExpr(
+        f"min(if({lacks_field}, _file, NULL))",
+        f"max(greatest({', '.join(f'_places.{name}' for name in _FIELDS)}))",
+    ).first()
+    if faulty:
+        raise ValueError(f"the header of {faulty} lacks one of {', '.join(_REQUIRED_FIELDS)}")
+
+    records = layouts.attach(lines).where("line_text NOT IN ('', _header)")
+    values = with_computed(records, "_values", _values(F.col("line_text"), width or 1))
+    fields = (F.expr(f"get(_values, _places.{name} - 1) AS {name}") for name in _FIELDS)
+    return _typed(values.select(F.struct(*fields).alias("_fields"))).drop("_fields")
+
+
+def read_multiline_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read the four item columns by name from well-formed CSV whose fields may hold line breaks.
+
+    Such a file cannot be split, so each is read by one task. All must share one header. Any time
+    that Spark can read is accepted, and one without a zone means UTC.
     """
-    rows = read_csv(spark, path, types=_REQUIRED_FIELDS, inferSchema=False, multiLine=True)
+    options = {"inferSchema": False, "enforceSchema": False, "multiLine": True}
+    rows = read_csv(spark, path, types=_REQUIRED_FIELDS, **options)
     return rows.selectExpr("id", "brand", "colors", "dateAdded AS date_added")
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
-    """Replace ``line_text`` by a typed record, in a table or a stream.
+    """Replace a ``line_text`` of the usual layout by a typed record, in a table or a stream.
 
     Empty lines and headers are skipped. Surplus fields are ignored; missing, empty and unreadable
     ones are null; an unclosed quote runs to the end of its line.
@@ -82,28 +104,62 @@ def validate_records(lines: DataFrame) -> DataFrame:
     return _with_record(lines).withColumn("reason", reason).drop("_fields")
 
 
-def _parseable(line: Column) -> Column:
-    """The line without the two kinds of damage that the parser does not cope with.
+def _layouts(lines: DataFrame, require_header: bool) -> DataFrame:
+    """Each file's ``_header``, and the ``_places`` of the fields there: from 1, or 0 if absent."""
+    line = F.col("line_text")
+    # All lines that cannot be a header make one group, so tasks pass on hardly any text.
+    might_be_header = line.rlike(rf'(?i)(?:\A|,)[" ]*(?:{"|".join(_REQUIRED_FIELDS)})[" ]*(?:,|\z)')
+    numbered = lines.where("_at = 0 AND line_text <> ''").select(
+        "_file",
+        F.when(might_be_header, line).otherwise("").alias("line_text"),
+        F.monotonically_increasing_id().alias("_number"),
+    )
+    earliest = numbered.groupBy("_file", "line_text").agg(F.min("_number").alias("_number"))
+    first_lines = earliest.groupBy("_file").agg(F.min_by("line_text", "_number").alias("line_text"))
+
+    def names(header: Column) -> Column:
+        fields = F.regexp_extract_all(F.concat(header, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
+        return F.transform(fields, lambda field: F.btrim(field, F.lit('"')))
+
+    required = F.lit([name.lower() for name in _REQUIRED_FIELDS])
+    named = F.array_intersect(names(F.lower(F.replace(line, F.lit(" ")))), required)
+    header = F.when((F.size(named) > 1) | F.lit(require_header), line).otherwise(HEADER)
+    places = (F.array_position("_names", name).cast("int").alias(name) for name in _FIELDS)
+    headers = first_lines.select("_file", header.alias("_header"), names(header).alias("_names"))
+    return headers.select("_file", "_header", F.struct(*places).alias("_places"))
+
+
+def _values(line: Column, width: int) -> Column:
+    """A line's first ``width`` fields, as text: the parser would accept too many spellings.
 
-    It fails on a line with too many fields, and takes an opening quote at the very end for text.
+    It also fails on a line with too many fields, and takes an opening quote at the very end for
+    text, so such damage is mended first.
     """
     is_long = F.octet_length(line) >= _PARSER_MAX_FIELDS
-    line = F.when(is_long, F.regexp_replace(line, _WITH_SURPLUS, "$1")).otherwise(line)
+    without_surplus = F.regexp_replace(line, rf"(?s)\A((?:{_ANY_FIELD},){{{width}}}).*", "$1")
+    line = F.when(is_long, without_surplus).otherwise(line)
     is_open = line.endswith('"') & line.rlike(_ENDS_INSIDE_QUOTES)
-    return F.when(is_open, F.concat(line, F.lit('"'))).otherwise(line)
+    line = F.when(is_open, F.concat(line, F.lit('"'))).otherwise(line)
+    names = [f"field_{place}" for place in range(width)]
+    text = F.replace(line, F.lit(_PARSER_LINE_END), F.lit("\n"))
+    parsed = F.from_csv(text, ", ".join(f"{name} string" for name in names), QUOTING)
+    return F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names)))[0]
 
 
 def _with_record(lines: DataFrame) -> DataFrame:
-    line = F.col("line_text")
-    records = lines.where(~line.isin("", HEADER))
-    line_end, stand_in = F.lit(_PARSER_LINE_END), F.lit("\n")
-    text = F.replace(_parseable(line), line_end, stand_in)
-    parsed = with_computed(records, "_fields", F.from_csv(text, _FIELD_SCHEMA, QUOTING))
+    records = lines.where(~F.col("line_text").isin("", HEADER))
+    values = with_computed(records, "_values", _values(F.col("line_text"), len(_FIELDS)))
+    fields = (F.col("_values")[place].alias(name) for place, name in enumerate(_FIELDS))
+    return _typed(values.withColumn("_fields", F.struct(*fields)).drop("_values"))
+
+
+def _typed(parsed: DataFrame) -> DataFrame:
+    """Add the typed record to rows with the text ``_fields``."""
     price = F.col("_fields.price")
     return parsed.select(
         "*",
         *(
-            F.replace(f"_fields.{name}", stand_in, line_end).alias(name)
+            F.replace(f"_fields.{name}", F.lit("\n"), F.lit(_PARSER_LINE_END)).alias(name)
             for name in ("id", "brand", "title", "colors")
         ),
         parse_time("_fields.dateAdded").alias("date_added"),

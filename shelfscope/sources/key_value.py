@@ -11,6 +11,10 @@
 The readers pass any further column through, such as the number of a dump.
 """
 
+import re
+import uuid
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +23,21 @@ from shelfscope.functions.json_text import from_json, is_complete_json
 from shelfscope.functions.pairs import pairs_from_delimited, pairs_from_json, pairs_to_json
 from shelfscope.functions.tokens import split_tokens
 from shelfscope.operators.folds import explode_pairs
-from shelfscope.operators.rows import explode_numbered, with_computed
+from shelfscope.operators.rows import drop_incomplete, explode_numbered, with_computed
 from shelfscope.sources.documents import DOCUMENT_SCHEMA, with_typed_date
-from shelfscope.sources.keyed_table import KeyedTable
+from shelfscope.sources.folders import SUCCESS_MARKER, Folder
 
 # Key prefixes and field names that clients of the serving store rely on.
 RECENT_PREFIX, RECENT_FIELDS = "recent", ("id", "brand", "colors")
 COUNT_PREFIX, COUNT_FIELD = "count", "brandCount"
 COLOR_PREFIX, COLOR_FIELD = "color", ""
 
+_LISTED_COLUMNS = ("pos", "id", "brand", "colors", "date_added", "n")
+
+# Readers of Parquet skip names that start with an underscore.
+_EXPORT_HISTORY = "_exports"
+_EXPORT_FILE = re.compile(rf"entries-part-.+\.parquet|{SUCCESS_MARKER}")
+
 
 def to_entries(recent: DataFrame, counts: DataFrame, colors: DataFrame) -> DataFrame:
     """Entries for each day's newest item, each day's ``pairs`` and each color's ``payload``."""
@@ -41,11 +51,47 @@ def to_entries(recent: DataFrame, counts: DataFrame, colors: DataFrame) -> DataF
     return recent_entries.union(count_entries).union(color_entries)
 
 
-def export_entries(entries: DataFrame, folder: str) -> KeyedTable:
-    """Write entries to ``folder`` as a keyed table, in place of an earlier export."""
-    export = KeyedTable(entries.sparkSession, folder, "store_key")
-    export.replace(entries)
-    return export
+def list_results(recent: DataFrame, counts: DataFrame, items: DataFrame, *kept: str) -> DataFrame:
+    """All three kinds of result as typed rows: a ``store_key`` and ``pos``, with an item or pair.
+
+    ``recent`` and ``counts`` are the stored tables, and ``items`` has a row per ``color`` and item.
+    An item fills ``id``, ``brand`` and ``colors``, and under a color ``date_added``; a pair fills
+    ``brand`` and ``n``. An empty result has one row, with ``pos`` 0.
+    """
+
+    def under(prefix: str, key: str) -> list:
+        return [lookup_key(prefix, key).alias("store_key"), *kept]
+
+    newest = recent.withColumns({"pos": F.lit(1), "colors": split_tokens("colors")})
+    pairs = explode_numbered(counts, "pairs", "pair", outer=True)
+    parts = [
+        newest.select(*under(RECENT_PREFIX, "day"), "pos", *RECENT_FIELDS),
+        pairs.select(*under(COUNT_PREFIX, "day"), "pos", "pair.*"),
+        items.select(*under(COLOR_PREFIX, "color"), "pos", *RECENT_FIELDS, "date_added"),
+    ]
+    rows = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    return rows.select("store_key", *kept, *_LISTED_COLUMNS)
+
+
+def export_entries(entries: DataFrame, folder: str) -> DataFrame:
+    """Make ``folder`` a plain Parquet table of just ``entries``, and return what it then holds.
+
+    The new files are written aside and then swapped in; ``_SUCCESS`` is absent meanwhile. Those of
+    an earlier export are kept under ``_exports``, where no reader looks, so that a bad export can
+    be undone. A folder that holds anything but an export is refused.
+    """
+    root = Folder(entries.sparkSession, folder)
+    earlier = sorted(set(root.names()) - {_EXPORT_HISTORY})
+    if strangers := [name for name in earlier if not _EXPORT_FILE.fullmatch(name)]:
+        raise FileExistsError(f"{folder} holds {strangers[0]}, which is no part of an export")
+    run = f"{_EXPORT_HISTORY}/{uuid.uuid4().hex}"
+    root.write(f"{run}/new", entries)
+    for name in earlier:
+        root.move(name, f"{run}/replaced/{name}")
+    for name in set(root.names(f"{run}/new")) - {SUCCESS_MARKER}:
+        root.move(f"{run}/new/{name}", f"entries-{name}")
+    root.move(f"{run}/new/{SUCCESS_MARKER}", SUCCESS_MARKER)
+    return entries.sparkSession.read.schema(entries.schema).parquet(folder)
 
 
 def changed_entries(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -63,7 +109,7 @@ def damaged_keys(entries: DataFrame) -> DataFrame:
     The fault is "unknown_key" outside the three namespaces, "missing_field" if the key lacks one of
     its fields, and "bad_payload" if one of them cannot be parsed.
     """
-    key, field, payload = F.col("store_key"), F.col("field_name"), F.col("payload")
+    key, field = F.col("store_key"), F.col("field_name")
     is_count, is_color = key.startswith(f"{COUNT_PREFIX}:"), key.startswith(f"{COLOR_PREFIX}:")
     expected = (
         F.when(key.startswith(f"{RECENT_PREFIX}:"), F.lit(list(RECENT_FIELDS)))
@@ -71,8 +117,7 @@ def damaged_keys(entries: DataFrame) -> DataFrame:
         .when(is_color, F.lit([COLOR_FIELD]))
     )
     is_readable = (
-        F.when(is_count & payload.startswith("["), pairs_from_json(payload).isNotNull())
-        .when(is_count, F.forall(pairs_from_delimited(payload)["n"], F.isnotnull))
+        F.when(is_count, F.forall(_counted_pairs()["n"], F.isnotnull).eqNullSafe(True))
         .when(is_color, F.forall(_cached_items(), F.isnotnull).eqNullSafe(True))
         .otherwise(True)
     )
@@ -91,16 +136,28 @@ def damaged_keys(entries: DataFrame) -> DataFrame:
     return keys.select(*identity, fault.alias("fault")).where("fault IS NOT NULL")
 
 
+def sound_recent_copies(entries: DataFrame) -> DataFrame:
+    """The ``recent`` keys that have all their fields: ``day``, ``id``, ``brand`` and ``colors``."""
+    return drop_incomplete(_recent_fields(entries), RECENT_FIELDS)
+
+
+def sound_count_copies(entries: DataFrame) -> DataFrame:
+    """The ``day`` and ``pairs`` of the ``count`` payloads that can be read in full."""
+    payloads = _payloads(entries, COUNT_PREFIX, COUNT_FIELD, "day")
+    parsed = with_computed(payloads, "pairs", _counted_pairs())
+    return parsed.where(F.forall("pairs.n", F.isnotnull)).drop("payload")
+
+
+def sound_color_copies(entries: DataFrame) -> DataFrame:
+    """The ``color``, ``payload`` and parsed ``documents`` of the payloads that are undamaged."""
+    payloads = _payloads(entries, COLOR_PREFIX, COLOR_FIELD, "color")
+    parsed = with_computed(payloads, "documents", _cached_items())
+    return parsed.where(F.forall("documents", F.isnotnull))
+
+
 def read_recent_entries(entries: DataFrame) -> DataFrame:
     """One record per ``recent`` key: ``day``, ``id``, ``brand`` and ``colors``, null where lost."""
-    fields = _under(entries, RECENT_PREFIX, "day")
-    records = fields.groupBy(*fields.drop("field_name", "payload").columns).agg(
-        *(
-            F.max(F.when(F.col("field_name") == name, F.col("payload"))).alias(name)
-            for name in RECENT_FIELDS
-        )
-    )
-    return records.withColumn("colors", split_tokens("colors"))
+    return _recent_fields(entries).withColumn("colors", split_tokens("colors"))
 
 
 def read_json_counts(entries: DataFrame) -> DataFrame:
@@ -120,12 +177,16 @@ def read_delimited_counts(entries: DataFrame) -> DataFrame:
 
 
 def read_color_entries(entries: DataFrame) -> DataFrame:
-    """One row per cached item, with ``status`` "item" and its ``pos``.
+    """The ``list_color_payloads`` of the ``color`` keys."""
+    return list_color_payloads(_payloads(entries, COLOR_PREFIX, COLOR_FIELD, "color"))
+
+
+def list_color_payloads(payloads: DataFrame) -> DataFrame:
+    """One row per item of each ``payload``, with ``status`` "item" and its ``pos``.
 
     A color cached without items has one row with status "empty", and a damaged payload one with
     status "invalid": the first is an answer, whereas the second has to be computed again.
     """
-    payloads = _payloads(entries, COLOR_PREFIX, COLOR_FIELD, "color")
     parsed = with_computed(payloads, "_items", _cached_items()).drop("payload")
     status = (
         F.when(F.size("_items") == 0, "empty")
@@ -137,6 +198,23 @@ def read_color_entries(entries: DataFrame) -> DataFrame:
     return with_typed_date(rows.select(*parsed.drop("_items").columns, "pos", "status", "_item.*"))
 
 
+def _recent_fields(entries: DataFrame) -> DataFrame:
+    fields = _under(entries, RECENT_PREFIX, "day")
+    return fields.groupBy(*fields.drop("field_name", "payload").columns).agg(
+        *(
+            F.max(F.when(F.col("field_name") == name, F.col("payload"))).alias(name)
+            for name in RECENT_FIELDS
+        )
+    )
+
+
+def _counted_pairs() -> Column:
+    """The pairs in a ``payload`` of either form; null if it is empty or damaged JSON."""
+    payload = F.col("payload")
+    delimited = F.when(~payload.startswith("[") & (payload != ""), pairs_from_delimited(payload))
+    return F.coalesce(pairs_from_json(payload), delimited)
+
+
 def _cached_items() -> Column:
     """The documents in a ``payload``; null unless it is a complete JSON array."""
     documents = from_json("payload", f"array<struct<{DOCUMENT_SCHEMA}>>")

@@ -3,14 +3,16 @@
 Plain Parquet can neither be updated nor be overwritten while it is read. So every write goes into
 a new numbered subfolder, and counts once Spark has marked it with ``_SUCCESS``::
 
-    recent/00000001-full-1      the whole table
-    recent/00000002-upsert-2    only the keys that changed
-    recent/00000003-full-7      the whole table again, which supersedes all before it
+    recent/00000001-full-1                the whole table
+    recent/00000002-upsert-2              only the keys that changed
+    recent/00000003-upsert-7              further keys that changed
+    recent/00000004-upsert-7-compacted    both increments in one, which changes no row
 
 Readers see the table before a write or after it, never in between, and a write that stops midway
 changes nothing. A table has one writer at a time.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import takewhile
@@ -19,19 +21,25 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators.folds import collect_json
-from shelfscope.operators.joins import join_null_safe
+from shelfscope.cluster import checkpoint
+from shelfscope.operators.joins import Lookup
+from shelfscope.sources.folders import SUCCESS_MARKER, Folder
+from shelfscope.sources.layouts import KeyRanges, Layout
 
 DELETED = "_deleted"
 
 _VERSION = "_version"
-_FOLDER_NAME = re.compile(r"(\d+)-(full|append|upsert)-(\d+)")
+_FOLDER_NAME = re.compile(r"(\d+)-(full|append|upsert)-(\d+)(-compacted)?")
 
 
 class _Write(NamedTuple):
     version: int
     kind: str
     stamp: int
+    compacted: bool
+
+    def __str__(self) -> str:
+        return f"{self.version:08d}-{self.kind}-{self.stamp}{'-compacted' * self.compacted}"
 
 
 class Increments(NamedTuple):
@@ -42,7 +50,7 @@ class Increments(NamedTuple):
 
 
 class KeyedTable:
-    """A table at ``path``, addressed by the column ``key``.
+    """A table at ``path``, addressed by the column ``key``, with files in the given ``layout``.
 
     With a declared ``schema`` it can be read before anything is written, and writes may leave
     columns out. Otherwise the schema is taken from the stored files.
@@ -50,8 +58,8 @@ class KeyedTable:
     Each write carries a *stamp*, a number that tells how far the writer had come in its own input.
     It is stored together with the rows, which lets a restarted writer resume at the right place.
 
-    Files are sorted by key so that lookups can skip most of them, unless ``sort_files`` is off.
-    After ``max_increments`` appends and upserts the table is rewritten as one folder.
+    More than ``max_increments`` increments are compacted into one, and into the rest of the table
+    only once they are as large as that. Rows, version and ``increments_since`` stay as they are.
     """
 
     def __init__(
@@ -60,23 +68,22 @@ class KeyedTable:
         path: str,
         key: str,
         schema: str | None = None,
-        sort_files: bool = True,
+        layout: Layout = KeyRanges(),
         max_increments: int = 32,
     ):
+        self._root = Folder(spark, path)
         self.spark = spark
-        self.path = str(path).rstrip("/")
+        self.path = self._root.path
         self.key = key
         self.schema = schema
-        self.sort_files = sort_files
+        self.layout = layout
         self.max_increments = max_increments
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._own_writes: list[_Write] = []
+        self._own_writes: set[_Write] = set()
 
     @property
     def version(self) -> int:
-        """The number of the last finished write; 0 for a table that does not exist yet."""
-        return next((write.version for write in self._finished()), 0)
+        """The number of the last write that was no compaction; 0 if there is none yet."""
+        return next((write.version for write in self._finished() if not write.compacted), 0)
 
     @property
     def stamp(self) -> int:
@@ -84,21 +91,17 @@ class KeyedTable:
         return next((write.stamp for write in self._finished()), 0)
 
     def folders(self) -> list[str]:
-        """The subfolders that make up the table now. Those numbered lower are no longer needed."""
-        return [self._folder(write) for write in self._live()]
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table as it is now. Later writes do not show in it.
+        """The subfolders that make up the table now."""
+        return [f"{self.path}/{write}" for write in self._live()]
 
-        ``narrow`` may select keys by a join. It is applied before old and new rows are
-        reconciled, where Spark by itself would move only a plain filter.
-        """
+    def read(self, keys: Lookup | None = None) -> DataFrame:
+        """The table as it is now, or its rows for ``keys`` from the files that can hold them."""
         live = self._live()
         settled = list(takewhile(lambda write: write.kind != "upsert", live))
-        rows = narrow(self._scan(settled))
+        rows = self._scan(settled, keys)
         if later := live[len(settled) :]:
-            changed = narrow(self._scan(later))
-            untouched = join_null_safe(rows, changed.select(self.key), [self.key], "left_anti")
+            changed = self._scan(later, keys)
+            untouched = self.layout.without_keys(rows, changed.select(self.key), self.key)
             current = self._one_write_per_key(changed, later, F.desc)
             rows = untouched.unionByName(current.where(f"{DELETED} IS NOT TRUE"))
         return rows.drop(DELETED, _VERSION)
@@ -108,13 +111,15 @@ class KeyedTable:
         return self.read().where(F.col(self.key) == F.lit(value))
 
     def increments_since(self, version: int) -> Increments | None:
-        """What was written after ``version``; None if the table was rewritten since."""
-        live = self._live()
-        if all(write.version != version for write in live):
+        """What was written after ``version``; None if the table was replaced or those are gone."""
+        later = list(takewhile(lambda write: write.version > version, self._finished()))
+        changes = [write for write in later if not write.compacted]
+        begun = sorted(write.version for write in self._attempts() if write.version > version)
+        has_gaps = begun != list(range(version + 1, version + 1 + len(begun)))
+        if not version or has_gaps or any(write.kind == "full" for write in changes):
             return None
-        later = [write for write in live if write.version > version]
-        rows = self._scan(later)
-        return Increments(*(self._one_write_per_key(rows, later, end) for end in (F.asc, F.desc)))
+        rows = self._scan(changes)
+        return Increments(*(self._one_write_per_key(rows, changes, end) for end in (F.asc, F.desc)))
 
     def replace(self, rows: DataFrame, stamp: int = 0) -> None:
         """Make ``rows`` the whole table. They may have been read from it."""
@@ -122,47 +127,67 @@ class KeyedTable:
 
     def append(self, rows: DataFrame, stamp: int = 0) -> None:
         """Add rows whose keys are known not to be stored."""
-        self._write(rows, "append", stamp)
-        self._compact_if_due()
-
-    def add_missing(self, rows: DataFrame, stamp: int = 0) -> None:
-        """Add the rows whose key is not stored yet, and leave stored keys alone."""
-        stored_keys = self.read().select(self.key)
-        self.append(join_null_safe(rows, stored_keys, [self.key], "left_anti"), stamp)
+        self._add(rows, "append", stamp)
 
     def upsert(self, rows: DataFrame, stamp: int = 0) -> None:
         """Insert or replace the keys of ``rows``, and remove those whose ``DELETED`` is true."""
-        self._write(rows, "upsert", stamp)
-        self._compact_if_due()
+        self._add(rows, "upsert", stamp)
 
-    def drop_own_superseded(self) -> None:
-        """Remove folders that this object wrote and that two of its rewrites have superseded.
+    def unstored(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key the table does not hold."""
+        return self.layout.without_keys(rows, self.read().select(self.key), self.key)
 
-        The generation just before the current one stays, for readers that are still on it.
-        """
-        rewrites = [write.version for write in self._own_writes if write.kind == "full"]
-        while len(rewrites) > 1 and self._own_writes[0].version < rewrites[-2]:
-            self._files.delete(self._hadoop_path(self._folder(self._own_writes.pop(0))), True)
+    def superseded(self, consumed: float = math.inf) -> list[str]:
+        """The subfolders that nobody needs who has seen the changes up to version ``consumed``."""
+        return [f"{self.path}/{write}" for write in self._superseded(consumed)]
 
-    def _write(self, rows: DataFrame, kind: str, stamp: int) -> None:
+    def drop_own_superseded(self, consumed: float = math.inf) -> None:
+        """Remove those of the ``superseded`` subfolders that this object wrote."""
+        for write in self._own_writes.intersection(self._own_writes and self._superseded(consumed)):
+            self._root.remove(str(write))
+            self._own_writes.remove(write)
+
+    def _superseded(self, consumed: float) -> list[_Write]:
+        """The generation just before the current one stays, for readers that are still on it."""
+        live = self._live()
+        rewrites = [write.version for write in live if write.kind == "full" or write.compacted]
+        in_use = {*live, *self._live(before=max(rewrites, default=0))}
+        return sorted(each for each in set(self._finished()) - in_use if each.version <= consumed)
+
+    def _add(self, rows: DataFrame, kind: str, stamp: int) -> None:
+        """Write an increment, unless it brings neither rows nor a new stamp."""
+        if self.version and stamp == self.stamp and (rows := checkpoint(rows)).isEmpty():
+            return
+        self._write(rows, kind, stamp)
+        live = self._live()
+        increments = [write for write in live if write.kind != "full"]
+        if len(increments) > self.max_increments:
+            sizes = {write: self._root.size(str(write)) for write in live}
+            if 2 * sum(sizes[write] for write in increments) >= sum(sizes.values()):
+                self._write(self.read(), "full", stamp, compacted=True)
+            else:
+                merged = self._one_write_per_key(self._scan(increments), increments, F.desc)
+                kind = "upsert" if any(each.kind == "upsert" for each in increments) else "append"
+                self._write(merged, kind, stamp, compacted=True)
+
+    def _write(self, rows: DataFrame, kind: str, stamp: int, compacted: bool = False) -> None:
         last = max((write.version for write in self._attempts()), default=0)
-        write = _Write(last + 1, kind, stamp)
+        write = _Write(last + 1, kind, stamp, compacted)
         if kind != "full":
             rows = rows.withColumn(_VERSION, F.lit(write.version))
-        if self.sort_files:
-            rows = rows.sortWithinPartitions(self.key)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(write))
-        self._own_writes.append(write)
+        arranged = self.layout.arrange(rows, self.key, is_load=kind == "full" and not compacted)
+        self._root.write(str(write), arranged, *self.layout.partition_columns)
+        self._own_writes.add(write)
 
-    def _compact_if_due(self) -> None:
-        if len(self._live()) > self.max_increments + 1:
-            self.replace(self.read(), self.stamp)
-
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+    def _scan(self, writes: Sequence[_Write], keys: Lookup | None = None) -> DataFrame:
         schema = f"{self.schema or self._stored_schema()}, {DELETED} boolean, {_VERSION} int"
-        rows = self.spark.read.schema(schema).parquet(*map(self._folder, writes))
-        return rows if writes else rows.limit(0)
+        names = [str(write) for write in writes]
+        names = self.layout.parts_for(self._root, names, keys) if keys else names
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in names))
+        if not names:
+            return rows.limit(0)
+        return self.layout.only_keys(rows, keys) if keys else rows
 
     def _one_write_per_key(
         self, rows: DataFrame, writes: Sequence[_Write], direction: Callable[[str], Column]
@@ -176,42 +201,26 @@ class KeyedTable:
     def _stored_schema(self) -> str:
         if not self.version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self.spark.read.parquet(self.folders()[0]).drop(DELETED, _VERSION).schema.toDDL()
-
-    def _folder(self, write: _Write) -> str:
-        return f"{self.path}/{write.version:08d}-{write.kind}-{write.stamp}"
+        first = self.spark.read.parquet(self.folders()[0], recursiveFileLookup=True)
+        return first.drop(DELETED, _VERSION).schema.toDDL()
 
     def _attempts(self) -> list[_Write]:
         """Every write that was begun."""
-        root = self._hadoop_path(self.path)
-        if not self._files.exists(root):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(root))
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
-        return [_Write(int(match[1]), match[2], int(match[3])) for match in matches]
-
-    def _finished(self) -> Iterator[_Write]:
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._root.names()))
+        return [_Write(int(match[1]), match[2], int(match[3]), bool(match[4])) for match in matches]
+
+    def _finished(self, before: float = math.inf) -> Iterator[_Write]:
         """The finished writes, newest first."""
         for write in sorted(self._attempts(), reverse=True):
-            if self._files.exists(self._hadoop_path(f"{self._folder(write)}/_SUCCESS")):
+            if write.version < before and self._root.has(f"{write}/{SUCCESS_MARKER}"):
                 yield write
 
-    def _live(self) -> list[_Write]:
-        """The last full write and the increments after it, oldest first."""
+    def _live(self, before: float = math.inf) -> list[_Write]:
+        """The last full write and the increments that no compaction holds, oldest first."""
         live = []
-        for write in self._finished():
-            live.append(write)
+        for write in self._finished(before):
             if write.kind == "full":
-                break
-        return live[::-1]
-
-
-def add_json_payloads(
-    table: KeyedTable, rows: DataFrame, members: Sequence[str], order: Sequence[str], origin: str
-) -> None:
-    """Store each new key's ``rows`` as one JSON array, in the columns ``origin`` and ``payload``.
-
-    Keys that ``table`` already holds are left alone, so repeating a write adds nothing.
-    """
-    payloads = collect_json(rows, table.key, members, order)
-    table.add_missing(payloads.withColumn("origin", F.lit(origin)))
+                return [write, *live]
+            if not (live and live[0].compacted):
+                live.insert(0, write)
+        return live

@@ -11,6 +11,7 @@ from shelfscope.operators.rows import drop_incomplete
 from shelfscope.plans.cleaning import ITEM_COLUMNS, SURVIVOR_ORDER, first_rows
 from shelfscope.plans.feed import ARRIVAL_ORDER, latest_complete_messages
 from shelfscope.sources.keyed_table import KeyedTable
+from shelfscope.sources.layouts import HashBuckets
 from shelfscope.sources.tables import ITEM_SCHEMA
 
 _REPLACED_SCHEMA = "replaced struct<date_added timestamp_ntz, brand string, colors string>"
@@ -33,7 +34,7 @@ class Catalog:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{ITEM_SCHEMA}, {_REPLACED_SCHEMA}"
-        self.table = KeyedTable(spark, path, "id", schema, sort_files=False)
+        self.table = KeyedTable(spark, path, "id", schema, HashBuckets())
 
     def items(self) -> DataFrame:
         """The clean catalog as it is now."""
@@ -44,7 +45,7 @@ class Catalog:
         self.table.replace(first_rows(raw))
 
     def merge(self, raw: DataFrame) -> None:
-        """Absorb further raw rows, writing only the ids that change. Replays change nothing."""
+        """Absorb further raw rows, writing only the ids that change. A replay writes nothing."""
         if not self.table.version:
             self.load(raw)
             return
@@ -55,7 +56,7 @@ class Catalog:
         self.table.upsert(earlier.select(*ITEM_COLUMNS, replaced.alias("replaced")))
 
     def changes_since(self, version: int) -> Changes | None:
-        """What merges changed after ``version``; None if the table was rewritten since."""
+        """What merges changed after ``version``; None if the catalog was reloaded since."""
         merges = self.table.increments_since(version)
         if merges is None:
             return None
@@ -63,16 +64,18 @@ class Catalog:
         return Changes(removed=_complete(before), added=_complete(merges.last))
 
 
-def label_changes(items: DataFrame, changes: Changes) -> DataFrame:
-    """All current and deleted items with their ``change``. Deleted ones show their old values."""
-    was_added = changes.added.selectExpr("id", "true AS was_added")
-    was_removed = changes.removed.selectExpr("id", "true AS was_removed")
-    current = items.join(was_added, "id", "left").join(was_removed, "id", "left")
-    change = "if(was_removed, 'updated', if(was_added, 'inserted', 'unchanged'))"
-    deleted = changes.removed.join(was_added, "id", "left_anti")
-    return current.selectExpr(*ITEM_COLUMNS, f"{change} AS change").union(
-        deleted.selectExpr(*ITEM_COLUMNS, "'deleted'")
-    )
+def label_changes(earlier_items: DataFrame, changes: Changes) -> DataFrame:
+    """All items before or after ``changes`` with their ``change``. Deleted ones show old values.
+
+    The changes are labelled among themselves, so the catalog takes part in a single join.
+    """
+    values = F.struct(*ITEM_COLUMNS)
+    old = changes.removed.select("id", values.alias("old"))
+    both = changes.added.select("id", values.alias("new")).join(old, "id", "full")
+    change = "if(old IS NULL, 'inserted', if(new IS NULL, 'deleted', 'updated')) AS change"
+    labelled = both.selectExpr("coalesce(new, old) AS item", change).select("item.*", "change")
+    unchanged = earlier_items.join(changes.removed, "id", "left_anti")
+    return unchanged.withColumn("change", F.lit("unchanged")).unionByName(labelled)
 
 
 class CorrectedCatalog:
@@ -84,7 +87,7 @@ class CorrectedCatalog:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{ITEM_SCHEMA}, received_at timestamp_ntz, message_id bigint"
-        self.table = KeyedTable(spark, path, "id", schema, sort_files=False)
+        self.table = KeyedTable(spark, path, "id", schema, HashBuckets())
 
     def items(self) -> DataFrame:
         """The items with the ``message_id`` that last corrected them, null if none did."""
@@ -110,8 +113,8 @@ def _complete(rows: DataFrame) -> DataFrame:
 def _with_stored(arrivals: DataFrame, table: KeyedTable, value: Column) -> DataFrame:
     """Give rows with distinct ids the ``value`` of their stored row as ``stored``; null if new.
 
-    As long as the ids fit into a broadcast, the table is only scanned, not shuffled.
+    Only the buckets of these ids are read, and are not shuffled while the ids fit a broadcast.
     """
     ids = Lookup(arrivals, "id")
-    stored = table.read(ids.prefilter).select("id", value.alias("stored"))
+    stored = table.read(ids).select("id", value.alias("stored"))
     return ids.rows.join(stored, "id", "left")

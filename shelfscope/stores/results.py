@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.times import day_key
+from shelfscope.functions.times import date_of, day_key
 from shelfscope.operators.folds import collect_pairs, explode_pairs
 from shelfscope.operators.joins import Lookup
 from shelfscope.plans.brands import brand_counts_per_day
@@ -25,6 +25,7 @@ from shelfscope.plans.colors import (
 )
 from shelfscope.plans.recent import recent_item_per_day
 from shelfscope.sources.keyed_table import DELETED, KeyedTable
+from shelfscope.sources.layouts import KeyRanges
 from shelfscope.sources.tables import ITEM_SCHEMA
 from shelfscope.stores.catalog import Catalog, Changes
 
@@ -59,8 +60,10 @@ class ResultTable(KeyedTable, ABC):
 class RecentTable(ResultTable):
     """Each day's newest item."""
 
+    SCHEMA = f"day string, {ITEM_SCHEMA}"
+
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "day", f"day string, {ITEM_SCHEMA}")
+        super().__init__(spark, path, "day", self.SCHEMA)
 
     def compute(self, items: DataFrame) -> DataFrame:
         return recent_item_per_day(items)
@@ -73,7 +76,9 @@ class RecentTable(ResultTable):
         days = [row.day for row in orphaned]
         candidates = stored.where(~F.col("day").isin(days)).drop("day").unionByName(changes.added)
         if days:
-            candidates = candidates.unionByName(items.where(day_key("date_added").isin(days)))
+            # Unlike the days themselves, their span is a filter that Parquet scans take over.
+            in_span = items.where(date_of("date_added").between(min(days), max(days)))
+            candidates = candidates.unionByName(in_span.where(day_key("date_added").isin(days)))
         before = stored.select("day", F.struct(*ITEM_COLUMNS).alias("before"))
         compared = recent_item_per_day(candidates).join(before, "day", "full")
         changed = compared.where(~F.struct(*ITEM_COLUMNS).eqNullSafe(F.col("before")))
@@ -83,9 +88,10 @@ class RecentTable(ResultTable):
 class CountTable(ResultTable):
     """Each day's ordered list of brands and counts."""
 
+    SCHEMA = "day string, pairs array<struct<brand string, n bigint>>"
+
     def __init__(self, spark: SparkSession, path: str):
-        schema = "day string, pairs array<struct<brand string, n bigint>>"
-        super().__init__(spark, path, "day", schema)
+        super().__init__(spark, path, "day", self.SCHEMA)
 
     def compute(self, items: DataFrame) -> DataFrame:
         return brand_counts_per_day(items)
@@ -138,7 +144,7 @@ class ColorTable(ResultTable):
     def _affected(self, changes: Changes) -> DataFrame:
         """The stored rows of the colors that a removed or added item lists."""
         colors = self._entries(changes.removed.unionByName(changes.added)).select("color")
-        return self.read(Lookup(colors.distinct(), "color").keep)
+        return self.read(Lookup(colors.distinct(), "color"))
 
     def _revised(self, stored: DataFrame, changes: Changes, items: DataFrame) -> DataFrame:
         """The results after ``changes``, from the stored entries and the added items.
@@ -163,6 +169,28 @@ class ColorTable(ResultTable):
         return collect_results(newest_entries(entries, self.k, colors))
 
 
+class ColorIndex(KeyedTable):
+    """All color entries of the catalog, clustered by color, so that a few colors are a short read.
+
+    It is written once per load. Later merges are applied to what is read from it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ignore_case: bool = False):
+        super().__init__(spark, path, "color", f"color string, {ITEM_SCHEMA}", KeyRanges(("id",)))
+        self.ignore_case = ignore_case
+
+    def entries(self, colors: Lookup, catalog: Catalog) -> DataFrame:
+        """The ``color_entries`` of ``colors`` in the catalog as it is now."""
+        version = catalog.table.version
+        changes = catalog.changes_since(self.stamp)
+        if changes is None:
+            self.replace(color_entries(catalog.items(), self.ignore_case), version)
+        if self.stamp == version:
+            return self.read(colors)
+        added = colors.keep(color_entries(changes.added, self.ignore_case))
+        return added.unionByName(self.read(colors).join(changes.removed, "id", "left_anti"))
+
+
 class ColorCache(ColorTable):
     """The newest items of only those colors that were asked for.
 
@@ -172,19 +200,30 @@ class ColorCache(ColorTable):
 
     SCHEMA = f"{ColorTable.SCHEMA}, stored_by int"
 
-    def fill(self, colors: DataFrame, catalog: Catalog, run: int | None = None) -> None:
-        """Compute and store each ``color`` that is missing. If none is, the catalog is not read."""
+    def fill(
+        self,
+        colors: DataFrame,
+        catalog: Catalog,
+        run: int | None = None,
+        index: ColorIndex | None = None,
+    ) -> None:
+        """Compute and store each ``color`` that is missing. If none is, the catalog is not read.
+
+        Where fills are frequent, an ``index`` with this cache's settings spares each its scan.
+        """
         if self.version:
             self.refresh(catalog)
         asked = color_keys(colors, self.ignore_case)
         missing = Lookup(asked.join(self.read(), "color", "left_anti"), "color")
         if missing.count:
+            entries = index.entries(missing, catalog) if index else self._entries(catalog.items())
             stored_by = F.lit(self.version + 1 if run is None else run)
-            rows = self._results_for(missing, catalog.items()).withColumn("stored_by", stored_by)
+            rows = self._results_for(missing, entries).withColumn("stored_by", stored_by)
             self.append(rows, catalog.table.version)
 
     def compute(self, items: DataFrame) -> DataFrame:
-        return self._results_for(Lookup(self.read().select("color", "stored_by"), "color"), items)
+        stored = Lookup(self.read().select("color", "stored_by"), "color")
+        return self._results_for(stored, self._entries(items))
 
     def patch(self, changes: Changes, items: DataFrame) -> DataFrame:
         stored = self._affected(changes)
@@ -192,8 +231,8 @@ class ColorCache(ColorTable):
         compared = _or_empty(before, self._revised(stored, changes, items))
         return with_payload(compared.where("items <> before").drop("before"))
 
-    def _results_for(self, colors: Lookup, items: DataFrame) -> DataFrame:
-        return with_payload(_or_empty(colors.rows, self._results(self._entries(items), colors)))
+    def _results_for(self, colors: Lookup, entries: DataFrame) -> DataFrame:
+        return with_payload(_or_empty(colors.rows, self._results(entries, colors)))
 
 
 def _or_empty(colors: DataFrame, results: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The start-up job: from a folder of CSV files to a store that is ready for questions."""
+"""The start-up jobs: from a folder of CSV files to a store that is ready for questions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,6 +7,17 @@ from shelfscope.sources.csv_export import read_export
 from shelfscope.stores.store import CatalogStore
 
 
+def load_csv_by_header(spark: SparkSession, export_folder: str, store_folder: str) -> DataFrame:
+    """Replace a store's catalog by CSV files of any layouts, and return the items it then holds.
+
+    Each file must begin with a header that names the four item columns; otherwise the load stops
+    before the store changes. Result tables that the store has are rebuilt.
+    """
+    store = CatalogStore(spark, store_folder, results=())
+    store.load(read_export(spark, export_folder, require_header=True))
+    return store.catalog.items()
+
+
 def build_stores_from_csv(spark: SparkSession, export_folder: str, store_folder: str) -> DataFrame:
     """Load and clean an export, and replace every day's stored newest item and brand counts.
 

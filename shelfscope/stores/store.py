@@ -1,48 +1,58 @@
 """One folder that holds a catalog together with its result tables."""
 
+import math
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.cluster import side_by_side
-from shelfscope.plans.requests import COLOR, answer_questions
+from shelfscope.plans.requests import COLOR, COUNT, RECENT, answer_questions
 from shelfscope.sources.key_value import to_entries
 from shelfscope.sources.tables import rows_source
 from shelfscope.stores.catalog import Catalog
-from shelfscope.stores.results import ColorCache, ColorTable, CountTable, RecentTable, ResultTable
+from shelfscope.stores.results import ColorCache, ColorIndex, ColorTable, ResultTable
+from shelfscope.stores.serving import StoredResults
 
 
 class CatalogStore:
     """A catalog and the answers derived from it, in subfolders of ``folder``.
 
     ``results`` names the tables to compute up front, out of "recent", "count" and "color". Any
-    other result table that exists in the folder is kept current too, the color cache included.
-    Under ``ignore_case`` colors match in any case, and are stored in tables of their own.
+    other result table that exists in the folder is kept current too. Without the table of all
+    colors, a color is computed and cached when it is first asked for. Under ``ignore_case`` colors
+    match in any case, and are stored in tables of their own.
 
     Every method may simply be called again after it stopped midway. One process at a time may use
-    them on a folder; that includes answering, which fills the cache. Others may read the tables.
+    them on a folder; others may ask through ``StoredResults`` meanwhile.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        results: Collection[str] = ("recent", "count"),
+        results: Collection[str] = (RECENT, COUNT),
         ignore_case: bool = False,
     ):
         self.spark = spark
         self.folder = folder
         self.ignore_case = ignore_case
         self.catalog = Catalog(spark, f"{folder}/catalog")
-        self.recent = RecentTable(spark, f"{folder}/recent")
-        self.counts = CountTable(spark, f"{folder}/count")
-        exact = self._color_tables("color", ignore_case=False)
-        any_case = self._color_tables("color_any_case", ignore_case=True)
-        self.colors, self.color_cache = any_case if ignore_case else exact
-        self._tables = [self.recent, self.counts, *exact, *any_case]
-        by_name = {"recent": self.recent, "count": self.counts, "color": self.colors}
-        self._wanted = [by_name[name] for name in results]
+        self._stored = StoredResults(spark, folder, ignore_case)
+        self.recent = self._stored.recent
+        self.counts = self._stored.counts
+        self.colors = self._stored.colors
+        self.color_cache = _cache_beside(self.colors)
+        self.color_index = ColorIndex(spark, f"{self.colors.path}_index", ignore_case)
+        other_colors = StoredResults(spark, folder, not ignore_case).colors
+        self._by_route = {RECENT: self.recent, COUNT: self.counts, COLOR: self.colors}
+        self._wanted = [self._by_route[route] for route in results]
+        self._tables = [
+            *self._by_route.values(),
+            self.color_cache,
+            other_colors,
+            _cache_beside(other_colors),
+        ]
 
     def load(self, raw: DataFrame) -> None:
         """Replace the catalog and all results, so that nothing of the earlier catalog survives."""
@@ -60,39 +70,54 @@ class CatalogStore:
 
     def answer(self, questions: DataFrame) -> DataFrame:
         """Add the JSON ``body`` to each ``route`` and ``argument``, and cache any new colors."""
-        tables = [table.read() for table in self._ready_for(questions)]
+        self._refresh([self.recent, self.counts])
+        colors = questions.where(F.col("route") == COLOR).selectExpr("argument AS color")
+        tables = [table.read() for table in (self.recent, self.counts, self._holding(colors))]
         return answer_questions(questions, *tables, ignore_case=self.ignore_case)
 
     def ask(self, route: str, argument: str) -> str:
-        """The JSON body for a single question, fetched by key."""
-        question = rows_source(self.spark, [(route, argument)], "route string, argument string")
-        key = F.lower(F.lit(argument)) if route == COLOR and self.ignore_case else argument
-        rows = [table.lookup(key) for table in self._ready_for(question)]
-        return answer_questions(question, *rows, ignore_case=self.ignore_case).first()["body"]
+        """The JSON body for a single question. If its answer is stored, this is only a key read."""
+        if route != COLOR or self.colors.version:
+            self._by_route[route].refresh(self.catalog)
+            return self._stored.ask(route, argument)
+        color = F.lower(F.lit(argument)) if self.ignore_case else argument
+        is_current = self.color_cache.stamp == self.catalog.table.version
+        if not (is_current and (cached := self.color_cache.lookup(color).first())):
+            asked = rows_source(self.spark, [(argument,)], "color string")
+            cached = self._holding(asked).lookup(color).first()
+        return cached.payload if cached else "[]"
 
     def entries(self) -> DataFrame:
         """The three result tables as entries for a key-value serving store."""
         self._refresh([self.recent, self.counts, self.colors])
         return to_entries(self.recent.read(), self.counts.read(), self.colors.read())
 
+    def superseded(self) -> list[str]:
+        """The table versions that neither readers nor result tables need any more."""
+        results = (table.superseded() for table in [*self._tables, self.color_index])
+        return sum(results, self.catalog.table.superseded(self._consumed()))
+
     def drop_own_superseded(self) -> None:
-        """Reclaim the space of table versions that this object wrote and has long superseded."""
-        for table in [self.catalog.table, *self._tables]:
+        """Reclaim the space of the ``superseded`` versions that this object wrote."""
+        self.catalog.table.drop_own_superseded(self._consumed())
+        for table in [*self._tables, self.color_index]:
             table.drop_own_superseded()
 
-    def _color_tables(self, name: str, ignore_case: bool) -> tuple[ColorTable, ColorCache]:
-        path = f"{self.folder}/{name}"
-        return (
-            ColorTable(self.spark, path, ignore_case=ignore_case),
-            ColorCache(self.spark, f"{path}_cache", ignore_case=ignore_case),
-        )
+    def _consumed(self) -> float:
+        """The version of the catalog up to which every result table has applied its changes."""
+        return min((table.stamp for table in self._tables if table.version), default=math.inf)
 
-    def _ready_for(self, questions: DataFrame) -> list[ResultTable]:
-        """The tables that answer the three routes, current and with every color asked for."""
-        self._refresh([self.recent, self.counts])
-        colors = questions.where(F.col("route") == COLOR).selectExpr("argument AS color")
+    def _holding(self, colors: DataFrame) -> ColorTable:
+        """A current table that has the results of all of ``colors``."""
+        if self.colors.version:
+            self.colors.refresh(self.catalog)
+            return self.colors
         self.color_cache.fill(colors, self.catalog)
-        return [self.recent, self.counts, self.color_cache]
+        return self.color_cache
 
     def _refresh(self, tables: list[ResultTable]) -> None:
         side_by_side(self.spark, lambda table: table.refresh(self.catalog), tables)
+
+
+def _cache_beside(colors: ColorTable) -> ColorCache:
+    return ColorCache(colors.spark, f"{colors.path}_cache", ignore_case=colors.ignore_case)

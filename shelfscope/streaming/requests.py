@@ -12,9 +12,9 @@ from shelfscope.streaming.once import write_once
 
 
 def answer_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The log that ``answer_color_requests`` appends to. Appends are cheap to read uncompacted."""
+    """The log that ``answer_color_requests`` appends to."""
     schema = "request_id bigint, color string, item_ids array<string>"
-    return KeyedTable(spark, path, "request_id", schema, max_increments=512)
+    return KeyedTable(spark, path, "request_id", schema)
 
 
 def answer_color_requests(
@@ -22,11 +22,12 @@ def answer_color_requests(
 ) -> StreamingQuery:
     """Answer each color request once, with the ``item_ids`` of its color's newest items.
 
-    A color is computed and cached when it is first asked for.
+    A color is computed and cached when it is first asked for. Its entries come from the store's
+    color index, so a batch with new or mistyped colors does not scan the catalog.
     """
 
     def answer(asked: DataFrame, stamp: int) -> None:
-        store.color_cache.fill(asked, store.catalog, run=stamp)
+        store.color_cache.fill(asked, store.catalog, stamp, store.color_index)
         store.drop_own_superseded()
         cached = store.color_cache.read().selectExpr("color", "items.id AS item_ids")
         needed = cached.join(asked.select("color").distinct(), "color", "left_semi")

@@ -6,12 +6,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic import dataframe
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -106,6 +108,46 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+class Step(NamedTuple):
+    """Rows that were computed by a "write" or a "checkpoint", and the ``STEP_OWNER`` then set."""
+
+    action: str
+    rows: DataFrame
+    owner: str | None
+
+
+STEP_OWNER = "tests.step_owner"
+
+
+@contextmanager
+def recorded_steps() -> Iterator[list[Step]]:
+    """Note all that is written or checkpointed, which a result's own plan no longer shows."""
+    steps = []
+
+    def recording(kind: type, method: str, action: str):
+        original = getattr(kind, method)
+
+        def record(self, *args, **kwargs):
+            rows = self if isinstance(self, DataFrame) else self._df
+            owner = rows.sparkSession.sparkContext.getLocalProperty(STEP_OWNER)
+            steps.append(Step(action, rows, owner))
+            return original(self, *args, **kwargs)
+
+        return patch.object(kind, method, record)
+
+    with (
+        recording(dataframe.DataFrame, "checkpoint", "checkpoint"),
+        recording(DataFrameWriter, "parquet", "write"),
+        recording(DataFrameWriter, "csv", "write"),
+    ):
+        yield steps
+
+
+def files_under(folder: str | Path) -> dict[str, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {str(each): each.stat().st_mtime_ns for each in Path(folder).rglob("*") if each.is_file()}
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = [
         [_frozen(sorted(v) if pa.types.is_map(column.type) else v) for v in column.to_pylist()]

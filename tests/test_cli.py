@@ -34,7 +34,7 @@ def test_load_merge_and_ask(command, tmp_path):
     command("load", store, first)
     assert ask("recent", "2024-01-15") == {"id": "a", "brand": "Acme", "colors": ["Red", "Tan"]}
     assert [item["id"] for item in ask("color", "Red")] == ["a"]
-    command("merge", store, second, "--by-header")
+    command("merge", store, second, "--multi-line")
     assert [item["id"] for item in ask("color", "Red")] == ["b", "a"]
     assert ask("count", "2024-01-15") == [["Acme", 2]]
     assert ask("color", "TAN") == []
@@ -44,11 +44,21 @@ def test_load_merge_and_ask(command, tmp_path):
 def test_export(spark, command, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\na,Acme,Boot,RED,2024-01-15T09:30:00Z,5\n")
     command("load", tmp_path / "store", tmp_path / "a.csv")
-    written = command("export", tmp_path / "store", tmp_path / "entries").strip()
-    keys = {row.store_key for row in spark.read.parquet(written).collect()}
+    command("export", tmp_path / "store", tmp_path / "entries")
+    keys = {row.store_key for row in spark.read.parquet(str(tmp_path / "entries")).collect()}
     assert keys == {"recent:2024-01-15", "count:2024-01-15", "color:red"}
 
 
+def test_restored_results_can_be_asked_without_a_catalog(command, odd_tables, tmp_path):
+    for _ in range(3):
+        command("restore", tmp_path, odd_tables)
+    assert command("ask", tmp_path, "count", "d2", "--read-only") == "[]\n"
+    assert json.loads(command("ask", tmp_path, "count", "d0", "--read-only"))[0] == ["Acme", 2]
+    tables = ("recent", "count", "color_any_case")
+    superseded = [f"{tmp_path}/{name}/00000001-full-0" for name in tables]
+    assert command("superseded", tmp_path).splitlines() == superseded
+
+
 def test_asking_a_store_that_was_never_loaded_is_an_error(command, tmp_path):
     with pytest.raises(SystemExit, match="no catalog"):
         command("ask", tmp_path, "color", "Red")

@@ -6,7 +6,14 @@ from contextlib import nullcontext
 import pytest
 
 from shelfscope.jobs import all_jobs, sql_of
-from tests.support import assert_matches_sql, large_input_behavior, plan_of, supplied_tables
+from tests.support import (
+    STEP_OWNER,
+    assert_matches_sql,
+    large_input_behavior,
+    plan_of,
+    recorded_steps,
+    supplied_tables,
+)
 
 JOBS = all_jobs()
 
@@ -20,14 +27,16 @@ def data_dir(request, spark, odd_tables, empty_tables):
 
 @pytest.fixture(scope="module")
 def runs(request, spark, data_dir):
-    """The selected jobs, started several at a time because each leaves most cores idle."""
+    """The selected jobs' rows and all their plans. Several run at once, as each leaves cores idle."""
 
     def run(name):
+        spark.sparkContext.setLocalProperty(STEP_OWNER, name)
         result = JOBS[name](spark, data_dir)
-        return result.toArrow(), plan_of(result)
+        computed = [result, *(step.rows for step in steps if step.owner == name)]
+        return result.toArrow(), "".join(map(plan_of, computed))
 
     tests = [item for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
+    with recorded_steps() as steps, ThreadPoolExecutor(4) as pool:
         selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
         yield {name: pool.submit(run, name) for name in selected}
 

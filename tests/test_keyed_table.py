@@ -1,11 +1,16 @@
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from shelfscope.sources.keyed_table import DELETED, KeyedTable, add_json_payloads
-from tests.support import plan_of, tuples
+from shelfscope.operators.joins import Lookup
+from shelfscope.sources.keyed_table import DELETED, KeyedTable
+from shelfscope.sources.layouts import HashBuckets, KeyRanges
+from shelfscope.stores.payloads import add_json_payloads
+from tests.support import plan_of, recorded_steps, tuples
 
 SCHEMA = "key string, value int"
 
@@ -60,7 +65,7 @@ def test_upserts_replace_and_delete_whole_keys(stored, table, rows):
     stored.upsert(table(changes, f"{SCHEMA}, {DELETED} boolean"))
     stored.upsert(rows(("d", 9)))
     assert tuples(stored.read()) == [(None, 8), ("a", 6), ("c", 4), ("d", 9)]
-    stored.add_missing(rows(("a", 0), ("b", 10), (None, 0)))
+    stored.append(stored.unstored(rows(("a", 0), ("b", 10), (None, 0))))
     assert tuples(stored.read()) == [(None, 8), ("a", 6), ("b", 10), ("c", 4), ("d", 9)]
 
 
@@ -84,7 +89,61 @@ def test_many_increments_are_compacted(stored, rows):
     stored.append(rows(("b", 4)), stamp=4)
     assert (len(stored.folders()), stored.stamp) == (1, 4)
     assert tuples(stored.read()) == [("a", 3), ("b", 4)]
-    assert stored.increments_since(2) is None
+    assert stored.version == 5
+    assert tuples(stored.increments_since(2).last.select("key", "value")) == [("a", 3), ("b", 4)]
+
+
+def test_small_increments_are_compacted_without_touching_the_rest(spark, stored, table, rows):
+    stored.replace(spark.range(5000).selectExpr("string(id) AS key", "hash(id) AS value"))
+    loaded = stored.folders()[0]
+    stored.upsert(table([("0", None, True)], f"{SCHEMA}, {DELETED} boolean"))
+    for number in range(4):
+        stored.upsert(rows(("1", number)))
+    assert stored.folders()[0] == loaded and len(stored.folders()) == 3
+    assert tuples(stored.read().where("key IN ('0', '1')")) == [("1", 3)]
+    assert tuples(stored.increments_since(1).first.select("key", "value")) == [("0", None), ("1", 0)]
+
+
+def test_increments_are_kept_until_they_are_consumed(stored, rows):
+    stored.max_increments = 0
+    stored.replace(rows(("a", 0)))
+    for number in range(1, 4):
+        stored.upsert(rows(("a", number)))
+    stored.drop_own_superseded(consumed=1)
+    assert tuples(stored.increments_since(1).first.select("value")) == [(1,)]
+    stored.drop_own_superseded(consumed=stored.version)
+    assert stored.increments_since(1) is None
+    assert (tuples(stored.read()), stored.version) == ([("a", 3)], 6)
+
+
+def test_an_empty_increment_is_written_only_for_its_stamp(stored, rows):
+    stored.replace(rows(("a", 0)), stamp=1)
+    stored.upsert(rows(), stamp=1)
+    assert stored.version == 1
+    stored.upsert(rows(), stamp=2)
+    assert (stored.version, stored.stamp) == (2, 2)
+
+
+def test_files_hold_ranges_of_keys_and_a_hot_key_spans_several(spark, tmp_path, as_if_large):
+    ranged = KeyedTable(spark, str(tmp_path), "key", SCHEMA, KeyRanges(("value",)))
+    key = "if(id % 3 = 0, '500', string(100 + id % 899)) AS key"
+    ranged.replace(spark.range(6000).selectExpr(key, "int(id) AS value"))
+    files = [pq.read_table(path)["key"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    ranges = sorted((min(keys), max(keys)) for keys in files)
+    assert len(ranges) >= 8 and all(left[1] <= right[0] for left, right in pairwise(ranges))
+    assert sum("500" in keys for keys in files) >= 3
+
+
+def test_buckets_are_found_after_their_number_has_changed(spark, tmp_path, rows):
+    bucketed = KeyedTable(spark, str(tmp_path), "key", SCHEMA, HashBuckets())
+    bucketed.replace(rows(*((str(n), n) for n in range(100))))
+    spark.conf.set("spark.sql.shuffle.partitions", 3)
+    try:
+        bucketed.upsert(rows(*((str(n), -n) for n in range(50))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    found = bucketed.read(Lookup(rows(("7", 0), ("70", 0), ("700", 0)), "key"))
+    assert tuples(found) == [("7", -7), ("70", 70)]
 
 
 def test_only_own_and_twice_superseded_folders_are_removed(spark, stored, rows):
@@ -101,8 +160,11 @@ def test_only_own_and_twice_superseded_folders_are_removed(spark, stored, rows):
 def test_json_payloads_of_stored_keys_stay_as_they_are(spark, tmp_path, rows):
     store = KeyedTable(spark, str(tmp_path), "key", "key string, origin string, payload string")
     add_json_payloads(store, rows(("a", None), ("a", 2), ("a", 1), ("a", 2)), ["value"], [], "one")
-    for _ in range(2):
-        add_json_payloads(store, rows(("a", 3), ("b", 4)), ["value"], [], "two")
+    with recorded_steps() as steps:
+        for _ in range(2):
+            add_json_payloads(store, rows(("a", 3), ("b", 4)), ["value"], [], "two")
+    plan = plan_of(steps[0].rows).rpartition("Initial Plan")[2]
+    assert plan.rindex("collect_set") < plan.index("LeftAnti") and store.version == 2
     assert tuples(store.read()) == [
         ("a", "one", '[{"value":1},{"value":2},{}]'),
         ("b", "two", '[{"value":4}]'),

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from shelfscope.operators import components
+from shelfscope.operators.typos import least_within_one_edit
 from shelfscope.plans.linking import brand_alias_groups, duplicate_listing_groups
 from tests.support import tuples
 
@@ -95,3 +96,25 @@ def test_alias_groups_equal_a_comparison_of_all_brands(as_if_large, table):
     raw = table([(None,), *((brand,) for brand in counts.elements())], "brand string")
     assert len(links) > 50
     assert tuples(brand_alias_groups(raw)) == sorted(expected)
+
+
+def test_corrections_equal_a_comparison_of_all_texts_however_long(table):
+    rng = random.Random(19)
+    asked, known = (
+        sorted({"".join(rng.choices("abé👢", k=rng.randint(2, 7))) for _ in range(150)})
+        for _ in range(2)
+    )
+    expected = [
+        (text, near[0])
+        for text in asked
+        if (near := [n for n, other in enumerate(known) if edit_distance(text, other) <= 1])
+    ]
+    # Shortening the last of these at each of its places would take hours.
+    asked += ["x" * 700 + "y", "z" * 2_000_000]
+    found = least_within_one_edit(
+        table([(text,) for text in asked], "text string"),
+        table(enumerate([*known, "x" * 700]), "number int, text string"),
+        "text",
+        "number",
+    )
+    assert tuples(found) == sorted([*expected, (asked[-2], len(known))])

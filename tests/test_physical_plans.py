@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from shelfscope.jobs import cleaning, colors, files, key_value
+from shelfscope.jobs import cleaning, colors, files, key_value, requests
+from shelfscope.jobs.recent import rank_in_group, top_with_ties
 from shelfscope.plans import brands, recent
 from shelfscope.plans.cleaning import read_items
 from shelfscope.plans.colors import latest_per_color
 from shelfscope.stores.store import CatalogStore
-from tests.support import at, plan_of, supplied_tables
+from tests.support import at, plan_of, recorded_steps, supplied_tables
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,17 @@ def test_parsing_needs_no_shuffle(spark, data_dir, job):
     assert "Exchange" not in plan_of(job(spark, data_dir))
 
 
+def test_large_inputs_are_checkpointed_sparingly(spark, data_dir, items, as_if_large):
+    def checkpointed_rows(job):
+        with recorded_steps() as steps:
+            job(spark, data_dir)
+        return [step.rows.count() for step in steps]
+
+    assert checkpointed_rows(rank_in_group) == [items.count()]
+    assert checkpointed_rows(top_with_ties) == [recent.recent_item_per_day(items).count()]
+    assert max(checkpointed_rows(requests.color_match_modes)) < items.count()
+
+
 def test_mere_additions_patch_the_results_without_reading_the_catalog(spark, table, tmp_path):
     store = CatalogStore(spark, str(tmp_path), ("recent", "count", "color"))
     store.load(table([("a", "Acme", "Red", at("2024-01-01"))]))

@@ -9,7 +9,7 @@ import pytest
 from shelfscope.operators.itemsets import frequent_sets, pair_counts
 from shelfscope.operators.joins import Lookup
 from shelfscope.operators.substrings import find_occurrences
-from tests.support import tuples
+from tests.support import plan_of, recorded_steps, tuples
 
 
 @pytest.fixture(autouse=True, params=["broadcast", "shuffle"])
@@ -66,3 +66,16 @@ def test_frequent_sets(table, baskets):
     expected = sorted((members, n) for members, n in counts.items() if n >= 14)
     assert {len(members) for members, _ in expected} == {1, 2, 3, 4}
     assert tuples(found) == expected
+
+
+def test_long_baskets_are_trimmed_and_their_endings_merged_between_levels(table):
+    rng = random.Random(8)
+    members = [f"m{n:02d}" for n in range(20)]
+    baskets = [([*sorted(rng.sample(members, 16)), f"rare {n}"], 1) for n in range(60)]
+    with recorded_steps() as steps:
+        found = frequent_sets(table(baskets, "members array<string>, n bigint"), 5, max_size=4)
+    counts = subset_counts(baskets, [1, 2, 3, 4])
+    assert tuples(found) == sorted((members, n) for members, n in counts.items() if n >= 5)
+    levels = [step.rows for step in steps if "rest" in step.rows.columns]
+    assert ["REPARTITION_BY_NUM" in plan_of(level) for level in levels] == [True] * 3
+    assert levels[0].where("exists(members || rest, member -> member LIKE 'rare%')").isEmpty()

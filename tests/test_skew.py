@@ -47,7 +47,7 @@ def test_a_lookup_joins_alike_and_evenly_at_any_size(monkeypatch, table, rows, l
     ]:
         assert_same(joined, rows.join(notes, "key", how))
         assert largest_partition(joined) < 100
-    assert (lookup.count, lookup.prefilter(rows).count()) == (3, 203 if limit else 310)
+    assert lookup.count == 3
 
 
 @pytest.mark.parametrize(

@@ -3,16 +3,20 @@
 import csv
 import random
 from datetime import datetime
+from functools import partial
 
 import pandas as pd
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from shelfscope.jobs import files
 from shelfscope.sources.csv_export import (
     HEADER,
     parse_records,
     read_export,
-    read_export_by_header,
+    read_multiline_export,
     validate_records,
 )
 from shelfscope.sources.csv_files import read_csv, write_csv
@@ -60,14 +64,49 @@ def test_a_line_is_rejected_for_its_first_fault(table):
     assert dict(tuples(validate_records(lines).select("line_text", "reason"))) == reasons
 
 
-def test_columns_of_another_layout_are_found_by_name(spark, tmp_path):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    header = '"notes, more",dateAdded,"colors",title,brand,x,x,id'
+    record = 'n,2024-01-15T09:30:00Z,"Red,Tan",Boot,Acme,,,b2'
+    (tmp_path / "usual.csv").write_text(f"{HEADER}\n{RECORD}\n")
+    (tmp_path / "other.csv").write_text(f'\n{header}\n{record}{"," * 30_000}\n{header}\nn,,"cut\n')
+    assert tuples(read_export(spark, str(tmp_path), require_header=True)) == [
+        (None, None, None, "cut", None, None),
+        TYPED,
+        ("b2", "Acme", "Boot", "Red,Tan", at("2024-01-15 09:30:00"), None),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("first_line", "require_header"), [(RECORD, True), ("ID, Brand, Colors, DateAdded", False)]
+)
+def test_a_missing_or_misspelled_header_is_an_error(spark, tmp_path, first_line, require_header):
+    (tmp_path / "a.csv").write_text(f"{first_line}\n{HEADER}\n")
+    with pytest.raises(ValueError, match="lacks one of"):
+        read_export(spark, str(tmp_path), require_header)
+
+
+def test_one_large_file_is_read_in_parallel(spark, tmp_path):
+    lines = "".join(f"Red,{n},{'x' * 300},,Acme\n" for n in range(40_000))
+    (tmp_path / "large.csv").write_text(f"colors,id,notes,dateAdded,brand\n{lines}")
+    records = read_export(spark, str(tmp_path)).where("brand = 'Acme' AND colors = 'Red'")
+    sizes = [size for _, size in tuples(records.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) >= 3 and sum(sizes) == 40_000
+
+
+def test_the_round_trip_owes_its_types_to_inference(spark, odd_tables, monkeypatch):
+    assert dict(files.csv_inferred_round_trip(spark, odd_tables).dtypes)["price"] == "double"
+    monkeypatch.setattr(files, "read_csv", partial(read_csv, inferSchema=False))
+    assert dict(files.csv_inferred_round_trip(spark, odd_tables).dtypes)["price"] == "string"
+
+
+def test_fields_may_hold_line_breaks_if_the_caller_says_so(spark, tmp_path):
     (tmp_path / "wide.csv").write_text(
         "dateAdded,notes,colors,id,brand\n"
         '2016-05-31T12:00:00+02:00,"two\nlines",Red,007,1901\n'
         "2024-03-10 02:30:00,,Blue,008,1901\n"
         "soon,,Tan,009,1901\n"
     )
-    assert tuples(read_export_by_header(spark, str(tmp_path))) == [
+    assert tuples(read_multiline_export(spark, str(tmp_path))) == [
         ("007", "1901", "Red", at("2016-05-31 10:00:00")),
         ("008", "1901", "Blue", at("2024-03-10 02:30:00")),
         ("009", "1901", "Tan", None),

@@ -1,18 +1,29 @@
 """Stored tables that are updated step by step must equal tables computed from scratch."""
 
 import random
+import re
 
 import pytest
 
+from shelfscope.jobs.requests import fill_color_results
 from shelfscope.plans.cleaning import clean_catalog
 from shelfscope.sources.csv_export import HEADER
 from shelfscope.sources.tables import SCHEMAS
 from shelfscope.stores.catalog import Catalog, CorrectedCatalog, label_changes
 from shelfscope.stores.results import ColorCache, ColorTable, CountTable
-from shelfscope.stores.startup import build_stores_from_csv
+from shelfscope.stores.startup import build_stores_from_csv, load_csv_by_header
 from shelfscope.stores.store import CatalogStore
 from tests.odd_tables import feed_rows, raw_rows
-from tests.support import Stopped, assert_same, at, stop_once, tuples
+from tests.support import (
+    Stopped,
+    assert_same,
+    at,
+    files_under,
+    plan_of,
+    recorded_steps,
+    stop_once,
+    tuples,
+)
 
 ALL_RESULTS = ("recent", "count", "color")
 DAY_1, DAY_2, DAY_3 = map(at, ["2024-01-01", "2024-01-02", "2024-01-03"])
@@ -52,7 +63,47 @@ def test_merges_and_replays_equal_a_reload(request, store, table, colors, large)
     assert_current(store, table(first + second + third))
     results = (store.recent, store.counts, store.colors, store.color_cache)
     for stored in (store.catalog.table, *results):
-        assert stored.increments_since(3).last.isEmpty()
+        assert stored.version == 3
+
+
+def test_a_small_merge_reads_and_writes_only_its_buckets(spark, tmp_path, table):
+    catalog = Catalog(spark, str(tmp_path))
+    catalog.load(table([(f"p{n}", "Acme", "Red", DAY_2) for n in range(200)]))
+    with recorded_steps() as steps:
+        catalog.merge(table([("p7", "Birch", "Red", DAY_1)]))
+    read = {path for step in steps for path in step.rows.inputFiles()}
+    assert (len(read), len(catalog.items().inputFiles())) == (1, 8 + 1)
+    assert tuples(catalog.items().where("brand = 'Birch'").select("id")) == [("p7",)]
+
+
+def test_a_large_merge_shuffles_the_catalog_once_and_so_does_its_report(
+    spark, tmp_path, table, as_if_large
+):
+    catalog = Catalog(spark, str(tmp_path))
+    catalog.load(table([(f"p{n}", "Acme", "Red", DAY_2) for n in range(200)]))
+    earlier_items = catalog.items()
+    with recorded_steps() as steps:
+        catalog.merge(table([(f"p{n}", "Birch", "Red", DAY_1) for n in range(100, 300)]))
+    (comparison,) = [step.rows for step in steps if step.rows.inputFiles()]
+    for rows in (comparison, label_changes(earlier_items, catalog.changes_since(1))):
+        # Every shuffle reads a scan, so no row passes through two of them.
+        assert not re.search(r"Exchange(?:(?!Scan)[\s\S])*Exchange", plan_of(rows))
+
+
+def test_forty_merges_are_all_labelled_and_patched_without_a_rebuild(spark, tmp_path, table):
+    store = CatalogStore(spark, str(tmp_path), results=("count",))
+    rows = [(f"p{n}", f"brand {n % 3}", "Red", DAY_2) for n in range(41)]
+    store.load(table(rows[:1]))
+    earlier_items, built = store.catalog.items(), store.counts.folders()[0]
+    for number, row in enumerate(rows[1:], start=1):
+        store.catalog.merge(table([row]))
+        store.drop_own_superseded()
+        if number % 20 == 0:
+            store.refresh()
+    assert len(store.catalog.table.folders()) < 10 and store.counts.folders()[0] == built
+    assert_same(store.counts.read(), store.counts.compute(table(rows)))
+    labelled = label_changes(earlier_items, store.catalog.changes_since(1))
+    assert tuples(labelled.groupBy("change").count()) == [("inserted", 40), ("unchanged", 1)]
 
 
 def test_results_catch_up_over_several_merges_at_once(store, table):
@@ -122,8 +173,9 @@ def test_changes_are_labelled_and_a_dropped_id_stays_dropped(spark, tmp_path, ta
     catalog.load(table([*complete, ("dropped", None, "Red", DAY_2), ("revived", None, "", DAY_2)]))
     later = [(id_, "Birch", "Red", DAY_3) for id_ in ("unchanged", "dropped", "inserted")]
     earlier = [(id_, "Birch", "Red", DAY_1) for id_ in ("updated", "revived")]
+    earlier_items = catalog.items()
     catalog.merge(table([*later, *earlier, ("deleted", "Birch", None, DAY_1)]))
-    labelled = label_changes(catalog.items(), catalog.changes_since(1))
+    labelled = label_changes(earlier_items, catalog.changes_since(1))
     assert tuples(labelled.select("id", "brand", "change")) == [
         ("deleted", "Acme", "deleted"),
         ("inserted", "Birch", "inserted"),
@@ -156,6 +208,25 @@ def test_the_cache_computes_each_color_once_and_stores_empty_results(store, tabl
     assert cache.version == 2
 
 
+def test_filling_the_cache_again_leaves_its_files_untouched(spark, odd_tables, tmp_path):
+    first = tuples(fill_color_results(spark, odd_tables, str(tmp_path)))
+    files = files_under(tmp_path)
+    assert tuples(fill_color_results(spark, odd_tables, str(tmp_path))) == first
+    assert files_under(tmp_path) == files
+
+
+def test_with_an_index_a_new_color_is_a_pruned_read_even_after_a_merge(store, table, colors):
+    store.catalog.load(table([("a", "Acme", "Blue,Tan", DAY_2), ("b", "Acme", "Tan", DAY_2)]))
+    cache, loaded = store.color_cache, store.catalog.table.folders()[0]
+    cache.fill(colors("Blue"), store.catalog, 1, store.color_index)
+    store.catalog.merge(table([("b", "Acme", "Red", DAY_1), ("c", "Acme", "Tan", DAY_3)]))
+    with recorded_steps() as steps:
+        cache.fill(colors("Tan", "Tna"), store.catalog, 2, store.color_index)
+    assert cached_ids(cache) == [("Blue", 1, ("a",)), ("Tan", 2, ("c", "a")), ("Tna", 2, ())]
+    assert not any(loaded in path for step in steps for path in step.rows.inputFiles())
+    assert any("PushedFilters: [In(color, [Tan,Tna])" in plan_of(step.rows) for step in steps)
+
+
 def test_a_cache_that_ignores_case_does_so_in_key_and_match(spark, store, table, colors):
     store.catalog.load(table([("a", "Acme", "Blue,BLUE", DAY_1), ("b", "Acme", "blue", DAY_2)]))
     cache = ColorCache(spark, f"{store.folder}/any_case", ignore_case=True, distinct=True)
@@ -173,3 +244,16 @@ def test_the_start_up_job_replaces_what_an_earlier_export_left(spark, tmp_path):
     for export in ("old.csv", "new.csv", "new.csv"):
         summary = build_stores_from_csv(spark, str(tmp_path / export), str(tmp_path / "store"))
     assert tuples(summary) == [("2024-01-15", "a", "Acme", "Tan", '[["Acme",2]]')]
+
+
+@pytest.mark.parametrize("load", [build_stores_from_csv, load_csv_by_header])
+def test_a_header_without_an_item_column_leaves_the_store_as_it_is(spark, tmp_path, load):
+    export, folder = tmp_path / "export", tmp_path / "store"
+    export.mkdir()
+    (export / "good.csv").write_text("id,brand,colors,dateAdded\na,Acme,Red,2024-01-15T09:30:00Z\n")
+    assert tuples(load(spark, str(export), str(folder)).select("id", "brand")) == [("a", "Acme")]
+    files = files_under(folder)
+    (export / "other.csv").write_text("id,maker,colors,dateAdded\n")
+    with pytest.raises(ValueError, match="other.csv"):
+        load(spark, str(export), str(folder))
+    assert files_under(folder) == files

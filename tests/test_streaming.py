@@ -79,7 +79,8 @@ def test_a_long_stream_compacts_its_tables_and_reclaims_the_space(spark, data_di
     follow_feed(stream_table(spark, data_dir, "catalog_feed", 1), store).awaitTermination()
     counts = explode_pairs(store.counts.read())
     assert_matches_sql(counts, streams.STREAM_BRAND_COUNTS_PER_DAY_SQL, data_dir)
-    assert min(os.listdir(store.catalog.table.path)) == "00000004-full-0"
+    assert min(os.listdir(store.catalog.table.path)) == "00000004-full-0-compacted"
+    assert store.counts.folders()[0].endswith("00000001-full-1")
 
 
 def test_a_running_stream_takes_up_files_as_they_arrive(spark, data_dir, folder, deliver):
