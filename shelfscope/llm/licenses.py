@@ -6,8 +6,8 @@ own paragraphs, from notices of other licences and from mere mentions. The best
 calibrated on held-out examples, and below a probability of one half the paragraph stays unknown.
 
 A prediction is *confirmed* if the paragraph also holds most of the word pairs of one of that
-family's templates. Pairs that many families share, such as "licensed under", weigh little there.
-Scanning shuffles nothing.
+family's templates. Pairs that many families share, such as "licensed under", weigh little there,
+and version numbers nothing. Scanning shuffles nothing.
 """
 
 import random
@@ -40,6 +40,9 @@ SAMPLE_PARAGRAPHS = 2000
 # breaks only wrap it.
 _BREAK = re.compile(r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[^\w\n]*\n))")
 
+_NUMBER = re.compile(r"\b\d+\b")
+_UNKNOWN_WORD = "whatever"
+
 _VARIANTS_PER_TEXT = 8
 _HELD_OUT_SHARE = 0.25
 _CHANGED_WORD_SHARE = 0.1
@@ -92,7 +95,8 @@ class Templates:
     def __init__(self, texts: Mapping[str, Sequence[str]], vocabulary: Vocabulary):
         pairs = [np.zeros((len(each), len(vocabulary.hashes)), bool) for each in texts.values()]
         for has, wordings in zip(pairs, texts.values()):
-            numbers, owners = vocabulary.features(wordings)
+            unversioned = [_NUMBER.sub(_UNKNOWN_WORD, wording) for wording in wordings]
+            numbers, owners = vocabulary.features(unversioned)
             has[owners, numbers] = vocabulary.is_pair[numbers]
         rarity = 1 / np.maximum(1, sum(has.any(axis=0) for has in pairs))
         self.families = list(texts)
@@ -217,7 +221,7 @@ def _vary(text: str, chance: random.Random) -> str:
     """``text`` with some ordinary words replaced by one that is not known. Names stay."""
     words = text.split()
     changes = (word.islower() and chance.random() < _CHANGED_WORD_SHARE for word in words)
-    return " ".join("other" if changed else word for word, changed in zip(words, changes))
+    return " ".join(_UNKNOWN_WORD if changed else word for word, changed in zip(words, changes))
 
 
 def _regress(
