@@ -1,4 +1,4 @@
-"""Turning a classifier's raw scores into probabilities (Platt, 1999)."""
+"""Turning a classifier's raw scores into probabilities, by examples held out of its training."""
 
 from typing import NamedTuple
 
@@ -6,6 +6,7 @@ import numpy as np
 
 _STEPS = 100
 _RIDGE = 1e-9
+_SMOOTH_SHARE = 0.1
 
 
 class LogisticCurve(NamedTuple):
@@ -16,8 +17,8 @@ class LogisticCurve(NamedTuple):
         return np.exp(-np.logaddexp(0, -(self.slope * scores + self.intercept)))
 
 
-def fit_curve(scores: np.ndarray, is_positive: np.ndarray) -> LogisticCurve:
-    """The curve that best predicts ``is_positive`` from scores of examples held out of training.
+def fit_logistic_curve(scores: np.ndarray, is_positive: np.ndarray) -> LogisticCurve:
+    """The curve that best predicts ``is_positive`` from ``scores`` (Platt, 1999).
 
     Targets stay a little short of 0 and 1, so a finite curve exists even if the classes are fully
     apart or one is missing.
@@ -40,3 +41,35 @@ def fit_curve(scores: np.ndarray, is_positive: np.ndarray) -> LogisticCurve:
         if np.abs(step).max() < 1e-9:
             break
     return LogisticCurve(*weights.tolist())
+
+
+class RisingCurve(NamedTuple):
+    """Straight lines between the ``probabilities`` at some ``scores``, and level beyond them."""
+
+    scores: tuple[float, ...]
+    probabilities: tuple[float, ...]
+
+    def probability(self, scores: np.ndarray) -> np.ndarray:
+        return np.interp(scores, self.scores, self.probabilities)
+
+
+def fit_rising_curve(scores: np.ndarray, is_positive: np.ndarray) -> RisingCurve:
+    """Isotonic regression (Zadrozny and Elkan, 2002), which stray examples bend only locally.
+
+    Neighbouring examples are pooled until the pools' shares of positives rise. A little of the
+    logistic curve is mixed in, so that scores within one pool keep their order.
+    """
+    points, places = np.unique(scores, return_inverse=True)
+    if not len(points):
+        return RisingCurve((0.0,), (0.5,))
+    pools = []
+    for positives, size in zip(np.bincount(places, is_positive), np.bincount(places)):
+        pool = np.array([positives, size, 1])
+        while pools and pools[-1][0] / pools[-1][1] >= pool[0] / pool[1]:
+            pool = pool + pools.pop()
+        pools.append(pool)
+    positives, sizes, widths = np.transpose(pools)
+    steps = np.repeat(positives / sizes, widths.astype(int))
+    smooth = fit_logistic_curve(scores, is_positive).probability(points)
+    mixed = steps + _SMOOTH_SHARE * (smooth - steps)
+    return RisingCurve(tuple(points.tolist()), tuple(mixed.tolist()))

@@ -123,7 +123,7 @@ def _windows(rows: DataFrame, key: str, window: int) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows to look for. ``types`` is null for a word, and for a slot whether it is a name."""
+    """The windows to look for. ``types`` tells of each slot if it is a name; of words, nothing."""
     slots = F.size(F.filter("parts", is_slot))
     telling = _windows(benchmark, "item_id", window).where(
         ~F.col("is_template") | slots.between(1, window // 2)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm import license_texts
 from shelfscope.llm.arrays import starts_run
-from shelfscope.llm.calibration import LogisticCurve, fit_curve
+from shelfscope.llm.calibration import LogisticCurve, fit_logistic_curve
 from shelfscope.llm.frames import broadcast_if_small, map_batches, text_or_empty
 from shelfscope.llm.words import Hashes, ngram_hashes, word_hashes
 
@@ -119,7 +119,7 @@ class LicenseModel(NamedTuple):
     curve: LogisticCurve
 
     def leads(self, features: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts that have features, with their best family and its log odds against the rest."""
+        """The texts that have features, with their best family and its log odds."""
         starts = np.flatnonzero(starts_run(features.owners))
         logits = np.add.reduceat(self.weights[features.values], starts) + self.intercepts
         best = logits[:, :-1].argmax(axis=1)
@@ -186,7 +186,8 @@ def fit_license_model(
     labels, features = zip(*examples[:held_out])
     owners = np.repeat(np.arange(held_out), [len(each) for each in features])
     numbers, families, leads = model.leads(Hashes(np.concatenate(features), owners))
-    return model._replace(curve=fit_curve(leads, families == np.array(labels)[numbers]))
+    is_right = families == np.array(labels)[numbers]
+    return model._replace(curve=fit_logistic_curve(leads, is_right))
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:

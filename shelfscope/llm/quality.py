@@ -2,7 +2,7 @@
 
 Zstandard dictionaries are trained on either kind. A text resembles the kind whose dictionary
 compresses it better, and the bytes that the good one saves, per byte of text, are its *advantage*.
-A logistic curve turns that into a probability (Platt, 1999).
+An isotonic curve turns that into a probability.
 
 Texts are compressed in small blocks. Otherwise a long text would soon be its own dictionary, and
 its advantage would fade with its length. The examples are split into folds with dictionaries of
@@ -20,7 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.llm.calibration import LogisticCurve, fit_curve
+from shelfscope.cluster import checkpoint
+from shelfscope.llm.calibration import RisingCurve, fit_rising_curve
 from shelfscope.llm.frames import broadcast_if_small, map_batches, text_or_empty
 
 SAMPLE_ROWS = 8000
@@ -31,8 +32,8 @@ DICTIONARY_BYTES = 64 * 1024
 BLOCK_BYTES = 1024
 FOLDS = 3
 
-# A short text is little evidence, so each counts as if this many typical bytes followed it.
-PRIOR_BYTES = 128
+# A shorter text is little evidence, and counts as if typical text filled it up to this size.
+TELLING_BYTES = 384
 
 _LEVEL = 3
 
@@ -42,7 +43,7 @@ class QualityModel(NamedTuple):
 
     dictionaries: Sequence[tuple[bytes, bytes]]
     typical_advantage: float
-    curve: LogisticCurve
+    curve: RisingCurve
 
     def score(self, texts: pa.Array) -> pa.Array:
         encoded = (text.as_py() for text in texts.cast(pa.large_binary()))
@@ -78,7 +79,7 @@ def fit_quality_model(
     savings, sizes = _savings(texts, dictionaries)
     unseen = (savings.sum(axis=1) - savings[np.arange(len(texts)), folds]) / (FOLDS - 1)
     typical = float(np.median(unseen / np.maximum(sizes, 1))) if texts else 0.0
-    curve = fit_curve(_advantages(unseen, sizes, typical), is_good)
+    curve = fit_rising_curve(_advantages(unseen, sizes, typical), is_good)
     return QualityModel(dictionaries, typical, curve)
 
 
@@ -106,9 +107,10 @@ def _sample(
     chosen = marks.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*draw).limit(rows)
     texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
     texts = texts.join(broadcast_if_small(chosen, rows), "doc_id").where(F.length("text") <= size)
-    texts = texts.groupBy("doc_id", "good").agg(F.min("text").alias("text"))
+    texts = checkpoint(texts.groupBy("doc_id", "good").agg(F.min("text").alias("text")))
     so_far = F.sum(F.length("text")).over(Window.orderBy(*draw))
-    fitting = texts.withColumn("so_far", so_far).where(F.col("so_far") <= size)
+    within = texts.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= size)
+    fitting = texts.join(broadcast_if_small(within, rows), "doc_id", "left_semi")
     return sorted({(bytes(row.text), row.good) for row in fitting.collect()})
 
 
@@ -148,4 +150,5 @@ def _savings(
 
 
 def _advantages(savings: np.ndarray, sizes: np.ndarray, typical: float) -> np.ndarray:
-    return (savings + typical * PRIOR_BYTES) / (sizes + PRIOR_BYTES)
+    filling = np.maximum(TELLING_BYTES - sizes, 0)
+    return (savings + typical * filling) / (sizes + filling)

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from shelfscope.llm.calibration import fit_curve
+from shelfscope.llm.calibration import fit_logistic_curve, fit_rising_curve
 from shelfscope.llm.quality import fit_quality_model, keep_good, score_quality
 from tests.llm.corpus import prose, words
 from tests.support import plan_of, tuples
@@ -73,5 +73,15 @@ def test_without_examples_every_text_scores_one_half(corpus, labels):
 def test_the_curve_recovers_known_probabilities():
     rng = np.random.default_rng(11)
     scores = rng.normal(size=20_000) / 100
-    curve = fit_curve(scores, rng.random(len(scores)) < 1 / (1 + np.exp(1 - 200 * scores)))
+    chances = 1 / (1 + np.exp(1 - 200 * scores))
+    curve = fit_logistic_curve(scores, rng.random(len(scores)) < chances)
     assert curve == pytest.approx((200, -1), rel=0.05)
+
+
+def test_the_rising_curve_follows_a_step_despite_stray_examples():
+    rng = np.random.default_rng(12)
+    scores = rng.uniform(-1, 9, 20_000)
+    curve = fit_rising_curve(scores, rng.random(len(scores)) < np.where(scores > 0, 0.9, 0.05))
+    probabilities = curve.probability(np.array([-0.5, 0.5, 5.0, 5.01]))
+    assert probabilities == pytest.approx([0.05, 0.9, 0.9, 0.9], abs=0.07)
+    assert (np.diff(probabilities) > 0).all()

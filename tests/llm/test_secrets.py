@@ -71,7 +71,8 @@ def test_random_keys_are_found_among_look_alikes_with_few_false_discoveries(docu
     found = find_secrets(documents(enumerate(texts))).where("size(secrets) > 0").collect()
     true = [row for row in found if row.doc_id < len(keys)]
     assert len(true) >= 0.95 * len(keys) and len(true) >= 0.95 * len(found)
-    assert sum(row.secrets[0] == ("random", 4, len(row.text) - 6) for row in true) >= 0.9 * len(keys)
+    whole = [row for row in true if row.secrets[0] == ("random", 4, len(row.text) - 6)]
+    assert len(whole) >= 0.9 * len(keys)
 
 
 def test_bars_rise_where_look_alikes_crowd_in_but_not_for_copies(documents):

@@ -27,7 +27,8 @@ def counter():
 
 def test_counts_equal_the_librarys_wherever_words_are_cut(counter, library):
     rng = random.Random(1)
-    parts = [*"  ''stmd\n\t\r\0\x1c\x85\xa0a1!é²日👢́", "re", "ve", "ll", "the", "<|endoftext|>", "<|"]
+    parts = [*"  ''stmd\n\t\r\0\x1c\x85\xa0a1!é²日👢́", "re", "ve", "ll", "the"]
+    parts += ["<|endoftext|>", "<|"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(4000)]
     assert counter.count_texts(pa.array(texts)).to_pylist() == list(map(library, texts))
 
