@@ -71,8 +71,8 @@ def fill_color_results(
     """Fill the color cache in two runs, each computing only the colors that are still missing.
 
     The log is divided at ``second_run_from``. Returns the cache as one row per color and item, with
-    the run that stored it; a color without items has one row with ``pos`` 0. Run again with the same
-    ``folder``, the job keeps the catalog that is there and leaves stored colors untouched.
+    the run that stored it; a color without items has one row with ``pos`` 0. Run again on the
+    same ``folder``, the job keeps the catalog that is there and leaves stored colors untouched.
     """
     store = CatalogStore(spark, folder or new_folder(spark, "store"), results=())
     if not store.catalog.table.version:

@@ -55,9 +55,10 @@ class StoredResults:
     def _fetch(self, route: str, argument: str) -> list[DataFrame]:
         """For each route the stored rows that bear on a question: none but for its own."""
         key = F.lower(F.lit(argument)) if route == COLOR and self.ignore_case else argument
+        asked = self._table(route)
         return [
-            self._table(route).lookup(key) if own == route else rows_source(self.spark, [], schema)
-            for own, schema in zip(ROUTES, (RecentTable.SCHEMA, CountTable.SCHEMA, ColorTable.SCHEMA))
+            table.lookup(key) if table is asked else rows_source(self.spark, [], table.schema)
+            for table in (self.recent, self.counts, self.colors)
         ]
 
     @staticmethod

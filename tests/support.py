@@ -145,7 +145,8 @@ def recorded_steps() -> Iterator[list[Step]]:
 
 def files_under(folder: str | Path) -> dict[str, int]:
     """Every file below a folder, with the time of its last change."""
-    return {str(each): each.stat().st_mtime_ns for each in Path(folder).rglob("*") if each.is_file()}
+    files = filter(Path.is_file, Path(folder).rglob("*"))
+    return {str(file): file.stat().st_mtime_ns for file in files}
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -27,7 +27,7 @@ def data_dir(request, spark, odd_tables, empty_tables):
 
 @pytest.fixture(scope="module")
 def runs(request, spark, data_dir):
-    """The selected jobs' rows and all their plans. Several run at once, as each leaves cores idle."""
+    """The selected jobs' rows and plans. Several run at once, as each leaves most cores idle."""
 
     def run(name):
         spark.sparkContext.setLocalProperty(STEP_OWNER, name)

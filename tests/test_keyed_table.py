@@ -101,7 +101,7 @@ def test_small_increments_are_compacted_without_touching_the_rest(spark, stored,
         stored.upsert(rows(("1", number)))
     assert stored.folders()[0] == loaded and len(stored.folders()) == 3
     assert tuples(stored.read().where("key IN ('0', '1')")) == [("1", 3)]
-    assert tuples(stored.increments_since(1).first.select("key", "value")) == [("0", None), ("1", 0)]
+    assert tuples(stored.increments_since(1).first["key", "value"]) == [("0", None), ("1", 0)]
 
 
 def test_increments_are_kept_until_they_are_consumed(stored, rows):
