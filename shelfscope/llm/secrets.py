@@ -27,7 +27,7 @@ ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     re.IGNORECASE | re.ASCII,
 )
-SHORTEST_ASSIGNED_VALUE = 6
+SHORTEST_VALUE = 6
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_KEY = re.compile(r"[0-9a-f]{24,}")
 
@@ -55,8 +55,9 @@ Bars = Mapping[tuple[str, int], int]
 def find_secrets(docs: DataFrame, bars: Bars | None = None) -> DataFrame:
     """Give each row its ``secrets``: spans of ``kind``, ``start`` and ``end``, in code points.
 
-    Spans are ordered by start and then by kind. Those of the patterns may overlap; a random string
-    is added unless one span already holds it. Without ``bars`` they are fitted to ``docs``.
+    Of an assignment, the secret is the value. Spans are ordered by start and then by kind. Those of
+    the patterns may overlap; a random string is added unless one span already holds it. Without
+    ``bars`` they are fitted to ``docs``.
 
     Null and empty texts have no secrets, and long ones are searched whole. Every row is kept,
     repeated or not, and an earlier column ``secrets`` is replaced.
@@ -105,9 +106,12 @@ def fit_bars(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE
 
 def secret_spans(text: str, bars: Bars) -> list[tuple[str, int, int]]:
     """The kind, start and end of each secret in one text."""
-    assigned = (m for m in ASSIGNMENT.finditer(text) if len(m[2]) >= SHORTEST_ASSIGNED_VALUE)
-    matches = zip(PATTERN_KINDS, (assigned, ACCESS_KEY.finditer(text), HEX_KEY.finditer(text)))
-    found = [(kind, *match.span()) for kind, of_kind in matches for match in of_kind]
+    values = (match.span(2) for match in ASSIGNMENT.finditer(text))
+    found = [
+        *(("assign", start, end) for start, end in values if end - start >= SHORTEST_VALUE),
+        *(("access", *match.span()) for match in ACCESS_KEY.finditer(text)),
+        *(("hex", *match.span()) for match in HEX_KEY.finditer(text)),
+    ]
     for candidate in _candidates(text):
         encoding, length_class, level = _grade(candidate[0])
         if level <= bars.get((encoding, length_class), 0):

@@ -20,13 +20,13 @@ def random_key(rng, encoding, length):
 @pytest.mark.parametrize(
     ("text", "spans"),
     [
-        ("👢 PassWord' : 'hunter22'", [("assign", 2, 23)]),
-        ("token=abcde apikey=abcdef", [("assign", 12, 25)]),
+        ("👢 PassWord' : 'hunter22'", [("assign", 15, 23)]),
+        ("token=abcde apikey=abcdef", [("assign", 19, 25)]),
         ("token:token: abcdefgh", []),
         ("to\N{KELVIN SIGN}en=abcdef, token\t=abcdef", []),
         (f"AKIA{'Q' * 15} xAKIA{'Q' * 16}", [("access", 21, 41)]),
         (f"{HEX[:23]} x{HEX[:24]}", [("hex", 25, 49)]),
-        (f"secret={HEX}", [("assign", 0, 39), ("hex", 7, 39)]),
+        (f"secret={HEX}", [("assign", 7, 39), ("hex", 7, 39)]),
     ],
 )
 def test_usual_spellings(text, spans):
@@ -90,7 +90,7 @@ def test_bars_rise_where_look_alikes_crowd_in_but_not_for_copies(documents):
 def test_redaction_covers_overlapping_spans_once(documents):
     texts = [f'a token="{HEX}" b {HEX}', "clean", None]
     assert tuples(redact_secrets(documents(enumerate(texts)))) == [
-        (0, 'a [REDACTED]" b [REDACTED]'),
+        (0, 'a token="[REDACTED]" b [REDACTED]'),
         (1, "clean"),
         (2, None),
     ]
