@@ -9,14 +9,15 @@ parameters from a text that merely uses the same phrases.
 Every window is also hashed word for word. This finds copies whose case was changed, which hides
 their names, and copies of passages that are nearly all slots, whose template would say too little.
 
-Only built-in functions are used. While the benchmark's hashes fit into a broadcast, the corpus is
-scanned once and only matching windows are shuffled.
+Only built-in functions are used. The corpus is scanned once, and only windows that match are
+shuffled; if the benchmark is too large to broadcast, those that pass its Bloom filter.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.llm.frames import NARROW_ROW_BYTES, join_side
+from shelfscope.cluster import checkpoint
+from shelfscope.llm.frames import NARROW_ROW_BYTES, fits_broadcast, join_side, might_match
 from shelfscope.llm.templates import NAME, in_lower_case, is_slot, template, tokens
 
 WINDOW = 8
@@ -48,8 +49,11 @@ def match_benchmark(
     on either side, and rows without an id are ignored. Rows that share an id count as one document
     or item that holds all of their texts. Other columns are ignored.
     """
-    item_windows = join_side(_item_windows(benchmark, window), NARROW_ROW_BYTES + 16 * window)
-    matches = _windows(docs, "doc_id", window).join(item_windows, "key")
+    windows, sought = _windows(docs, "doc_id", window), checkpoint(_item_windows(benchmark, window))
+    if fits_broadcast(sought.count(), NARROW_ROW_BYTES + 16 * window):
+        matches = windows.join(F.broadcast(sought), "key")
+    else:
+        matches = might_match(windows, sought, "key").join(sought, "key")
     aligned = matches.select(
         "doc_id",
         "item_id",

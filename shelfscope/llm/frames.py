@@ -17,6 +17,10 @@ NARROW_ROW_BYTES = 96
 # Work on so many bytes of text stays in the processor's cache.
 PORTION_BYTES = 256 * 1024
 
+# A Bloom filter of 32 MB, which lets under 1% of other keys through while it holds 20 million.
+_FILTER_ROWS = 1 << 19
+_FILTER_COLUMNS = 8
+
 
 def fits_broadcast(rows: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
     """Whether so many rows of at most this size may be sent to every executor."""
@@ -37,6 +41,23 @@ def join_side(df: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
     return broadcast_if_small(stored, stored.count(), row_bytes)
 
 
+def might_match(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """All rows of ``df`` whose ``key`` is in ``other``, and few more, without shuffling ``df``.
+
+    The keys of ``other`` are folded into a Bloom filter, a table of fixed size: each key picks a
+    row, and sets one bit in each of its columns.
+    """
+    row = F.pmod(F.hash(key), F.lit(_FILTER_ROWS))
+    bits = {
+        f"_bits_{n}": F.expr(f"shiftleft(1L, int(shiftright(xxhash64({key}), {6 * n}) & 63))")
+        for n in range(_FILTER_COLUMNS)
+    }
+    folded = (F.bit_or(bit).alias(name) for name, bit in bits.items())
+    sieve = other.groupBy(row.alias("_row")).agg(*folded)
+    are_set = (F.col(name).bitwiseAND(bit) != 0 for name, bit in bits.items())
+    return df.join(F.broadcast(sieve), [row == F.col("_row"), *are_set], "left_semi")
+
+
 def one_row_per_id(df: DataFrame, key: str, order: str) -> DataFrame:
     """Leave out rows without a ``key``, and of rows that share one keep the first by ``order``.
 
