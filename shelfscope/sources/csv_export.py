@@ -108,7 +108,8 @@ def _layouts(lines: DataFrame, require_header: bool) -> DataFrame:
     """Each file's ``_header``, and the ``_places`` of the fields there: from 1, or 0 if absent."""
     line = F.col("line_text")
     # All lines that cannot be a header make one group, so tasks pass on hardly any text.
-    might_be_header = line.rlike(rf'(?i)(?:\A|,)[" ]*(?:{"|".join(_REQUIRED_FIELDS)})[" ]*(?:,|\z)')
+    is_named = (F.lower(line).contains(name.lower()).cast("int") for name in _REQUIRED_FIELDS)
+    might_be_header = sum(is_named) > 1
     numbered = lines.where("_at = 0 AND line_text <> ''").select(
         "_file",
         F.when(might_be_header, line).otherwise("").alias("line_text"),

@@ -116,7 +116,8 @@ class KeyedTable:
         changes = [write for write in later if not write.compacted]
         begun = sorted(write.version for write in self._attempts() if write.version > version)
         has_gaps = begun != list(range(version + 1, version + 1 + len(begun)))
-        if not version or has_gaps or any(write.kind == "full" for write in changes):
+        is_replaced = any(write.kind == "full" for write in changes)
+        if has_gaps or is_replaced or not 0 < version <= self.version:
             return None
         rows = self._scan(changes)
         return Increments(*(self._one_write_per_key(rows, changes, end) for end in (F.asc, F.desc)))
