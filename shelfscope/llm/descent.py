@@ -1,19 +1,17 @@
 """A neighbour graph built by NN-descent (Dong, Charikar and Li, 2011).
 
 A neighbour of a neighbour is likely to be a neighbour. Nodes start with the best of a few random
-acquaintances. In each pass, every node is the *pivot* of a group: its neighbours and the nodes that
-list it. The group is joined with its members' vectors, each member is offered the nearest fellow
-members that beat its current neighbours, and the lists are updated. A pass thus moves a vector
-once per group that it is in, not once per pair that is compared.
+acquaintances. In each pass, every node is the *pivot* of a group: itself, its neighbours and the
+nodes that list it. The group is joined with its members' vectors, each member is offered the
+nearest fellows that beat its current neighbours, and the lists are updated. Groups are worked on in
+blocks, so a pass moves a vector once per block that needs it, not once per pair that is compared.
 
-Equal vectors share one node, and a group takes only the nearest of the nodes that list its pivot,
+Equal vectors share one node, and a group takes a fresh sample of the nodes that list its pivot,
 so neither copies nor hubs make any group large. Each pass ends in a checkpoint.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,17 +20,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.cluster import checkpoint
-from shelfscope.llm.arrays import expand, flat_bytes, whole_groups
-from shelfscope.llm.frames import NARROW_ROW_BYTES, fits_broadcast, map_batches
+from shelfscope.llm.arrays import expand, flat_bytes, starts_run
+from shelfscope.llm.frames import map_batches
 
 DEGREE = 24
 MAX_PASSES = 12
 
-# Descent ends once a pass shortens the graph's squared distances by less than this share.
+# Descent ends once a pass shortens the typical squared distance by less than this share.
 MIN_GAIN = 0.02
 
 _OFFERS_PER_GROUP = 2
 _RANDOM_GROUPINGS = 2
+_BYTES_PER_BLOCK = 96 * 1024 * 1024
+_PAIRS_AT_ONCE = 4096
+_NODES_PER_TASK = 20_000
 
 
 class Layout(NamedTuple):
@@ -58,6 +59,18 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.square(np.subtract(left, right, dtype=float)).sum(axis=1)
 
 
+def end_of_step(state: DataFrame, nodes: int) -> DataFrame:
+    """Checkpoint the ``state`` of a loop over a graph, in as many tasks as its ``nodes`` call for.
+
+    The shuffles behind it are released at once, or those of all steps would pile up on disk.
+    """
+    cores = state.sparkSession.sparkContext.defaultParallelism
+    state = state.coalesce(max(cores, nodes // _NODES_PER_TASK))
+    stored = checkpoint(state)
+    state.rdd.cleanShuffleDependencies()
+    return stored
+
+
 def link_nodes(
     rows: DataFrame, layout: Layout, degree: int = DEGREE, max_passes: int = MAX_PASSES
 ) -> DataFrame:
@@ -80,15 +93,16 @@ def link_nodes(
     first_offers = math.ceil(degree * 1.5 / _RANDOM_GROUPINGS)
     nodes = improve(nodes, _random_groups(nodes, count, 2 * degree), first_offers)
     length = _mean_length(nodes)
-    for _ in range(max_passes):
-        nodes = improve(nodes, _neighbourhoods(nodes, 2 * degree), _OFFERS_PER_GROUP)
+    for seed in range(max_passes):
+        groups = _neighbourhoods(nodes, 2 * degree, seed).union(nodes.select("node", "node"))
+        nodes = improve(nodes, groups, _OFFERS_PER_GROUP)
         length, before = _mean_length(nodes), length
         if length >= before * (1 - MIN_GAIN):
             break
 
     groups = _neighbourhoods(nodes, 3 * degree).groupBy(F.col("pivot").alias("own"))
     links = groups.agg(F.collect_set("node").alias("links")).withColumnRenamed("own", "node")
-    return checkpoint(nodes.drop("nearest").join(links, "node", "left"))
+    return end_of_step(nodes.drop("nearest").join(links, "node", "left"), count)
 
 
 def _random_groups(nodes: DataFrame, count: int, size: int) -> DataFrame:
@@ -98,18 +112,18 @@ def _random_groups(nodes: DataFrame, count: int, size: int) -> DataFrame:
         F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(groups)) + draw * groups
         for draw in range(_RANDOM_GROUPINGS)
     )
-    return nodes.select(F.explode(F.array(*draws)).alias("pivot"), "node").repartition("pivot")
+    return nodes.select(F.explode(F.array(*draws)).alias("pivot"), "node")
 
 
-def _neighbourhoods(nodes: DataFrame, size: int) -> DataFrame:
-    """For each ``pivot``: its neighbours, then the nearest nodes that list it, up to ``size``."""
+def _neighbourhoods(nodes: DataFrame, size: int, seed: int = 0) -> DataFrame:
+    """For each ``pivot``: its neighbours, then some of the nodes that list it, up to ``size``."""
     both_ways = """inline(array(
         named_struct('pivot', node, 'node', neighbour, 'is_reverse', false),
         named_struct('pivot', neighbour, 'node', node, 'is_reverse', true)))"""
-    edges = nodes.select("node", F.inline("nearest")).selectExpr(both_ways, "distance")
-    place = F.row_number().over(
-        Window.partitionBy("pivot").orderBy("is_reverse", "distance", "node")
-    )
+    edges = nodes.selectExpr("node", "explode(nearest.neighbour) AS neighbour")
+    edges = edges.selectExpr(both_ways)
+    draw = F.hash("pivot", "node", F.lit(seed))
+    place = F.row_number().over(Window.partitionBy("pivot").orderBy("is_reverse", draw, "node"))
     return edges.withColumn("place", place).where(F.col("place") <= size).select("pivot", "node")
 
 
@@ -123,46 +137,48 @@ def _improve(
         "nearest.neighbour AS known",
         f"coalesce(get(nearest, {degree - 1}).distance, double('inf')) AS radius",
     )
-    if fits_broadcast(count, NARROW_ROW_BYTES + layout.size + 8 * degree):
-        members = groups.join(F.broadcast(states), "node")
-    else:
-        members = groups.join(states, "node").repartition("pivot")
-    offered = members.sortWithinPartitions("pivot").mapInArrow(
-        partial(_offer, layout=layout, offers=offers), "node long, distance double, neighbour long"
-    )
+    blocks = 1 + count * 2 * degree * (layout.size + 8 * degree) // _BYTES_PER_BLOCK
+    members = groups.groupBy("node", F.pmod(F.xxhash64("pivot"), F.lit(blocks)).alias("block"))
+    members = members.agg(F.collect_set("pivot").alias("pivots")).join(states, "node")
+
+    def offer(block: pa.Table) -> pa.Table:
+        return _offer(block, layout, offers)
+
+    schema = "node long, distance double, neighbour long"
+    offered = members.groupBy("block").applyInArrow(offer, schema)
     place = F.dense_rank().over(Window.partitionBy("node").orderBy("distance", "neighbour"))
     best = offered.withColumn("place", place).where(F.col("place") <= degree)
     best = best.groupBy("node").agg(F.collect_set(F.struct("distance", "neighbour")).alias("new"))
     merged = f"slice(sort_array(nearest || coalesce(new, array())), 1, {degree}) AS nearest"
-    return checkpoint(nodes.join(best, "node", "left").selectExpr("node", "vector", merged))
+    return end_of_step(nodes.join(best, "node", "left").selectExpr("node", "vector", merged), count)
 
 
 def _mean_length(nodes: DataFrame) -> float:
-    return nodes.select(F.inline("nearest")).agg(F.avg("distance")).first()[0] or 0.0
+    """The geometric mean of all edges, in which dense regions count as much as sparse ones."""
+    return nodes.select(F.inline("nearest")).agg(F.exp(F.avg(F.log("distance")))).first()[0] or 0.0
 
 
-def _offer(
-    batches: Iterator[pa.RecordBatch], layout: Layout, offers: int
-) -> Iterator[pa.RecordBatch]:
+def _offer(block: pa.Table, layout: Layout, offers: int) -> pa.Table:
     """For each member of each group, the nearest fellows that are new to it and in its radius."""
-    for rows, bounds in whole_groups(batches, ["pivot"]):
-        ids, radii = rows["node"].to_numpy(), rows["radius"].to_numpy()
-        vectors = layout.unpack(rows["vector"])
-        # Short lists are filled up with the node itself, which needs no introduction either.
-        owners, places = expand(rows["known"].value_lengths().to_numpy())
-        known = np.repeat(ids[:, None], places.max(initial=0) + 2, axis=1)
-        known[owners, places] = rows["known"].flatten().to_numpy()
-
-        pairs = []
-        for start, end in pairwise(bounds.tolist()):
-            group = start + np.unique(ids[start:end], return_index=True)[1]
-            chosen = _nearest_fellows(ids[group], vectors[group], known[group], radii[group], offers)
-            pairs.append(group[chosen])
-        member, fellow = np.concatenate(pairs, axis=1)
-        distances = squared_distances(vectors[member], vectors[fellow])
-        yield pa.record_batch(
-            {"node": ids[member], "distance": distances, "neighbour": ids[fellow]}
-        )
+    (rows,) = block.sort_by("node").combine_chunks().to_batches()
+    ids, radii = rows["node"].to_numpy(), rows["radius"].to_numpy()
+    vectors = layout.unpack(rows["vector"])
+    # Short lists are filled up with the node itself, which needs no introduction either.
+    owners, places = expand(rows["known"].value_lengths().to_numpy())
+    known = np.repeat(ids[:, None], places.max(initial=0) + 2, axis=1)
+    known[owners, places] = rows["known"].flatten().to_numpy()
+
+    pivots = rows["pivots"].flatten().to_numpy()
+    order = np.argsort(pivots, kind="stable")
+    members = expand(rows["pivots"].value_lengths().to_numpy())[0][order]
+    chosen = [
+        group[_nearest_fellows(ids[group], vectors[group], known[group], radii[group], offers)]
+        for group in np.split(members, np.flatnonzero(starts_run(pivots[order]))[1:])
+    ]
+    pairs = np.concatenate(chosen, axis=1)
+    parts = np.array_split(pairs, 1 + pairs.shape[1] // _PAIRS_AT_ONCE, axis=1)
+    distances = np.concatenate([squared_distances(*vectors[part]) for part in parts])
+    return pa.table({"node": ids[pairs[0]], "distance": distances, "neighbour": ids[pairs[1]]})
 
 
 def _nearest_fellows(

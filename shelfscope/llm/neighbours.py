@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.cluster import checkpoint
-from shelfscope.llm.descent import DEGREE, Layout, link_nodes, squared_distances
+from shelfscope.llm.descent import DEGREE, Layout, end_of_step, link_nodes, squared_distances
 from shelfscope.llm.frames import (
     NARROW_ROW_BYTES,
     broadcast_if_small,
@@ -36,6 +36,9 @@ PROBES = 100
 # Every query starts from fixed random nodes too: one for each so many places in its beam.
 _PLACES_PER_ENTRY = 8
 
+# Up to so many nodes are looked up by a broadcast. It is made anew in every step, so it is small.
+_FEW_NODES = 50_000
+
 _log = logging.getLogger(__name__)
 
 
@@ -46,6 +49,7 @@ class NeighbourGraph(NamedTuple):
     nodes: DataFrame
     size: int
     layout: Layout
+    max_links: int
 
 
 def build_graph(embeddings: DataFrame, degree: int = DEGREE) -> NeighbourGraph:
@@ -62,7 +66,8 @@ def build_graph(embeddings: DataFrame, degree: int = DEGREE) -> NeighbourGraph:
     layout = Layout(usual.length if usual else 1, "float32" if is_single else "float64")
     rows = _usable_rows(embeddings, layout)
     nodes = link_nodes(rows, layout, degree)
-    return NeighbourGraph(rows, nodes, nodes.count(), layout)
+    size, max_links = nodes.agg(F.count("*"), F.max(F.size("links"))).first()
+    return NeighbourGraph(rows, nodes, size, layout, max_links or 1)
 
 
 def search(
@@ -103,7 +108,6 @@ class _Walk:
         self.graph = graph
         self.query_ids = queries.select("query_id")
         self.targets = broadcast_if_small(queries.drop("query"), queries.count(), row_bytes)
-        self.vectors = broadcast_if_small(graph.nodes.drop("links"), graph.size, row_bytes)
 
     def own_nodes(self) -> DataFrame:
         """The node of each query that is in the graph."""
@@ -115,17 +119,21 @@ class _Walk:
         entries = [row.node for row in drawn.limit(1 + width // _PLACES_PER_ENTRY).collect()]
         entered = self.query_ids.withColumn("node", F.explode(F.lit(entries).cast("array<long>")))
         steps = entered.union(starts.select("query_id", "node")).withColumn("radius", F.lit(np.inf))
-        beams = _narrowed(self._measure(steps), width)
-        while count := (frontier := beams.where("is_new")).count():
-            linked = self.graph.nodes.join(broadcast_if_small(frontier, count), "node")
+        seen = self._measure(steps)
+        while True:
+            beams = end_of_step(_narrowed(seen, width), self.graph.size)
+            frontier = beams.where("is_new")
+            if not (count := frontier.count()):
+                return beams
+            is_few = count * self.graph.max_links <= _FEW_NODES
+            linked = self.graph.nodes.join(F.broadcast(frontier) if is_few else frontier, "node")
             steps = linked.select("query_id", F.explode("links").alias("node"), "radius")
             visited = beams.selectExpr("query_id", "node", "distance", "false AS is_new")
-            beams = _narrowed(visited.union(self._measure(steps)), width)
-        return beams
+            seen = visited.union(self._measure(F.broadcast(steps) if is_few else steps))
 
     def _measure(self, steps: DataFrame) -> DataFrame:
         """The distance from each step's query to its node, if that is within its radius."""
-        pairs = steps.join(self.vectors, "node").join(self.targets, "query_id")
+        pairs = self.graph.nodes.drop("links").join(steps, "node").join(self.targets, "query_id")
         schema = "query_id long, node long, distance double, is_new boolean"
         return pairs.mapInArrow(partial(_within_radius, layout=self.graph.layout), schema)
 
@@ -151,7 +159,7 @@ def _narrowed(seen: DataFrame, width: int) -> DataFrame:
     radius = F.coalesce(farthest.over(Window.partitionBy("query_id")), F.lit(np.inf))
     beams = kept.withColumn("radius", radius)
     beams = beams.groupBy("query_id", "node", "distance", "place", "radius")
-    return checkpoint(beams.agg(F.every("is_new").alias("is_new")))
+    return beams.agg(F.every("is_new").alias("is_new"))
 
 
 def _nearest_to_probes(graph: NeighbourGraph, queries: DataFrame, k: int) -> DataFrame:
