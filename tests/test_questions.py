@@ -6,7 +6,7 @@ from shelfscope.functions.tokens import not_before_space
 from shelfscope.operators.tokens import filter_regex, filter_substring
 from shelfscope.plans import brands, colors, recent
 from shelfscope.plans.cleaning import clean_catalog
-from shelfscope.sources.csv_export import read_export_by_header
+from shelfscope.sources.csv_export import read_multiline_export
 from shelfscope.stores.store import CatalogStore
 from tests.support import assert_same, at, tuples
 
@@ -33,7 +33,7 @@ b2,Birch,Blue,
 def raw(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("export") / "catalog.csv"
     path.write_text(CATALOG_CSV)
-    return read_export_by_header(spark, str(path))
+    return read_multiline_export(spark, str(path))
 
 
 @pytest.fixture(scope="module")
