@@ -29,7 +29,7 @@ SAMPLE_BYTES = 32 * 1024 * 1024
 ACCEPTED_SCORE = 0.3
 
 DICTIONARY_BYTES = 64 * 1024
-BLOCK_BYTES = 1024
+BLOCK_BYTES = 512
 FOLDS = 3
 
 # A shorter text is little evidence, and counts as if typical text filled it up to this size.
