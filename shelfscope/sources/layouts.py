@@ -22,7 +22,7 @@ _BUCKET_NAME = re.compile(rf"{_BUCKET}=(\d+)-of-(\d+)")
 
 @dataclass(frozen=True)
 class Layout:
-    """Rows stay where they are. This suits tables that are only ever read whole."""
+    """Rows stay where they are. This suits tables that are small or only ever read whole."""
 
     partition_columns = ()
 
@@ -65,14 +65,17 @@ class HashBuckets(Layout):
 
     There is one bucket per shuffle partition, and rows that were just grouped by ``hash_first`` of
     the key already lie in theirs. A load is expected to come from such a step, and is not shuffled.
+    Within a bucket rows are sorted by ``order``, so that filters on that skip most of each file.
     """
 
+    order: tuple[str, ...] = ()
     partition_columns = (_BUCKET,)
 
     def arrange(self, rows: DataFrame, key: str, is_load: bool) -> DataFrame:
         buckets = shuffle_partitions(rows)
         dealt = rows if is_load else rows.repartition(*hash_first([key]))
-        return dealt.withColumn(_BUCKET, F.concat_ws("-of-", _bucket(key, buckets), F.lit(buckets)))
+        name = F.concat_ws("-of-", _bucket(key, buckets), F.lit(buckets))
+        return dealt.withColumn(_BUCKET, name).sortWithinPartitions(_BUCKET, *self.order)
 
     def parts_for(self, root: Folder, writes: Sequence[str], keys: Lookup) -> Sequence[str]:
         @cache

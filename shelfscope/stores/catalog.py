@@ -1,11 +1,13 @@
 """The stored clean catalog, under either of two rules for rows that arrive later."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import nulls_last_key
+from shelfscope.functions.times import day_key
 from shelfscope.operators.joins import Lookup
 from shelfscope.operators.rows import drop_incomplete
 from shelfscope.plans.cleaning import ITEM_COLUMNS, SURVIVOR_ORDER, first_rows
@@ -29,20 +31,25 @@ class Catalog:
 
     For that the table also remembers the first row of each id that cleaning dropped: a later,
     complete row must not bring the id back. Rows written by a merge hold the values that they
-    ``replaced``, so the table's increments double as its change log.
+    ``replaced``, so the table's increments double as its change log. Each row's ``day`` is stored
+    too, because Spark cannot skip Parquet pages by a time without a zone.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{ITEM_SCHEMA}, {_REPLACED_SCHEMA}"
-        self.table = KeyedTable(spark, path, "id", schema, HashBuckets())
+        schema = f"{ITEM_SCHEMA}, day string, {_REPLACED_SCHEMA}"
+        self.table = KeyedTable(spark, path, "id", schema, HashBuckets(("day",)))
 
     def items(self) -> DataFrame:
         """The clean catalog as it is now."""
         return _complete(self.table.read())
 
+    def items_on(self, days: Collection[str]) -> DataFrame:
+        """The items of some days, from just the parts of each file that hold these."""
+        return _complete(self.table.read().where(F.col("day").isin(days)))
+
     def load(self, raw: DataFrame) -> None:
         """Replace the catalog by the cleaned ``raw`` rows."""
-        self.table.replace(first_rows(raw))
+        self.table.replace(_with_day(first_rows(raw)))
 
     def merge(self, raw: DataFrame) -> None:
         """Absorb further raw rows, writing only the ids that change. A replay writes nothing."""
@@ -53,7 +60,7 @@ class Catalog:
         compared = _with_stored(first_rows(raw), self.table, order)
         earlier = compared.where(F.isnull("stored") | (order < F.col("stored")))
         replaced = F.struct(*(f"stored.{name}" for name in SURVIVOR_ORDER))
-        self.table.upsert(earlier.select(*ITEM_COLUMNS, replaced.alias("replaced")))
+        self.table.upsert(_with_day(earlier.select(*ITEM_COLUMNS, replaced.alias("replaced"))))
 
     def changes_since(self, version: int) -> Changes | None:
         """What merges changed after ``version``; None if the catalog was reloaded since."""
@@ -106,6 +113,10 @@ class CorrectedCatalog:
         self.table.upsert(newer.drop("stored"))
 
 
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", day_key("date_added"))
+
+
 def _complete(rows: DataFrame) -> DataFrame:
     return drop_incomplete(rows.select(*ITEM_COLUMNS), SURVIVOR_ORDER)
 

@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.times import date_of, day_key
+from shelfscope.functions.times import day_key
 from shelfscope.operators.folds import collect_pairs, explode_pairs
 from shelfscope.operators.joins import Lookup
 from shelfscope.plans.brands import brand_counts_per_day
@@ -25,7 +25,7 @@ from shelfscope.plans.colors import (
 )
 from shelfscope.plans.recent import recent_item_per_day
 from shelfscope.sources.keyed_table import DELETED, KeyedTable
-from shelfscope.sources.layouts import KeyRanges
+from shelfscope.sources.layouts import KeyRanges, Layout
 from shelfscope.sources.tables import ITEM_SCHEMA
 from shelfscope.stores.catalog import Catalog, Changes
 
@@ -38,8 +38,8 @@ class ResultTable(KeyedTable, ABC):
         """The whole table for ``items``."""
 
     @abstractmethod
-    def patch(self, changes: Changes, items: DataFrame) -> DataFrame:
-        """The rows to upsert after ``changes``, which have led to the catalog ``items``."""
+    def patch(self, changes: Changes, catalog: Catalog) -> DataFrame:
+        """The rows to upsert after ``changes``, which ``catalog`` has already taken."""
 
     def rebuild(self, items: DataFrame, stamp: int = 0) -> None:
         """Replace the table by the results for ``items``."""
@@ -54,21 +54,21 @@ class ResultTable(KeyedTable, ABC):
         if changes is None:
             self.rebuild(catalog.items(), version)
         else:
-            self.upsert(self.patch(changes, catalog.items()), version)
+            self.upsert(self.patch(changes, catalog), version)
 
 
 class RecentTable(ResultTable):
-    """Each day's newest item."""
+    """Each day's newest item. With one row per day, the table stays small."""
 
     SCHEMA = f"day string, {ITEM_SCHEMA}"
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "day", self.SCHEMA)
+        super().__init__(spark, path, "day", self.SCHEMA, Layout())
 
     def compute(self, items: DataFrame) -> DataFrame:
         return recent_item_per_day(items)
 
-    def patch(self, changes: Changes, items: DataFrame) -> DataFrame:
+    def patch(self, changes: Changes, catalog: Catalog) -> DataFrame:
         """Added items compete with the stored ones. Only days that lost theirs need the catalog."""
         stored = self.read()
         # At most one row per calendar day.
@@ -76,9 +76,7 @@ class RecentTable(ResultTable):
         days = [row.day for row in orphaned]
         candidates = stored.where(~F.col("day").isin(days)).drop("day").unionByName(changes.added)
         if days:
-            # Unlike the days themselves, their span is a filter that Parquet scans take over.
-            in_span = items.where(date_of("date_added").between(min(days), max(days)))
-            candidates = candidates.unionByName(in_span.where(day_key("date_added").isin(days)))
+            candidates = candidates.unionByName(catalog.items_on(days))
         before = stored.select("day", F.struct(*ITEM_COLUMNS).alias("before"))
         compared = recent_item_per_day(candidates).join(before, "day", "full")
         changed = compared.where(~F.struct(*ITEM_COLUMNS).eqNullSafe(F.col("before")))
@@ -96,7 +94,7 @@ class CountTable(ResultTable):
     def compute(self, items: DataFrame) -> DataFrame:
         return brand_counts_per_day(items)
 
-    def patch(self, changes: Changes, items: DataFrame) -> DataFrame:
+    def patch(self, changes: Changes, catalog: Catalog) -> DataFrame:
         """Adjust the stored counts of the affected days, without reading the catalog."""
         day = day_key("date_added").alias("day")
         steps = changes.added.select(day, "brand", F.lit(1).alias("n")).union(
@@ -134,10 +132,10 @@ class ColorTable(ResultTable):
     def compute(self, items: DataFrame) -> DataFrame:
         return with_payload(self._results(self._entries(items)))
 
-    def patch(self, changes: Changes, items: DataFrame) -> DataFrame:
+    def patch(self, changes: Changes, catalog: Catalog) -> DataFrame:
         stored = self._affected(changes)
         before = stored.selectExpr("color", "items AS before")
-        compared = self._revised(stored, changes, items).join(before, "color", "full")
+        compared = self._revised(stored, changes, catalog).join(before, "color", "full")
         changed = compared.where("NOT items <=> before").drop("before")
         return with_payload(changed).withColumn(DELETED, F.isnull("items"))
 
@@ -146,7 +144,7 @@ class ColorTable(ResultTable):
         colors = self._entries(changes.removed.unionByName(changes.added)).select("color")
         return self.read(Lookup(colors.distinct(), "color"))
 
-    def _revised(self, stored: DataFrame, changes: Changes, items: DataFrame) -> DataFrame:
+    def _revised(self, stored: DataFrame, changes: Changes, catalog: Catalog) -> DataFrame:
         """The results after ``changes``, from the stored entries and the added items.
 
         Only a full list that loses an entry needs the catalog, to find the next best.
@@ -158,7 +156,7 @@ class ColorTable(ResultTable):
         kept = entries.drop("is_full").join(changes.removed, "id", "left_anti")
         candidates = kept.unionByName(self._entries(changes.added))
         if depleted.count:
-            refilled = newest_entries(self._entries(items), self.k, depleted).drop("pos")
+            refilled = newest_entries(self._entries(catalog.items()), self.k, depleted).drop("pos")
             candidates = depleted.exclude(candidates).unionByName(refilled)
         return self._results(candidates)
 
@@ -225,10 +223,10 @@ class ColorCache(ColorTable):
         stored = Lookup(self.read().select("color", "stored_by"), "color")
         return self._results_for(stored, self._entries(items))
 
-    def patch(self, changes: Changes, items: DataFrame) -> DataFrame:
+    def patch(self, changes: Changes, catalog: Catalog) -> DataFrame:
         stored = self._affected(changes)
         before = stored.selectExpr("color", "stored_by", "items AS before")
-        compared = _or_empty(before, self._revised(stored, changes, items))
+        compared = _or_empty(before, self._revised(stored, changes, catalog))
         return with_payload(compared.where("items <> before").drop("before"))
 
     def _results_for(self, colors: Lookup, entries: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from shelfscope.plans import brands, recent
 from shelfscope.plans.cleaning import read_items
 from shelfscope.plans.colors import latest_per_color
 from shelfscope.stores.store import CatalogStore
-from tests.support import at, plan_of, recorded_steps, supplied_tables
+from tests.support import at, plan_of, recorded_steps, supplied_tables, tuples
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +70,17 @@ def test_mere_additions_patch_the_results_without_reading_the_catalog(spark, tab
     store.catalog.merge(table([("b", "Acme", "Red", at("2024-01-01 12:00"))]))
     loaded = store.catalog.table.folders()[0]
     for result in (store.recent, store.counts, store.colors):
-        patch = result.patch(store.catalog.changes_since(1), store.catalog.items())
+        patch = result.patch(store.catalog.changes_since(1), store.catalog)
         assert patch.count() == 1
         assert not any(loaded in path for path in patch.inputFiles())
+
+
+def test_a_day_that_lost_its_item_is_refilled_by_a_filter_in_the_scan(spark, table, tmp_path):
+    store = CatalogStore(spark, str(tmp_path), ("recent",))
+    # New York skips this hour.
+    store.load(table([(name, "Acme", "Red", at("2024-03-10 02:30")) for name in "ab"]))
+    store.catalog.merge(table([("a", "Acme", "Red", at("2024-03-09 23:59:59.999999"))]))
+    patch = store.recent.patch(store.catalog.changes_since(1), store.catalog)
+    assert tuples(patch["day", "id"]) == [("2024-03-09", "a"), ("2024-03-10", "b")]
+    plan = spark._jvm.PythonSQLUtils.explainString(patch._jdf.queryExecution(), "formatted")
+    assert "EqualTo(day,2024-03-10)" in plan
