@@ -18,7 +18,6 @@ window. Hashes only decide where windows meet; whether they are equal is decided
 
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,19 +37,11 @@ LENGTH = 100
 SUFFIXES_PER_ARRAY = 100_000
 
 _BYTES_AT_ONCE = 16 * 1024 * 1024
+_ARRAYS_THINNED_AT_ONCE = 32
 
 # A stretch answers for those of its windows whose hash leaves ``part`` when divided by ``parts``.
 # A row without ``bytes`` is a run of windows that are known to be repeats.
 _STRETCH = "anchor long, parts long, part long, doc_id long, start long, windows long, bytes binary"
-_ORDER = ("anchor", "part", "doc_id", "start")
-
-
-class _Verdicts(NamedTuple):
-    """For each judged window: its ``row``, its ``offset`` there, and whether it ``repeats``."""
-
-    row: np.ndarray
-    offset: np.ndarray
-    repeats: np.ndarray
 
 
 def remove_repeats(
@@ -103,15 +94,14 @@ def _repeated_windows(candidates: DataFrame, texts: DataFrame, length: int, size
     loads = candidates.groupBy("anchor").agg(F.ceil(F.sum("windows") / size).alias("parts"))
     stretches = candidates.join(join_side(loads.where("parts > 1")), "anchor", "left")
     # One row per document, because a join copies the text into every row that it makes.
-    by_document = stretches.groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "parts", "start", "windows")).alias("stretches")
-    )
-    filled = by_document.join(texts, "doc_id").mapInArrow(partial(_fill, length=length), _STRETCH)
+    listed = F.sort_array(F.collect_list(F.struct("start", "windows", "anchor", "parts")))
+    by_document = stretches.groupBy("doc_id").agg(listed.alias("stretches")).join(texts, "doc_id")
     # The order also makes a retried task thin out the same stretches as its first attempt.
-    thinned = filled.sortWithinPartitions(*_ORDER).mapInArrow(
-        partial(_thin_out_hot, length=length, size=size), _STRETCH
+    thinned = by_document.sortWithinPartitions("doc_id").mapInArrow(
+        lambda batches: _thin_out_hot(_fill(batches, length), length, size), _STRETCH
     )
-    met = thinned.repartition("anchor", "part").sortWithinPartitions(*_ORDER)
+    met = thinned.repartition("anchor", "part")
+    met = met.sortWithinPartitions("anchor", "part", "doc_id", "start")
     return met.mapInArrow(partial(_settle, length=length, size=size), _STRETCH)
 
 
@@ -165,7 +155,7 @@ def _fill(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
             batch = whole[part]
             data, bounds = flat_bytes(batch["bytes"])
             owners, _ = expand(pc.list_value_length(batch["stretches"]).to_numpy())
-            anchor, parts, start, windows = batch["stretches"].flatten().flatten()
+            start, windows, anchor, parts = batch["stretches"].flatten().flatten()
             firsts = bounds[owners] + start.to_numpy()
             ends, text = firsts + windows.to_numpy() + length - 1, data.tobytes()
             yield _stretch_rows(
@@ -182,20 +172,32 @@ def _fill(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
 def _thin_out_hot(
     batches: Iterator[pa.RecordBatch], length: int, size: int
 ) -> Iterator[pa.RecordBatch]:
-    """Settle what repeats among a task's hot stretches, and send each to its open windows' parts."""
+    """Pass ordinary stretches on, and gather the hot ones to ``_split`` many at a time."""
+    held, load = [], 0
     for batch in batches:
         is_hot = batch["parts"].to_numpy() > 1
         yield batch.filter(~is_hot)
-        hot = batch.filter(is_hot)
-        for portion in portions(hot["windows"].to_numpy(), size):
-            rows = hot[portion]
-            row, offset = expand(rows["windows"].to_numpy())
-            verdicts = _judge(rows, row, offset, length)
-            yield _repeated_runs(rows, verdicts)
-            row, offset = row[~verdicts.repeats], offset[~verdicts.repeats]
-            sent = np.unique(_parts(rows, row, offset, length) * len(rows) + row)
-            part, row = np.divmod(sent, len(rows))
-            yield rows.take(row).set_column(rows.column_names.index("part"), "part", pa.array(part))
+        held.append(batch.filter(is_hot))
+        load += held[-1]["windows"].to_numpy().sum()
+        if load >= size * _ARRAYS_THINNED_AT_ONCE:
+            yield from _split(pa.concat_batches(held), length, size)
+            held, load = [], 0
+    if load:
+        yield from _split(pa.concat_batches(held), length, size)
+
+
+def _split(hot: pa.RecordBatch, length: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Settle what repeats among hot stretches, and send each to the parts of its open windows."""
+    order = np.argsort(hot["anchor"].to_numpy(), kind="stable")
+    for portion in portions(hot["windows"].to_numpy()[order], size):
+        rows = hot.take(order[portion])
+        row, offset = expand(rows["windows"].to_numpy())
+        repeats = _judge(rows, row, offset, length)
+        yield _runs(rows, row[repeats], offset[repeats])
+        row, offset = row[~repeats], offset[~repeats]
+        sent = np.unique(_parts(rows, row, offset, length) * len(rows) + row)
+        part, row = np.divmod(sent, len(rows))
+        yield rows.take(row).set_column(rows.column_names.index("part"), "part", pa.array(part))
 
 
 def _settle(batches: Iterator[pa.RecordBatch], length: int, size: int) -> Iterator[pa.RecordBatch]:
@@ -208,7 +210,8 @@ def _settle(batches: Iterator[pa.RecordBatch], length: int, size: int) -> Iterat
             if pc.max(rows["parts"]).as_py() > 1:
                 is_own = _parts(rows, row, offset, length) == rows["part"].to_numpy()[row]
                 row, offset = row[is_own], offset[is_own]
-            yield _repeated_runs(rows, _judge(rows, row, offset, length))
+            repeats = _judge(rows, row, offset, length)
+            yield _runs(rows, row[repeats], offset[repeats])
 
 
 def _suffix_arrays(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -218,11 +221,10 @@ def _suffix_arrays(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
         yield from (rows[bounds[each.start] : bounds[each.stop]] for each in portions(loads, size))
 
 
-def _judge(rows: pa.RecordBatch, row: np.ndarray, offset: np.ndarray, length: int) -> _Verdicts:
+def _judge(rows: pa.RecordBatch, row: np.ndarray, offset: np.ndarray, length: int) -> np.ndarray:
     """Tell which windows repeat. Equal windows share an anchor, so they are in corpus order."""
     data, bounds = flat_bytes(rows["bytes"])
-    factors = longest_previous_factors(data, bounds[row] + offset, length)
-    return _Verdicts(row, offset, factors >= length)
+    return longest_previous_factors(data, bounds[row] + offset, length) >= length
 
 
 def _parts(rows: pa.RecordBatch, row: np.ndarray, offset: np.ndarray, length: int) -> np.ndarray:
@@ -231,9 +233,8 @@ def _parts(rows: pa.RecordBatch, row: np.ndarray, offset: np.ndarray, length: in
     return hashes.astype(np.int64) % rows["parts"].to_numpy()[row]
 
 
-def _repeated_runs(rows: pa.RecordBatch, verdicts: _Verdicts) -> pa.RecordBatch:
-    """The runs of repeated windows. They need not meet, so their place serves as their key."""
-    row, offset = verdicts.row[verdicts.repeats], verdicts.offset[verdicts.repeats]
+def _runs(rows: pa.RecordBatch, row: np.ndarray, offset: np.ndarray) -> pa.RecordBatch:
+    """Repeated windows as runs. These need not meet, so their place serves as their key."""
     firsts = np.flatnonzero(starts_run(row, offset - np.arange(len(offset))))
     ids = rows["doc_id"].to_numpy()[row[firsts]]
     starts = rows["start"].to_numpy()[row[firsts]] + offset[firsts]
