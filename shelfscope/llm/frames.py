@@ -1,5 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
+import gc
 import json
 from collections.abc import Callable, Iterator
 
@@ -95,8 +96,12 @@ def map_batches(
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(function, value_portions(batch, size))
+        # Workers are reused, and by themselves keep the caches and buffers of earlier work.
+        gc.collect()
+        pa.system_memory_pool().release_unused()
+        for portion in (each for batch in batches for each in value_portions(batch, size)):
+            yield function(portion)
+            pa.default_memory_pool().release_unused()
 
     # Otherwise Spark copies the call into every filter on its result.
     return F.arrow_udf(apply, kind).asNondeterministic()(column)
