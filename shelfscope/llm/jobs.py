@@ -73,7 +73,8 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     """List each document's shard and slot, with a size and checksum to verify the shard's files.
 
     The ``law`` is that row counts differ by at most one. Since overflow depends on the other rows,
-    a key alone does not tell its shard in a larger ring, and ``grown_shard`` is null.
+    a key alone does not tell its shard in a larger ring, and ``grown_shard`` is null. Rows that
+    share an id are ordered by size and checksum, so a rerun puts each of them in the same place.
     """
     content = text_or_empty().cast("binary")
     records = read_corpus_table(spark, data_dir).select(
@@ -81,7 +82,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
         (F.length(content).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(content).alias("text_crc32"),
     )
-    return sharding.assign_shards(records, shards).selectExpr(
+    return sharding.assign_shards(records, shards, ties=("size", "text_crc32")).selectExpr(
         *records.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "hops"
     )
 

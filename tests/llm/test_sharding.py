@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscope.llm.jobs import balanced_shards
 from shelfscope.llm.sharding import assign_shards, capacities, ring
 from tests.support import plan_of, tuples
 
@@ -59,6 +60,15 @@ def test_a_hot_key_overflows_and_is_ranked_in_many_tasks(spark, as_if_large):
     assert "Python" not in plan_of(placed) and "windowspecdefinition(arc" in plan_of(placed)
 
 
+def test_documents_that_share_an_id_are_placed_alike_in_any_order(spark, documents, tmp_path):
+    rows = [(7 if n % 3 else None, f"text {n}") for n in range(60)]
+    placements = []
+    for name, ordered in {"forward": rows, "backward": rows[::-1]}.items():
+        documents(ordered).coalesce(1).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        placements.append(tuples(balanced_shards(spark, f"{tmp_path}/{name}")))
+    assert placements[0] == placements[1]
+
+
 def test_odd_rows_are_all_placed_and_keep_their_columns(odd_documents):
     placed = assign_shards(odd_documents, 4, ties=["text"])
     assert sorted(assert_gapless(placed.collect()).values()) == [2, 2, 2, 3]
