@@ -83,11 +83,16 @@ class HashBuckets(Layout):
             numbers = keys.rows.select(_bucket(keys.key, buckets)).distinct()
             return {number for (number,) in numbers.collect()}
 
+        def can_hold_keys(name: str) -> bool:
+            if bucket := _BUCKET_NAME.fullmatch(name):
+                return int(bucket[1]) in touched(int(bucket[2]))
+            # A file that was written in another layout may hold any key.
+            return name.endswith(".parquet")
+
         return [
-            f"{write}/{match[0]}"
+            f"{write}/{name}"
             for write in writes
-            for match in filter(None, map(_BUCKET_NAME.fullmatch, root.names(write)))
-            if int(match[1]) in touched(int(match[2]))
+            for name in filter(can_hold_keys, root.names(write))
         ]
 
     def without_keys(self, rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

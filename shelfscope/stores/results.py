@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.cluster import checkpoint
 from shelfscope.functions.times import day_key
 from shelfscope.operators.folds import collect_pairs, explode_pairs
 from shelfscope.operators.joins import Lookup
@@ -29,6 +30,10 @@ from shelfscope.sources.layouts import KeyRanges, Layout
 from shelfscope.sources.tables import ITEM_SCHEMA
 from shelfscope.stores.catalog import Catalog, Changes
 
+RUNNERS_UP = 10
+
+_RANKING = "struct(items, runners_up, is_cut)"
+
 
 class ResultTable(KeyedTable, ABC):
     """A keyed table that is computed from the catalog's items."""
@@ -111,10 +116,16 @@ class CountTable(ResultTable):
 class ColorTable(ResultTable):
     """The newest items of every color in the catalog: typed as ``items``, in JSON as ``payload``.
 
+    Up to ``reserve`` further entries are kept as ``runners_up``, to move up when items are removed.
+    A color ``is_cut`` if the catalog may hold entries beyond those.
+
     A table serves one way of matching; keep a separate one for other settings.
     """
 
-    SCHEMA = f"color string, items array<struct<{ITEM_SCHEMA}>>, payload string"
+    SCHEMA = (
+        f"color string, items array<struct<{ITEM_SCHEMA}>>, payload string,"
+        f" runners_up array<struct<{ITEM_SCHEMA}>>, is_cut boolean"
+    )
 
     def __init__(
         self,
@@ -123,21 +134,23 @@ class ColorTable(ResultTable):
         k: int = ITEMS_PER_COLOR,
         ignore_case: bool = False,
         distinct: bool = False,
+        reserve: int = RUNNERS_UP,
     ):
         super().__init__(spark, path, "color", self.SCHEMA)
         self.k = k
         self.ignore_case = ignore_case
         self.distinct = distinct
+        self.reserve = reserve
 
     def compute(self, items: DataFrame) -> DataFrame:
         return with_payload(self._results(self._entries(items)))
 
     def patch(self, changes: Changes, catalog: Catalog) -> DataFrame:
         stored = self._affected(changes)
-        before = stored.selectExpr("color", "items AS before")
-        compared = self._revised(stored, changes, catalog).join(before, "color", "full")
-        changed = compared.where("NOT items <=> before").drop("before")
-        return with_payload(changed).withColumn(DELETED, F.isnull("items"))
+        before = stored.selectExpr("color", f"{_RANKING} AS before")
+        revised = self._revised(stored, changes, catalog)
+        changed = revised.join(before, "color", "full").where(f"NOT {_RANKING} <=> before")
+        return with_payload(changed.drop("before")).withColumn(DELETED, F.isnull("items"))
 
     def _affected(self, changes: Changes) -> DataFrame:
         """The stored rows of the colors that a removed or added item lists."""
@@ -147,24 +160,47 @@ class ColorTable(ResultTable):
     def _revised(self, stored: DataFrame, changes: Changes, catalog: Catalog) -> DataFrame:
         """The results after ``changes``, from the stored entries and the added items.
 
-        Only a full list that loses an entry needs the catalog, to find the next best.
+        Behind the ``last`` stored entry of a cut color, the place of an added one is unknown, so it
+        is left out. Only a color that has then run out of runners-up needs the catalog.
         """
-        is_full = F.size("items") == self.k
-        entries = stored.select("color", is_full.alias("is_full"), F.inline("items"))
-        lost = entries.where("is_full").join(changes.removed, "id", "left_semi")
-        depleted = Lookup(lost.select("color").distinct(), "color")
-        kept = entries.drop("is_full").join(changes.removed, "id", "left_anti")
-        candidates = kept.unionByName(self._entries(changes.added))
-        if depleted.count:
-            refilled = newest_entries(self._entries(catalog.items()), self.k, depleted).drop("pos")
-            candidates = depleted.exclude(candidates).unionByName(refilled)
-        return self._results(candidates)
+        known = F.expr("concat(items, coalesce(runners_up, array()))")
+        kept = stored.select("color", F.inline(known)).join(changes.removed, "id", "left_anti")
+        ranked = self._ranked(kept.unionByName(self._entries(changes.added)))
+        cut = stored.where(f"coalesce(is_cut, size(items) = {self.k})")
+        ends = cut.select("color", F.try_element_at(known, F.lit(-1)).alias("last"))
+        certain = """filter(coalesce(items, array()), item -> last IS NULL
+            OR item.date_added > last.date_added
+            OR item.date_added = last.date_added AND item.id <= last.id)"""
+        bounded = ranked.join(ends, "color", "full").selectExpr(
+            "color", f"{certain} AS items", "last IS NOT NULL OR is_cut AS is_cut"
+        )
+        revised = checkpoint(self._with_runners_up(bounded))
+        is_depleted = F.col("is_cut") & (F.size("items") < self.k)
+        depleted = revised.where(is_depleted).select("color")
+        if depleted.isEmpty():
+            return revised
+        refilled = self._results(self._entries(catalog.items()), Lookup(depleted, "color"))
+        return revised.where(~is_depleted).unionByName(refilled)
 
     def _entries(self, items: DataFrame) -> DataFrame:
         return color_entries(items, self.ignore_case, self.distinct)
 
     def _results(self, entries: DataFrame, colors: Lookup | None = None) -> DataFrame:
-        return collect_results(newest_entries(entries, self.k, colors))
+        return self._with_runners_up(self._ranked(entries, colors))
+
+    def _ranked(self, entries: DataFrame, colors: Lookup | None = None) -> DataFrame:
+        """Each color's ``items``, with the runners-up still among them."""
+        depth = self.k + self.reserve
+        ranked = collect_results(newest_entries(entries, depth, colors))
+        return ranked.withColumn("is_cut", F.size("items") == depth)
+
+    def _with_runners_up(self, ranked: DataFrame) -> DataFrame:
+        return ranked.select(
+            "color",
+            F.slice("items", 1, self.k).alias("items"),
+            F.slice("items", self.k + 1, self.reserve).alias("runners_up"),
+            "is_cut",
+        )
 
 
 class ColorIndex(KeyedTable):
@@ -225,9 +261,9 @@ class ColorCache(ColorTable):
 
     def patch(self, changes: Changes, catalog: Catalog) -> DataFrame:
         stored = self._affected(changes)
-        before = stored.selectExpr("color", "stored_by", "items AS before")
+        before = stored.selectExpr("color", "stored_by", f"{_RANKING} AS before")
         compared = _or_empty(before, self._revised(stored, changes, catalog))
-        return with_payload(compared.where("items <> before").drop("before"))
+        return with_payload(compared.where(f"NOT {_RANKING} <=> before").drop("before"))
 
     def _results_for(self, colors: Lookup, entries: DataFrame) -> DataFrame:
         return with_payload(_or_empty(colors.rows, self._results(entries, colors)))
@@ -235,4 +271,5 @@ class ColorCache(ColorTable):
 
 def _or_empty(colors: DataFrame, results: DataFrame) -> DataFrame:
     """Give each color its ``items`` from ``results``, or an empty list."""
-    return colors.join(results, "color", "left").withColumn("items", F.coalesce("items", F.array()))
+    lists = {name: F.coalesce(name, F.array()) for name in ("items", "runners_up")}
+    return colors.join(results, "color", "left").withColumns(lists).fillna({"is_cut": False})

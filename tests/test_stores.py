@@ -8,6 +8,7 @@ import pytest
 from shelfscope.jobs.requests import fill_color_results
 from shelfscope.plans.cleaning import clean_catalog
 from shelfscope.sources.csv_export import HEADER
+from shelfscope.sources.keyed_table import KeyedTable
 from shelfscope.sources.tables import SCHEMAS
 from shelfscope.stores.catalog import Catalog, CorrectedCatalog, label_changes
 from shelfscope.stores.results import ColorCache, ColorTable, CountTable
@@ -42,8 +43,20 @@ def colors(table):
 def assert_current(store, raw):
     items = clean_catalog(raw)
     assert_same(store.catalog.items(), items)
-    for result in (store.recent, store.counts, store.colors, store.color_cache):
+    for result in (store.recent, store.counts):
         assert_same(result.read(), result.compute(items))
+    for result in (store.colors, store.color_cache):
+        assert_colors_current(result, items)
+
+
+def assert_colors_current(result, items):
+    """The answers are exact. Runners-up may be used up from the end, if the color says so."""
+    answer = [name for name in result.read().columns if name not in ("runners_up", "is_cut")]
+    stored = tuples(result.read().select(*answer, "runners_up", "is_cut"))
+    fresh = tuples(result.compute(items).select(*answer, "runners_up"))
+    assert [row[:-2] for row in stored] == [row[:-1] for row in fresh]
+    for (*_, runners_up, is_cut), (*_, all_of_them) in zip(stored, fresh):
+        assert runners_up == (all_of_them[: len(runners_up)] if is_cut else all_of_them)
 
 
 def cached_ids(cache):
@@ -167,6 +180,41 @@ def test_the_next_best_takes_over_and_emptied_keys_vanish(spark, store, table):
     assert tuples(best) == [("Blue", ("c",)), ("Red", ("b",))]
 
 
+def test_a_color_reads_the_catalog_only_when_its_runners_up_are_used_up(spark, store, table):
+    newest = ColorTable(spark, f"{store.folder}/newest", k=2, reserve=2)
+    store.catalog.load(table([(f"p{n}", "Acme", "Red", DAY_2) for n in range(9)]))
+    newest.refresh(store.catalog)
+    loaded, outcomes = store.catalog.table.folders()[0], []
+    for n in range(4):
+        store.catalog.merge(table([(f"p{n}", None, "Red", DAY_1)]))
+        with recorded_steps() as steps:
+            newest.refresh(store.catalog)
+        is_read = any(loaded in path for step in steps for path in step.rows.inputFiles())
+        outcomes.append((newest.read().select("items.id").first()[0], is_read))
+    assert outcomes == [
+        (["p1", "p2"], False),
+        (["p2", "p3"], False),
+        (["p3", "p4"], True),
+        (["p4", "p5"], False),
+    ]
+
+
+def test_runners_up_stay_in_order_through_additions_and_removals(spark, store, table):
+    rng = random.Random(14)
+    newest = ColorTable(spark, f"{store.folder}/newest", k=2, reserve=3)
+    for count in (100, 40, 15, 15, 40):
+        store.catalog.merge(table(raw_rows(rng, count, ids=120)))
+        newest.refresh(store.catalog)
+        assert_colors_current(newest, store.catalog.items())
+
+
+def test_a_merge_finds_the_rows_of_a_catalog_stored_without_buckets(spark, tmp_path, table):
+    KeyedTable(spark, str(tmp_path), "id").replace(table([("a", "Acme", "Red", DAY_1)]))
+    catalog = Catalog(spark, str(tmp_path))
+    catalog.merge(table([("a", "Birch", "Red", DAY_2), ("b", "Birch", "Red", DAY_2)]))
+    assert tuples(catalog.items().select("id", "brand")) == [("a", "Acme"), ("b", "Birch")]
+
+
 def test_changes_are_labelled_and_a_dropped_id_stays_dropped(spark, tmp_path, table):
     catalog = Catalog(spark, str(tmp_path))
     complete = [(id_, "Acme", "Red", DAY_2) for id_ in ("deleted", "unchanged", "updated")]
