@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.cluster import checkpoint
 from shelfscope.llm import (
     decontamination,
     jaccard,
@@ -82,7 +83,9 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
         (F.length(content).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(content).alias("text_crc32"),
     )
-    return sharding.assign_shards(records, shards, ties=("size", "text_crc32")).selectExpr(
+    # Stored, so that the texts are read only once.
+    placed = sharding.assign_shards(checkpoint(records), shards, ties=("size", "text_crc32"))
+    return placed.selectExpr(
         *records.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "hops"
     )
 

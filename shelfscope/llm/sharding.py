@@ -21,8 +21,8 @@ from shelfscope.llm.frames import broadcast_if_small, constant
 
 VIRTUAL_NODES = 256
 
-# An arc is ranked in this many independent lanes, which splits long arcs and hot keys.
-LANES = 32
+# An arc is ranked in independent lanes of about so many rows, which splits long arcs and hot keys.
+LANE_ROWS = 100_000
 
 _ROUTES = "array<struct<arc int, first long, size long, shard int, first_slot long, hops int>>"
 
@@ -34,7 +34,7 @@ def assign_shards(
     ties: Sequence[str] = (),
     slack: float = 0.0,
     virtual_nodes: int = VIRTUAL_NODES,
-    lanes: int = LANES,
+    lane_rows: int = LANE_ROWS,
 ) -> DataFrame:
     """Give each row its ``shard``, its ``slot`` there (gapless from 0) and the ``hops`` it made.
 
@@ -44,31 +44,33 @@ def assign_shards(
     Every row is placed, so an empty table stays empty. Null is a key like any other. Rows that
     share a key get slots of their own and overflow like others. Where keys repeat, name columns
     that tell such rows apart as ``ties``: they fix the rows' order and spread a hot key over the
-    lanes. Earlier columns with the three new names are replaced. ``rows`` is read twice.
+    lanes. Earlier columns with the three new names are replaced. The key and the ties are read
+    twice beforehand, to count the rows of each arc and lane.
     """
-    if shards < 1 or virtual_nodes < 1 or slack < 0:
-        raise ValueError("shards and virtual nodes must be positive, and slack not negative")
+    if min(shards, virtual_nodes, lane_rows) < 1 or slack < 0:
+        raise ValueError("shards, nodes and lane rows must be positive, and slack not negative")
     positions, owners = ring(shards, virtual_nodes)
-    identity = F.struct(key, *ties)
     located = rows.select(
         F.struct("*").alias("row"),
-        identity.alias("identity"),
+        F.struct(key, *ties).alias("identity"),
         _arc(F.xxhash64(key), positions).alias("arc"),
-        F.pmod(F.hash(identity), F.lit(lanes)).alias("lane"),
     )
 
-    lane_sizes = checkpoint(located.groupBy("arc", "lane").count())
     # One row per virtual node, whatever the size of the table.
-    arc_sizes = dict(lane_sizes.groupBy("arc").sum("count").collect())
+    arc_sizes = dict(located.groupBy("arc").count().collect())
     routes = route_arcs(arc_sizes, owners, capacities(sum(arc_sizes.values()), shards, slack))
     route_table = rows.sparkSession.range(1).select(F.inline(constant(routes, _ROUTES)))
 
+    lanes = [math.ceil(arc_sizes.get(arc, 1) / lane_rows) for arc in range(len(owners))]
+    lanes_of_arc = constant(lanes, "array<int>")[F.col("arc")]
+    located = located.withColumn("lane", F.pmod(F.hash("identity"), lanes_of_arc))
+    lane_sizes = checkpoint(located.groupBy("arc", "lane").count())
     lane_end = F.sum("count").over(Window.partitionBy("arc").orderBy("lane"))
     lane_starts = lane_sizes.select("arc", "lane", (lane_end - F.col("count")).alias("lane_start"))
     in_lane = F.row_number().over(Window.partitionBy("arc", "lane").orderBy("identity")) - 1
     placed = (
         located.withColumn("in_lane", in_lane)
-        .join(broadcast_if_small(lane_starts, len(owners) * lanes), ["arc", "lane"])
+        .join(broadcast_if_small(lane_starts, sum(lanes)), ["arc", "lane"])
         .join(broadcast_if_small(route_table, len(routes)), "arc")
         .withColumn("on_route", F.expr("lane_start + in_lane - first"))
         .where("on_route >= 0 AND on_route < size")

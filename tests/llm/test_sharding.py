@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.jobs import balanced_shards
 from shelfscope.llm.sharding import assign_shards, capacities, ring
-from tests.support import plan_of, tuples
+from tests.support import plan_of, recorded_steps, tuples
 
 KEYS = 6007
 
@@ -55,8 +55,11 @@ def test_the_partitioning_of_the_input_does_not_matter(keys, as_if_large):
 
 def test_a_hot_key_overflows_and_is_ranked_in_many_tasks(spark, as_if_large):
     rows = spark.range(3000).selectExpr("if(id < 2000, 7, id) AS doc_id", "id")
-    placed = assign_shards(rows, 6, ties=["id"])
+    with recorded_steps() as steps:
+        placed = assign_shards(rows, 6, ties=["id"], lane_rows=40)
     assert set(assert_gapless(placed.collect()).values()) == {500}
+    (lane_sizes,) = (step.rows for step in steps)
+    assert lane_sizes.agg(F.max("count")).first()[0] < 2 * 40
     assert "Python" not in plan_of(placed) and "windowspecdefinition(arc" in plan_of(placed)
 
 
