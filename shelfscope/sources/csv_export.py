@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from shelfscope.cluster import checkpoint
 from shelfscope.functions.times import parse_time
 from shelfscope.operators.joins import Lookup
 from shelfscope.operators.rows import with_computed
@@ -56,16 +57,24 @@ def read_export(spark: SparkSession, path: str, require_header: bool = False) ->
     """
     file = F.col("_metadata.file_path").alias("_file")
     lines = export_lines(spark.read, path, file, F.col("_metadata.file_block_start").alias("_at"))
-    layouts = Lookup(_layouts(lines, require_header), "_file")
+    layouts = checkpoint(_layouts(lines, require_header))
     lacks_field = " OR ".join(f"_places.{name} = 0" for name in _REQUIRED_FIELDS)
-    faulty, width = layouts.rows.selectExpr(
+    faulty, width, only_layout = layouts.selectExpr(
         f"min(if({lacks_field}, _file, NULL))",
         f"max(greatest({', '.join(f'_places.{name}' for name in _FIELDS)}))",
+        "if(min(_header) = max(_header), min(struct(_header, _places)), NULL)",
     ).first()
     if faulty:
         raise ValueError(f"the header of {faulty} lacks one of {', '.join(_REQUIRED_FIELDS)}")
 
-    records = layouts.attach(lines).where("line_text NOT IN ('', _header)")
+    if only_layout:
+        # However many files there are, their lines then need no join.
+        header, places = only_layout
+        constants = (F.lit(place).alias(name) for name, place in places.asDict().items())
+        lines = lines.withColumns({"_header": F.lit(header), "_places": F.struct(*constants)})
+    else:
+        lines = Lookup(layouts, "_file").attach(lines)
+    records = lines.where("line_text NOT IN ('', _header)")
     values = with_computed(records, "_values", _values(F.col("line_text"), width or 1))
     fields = (F.expr(f"get(_values, _places.{name} - 1) AS {name}") for name in _FIELDS)
     return _typed(values.select(F.struct(*fields).alias("_fields"))).drop("_fields")

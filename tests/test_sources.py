@@ -21,7 +21,7 @@ from shelfscope.sources.csv_export import (
 )
 from shelfscope.sources.csv_files import read_csv, write_csv
 from shelfscope.sources.tables import rows_source
-from tests.support import at, tuples
+from tests.support import at, plan_of, tuples
 
 RECORD = 'a1,"Oak & ""Co""",3" Heel,"Black, Blue",2024-03-10T02:30:00Z,19.99'
 TYPED = ("a1", 'Oak & "Co"', '3" Heel', "Black, Blue", at("2024-03-10 02:30:00"), 19.99)
@@ -85,6 +85,14 @@ def test_a_missing_or_misspelled_header_is_an_error(spark, tmp_path, first_line,
         read_export(spark, str(tmp_path), require_header)
 
 
+def test_files_that_share_a_header_are_read_without_a_join(spark, tmp_path, as_if_large):
+    for name in ("a", "b"):
+        (tmp_path / f"{name}.csv").write_text(f"colors,id,dateAdded,brand\nRed,{name},,Acme\n")
+    records = read_export(spark, str(tmp_path))
+    assert tuples(records) == [(name, "Acme", None, "Red", None, None) for name in ("a", "b")]
+    assert "Join" not in plan_of(records) and "Exchange" not in plan_of(records)
+
+
 def test_one_large_file_is_read_in_parallel(spark, tmp_path):
     lines = "".join(f"Red,{n},{'x' * 300},,Acme\n" for n in range(40_000))
     (tmp_path / "large.csv").write_text(f"colors,id,notes,dateAdded,brand\n{lines}")
