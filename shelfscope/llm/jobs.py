@@ -157,6 +157,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report where each document holds secrets, without showing them.
 
     ``base_sha256`` is a digest of just the patterns' spans, which depend on no other document.
+    Each of these is a whole match, so an assignment runs from its keyword to the end of its value.
     """
 
     def of_kinds(*kinds: str) -> Column:
@@ -168,7 +169,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
-    return secrets.find_secrets(docs).select(
+    return secrets.find_secrets(docs, whole_assignments=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.PATTERN_KINDS),
         F.sha2(listed(of_kinds(*secrets.PATTERN_KINDS)), 256).alias("base_sha256"),

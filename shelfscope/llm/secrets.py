@@ -52,17 +52,21 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 Bars = Mapping[tuple[str, int], int]
 
 
-def find_secrets(docs: DataFrame, bars: Bars | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, bars: Bars | None = None, whole_assignments: bool = False
+) -> DataFrame:
     """Give each row its ``secrets``: spans of ``kind``, ``start`` and ``end``, in code points.
 
-    Of an assignment, the secret is the value. Spans are ordered by start and then by kind. Those of
-    the patterns may overlap; a random string is added unless one span already holds it. Without
-    ``bars`` they are fitted to ``docs``.
+    Of an assignment, the secret is the value; with ``whole_assignments`` its span starts at the
+    keyword instead. Spans are ordered by start and then by kind. Those of the patterns may overlap;
+    a random string is added unless one span already holds it. Without ``bars`` they are fitted to
+    ``docs``.
 
     Null and empty texts have no secrets, and long ones are searched whole. Every row is kept,
     repeated or not, and an earlier column ``secrets`` is replaced.
     """
-    scan = partial(_scan_texts, bars=fit_bars(docs) if bars is None else bars)
+    bars = fit_bars(docs) if bars is None else bars
+    scan = partial(_scan_texts, bars=bars, whole_assignments=whole_assignments)
     kind = "array<struct<kind string, start int, end int>>"
     return docs.withColumn("secrets", map_batches(scan, text_or_empty(), kind))
 
@@ -104,11 +108,13 @@ def fit_bars(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE
     return {(encoding, length): level for encoding, length, level in bars.collect()}
 
 
-def secret_spans(text: str, bars: Bars) -> list[tuple[str, int, int]]:
+def secret_spans(
+    text: str, bars: Bars, whole_assignments: bool = False
+) -> list[tuple[str, int, int]]:
     """The kind, start and end of each secret in one text."""
-    values = (match.span(2) for match in ASSIGNMENT.finditer(text))
+    assignments = (match for match in ASSIGNMENT.finditer(text) if len(match[2]) >= SHORTEST_VALUE)
     found = [
-        *(("assign", start, end) for start, end in values if end - start >= SHORTEST_VALUE),
+        *(("assign", *match.span(0 if whole_assignments else 2)) for match in assignments),
         *(("access", *match.span()) for match in ACCESS_KEY.finditer(text)),
         *(("hex", *match.span()) for match in HEX_KEY.finditer(text)),
     ]
@@ -144,8 +150,9 @@ def _grade_runs(runs: pa.Array) -> pa.Array:
     return pa.array(grades, pa.list_(_GRADE))
 
 
-def _scan_texts(texts: pa.Array, bars: Bars) -> pa.Array:
-    return pa.array([secret_spans(text.as_py(), bars) for text in texts], pa.list_(_SPAN))
+def _scan_texts(texts: pa.Array, bars: Bars, whole_assignments: bool) -> pa.Array:
+    spans = [secret_spans(text.as_py(), bars, whole_assignments) for text in texts]
+    return pa.array(spans, pa.list_(_SPAN))
 
 
 def _redact_texts(texts: pa.Array, bars: Bars, placeholder: str) -> pa.Array:

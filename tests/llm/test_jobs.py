@@ -136,7 +136,7 @@ def test_secret_findings(result, texts):
     }
     for text, row in zip(texts.values(), result(jobs.secret_findings), strict=True):
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for (kind, pattern), shortest in zip(patterns.items(), (6, 20, 24))
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= shortest
@@ -144,3 +144,22 @@ def test_secret_findings(result, texts):
         listed = ",".join("%s:%d:%d" % span for span in sorted(spans, key=lambda span: span[1]))
         counts = [sum(span[0] == kind for span in spans) for kind in patterns]
         assert row[1:6] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
+def test_secret_findings_span_whole_assignments(spark, documents, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("👢 PassWord' : 'hunter22'", (1, 0, 0), "assign:2:23"),
+        ("token=abcde apikey=abcdef", (1, 0, 0), "assign:12:25"),
+        (f"secret={'a' * 24}", (1, 0, 1), "assign:0:31,hex:7:31"),
+        (f"{'0' * 23}api_key=AKIA{'Q' * 16}", (1, 1, 1), "hex:0:24,assign:23:51,access:31:51"),
+        ("token:token: abcdefgh", (0, 0, 0), ""),
+        ("", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(enumerate(text for text, _, _ in cases))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples(jobs.secret_findings(spark, str(tmp_path))) == [
+        (n, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0)
+        for n, (_, counts, listed) in enumerate(cases)
+    ]
